@@ -1,0 +1,121 @@
+"""What a change operator returns, and how a job publishes it exactly once."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwork import files
+from tillwork.plans.joins import union_all
+from tillwork.schema import Table
+from tillwork.sources.feeds import delivery_id
+from tillwork.sources.shop import Shop, read_table, released_shop
+from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
+
+REJECTS = "rejects"
+
+# Why a row is refused, in order of precedence.
+BAD_TYPE = "bad_type"
+NULL_KEY = "null_key"
+DUPLICATE_KEY = "duplicate_key"
+UNKNOWN_ID = "unknown_id"
+MISSING_PARENT = "missing_parent"
+HAS_CHILDREN = "has_children"
+NEGATIVE_STOCK = "negative_stock"
+REASONS = (BAD_TYPE, NULL_KEY, DUPLICATE_KEY, UNKNOWN_ID, MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK)
+
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class Change:
+    """The effect of one batch on a shop. Nothing is published until a job does so.
+
+    ``report`` tells what happened to each row. ``refused`` holds frames made by :func:`refusals`.
+    ``consumed`` lists the ``seq`` of entries that would do harm if a later batch applied them again.
+    """
+
+    report: DataFrame
+    replaced: Mapping[Table, DataFrame] = field(default_factory=dict)
+    appended: Mapping[Table, DataFrame] = field(default_factory=dict)
+    refused: Sequence[DataFrame] = ()
+    consumed: DataFrame | None = None
+
+    @property
+    def rejects(self) -> DataFrame | None:
+        """All refused rows as ``(table_name, id, reason, record)``; ``None`` if the operator refuses nothing."""
+        return union_all(self.refused) if self.refused else None
+
+    def applied_to(self, shop: Shop) -> Shop:
+        """The shop after the change."""
+        grown = {table: shop[table].unionByName(rows) for table, rows in self.appended.items()}
+        return shop.with_tables({**self.replaced, **grown})
+
+
+def refusals(decided: DataFrame, table: Table | Column, key: str, record: Sequence[str]) -> DataFrame:
+    """The rows whose ``outcome`` is a reason to refuse, with the ``record`` columns kept as JSON.
+
+    ``table`` is the table that they were meant for, or the column that names it.
+    """
+    return decided.where(F.col("outcome").isin(*REASONS)).select(
+        F.lit(table.name if isinstance(table, Table) else table).alias("table_name"),
+        F.col(key).alias("id"),
+        F.col("outcome").alias("reason"),
+        F.to_json(F.struct(*record), _EXACT_JSON).alias("record"),
+    )
+
+
+def log_rejects(rejects: DataFrame, job: str) -> Writes:
+    """The write that adds refused rows to a warehouse's ``rejects`` table."""
+    return {REJECTS: Write(rejects.withColumn("job", F.lit(job)), append=True)}
+
+
+def run_change(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    operator: Callable[..., Change],
+    *feeds: Table,
+    batch: str | None = None,
+    **settings: object,
+) -> DataFrame:
+    """Publish ``operator(shop, *feeds, **settings)`` to the warehouse in ``output_dir`` and return its report.
+
+    Feeds come from ``data_dir``. Tables come from the warehouse if it has them, so jobs build on one
+    another, and from ``data_dir`` otherwise. A batch is known by its operator, settings and feed
+    files, or by the ``batch`` name in place of the files. One that is already published is not
+    applied again; its report is worked out from the release before it.
+    """
+    name = operator.__name__
+    step = f"{name} {settings} {batch or delivery_id(spark, data_dir, *feeds)}"
+    warehouse = Warehouse(spark, output_dir)
+    latest = warehouse.latest()
+    base = warehouse.release(latest.marks[step] - 1) if step in latest.marks else latest
+    base = replace(base, source=latest.source or files.absolute(spark, data_dir))
+
+    batches = [read_table(spark, data_dir, feed) for feed in feeds]
+    if _ledger(name) in base.tables:
+        batches = [rows.join(base.read(_ledger(name)), "seq", "left_anti") for rows in batches]
+    change = operator(released_shop(base), *batches, **settings)
+    if step not in latest.marks:
+        warehouse.publish(_writes(change, base, name), base, {step: base.number + 1})
+    return change.report
+
+
+def _ledger(job: str) -> str:
+    return f"{job}_applied"
+
+
+def _writes(change: Change, base: Release, job: str) -> Writes:
+    """A table is written whole unless the warehouse holds it already and it only gains rows."""
+    after = change.applied_to(released_shop(base))
+    writes = {table.name: Write(after[table].select(table.columns)) for table in (*change.replaced, *change.appended)}
+    for table, rows in change.appended.items():
+        if table.name in base.tables and not base.tables[table.name].partition_by:
+            writes[table.name] = Write(rows.select(table.columns), append=True)
+    if change.refused:
+        writes |= log_rejects(change.rejects, job)
+    if change.consumed is not None:
+        writes[_ledger(job)] = Write(change.consumed.select("seq"), append=True)
+    return writes
