@@ -10,7 +10,7 @@ from tests.support.inputs import write_inputs
 from tests.support.messy_shop import messy_shop
 from tillwork import build_session
 from tillwork.plans.blocks import BLOCK_SIZE
-from tillwork.plans.skew import MAX_GROUP_ROWS
+from tillwork.plans.skew import MIN_HEAVY_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -64,5 +64,5 @@ def output_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def split_groups(spark: SparkSession) -> Iterator[None]:
     """Limits so low that small inputs take the paths meant for hot keys."""
-    with settings(spark, {MAX_GROUP_ROWS: 10, BLOCK_SIZE: 5}):
+    with settings(spark, {MIN_HEAVY_ROWS: 3, BLOCK_SIZE: 5}):
         yield

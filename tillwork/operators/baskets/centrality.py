@@ -11,51 +11,81 @@ from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.sources.shop import Shop
 
-_STEPS_PER_CHECK = 6
+_LINKS_PER_BUNDLE = 1_000
+_STEPS_PER_CHECK = 8
 
 
 def product_centrality(shop: Shop, min_orders: int = 2, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Score each product that shares at least ``min_orders`` baskets with another. Scores average 1.
+    """Score each product that shares at least ``min_orders`` baskets with another.
 
-    Each score is within ``tolerance`` of the exact one, relatively. That is certain once a further
-    step would move no score by more than ``tolerance * (1 - damping)``, because errors spread through
-    the network just as the base score of ``1 - damping`` does.
+    Scores average 1, and each is within ``tolerance`` of the exact one, relatively.
     """
+    if not (0 <= damping < 1 and tolerance >= 1e-9):
+        raise ValueError("damping must be from 0 to below 1, and tolerance at least 1e-9")
     pairs = materialize(pair_counts(basket_items(shop), min_orders))
-    links = pairs.union(pairs.select("product_b", "product_a", "order_count")).toDF("source", "product_id", "weight")
+    links = pairs.union(pairs.select("product_b", "product_a", "order_count")).toDF("product_id", "target", "weight")
     products = materialize(
-        links.groupBy("product_id").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength"))
+        links.groupBy("product_id")
+        .agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength"))
+        .withColumn("bundles", F.ceil(F.col("neighbour_count") / _LINKS_PER_BUNDLE))
     )
-    shares = links.join(products.withColumnRenamed("product_id", "source"), "source").select(
-        "source", "product_id", (F.col("weight") / F.col("strength")).alias("share")
-    )
-    # A link to itself, without a share, hands a product its own scores in the same join as its neighbours'.
-    routes = materialize(union_all([shares, products.select("product_id", F.col("product_id").alias("source"))]))
+    routes = materialize(_bundled(links, products))
 
-    scores = products.select("product_id", *(F.lit(1.0).alias(name) for name in ("score", "earlier")))
+    # Without damping, scores would be proportional to strength, which makes that a close first guess.
+    guess = 1 - damping + damping * F.col("strength") / products.agg(F.avg("strength")).scalar()
+    scores = products.select("product_id", "bundles", guess.alias("score"), guess.alias("earlier"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, _STEPS_PER_CHECK):
             scores = _step(scores, routes, damping, weight)
         scores = materialize(scores)
-        if scores.where(F.abs(F.col("plain") - F.col("earlier")) > tolerance * (1 - damping)).isEmpty():
-            return products.join(scores, "product_id").select("product_id", "neighbour_count", F.col("plain").alias("score"))
+        scored = products.join(scores, "product_id")
+        if _is_settled(scored, damping, tolerance):
+            return scored.select("product_id", "neighbour_count", F.col("stepped").alias("score"))
+
+
+def _bundled(links: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's links with their ``share`` of its score, in bundles that spread a hub over many tasks.
+
+    A link to itself, without a share, hands a product its own state along with its neighbours' scores.
+    """
+    shares = links.join(products, "product_id").withColumn("share", F.col("weight") / F.col("strength"))
+    return (
+        union_all([shares, products.withColumn("target", F.col("product_id"))])
+        .groupBy("product_id", F.pmod(F.xxhash64("target"), "bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct("target", "share")).alias("links"))
+    )
 
 
 def _step(scores: DataFrame, routes: DataFrame, damping: float, weight: float) -> DataFrame:
-    """One PageRank step (``plain``), and the next ``score`` extrapolated from it and the one before."""
-    is_own = F.col("share").isNull()
-    received = (
-        routes.join(scores.select(F.col("product_id").alias("source"), "score", "earlier"), "source")
-        .groupBy("product_id")
+    """One plain PageRank step from ``earlier`` to ``stepped``, and the ``score`` extrapolated from that."""
+    own = {name: F.max(F.when(F.col("share").isNull(), F.col(name))) for name in ("bundles", "score", "earlier")}
+    stepped = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
+    return (
+        scores.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)))
+        # All steps between two checks then share one shuffle of the routes.
+        .join(routes.hint("merge"), ["product_id", "bundle"])
+        .select(*own, F.inline("links"))
+        .groupBy(F.col("target").alias("product_id"))
         .agg(
-            (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("plain"),
-            F.max(F.when(is_own, F.col("score"))).alias("earlier"),
-            F.max(F.when(is_own, F.col("earlier"))).alias("earliest"),
+            own["bundles"].alias("bundles"),
+            own["score"].alias("earlier"),
+            stepped.alias("stepped"),
+            (weight * stepped + (1 - weight) * own["earlier"]).alias("score"),
         )
     )
-    extrapolated = weight * F.col("plain") + (1 - weight) * F.col("earliest")
-    return received.select("product_id", extrapolated.alias("score"), "earlier", "plain")
+
+
+def _is_settled(scored: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether the last step was small enough to prove the tolerance.
+
+    Errors spread through the network as scores do. A step of ``1 - damping`` at every product adds
+    up to the exact scores, and one of ``1 - damping`` times the strength adds up to the strengths.
+    Each kind may use half the tolerance; the second keeps hubs from demanding ever more steps.
+    """
+    lowest_ratio = scored.agg(F.min(F.col("stepped") / F.col("strength"))).scalar()
+    allowed = (1 - damping) * tolerance / 2 * (1 + lowest_ratio * F.col("strength"))
+    return scored.where(F.abs(F.col("stepped") - F.col("earlier")) > allowed).isEmpty()
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

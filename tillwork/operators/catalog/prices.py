@@ -32,7 +32,7 @@ def product_price_history(shop: Shop, catalog_feed: DataFrame) -> DataFrame:
     return (
         Sequences.of(prices, "product_id", "valid_from")
         .scan(price_before=Previous(F.col("price")))
-        .transform(lambda rows: rows.where(starts_period))
+        .where(starts_period)
         .scan(period_number=Total(F.lit(1)), valid_to=Next(F.col("valid_from")))
         .rows.select("product_id", F.col("period_number").cast("int"), "price", "valid_from", "valid_to")
     )

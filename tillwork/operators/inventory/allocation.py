@@ -80,36 +80,35 @@ def _serve_in_phases(lines: DataFrame) -> DataFrame:
     skips the others. That needs only a running total, and is right up to the phase's turning line:
     the first small one that does not fit or the first large one that does. Either leaves less than
     half the stock, so there are at most 32 phases, and usually two or three.
+
+    What is broadcast has one row per heavy product, and those are fewer than the shuffle partitions.
     """
-    queue = Sequences.of(lines, "product_id", "seq")
-    opening = lines.groupBy("product_id").agg(F.max("on_hand").alias("opening"), F.min("seq").alias("first_seq"))
+    queue = Sequences.sliced(lines, "product_id", "seq")
+    starts = lines.groupBy("product_id").agg(F.max("on_hand").alias("opening"), F.min("seq").alias("first_seq"))
     phases = []
-    while not phases or not opening.isEmpty():
-        opening = materialize(opening)
-        phases.append(materialize(opening.join(_turning_lines(queue, opening), "product_id", "left")))
-        opening = phases[-1].where(F.col("closing") > 0)
-        opening = opening.select("product_id", "closing", F.col("turn") + 1).toDF("product_id", "opening", "first_seq")
-
-    plans = union_all(phases).groupBy("product_id").agg(F.collect_list(F.struct("first_seq", "opening", "turn")))
-    plans = materialize(plans.toDF("product_id", "phases"))
-    seq = F.col("seq")
-    phase = F.get(F.filter("phases", lambda each: seq.between(each.first_seq, F.coalesce(each.turn, seq))), 0)
-    allocated = F.coalesce(_is_small(F.col("phase.opening")) != seq.eqNullSafe(F.col("phase.turn")), F.lit(False))
+    while not phases or not starts.isEmpty():
+        phases.append(materialize(starts.join(_turning_lines(queue, starts), "product_id", "left")))
+        starts = phases[-1].where(F.col("closing") > 0)
+        starts = starts.select("product_id", "closing", F.col("turn") + 1).toDF("product_id", "opening", "first_seq")
 
-    def decide(rows: DataFrame) -> DataFrame:
-        decided = rows.join(plans, "product_id").withColumn("phase", phase).withColumn("allocated", allocated)
-        return decided.drop("phases", "phase")
+    def serves(phase: Column) -> Column:
+        seq = F.col("seq")
+        within = seq.between(phase.first_seq, F.coalesce(phase.turn, seq))
+        return within & (_is_small(phase.opening) != seq.eqNullSafe(phase.turn))
 
-    served = queue.transform(decide).scan(taken=Total(F.when(F.col("allocated"), F.col("quantity")))).rows
-    return served.withColumn("stock_after", (F.col("on_hand") - F.col("taken")).cast("int")).drop("taken")
+    plans = union_all(phases).groupBy("product_id").agg(F.collect_list(F.struct("*")).alias("phases"))
+    allocated = F.exists("phases", serves)
+    served = queue.join(F.broadcast(plans)).scan(taken=Total(F.when(allocated, F.col("quantity")))).rows
+    stock_after = (F.col("on_hand") - F.col("taken")).cast("int")
+    return served.select(*lines.columns, allocated.alias("allocated"), stock_after.alias("stock_after"))
 
 
-def _turning_lines(queue: Sequences, opening: DataFrame) -> DataFrame:
+def _turning_lines(queue: Sequences, starts: DataFrame) -> DataFrame:
     """Per product whose phase has a turning line: its seq (``turn``) and the stock after it (``closing``)."""
     quantity, small = F.col("quantity"), _is_small(F.col("opening"))
     demand = or_zero(F.when(small, quantity))
     in_reach = (F.col("seq") >= F.col("first_seq")) & (quantity <= F.col("opening"))
-    lines = queue.transform(lambda rows: rows.join(opening, "product_id").where(in_reach)).scan(taken=Total(demand))
+    lines = queue.join(F.broadcast(starts)).where(in_reach).scan(taken=Total(demand))
     available = F.col("opening") - (F.col("taken") - demand)
     fits = quantity <= available
     closing = F.when(fits, available - quantity).otherwise(available).cast("int")

@@ -83,7 +83,7 @@ def stockout_periods(shop: Shop, stock_movements: DataFrame) -> DataFrame:
     return (
         Sequences.of(union_all([opening, materialize(steps)]), "product_id", "moved_at")
         .scan(balance=Total(F.col("delta")))
-        .transform(lambda rows: rows.where(is_out | was_out))
+        .where(is_out | was_out)
         .scan(period_number=Total((is_out & ~was_out).cast("int")))
         .rows.groupBy("product_id", F.col("period_number").cast("int").alias("period_number"))
         .agg(

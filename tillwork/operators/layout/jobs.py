@@ -75,7 +75,7 @@ def lookup_by_key(
 
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join all six tables into one wide table of order lines, stored by month. A rerun replaces it."""
-    fact = by_month(months.sales_fact(open_shop(spark, data_dir)), "ordered_at")
+    fact = by_month(months.sales_fact(open_shop(spark, data_dir)))
     return Warehouse(spark, output_dir).save(months.SALES_FACT, fact)
 
 

@@ -1,24 +1,20 @@
 """Appending raw records to the stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.parsing import typed
-from tillwork.operators.loading.keys import admit
+from tillwork.operators.loading.keys import admit, loaded
 from tillwork.operators.maintenance.change import BAD_TYPE, Change, refusals
 from tillwork.plans.joins import union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import SHOP_TABLES, Table
+from tillwork.schema import IMPORT_RECORDS, SHOP_TABLES, Table
 from tillwork.sources.dump import with_fields
 from tillwork.sources.shop import Shop
 
-LOADED = "loaded"
-
-_RECORD = ["record_id", "table_name", "file_format", "payload"]
-
 
 def bulk_load(shop: Shop, records: DataFrame) -> Change:
     """Append the CSV and JSON records that fit their table's types and keys, and refuse the rest.
@@ -28,26 +24,15 @@ def bulk_load(shop: Shop, records: DataFrame) -> Change:
     return load_fields(shop, with_fields(records), SHOP_TABLES)
 
 
-def load_fields(shop: Shop, records: DataFrame, tables: Iterable[Table]) -> Change:
-    """:func:`bulk_load` for records that are already split into ``fields``."""
-    parsed = side_by_side(shop.spark, lambda table: materialize(_typed_records(records, table)), tables)
-    admissions = admit(shop, {table: rows.where("well_typed") for table, rows in parsed.items()})
-
-    stray = records.where(~F.col("table_name").isin([table.name for table in parsed]))
-    unreadable = union_all(rows.select(_RECORD) for rows in (stray, *(r.where("NOT well_typed") for r in parsed.values())))
-    refused = union_all(
-        [
-            unreadable.withColumn("outcome", F.lit(BAD_TYPE)),
-            *(admission.refused.select(*_RECORD, "id", "outcome") for admission in admissions.values()),
-        ]
-    )
-    refused = materialize(refused)
-    loaded = union_all(admission.accepted.select("record_id", "table_name", "id") for admission in admissions.values())
-    report = loaded.withColumn("outcome", F.lit(LOADED))
+def load_fields(shop: Shop, records: DataFrame, tables: Collection[Table]) -> Change:
+    """:func:`bulk_load` into ``tables``, for records that are already split into ``fields``."""
+    decided = admit(shop, side_by_side(shop.spark, lambda table: materialize(_typed_records(records, table)), tables))
+    stray = records.where(~F.col("table_name").isin([table.name for table in tables])).withColumn("outcome", F.lit(BAD_TYPE))
+    outcomes = union_all([stray, *decided.values()]).withColumn("id", F.when(F.col("well_typed"), F.col("id")))
     return Change(
-        report.unionByName(refused.select(report.columns)),
-        appended={table: admission.accepted.select(table.columns) for table, admission in admissions.items()},
-        refused=[refusals(refused, F.col("table_name"), "id", ["record_id", "file_format", "payload"])],
+        outcomes.select("record_id", "table_name", "id", "outcome"),
+        appended={table: loaded(rows, table) for table, rows in decided.items()},
+        refused=[refusals(outcomes, F.col("table_name"), "id", ["record_id", "file_format", "payload"])],
     )
 
 
@@ -58,5 +43,6 @@ def _typed_records(records: DataFrame, table: Table) -> DataFrame:
     return (
         records.where(F.col("table_name") == table.name)
         .withColumns({column: typed(raw[column], kind) for column, kind in table.types.items()})
-        .select(*_RECORD, *table.columns, F.least(F.col("fields").isNotNull(), *fits).alias("well_typed"))
+        .withColumn("well_typed", F.least(F.col("fields").isNotNull(), *fits))
+        .select(*IMPORT_RECORDS.columns, *table.columns, "well_typed")
     )

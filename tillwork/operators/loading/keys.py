@@ -1,60 +1,57 @@
 """Primary and foreign keys, enforced on rows that are about to be added."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.maintenance.change import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
+from tillwork.operators.maintenance.change import BAD_TYPE, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
 from tillwork.operators.maintenance.merge import with_orphan_flag
-from tillwork.plans.joins import union_all, with_match
+from tillwork.plans.joins import with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import GENERATIONS, Table, parent_keys
 from tillwork.sources.shop import Shop
 
+LOADED = "loaded"
 
-@dataclass(frozen=True)
-class Admission:
-    """The ``incoming`` rows of one table, and ``(id, outcome)`` for the few non-null ids at fault."""
 
-    incoming: DataFrame
-    faults: DataFrame
+def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Give each incoming row its ``outcome``, parents first. Rows have their table's columns and ``well_typed``.
 
-    @property
-    def accepted(self) -> DataFrame:
-        return self.incoming.where(F.col("id").isNotNull()).join(self.faults, "id", "left_anti")
-
-    @property
-    def refused(self) -> DataFrame:
-        """The other rows, with the reason as ``outcome``."""
-        keyless = self.incoming.where(F.col("id").isNull()).withColumn("outcome", F.lit(NULL_KEY))
-        return union_all([keyless, self.incoming.join(self.faults, "id")])
-
-
-def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admission]:
-    """Decide which typed rows may join the shop, parents first.
-
-    An id must be new and occur once. Foreign keys must name stored or accepted rows, so a refused
+    An id must be new and occur once. Foreign keys must name stored or loaded rows, so a refused
     parent takes its children along.
     """
-    admissions = {}
+    taken = side_by_side(shop.spark, lambda table: materialize(_taken_ids(shop[table], incoming[table])), incoming)
+    decided = {}
     for generation in GENERATIONS:
+        grown = shop.with_tables({table: shop[table].unionByName(loaded(rows, table)) for table, rows in decided.items()})
         tables = [table for table in generation if table in incoming]
-        faults = side_by_side(shop.spark, lambda table: materialize(_faults(shop, table, incoming[table])), tables)
-        admissions |= {table: Admission(incoming[table], faults[table]) for table in tables}
-        shop = shop.with_tables(
-            {table: shop[table].unionByName(admissions[table].accepted.select(table.columns)) for table in tables}
-        )
-    return admissions
-
-
-def _faults(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """Only the key columns are read. A repeated id is at fault whatever its parents, so any of its rows will do."""
-    foreign_keys = [F.max(key.column).alias(key.column) for key in parent_keys(table)]
-    ids = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("copies"), *foreign_keys)
-    stored = shop[table].select("id").join(ids, "id", "left_semi")
-    checked = with_orphan_flag(with_match(ids, stored, "stored"), shop, table)
-    outcome = F.when(F.col("stored") | (F.col("copies") > 1), DUPLICATE_KEY).when(F.col("orphan"), MISSING_PARENT)
-    return checked.select("id", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+        decided |= side_by_side(shop.spark, lambda table: _decide(grown, table, incoming[table], taken[table]), tables)
+    return decided
+
+
+def loaded(decided: DataFrame, table: Table) -> DataFrame:
+    """The rows that :func:`admit` let into ``table``."""
+    return decided.where(F.col("outcome") == LOADED).select(table.columns)
+
+
+def _taken_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The incoming ids that are repeated or stored. They are few as a rule, so joining them back shuffles nothing."""
+    counts = rows.where(F.col("well_typed") & F.col("id").isNotNull()).groupBy("id").count()
+    repeated = counts.where(F.col("count") > 1).select("id")
+    return repeated.union(stored.select("id").join(counts.where(F.col("count") == 1), "id", "left_semi"))
+
+
+def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(~F.col("well_typed"), BAD_TYPE)
+        .when(F.col("id").isNull(), NULL_KEY)
+        .when(F.col("taken"), DUPLICATE_KEY)
+        .when(F.col("orphan"), MISSING_PARENT)
+        .otherwise(LOADED)
+    )
+    checked = with_orphan_flag(with_match(rows, taken, "taken"), shop, table)
+    decided = checked.select(*rows.columns, outcome.alias("outcome"))
+    # Only the joins to parents are costly enough to keep.
+    return materialize(decided) if parent_keys(table) else decided

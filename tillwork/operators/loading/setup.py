@@ -6,7 +6,7 @@ Creating, loading and reporting are one release each. A restart resumes at the f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.loading.keys import admit
+from tillwork.operators.loading.keys import admit, loaded
 from tillwork.operators.maintenance.change import log_rejects, refusals
 from tillwork.operators.reports.orders import monthly_order_counts, top_customers_by_orders
 from tillwork.operators.reports.sales import best_selling_products, sales_by_category
@@ -24,18 +24,21 @@ def set_up(source: Shop, warehouse: Warehouse) -> Release:
     empty = Shop.empty(warehouse.spark)
     warehouse.publish_once("create tables", lambda _: {table.name: Write(empty[table]) for table in SHOP_TABLES})
     warehouse.publish_once("load tables", lambda _: _load(source))
-    return warehouse.publish_once(
-        "publish reports", lambda loaded: {report.__name__: Write(report(released_shop(loaded))) for report in REPORTS}
-    )
+    return warehouse.publish_once("publish reports", lambda release: _reports(released_shop(release)))
 
 
 def _load(source: Shop) -> Writes:
-    admissions = admit(Shop.empty(source.spark), {table: source[table] for table in SHOP_TABLES})
-    rejects = union_all(refusals(each.refused, table, "id", table.columns) for table, each in admissions.items())
-    tables = {table.name: _laid_out(table, each.accepted) for table, each in admissions.items()}
+    incoming = {table: source[table].withColumn("well_typed", F.lit(True)) for table in SHOP_TABLES}
+    decided = admit(Shop.empty(source.spark), incoming)
+    rejects = union_all(refusals(rows, table, "id", table.columns) for table, rows in decided.items())
+    tables = {table.name: _laid_out(table, loaded(rows, table)) for table, rows in decided.items()}
     return {**tables, **log_rejects(rejects, set_up.__name__)}
 
 
+def _reports(shop: Shop) -> Writes:
+    return {report.__name__: Write(report(shop)) for report in REPORTS}
+
+
 def _laid_out(table: Table, rows: DataFrame) -> Write:
     """Orders are found by period, lines by their order, and everything else by id."""
     if table is ORDERS:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import line_amount, money_sum, narrowed, or_zero
+from tillwork.functions.amounts import or_zero
 from tillwork.operators.maintenance.change import HAS_CHILDREN, NULL_KEY, UNKNOWN_ID, Change, refusals
 from tillwork.operators.maintenance.merge import DELETED, stored_among
+from tillwork.operators.maintenance.totals import totals_of, with_totals
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
@@ -102,13 +103,10 @@ def cascade(shop: Shop, requests: Requests) -> Change:
     effects = [_labelled(rows, table).withColumn("total_amount", F.lit(None).cast(MONEY)) for table, rows in gone.items()]
     if ORDER_LINES in gone:
         orders = replaced.get(ORDERS, shop.orders)
-        totals = materialize(_remaining_totals(shop, gone[ORDER_LINES]).join(orders, "id", "left_semi"))
-        replaced[ORDERS] = (
-            orders.join(totals.toDF("id", "remaining"), "id", "left")
-            .withColumn("total_amount", F.coalesce("remaining", "total_amount"))
-            .drop("remaining")
-        )
-        effects.append(_labelled(totals, ORDERS).withColumn("effect", F.lit("retotalled")))
+        touched = shop.order_lines.join(gone[ORDER_LINES], "id", "left_semi").select(F.col("order_id").alias("id"))
+        totals = totals_of(touched.distinct().join(orders, "id").select("id"), replaced[ORDER_LINES])
+        replaced[ORDERS] = with_totals(orders, totals, "retotalled").drop("retotalled")
+        effects.append(_labelled(totals.toDF("id", "total_amount"), ORDERS).withColumn("effect", F.lit("retotalled")))
     refused = [refusals(rows, table, "id", ["id"]) for table, rows in decided.items()]
     return Change(union_all(effects), replaced=replaced, refused=refused)
 
@@ -135,17 +133,6 @@ def _with_dependants(shop: Shop, table: Table, gone: Mapping[Table, DataFrame])
     return rows.select("id", effect.alias("effect")).where(F.col("effect").isNotNull())
 
 
-def _remaining_totals(shop: Shop, gone_lines: DataFrame) -> DataFrame:
-    """``(id, total_amount)`` of the orders that lose a line, over the lines that they keep."""
-    return (
-        with_match(shop.order_lines, gone_lines.select("id"), "gone")
-        .groupBy("order_id")
-        .agg(F.bool_or("gone").alias("lost"), money_sum(F.when(~F.col("gone"), line_amount())).alias("amount"))
-        .where("lost")
-        .select(F.col("order_id").alias("id"), narrowed(F.col("amount"), MONEY).alias("total_amount"))
-    )
-
-
 def _deleted(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") == DELETED).select("id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.maintenance.change import Change
 from tillwork.operators.maintenance.merge import DELETED, INSERTED, UPDATED, Merge, MergeRule
-from tillwork.operators.maintenance.totals import exchange_lines
+from tillwork.operators.maintenance.totals import totals_of, with_totals
 from tillwork.schema import ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
@@ -36,8 +36,7 @@ def update_orders(shop: Shop, order_feed: DataFrame) -> Change:
 def upsert_order_lines(shop: Shop, line_feed: DataFrame) -> Change:
     """Add, replace and move lines, and total again the orders that gain or lose one."""
     change = _edit_lines(shop, entries(line_feed, "upsert"))
-    report = change.report.select(F.col("id").alias("order_id"), "line_count", "units", "refreshed", "total_amount")
-    return replace(change, report=report)
+    return replace(change, report=change.report.select("order_id", "line_count", "units", "refreshed", "total_amount"))
 
 
 def amend_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Change:
@@ -50,15 +49,22 @@ def amend_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
     cancelled = headers.decisions.where(F.col("outcome") == DELETED)
     lines = edits.replaced[ORDER_LINES].join(cancelled, "order_id", "left_anti").select(ORDER_LINES.columns)
     return Change(
-        edits.report.select(F.col("id").alias("order_id"), *HEADER_COLUMNS, "line_count", "total_amount"),
+        edits.report.select("order_id", *HEADER_COLUMNS, "line_count", "total_amount"),
         replaced={**edits.replaced, ORDER_LINES: lines},
         refused=[headers.rejects, edits.rejects],
     )
 
 
 def _edit_lines(shop: Shop, edits: DataFrame) -> Change:
+    """The report has every order with ``line_count``, ``units`` and whether its total was ``refreshed``."""
     merge = Merge(shop, _REPLACE_LINE, edits)
     decisions = merge.decisions.withColumnRenamed("line_id", "id")
     removed = decisions.where(F.col("outcome").isin(UPDATED, DELETED)).select("id")
     written = priced(decisions.where(F.col("outcome").isin(UPDATED, INSERTED)), shop).select(ORDER_LINES.columns)
-    return replace(exchange_lines(shop, removed, written), refused=[merge.rejects])
+    lines = shop.order_lines.join(removed, "id", "left_anti").unionByName(written)
+
+    touched = shop.order_lines.join(removed, "id", "left_semi").unionByName(written).select("order_id")
+    orders = with_totals(shop.orders, totals_of(touched, lines), "refreshed")
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    report = orders.withColumnRenamed("id", "order_id").join(sizes, "order_id", "left").fillna(0, sizes.columns[1:])
+    return Change(report, replaced={ORDERS: orders.drop("refreshed"), ORDER_LINES: lines}, refused=[merge.rejects])

@@ -3,48 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import line_amount, money_sum, narrowed, unit_sum
+from tillwork.functions.amounts import line_amount, money_sum, narrowed, or_zero
 from tillwork.operators.maintenance.change import Change
-from tillwork.operators.quality.checks import with_computed_total
-from tillwork.plans.joins import union_all, with_match
+from tillwork.operators.quality.checks import reconcile_order_totals
 from tillwork.plans.scratch import materialize
-from tillwork.schema import MONEY, ORDER_LINES, ORDERS
+from tillwork.schema import MONEY, ORDERS
 from tillwork.sources.shop import Shop
 
 
 def recompute_order_totals(shop: Shop, order_ids: DataFrame | None = None) -> Change:
     """Set the total of all orders, or of those in the one-column frame ``order_ids``, to the sum of their lines."""
-    orders = with_computed_total(shop)
-    wrong = ~F.col("total_amount").eqNullSafe(F.col("computed"))
+    wrong = reconcile_order_totals(shop)
     if order_ids is not None:
-        orders = with_match(orders, order_ids.toDF("id").distinct(), "chosen")
-        wrong &= F.col("chosen")
-    total = F.when(F.col("changed"), narrowed(F.col("computed"), MONEY)).otherwise(F.col("total_amount"))
-    repaired = orders.withColumn("changed", wrong).withColumn("total_amount", total)
-    report = materialize(repaired.select(*ORDERS.columns, "changed"))
+        wrong = wrong.join(order_ids.toDF("order_id"), "order_id", "left_semi")
+    totals = materialize(wrong.select(F.col("order_id").alias("id"), narrowed(F.col("computed"), MONEY).alias("total")))
+    report = with_totals(shop.orders, totals, "changed")
     return Change(report, replaced={ORDERS: report.drop("changed")})
 
 
-def exchange_lines(shop: Shop, removed_ids: DataFrame, written: DataFrame) -> Change:
-    """Take some lines out, put others in, and total again only the orders that this touches.
+def totals_of(order_ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(id, total)`` for the orders in a one-column frame: the sum of their ``lines``, zero without any.
 
-    The report has every order's columns with ``line_count``, ``units`` and whether it was ``refreshed``.
+    If the orders are few, only their own lines are shuffled.
     """
-    stored = with_match(shop.order_lines, removed_ids.toDF("id"), "removed").withColumn("touched", F.col("removed"))
-    lines = union_all([stored, written.withColumns({"removed": F.lit(False), "touched": F.lit(True)})])
-    remains = ~F.col("removed")
-    sums = lines.groupBy(F.col("order_id").alias("id")).agg(
-        F.count_if(remains).alias("line_count"),
-        unit_sum(F.when(remains, F.col("quantity"))).alias("units"),
-        money_sum(F.when(remains, line_amount())).alias("computed"),
-        F.bool_or("touched").alias("refreshed"),
-    )
-    total = F.when(F.col("refreshed"), narrowed(F.col("computed"), MONEY)).otherwise(F.col("total_amount"))
-    report = materialize(
-        shop.orders.join(sums, "id", "left")
-        .withColumn("total_amount", total)
-        .fillna({"line_count": 0, "units": 0, "refreshed": False})
-        .drop("computed")
+    orders = materialize(order_ids.toDF("order_id").dropna().distinct())
+    # Grouping by a copy of the key leaves Spark free to split a hot order in the join.
+    own_lines = lines.withColumn("id", F.col("order_id")).join(orders, "order_id")
+    sums = own_lines.groupBy("id").agg(money_sum(line_amount()).alias("total"))
+    return materialize(orders.toDF("id").join(sums, "id", "left").withColumn("total", narrowed(or_zero("total"), MONEY)))
+
+
+def with_totals(orders: DataFrame, totals: DataFrame, flag: str) -> DataFrame:
+    """The orders with the given ``(id, total)`` rows recorded, and ``flag`` telling which these are."""
+    return (
+        orders.join(totals, "id", "left")
+        .withColumns({"total_amount": F.coalesce("total", "total_amount"), flag: F.col("total").isNotNull()})
+        .drop("total")
     )
-    remaining = lines.where(remains).select(ORDER_LINES.columns)
-    return Change(report, replaced={ORDERS: report.select(ORDERS.columns), ORDER_LINES: remaining})

@@ -9,15 +9,15 @@ Categories and the catalogue are treated alike, as shelves ranked by popularity.
 product for every customer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero
 from tillwork.functions.dates import Moment, in_period
+from tillwork.plans.joins import splittable
 from tillwork.plans.ranking import top_per_group
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
-from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -26,24 +26,23 @@ FAVOURITE_CATEGORIES = 3
 CATALOGUE_WEIGHT = 12
 
 _CATALOGUE = "all"
-_RANKS_PER_ROW = 10_000
+# Ranks are searched in pages, so that a customer who bought nearly everything is spread over many rows.
+_PAGE = 50_000
 
 
 def recommend_products(shop: Shop, as_of: Moment | None = None, k: int = 10) -> DataFrame:
     """The ``k`` best products that each buyer had not bought before ``as_of``, learned from until then."""
-    products = shop.keyed(PRODUCTS, F.col("category_id").cast("string").alias("shelf"))
     orders = shop.keyed(ORDERS, "customer_id", "ordered_at").dropna().where(in_period("ordered_at", end=as_of))
-    bought = materialize(
-        shop.order_lines.join(orders.join(shop.keyed(CUSTOMERS), "customer_id", "left_semi"), "order_id")
-        .select("customer_id", "product_id")
-        .distinct()
-        .join(products, "product_id")
-    )
+    lines = shop.order_lines.join(orders.join(shop.keyed(CUSTOMERS), "customer_id", "left_semi"), "order_id")
+    bought = materialize(lines.select("customer_id", "product_id").distinct())
+    shelves = materialize(_shelves(shop, bought))
+    owned = materialize(bought.join(shelves, "product_id").select("customer_id", "shelf", "rank"))
+
     chance = F.col("affinity") * F.col("shelf_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
     scored = (
-        _ranks_to_try(_tastes(bought), k)
-        .join(materialize(_shelves(products, bought)), ["shelf", "rank"])
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        _first_free_ranks(_tastes(owned), owned, k)
+        .join(shelves, ["shelf", "rank"])
+        .repartition("customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max(chance / F.col("total_weight")).alias("score"))
     )
@@ -51,49 +50,50 @@ def recommend_products(shop: Shop, as_of: Moment | None = None, k: int = 10) ->
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _shelves(products: DataFrame, bought: DataFrame) -> DataFrame:
+def _shelves(shop: Shop, bought: DataFrame) -> DataFrame:
     """Each product's ``rank`` and share of buyers on its category's shelf and on the catalogue's."""
-    popularity = (or_zero("count") + 0.5).alias("popularity")
-    counted = products.join(bought.groupBy("product_id").count(), "product_id", "left")
-    on_shelves = F.explode(F.array_compact(F.array("shelf", F.lit(_CATALOGUE)))).alias("shelf")
-    shelved = materialize(counted.select("product_id", popularity, on_shelves))
-    totals = materialize(shelved.groupBy("shelf").agg(F.sum("popularity").alias("total")))
+    counted = shop.keyed(PRODUCTS, "category_id").join(bought.groupBy("product_id").count(), "product_id", "left")
+    shelf = F.explode(F.array_compact(F.array(F.col("category_id").cast("string"), F.lit(_CATALOGUE))))
+    # Half a buyer gives products that never sold a chance too.
+    shelved = materialize(counted.select("product_id", (or_zero("count") + 0.5).alias("buyers"), shelf.alias("shelf")))
+    totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("total"))
     catalogue_total = totals.where(F.col("shelf") == _CATALOGUE).select("total").scalar()
-    ranked = Sequences.of(shelved.withColumn("descending", -F.col("popularity")), "shelf", "descending", "product_id")
     return (
-        ranked.transform(lambda rows: rows.join(totals, "shelf"))
+        Sequences.of(shelved.withColumn("descending", -F.col("buyers")), "shelf", "descending", "product_id")
+        .join(splittable(totals))
         .scan(rank=Total(F.lit(1)))
         .rows.select(
             "shelf",
             "rank",
             "product_id",
-            (F.col("popularity") / F.col("total")).alias("shelf_share"),
-            (F.col("popularity") / catalogue_total).alias("catalogue_share"),
+            (F.col("buyers") / F.col("total")).alias("shelf_share"),
+            (F.col("buyers") / catalogue_total).alias("catalogue_share"),
         )
     )
 
 
-def _tastes(bought: DataFrame) -> DataFrame:
-    """Per customer and shelf that they pick from: its ``affinity`` and how many of its products they ``own``."""
-    per_category = bought.groupBy("customer_id", "shelf").agg(F.count("*").alias("own"))
-    # One entry per category, however much the customer bought.
-    categories = F.collect_list(F.when(F.col("shelf").isNotNull(), F.struct("own", "shelf")))
-    favourites = F.slice(F.sort_array(categories, asc=False), 1, FAVOURITE_CATEGORIES)
-    catalogue = F.struct("own", F.lit(_CATALOGUE).alias("shelf"))
-    total_weight = F.aggregate("favourites", F.lit(float(CATALOGUE_WEIGHT)), lambda total, each: total + each.own)
+def _tastes(owned: DataFrame) -> DataFrame:
+    """Per customer and shelf that they pick from: how many of its products they ``own``, and its ``affinity``."""
+    is_catalogue = F.col("shelf") == _CATALOGUE
+    # A customer has one row per shelf here, however much they bought.
+    customer = Window.partitionBy("customer_id")
     return (
-        per_category.groupBy("customer_id")
-        .agg(F.sum("own").alias("own"), favourites.alias("favourites"))
-        .select("customer_id", total_weight.alias("total_weight"), F.inline(F.array_append("favourites", catalogue)))
-        .withColumn("affinity", F.when(F.col("shelf") == _CATALOGUE, 0).otherwise(F.col("own")))
+        owned.groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("own"))
+        .withColumn("liking", F.row_number().over(customer.orderBy(~is_catalogue, F.desc("own"), "shelf")))
+        .where(F.col("liking") <= 1 + FAVOURITE_CATEGORIES)
+        .withColumn("affinity", F.when(is_catalogue, 0).otherwise(F.col("own")))
+        .withColumn("total_weight", F.sum("affinity").over(customer) + CATALOGUE_WEIGHT)
     )
 
 
-def _ranks_to_try(tastes: DataFrame, k: int) -> DataFrame:
-    """One row per ``rank`` from 1 to the depth at which the shelf is sure to have shown ``k`` unbought products."""
-    depth = F.col("own") + k
+def _first_free_ranks(tastes: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """Per taste, rows whose ``rank`` includes the first ``k`` not owned. Those lie within the first ``own + k``."""
+    depth, first = F.col("own") + k, F.col("first")
+    pages = owned.groupBy("customer_id", "shelf", (F.col("rank") - (F.col("rank") - 1) % _PAGE).alias("first"))
+    free = F.array_except(F.sequence(first, F.least(depth, first + _PAGE - 1)), F.coalesce("taken", F.array()))
     return (
-        tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "first")
-        .withColumn("rank", F.explode(F.sequence("first", F.least(depth, F.col("first") + _RANKS_PER_ROW - 1))))
+        tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .join(pages.agg(F.collect_list("rank").alias("taken")), ["customer_id", "shelf", "first"], "left")
+        .withColumn("rank", F.explode(F.slice(free, 1, k)))
     )

@@ -7,6 +7,7 @@ takes a number of passes logarithmic in its length, and the number of edges neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.plans.joins import splittable
 from tillwork.plans.scratch import materialize
 
 
@@ -17,36 +18,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
+    edges = materialize(edges.where(F.col("high") != F.col("low")))
     while True:
-        edges = materialize(edges.distinct())
-        below = _lowest_neighbours(edges)
-        if _only_stars(edges, below):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+        if _only_stars(edges):
             return edges.toDF("node", "root")
-        edges = materialize(_large_star(edges, below))
-        edges = _small_star(edges, _lowest_neighbours(edges))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """For each node with lower neighbours, the lowest one and how many there are."""
-    nodes = edges.groupBy(F.col("high").alias("node"))
-    return materialize(nodes.agg(F.min("low").alias("lowest"), F.count("*").alias("choices")))
+    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
 
 
-def _only_stars(edges: DataFrame, below: DataFrame) -> bool:
-    """Whether every node points at a single lower one that itself points at none."""
-    forks = below.where(F.col("choices") > 1).select("node")
-    chains = edges.select(F.col("low").alias("node")).join(below, "node", "left_semi")
-    return forks.union(chains).isEmpty()
-
-
-def _large_star(edges: DataFrame, below: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
-    joined = edges.join(below, F.col("low") == F.col("node"), "left")
+    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, below: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    others = edges.join(below, F.col("high") == F.col("node")).where(F.col("low") != F.col("lowest"))
-    return below.select("node", "lowest").union(others.select("low", "lowest")).toDF("high", "low")
+    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a lower one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
+    return ends.groupBy("node").agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()

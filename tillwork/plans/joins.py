@@ -32,3 +32,11 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     pairs = children.join(parents, key)
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
     return union_all([pairs, childless]).select(*parents.columns, *children.drop(key).columns)
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back on its own key to rows among which that key may be hot.
+
+    Spark would reuse the aggregate's partitioning for the join, and could then split no partition.
+    """
+    return per_key.hint("rebalance")

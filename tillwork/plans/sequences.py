@@ -7,7 +7,6 @@ carries values over the cuts. Keys that fit a task take the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -105,21 +104,31 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, *order: str) -> Sequences:
+        """Look for heavy keys and slice only those."""
         light, heavy = split_heavy(rows, key)
         if heavy is None:
             return cls(rows, key, order)
-        # Range bounds come from a sample. Writing the slices down fixes them for all later scans.
-        ranges = heavy.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
-        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(light.withColumn(_SLICE, F.lit(_UNCUT)).unionByName(slices), key, order)
+        return cls(light.withColumn(_SLICE, F.lit(_UNCUT)).unionByName(cls.sliced(heavy, key, *order).frame), key, order)
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, key: str, *order: str) -> Sequences:
+        """Slice all keys. The cuts come from a sample, so the slices are written down to fix them for all scans."""
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), key, order)
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Filter rows or add columns between two scans, which then share one shuffle."""
-        return replace(self, frame=step(self.frame))
+    def where(self, condition: Column) -> Sequences:
+        """Drop rows between two scans, which still share one shuffle."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def join(self, per_key: DataFrame) -> Sequences:
+        """Keep the keys in ``per_key`` and add its columns."""
+        joined = self.frame.join(per_key, self.key)
+        # A later scan would otherwise settle for the join's partitioning, with a heavy key in one piece.
+        return replace(self, frame=joined.repartition(self.key, _SLICE) if _SLICE in joined.columns else joined)
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan."""

@@ -5,9 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_GROUP_ROWS = "spark.tillwork.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-MAX_HEAVY_KEYS = 1_000
+MIN_HEAVY_ROWS = "spark.tillwork.minHeavyRows"
+DEFAULT_MIN_HEAVY_ROWS = 15_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -15,10 +14,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than ``spark.tillwork.maxGroupRows`` rows; at most the thousand heaviest."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    heavy = rows.groupBy(key).count().where(F.col("count") > limit)
-    return [row[key] for row in heavy.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS)]
+    """The keys that alone would fill more than an average shuffle partition.
+
+    There are thus fewer of them than partitions. A key with at most ``spark.tillwork.minHeavyRows``
+    rows is not worth splitting and never counts.
+    """
+    spark = rows.sparkSession
+    counts = rows.groupBy(key).count()
+    large = F.col("count") > int(spark.conf.get(MIN_HEAVY_ROWS, str(DEFAULT_MIN_HEAVY_ROWS)))
+    above_average = F.col("count") * shuffle_partitions(spark) > counts.agg(F.sum("count")).scalar()
+    return [row[key] for row in counts.where(large & above_average).collect()]
 
 
 def is_among(column: str, values: Collection) -> Column:
@@ -28,12 +33,6 @@ def is_among(column: str, values: Collection) -> Column:
 
 
 def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that fit one task, and those of the other keys if there are any.
-
-    With too many heavy keys to list, all rows count as heavy.
-    """
+    """The rows of ordinary keys, and those of :func:`heavy_keys` if there are any."""
     keys = heavy_keys(rows, key)
-    if not keys:
-        return rows, None
-    heavy = is_among(key, keys) if len(keys) < MAX_HEAVY_KEYS else F.lit(True)
-    return rows.where(~heavy), rows.where(heavy)
+    return (rows.where(~is_among(key, keys)), rows.where(is_among(key, keys))) if keys else (rows, None)

@@ -10,13 +10,13 @@ def with_order_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("order_month", month_of("ordered_at"))
 
 
-def by_month(rows: DataFrame, sort_by: str) -> Write:
-    """One folder per ``order_month``, with each file sorted.
+def by_month(rows: DataFrame, *sort_by: str) -> Write:
+    """One folder per ``order_month``, with each file sorted by the given columns.
 
     Rebalancing gives a large month many writers and a small one a single file.
     """
     balanced = rows.hint("rebalance", "order_month")
-    return Write(balanced.sortWithinPartitions("order_month", sort_by), partition_by="order_month")
+    return Write(balanced.sortWithinPartitions("order_month", *sort_by), partition_by="order_month")
 
 
 def by_key(rows: DataFrame, column: str) -> Write:
