@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.support.compare import settings
 from tests.support.inputs import write_inputs
 from tests.support.messy_shop import messy_shop
+from tests.support.small_shop import SMALL_SHOP
 from tillwork import build_session
 from tillwork.plans.blocks import BLOCK_SIZE
 from tillwork.plans.skew import MIN_HEAVY_ROWS
@@ -50,6 +51,11 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("messy"), messy_shop(seed=1))
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("small"), SMALL_SHOP)
+
+
 @pytest.fixture
 def inputs(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Makes an input folder from rows given by table name. The other tables are empty."""

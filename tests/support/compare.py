@@ -75,6 +75,13 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """A counter of the single file scan under a frame without joins or aggregates, after one run."""
+    fresh = frame.select("*")
+    fresh.collect()
+    return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold inside the block."""

@@ -37,9 +37,10 @@ def write_rows(path: Path, table: Table, rows: Iterable[Row]) -> None:
 
 
 def deliver(data_dir: str | Path, table: Table, rows: Iterable[Row]) -> None:
-    """Add one more file to a table's folder."""
+    """Add one more file to a table's folder. A running stream sees it only once it is complete."""
     folder = Path(data_dir, f"{table.name}.parquet")
-    write_rows(folder / f"part-{len(list(folder.glob('*.parquet'))):04}.parquet", table, rows)
+    write_rows(folder / "_incoming", table, rows)
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.glob('*.parquet'))):04}.parquet")
 
 
 def write_inputs(folder: Path, rows: Mapping[str, Iterable[Row]]) -> str:

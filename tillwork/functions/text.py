@@ -15,18 +15,20 @@ def lower_ascii(text: Column | str) -> Column:
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Every character that is one base character plus marks, and that base, as a translation table.
+def _folding_table() -> tuple[str, str]:
+    """The two arguments of ``translate`` that reduce characters to their base and delete marks.
 
-    Spark has no Unicode normalisation, so the table stands in for it and keeps the work in the JVM.
+    Spark has no Unicode normalisation, so this table stands in for it and keeps the work in the JVM.
     """
+    characters = [chr(code) for code in range(sys.maxunicode + 1)]
+    marks = {character for character in characters if unicodedata.category(character)[0] == "M"}
     plain = dict(zip(string.ascii_uppercase + "ı", string.ascii_lowercase + "i"))
     bases = dict(plain)
-    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        parts = [part for part in unicodedata.normalize("NFD", character) if unicodedata.category(part)[0] != "M"]
+    for character in filter(unicodedata.decomposition, characters):
+        parts = [part for part in unicodedata.normalize("NFD", character) if part not in marks]
         if len(parts) == 1 and parts[0] != character:
             bases[character] = plain.get(parts[0], parts[0])
-    return "".join(bases), "".join(bases.values())
+    return "".join([*bases, *sorted(marks)]), "".join(bases.values())
 
 
 def _split_hangul(text: Column) -> Column:
@@ -54,7 +56,7 @@ def _split_hangul(text: Column) -> Column:
 
 def folded(column: str) -> Column:
     """Decompose the text (NFD), drop combining marks, turn dotless ı into i and lower A to Z."""
-    return F.regexp_replace(F.translate(_split_hangul(F.col(column)), *_base_letters()), r"\p{M}", "")
+    return F.translate(_split_hangul(F.col(column)), *_folding_table())
 
 
 def words(column: str) -> Column:

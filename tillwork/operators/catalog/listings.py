@@ -8,7 +8,8 @@ the catalogue with itself. Names are joined on signatures of many words instead:
 * Long names, by min-hashing. A pair is missed with a chance below 1 in 25,000, and every candidate
   is checked on its whole word sets.
 
-Equal word sets are handled once, and always found.
+Equal word sets are handled once, and always found. Signatures are joined by merging, because Spark
+does not count them when it estimates whether a side is small enough to broadcast.
 """
 
 from fractions import Fraction
@@ -74,7 +75,7 @@ def _short_pairs(names: DataFrame) -> DataFrame:
         .where(F.col("extra_a") > 0)
         .withColumn("extra_b", F.explode(F.sequence(F.lit(0), "extra_a")))
         .where(_is_similar(F.col("shared"), either))
-        .join(side("b"), ["core", "shared", "extra_b"])
+        .join(side("b").hint("merge"), ["core", "shared", "extra_b"])
         .where((F.col("extra_b") < F.col("extra_a")) | (F.col("group_a") < F.col("group_b")))
         .where(~F.arrays_overlap("dropped_a", "dropped_b"))
         .select("group_a", "group_b", F.col("shared") / either)

@@ -19,8 +19,9 @@ from tillwork.sources.shop import Shop
 class OrderBuckets:
     """Stored ``orders`` and ``lines`` with the same buckets on ``order_id``.
 
-    A bucket is read by one task, so the lines of the at most 1,000 orders that would swamp theirs
-    are stored apart, unbucketed, as ``overflow``. It is ``None`` if there is no such order.
+    A bucket is read by one task, so the lines of an order that would swamp its bucket are stored
+    apart, unbucketed, as ``overflow``. Such orders are fewer than the shuffle partitions, and
+    ``overflow`` is ``None`` if there is none.
     """
 
     orders: DataFrame

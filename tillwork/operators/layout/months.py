@@ -13,7 +13,7 @@ from tillwork.plans.scratch import materialize
 from tillwork.plans.skew import is_among
 from tillwork.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries
-from tillwork.sources.layouts import by_month, with_order_month
+from tillwork.sources.layouts import by_month
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
 
@@ -24,7 +24,7 @@ SALES_FACT = "sales_fact"
 
 def orders_by_month(orders: DataFrame) -> Write:
     """Orders in one folder per month, sorted by time so that part of a month can be skipped too."""
-    return by_month(with_order_month(orders), "ordered_at")
+    return by_month(orders, "ordered_at")
 
 
 def orders_in_period(store: DataFrame, start: Moment, end: Moment) -> DataFrame:

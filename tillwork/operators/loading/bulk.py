@@ -1,48 +1,42 @@
-"""Appending raw records to the stored tables."""
+"""Appending raw records to the stored tables. Values load as given, order totals too."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.parsing import typed
 from tillwork.operators.loading.keys import admit, loaded
 from tillwork.operators.maintenance.change import BAD_TYPE, Change, refusals
 from tillwork.plans.joins import union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import IMPORT_RECORDS, SHOP_TABLES, Table
-from tillwork.sources.dump import with_fields
+from tillwork.schema import SHOP_TABLES, Table, shop_table
+from tillwork.sources.dump import conformed, raw_rows, read_raw_rows, with_fields
 from tillwork.sources.shop import Shop
 
 
 def bulk_load(shop: Shop, records: DataFrame) -> Change:
-    """Append the CSV and JSON records that fit their table's types and keys, and refuse the rest.
+    """Append the dump's records that fit their table's types and keys, and refuse the rest.
 
-    The report has each record's parsed ``id`` and ``outcome``. Values load as given, order totals too.
+    The report has each record's parsed ``id`` and ``outcome``.
     """
-    return load_fields(shop, with_fields(records), SHOP_TABLES)
+    split = with_fields(records)
+    stray = records.where(~F.col("table_name").isin([table.name for table in SHOP_TABLES]))
+    return _load(shop, {table: raw_rows(split, table) for table in SHOP_TABLES}, stray)
 
 
-def load_fields(shop: Shop, records: DataFrame, tables: Collection[Table]) -> Change:
-    """:func:`bulk_load` into ``tables``, for records that are already split into ``fields``."""
-    decided = admit(shop, side_by_side(shop.spark, lambda table: materialize(_typed_records(records, table)), tables))
-    stray = records.where(~F.col("table_name").isin([table.name for table in tables])).withColumn("outcome", F.lit(BAD_TYPE))
-    outcomes = union_all([stray, *decided.values()]).withColumn("id", F.when(F.col("well_typed"), F.col("id")))
+def load_file(shop: Shop, table: str, path: str, file_format: str, multiline: bool = False) -> Change:
+    """:func:`bulk_load` for CSV, JSON Lines or Parquet files that hold rows of one table."""
+    target = shop_table(table)
+    return _load(shop, {target: read_raw_rows(shop.spark, path, target, file_format, multiline)})
+
+
+def _load(shop: Shop, raw: Mapping[Table, DataFrame], *stray: DataFrame) -> Change:
+    decided = admit(shop, side_by_side(shop.spark, lambda table: materialize(conformed(raw[table], table)), raw))
+    outcomes = union_all([*decided.values(), *(rows.withColumn("outcome", F.lit(BAD_TYPE)) for rows in stray)])
+    outcomes = outcomes.withColumn("id", F.when(F.col("well_typed"), F.col("id")))
     return Change(
         outcomes.select("record_id", "table_name", "id", "outcome"),
         appended={table: loaded(rows, table) for table, rows in decided.items()},
         refused=[refusals(outcomes, F.col("table_name"), "id", ["record_id", "file_format", "payload"])],
     )
-
-
-def _typed_records(records: DataFrame, table: Table) -> DataFrame:
-    """The records meant for ``table`` with its typed columns, and whether all of their values fit."""
-    raw = {column: F.get("fields", position) for position, column in enumerate(table.columns)}
-    fits = [raw[column].isNull() | F.col(column).isNotNull() for column in table.columns]
-    return (
-        records.where(F.col("table_name") == table.name)
-        .withColumns({column: typed(raw[column], kind) for column, kind in table.types.items()})
-        .withColumn("well_typed", F.least(F.col("fields").isNotNull(), *fits))
-        .select(*IMPORT_RECORDS.columns, *table.columns, "well_typed")
-    )

@@ -23,6 +23,21 @@ def bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return run_change(spark, data_dir, output_dir, bulk.bulk_load, IMPORT_RECORDS)
 
 
+def load_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str,
+    path: str,
+    file_format: str = "csv",
+    multiline: bool = False,
+) -> DataFrame:
+    """Append CSV, JSON Lines or Parquet files to one table, setting aside rows with bad types or keys."""
+    settings = {"table": table, "path": files.absolute(spark, path), "file_format": file_format, "multiline": multiline}
+    return run_change(spark, data_dir, output_dir, bulk.load_file, batch=files.fingerprint(spark, path), **settings)
+
+
 def create_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, name: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwork.operators.reports.orders import monthly_order_counts, top_customer
 from tillwork.operators.reports.sales import best_selling_products, sales_by_category
 from tillwork.plans.joins import union_all
 from tillwork.schema import ORDER_LINES, ORDERS, SHOP_TABLES, Table
-from tillwork.sources.layouts import by_key, by_month, with_order_month
+from tillwork.sources.layouts import by_key, by_month
 from tillwork.sources.shop import Shop, released_shop
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
 
@@ -42,7 +42,7 @@ def _reports(shop: Shop) -> Writes:
 def _laid_out(table: Table, rows: DataFrame) -> Write:
     """Orders are found by period, lines by their order, and everything else by id."""
     if table is ORDERS:
-        return by_month(with_order_month(rows), "id")
+        return by_month(rows, "id")
     return by_key(rows, "order_id" if table is ORDER_LINES else "id")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork import files
 from tillwork.plans.joins import union_all
 from tillwork.schema import Table
+from tillwork.sources import layouts
 from tillwork.sources.feeds import delivery_id
 from tillwork.sources.shop import Shop, read_table, released_shop
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
@@ -97,9 +98,10 @@ def run_change(
     batches = [read_table(spark, data_dir, feed) for feed in feeds]
     if _ledger(name) in base.tables:
         batches = [rows.join(base.read(_ledger(name)), "seq", "left_anti") for rows in batches]
-    change = operator(released_shop(base), *batches, **settings)
+    shop = released_shop(base)
+    change = operator(shop, *batches, **settings)
     if step not in latest.marks:
-        warehouse.publish(_writes(change, base, name), base, {step: base.number + 1})
+        warehouse.publish(_writes(change, shop, base, name), base, {step: base.number + 1})
     return change.report
 
 
@@ -107,13 +109,15 @@ def _ledger(job: str) -> str:
     return f"{job}_applied"
 
 
-def _writes(change: Change, base: Release, job: str) -> Writes:
+def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
     """A table is written whole unless the warehouse holds it already and it only gains rows."""
-    after = change.applied_to(released_shop(base))
-    writes = {table.name: Write(after[table].select(table.columns)) for table in (*change.replaced, *change.appended)}
-    for table, rows in change.appended.items():
-        if table.name in base.tables and not base.tables[table.name].partition_by:
-            writes[table.name] = Write(rows.select(table.columns), append=True)
+    after = change.applied_to(shop)
+    writes = {}
+    for table in (*change.replaced, *change.appended):
+        stored = base.tables.get(table.name)
+        append = stored is not None and table in change.appended
+        rows = change.appended[table] if append else after[table]
+        writes[table.name] = replace(layouts.like(stored, rows.select(table.columns)), append=append)
     if change.refused:
         writes |= log_rejects(change.rejects, job)
     if change.consumed is not None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import line_amount, money_sum, narrowed
+from tillwork.functions.amounts import line_amount, narrowed, or_zero
 from tillwork.operators.inventory.stock import move_stock
 from tillwork.operators.maintenance.change import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY, Change, refusals
 from tillwork.operators.maintenance.customers import upsert_customers
@@ -25,7 +25,7 @@ def place_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
     """Record new orders with their priced lines and a computed total. An order stands or falls whole.
 
     It needs an unused id, exactly one header with a stored customer, and lines with stored products
-    and ids that nothing else uses. Stock is not touched.
+    and ids that nothing else uses. Its total covers the lines sent with it. Stock is not touched.
     """
     headers = entries(order_feed, "place").select(_HEADER).distinct()
     lines = materialize(priced(entries(line_feed, "place").select(_LINE).distinct(), shop))
@@ -50,33 +50,44 @@ def place_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
 
 def _decide(shop: Shop, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order id with its ``outcome``, and its values if it is placed."""
-    repeated = lines.groupBy("line_id").count().where(F.col("count") > 1).select("line_id")
-    taken = materialize(repeated.union(stored_among(shop, ORDER_LINES, lines)).distinct())
+    named = headers.select("order_id").union(lines.select("order_id"))
+    keyless = named.where(F.col("order_id").isNull()).distinct().withColumn("outcome", F.lit(NULL_KEY))
+
+    # The values of an order with several headers are never used.
+    values = [F.max(column).alias(column) for column in HEADER_COLUMNS]
     orders = (
-        union_all([headers.withColumn("is_header", F.lit(True)), with_match(lines, taken, "id_taken")])
-        .groupBy("order_id")
-        .agg(
-            *(F.max(column).alias(column) for column in HEADER_COLUMNS),
-            F.count("is_header").alias("header_count"),
-            F.count("listed").alias("line_count"),
-            F.count("line_id").alias("lines_with_id"),
-            F.count_if("listed").alias("lines_with_product"),
-            F.bool_or("id_taken").alias("line_id_taken"),
-            money_sum(line_amount()).alias("amount"),
-        )
+        headers.groupBy("order_id")
+        .agg(F.count("*").alias("header_count"), *values)
+        .join(_line_summary(shop, lines), "order_id", "full")
     )
-    named = headers.select("order_id").union(lines.select("order_id"))
-    orders = with_orphan_flag(with_match(orders, stored_among(shop, ORDERS, named), "stored"), shop, ORDERS)
+    orders = with_match(orders.where(F.col("order_id").isNotNull()), stored_among(shop, ORDERS, named), "stored")
     outcome = (
-        F.when(F.col("order_id").isNull() | (F.col("lines_with_id") < F.col("line_count")), NULL_KEY)
-        .when((F.col("header_count") > 1) | F.col("stored") | F.col("line_id_taken"), DUPLICATE_KEY)
-        .when(F.col("orphan") | (F.col("lines_with_product") < F.col("line_count")), MISSING_PARENT)
+        F.when(F.col("lacks_line_id"), NULL_KEY)
+        .when((F.col("header_count") > 1) | F.col("stored") | F.col("reuses_line_id"), DUPLICATE_KEY)
+        .when(F.col("orphan") | F.col("lacks_product"), MISSING_PARENT)
         .otherwise(PLACED)
     )
-    values = {column: F.col(column) for column in (*HEADER_COLUMNS, "line_count")}
-    values["total_amount"] = narrowed(F.col("amount"), MONEY)
-    return orders.withColumn("outcome", outcome).select(
-        "order_id", "outcome", *(F.when(F.col("outcome") == PLACED, value).alias(name) for name, value in values.items())
+    shown = {column: F.col(column) for column in HEADER_COLUMNS}
+    shown |= {"line_count": or_zero("line_count"), "total_amount": narrowed(or_zero("amount"), MONEY)}
+    if_placed = [F.when(F.col("outcome") == PLACED, value).alias(name) for name, value in shown.items()]
+    decided = with_orphan_flag(orders, shop, ORDERS).withColumn("outcome", outcome)
+    return union_all([decided.select("order_id", "outcome", *if_placed), keyless])
+
+
+def _line_summary(shop: Shop, lines: DataFrame) -> DataFrame:
+    """Per order id: the number and amount of its lines, and what is wrong with them."""
+    repeated = lines.groupBy("line_id").count().where(F.col("count") > 1).select("line_id")
+    taken = materialize(repeated.union(stored_among(shop, ORDER_LINES, lines)).distinct())
+    return (
+        with_match(lines, taken, "id_taken")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum(line_amount()).alias("amount"),
+            F.bool_or(F.col("line_id").isNull()).alias("lacks_line_id"),
+            F.bool_or("id_taken").alias("reuses_line_id"),
+            F.bool_or(~F.col("listed")).alias("lacks_product"),
+        )
     )
 
 

@@ -1,12 +1,17 @@
-"""Raw CSV and JSON records, one per row, each meant for one of the six tables."""
+"""Raw records on their way into a table: from the dump, which mixes tables and formats, or from files.
+
+Raw rows have the dump's four columns, the columns of their table in any type, and ``readable``.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.parsing import csv_fields, json_members
-from tillwork.schema import SHOP_TABLES, Table
+from tillwork.functions.parsing import csv_fields, json_members, typed
+from tillwork.schema import IMPORT_RECORDS, SHOP_TABLES, TEXT, Table
+
+_UNREADABLE = "_corrupt_record"
 
 
 def per_table(value: Callable[[Table], Column]) -> Column:
@@ -31,3 +36,54 @@ def with_fields(records: DataFrame) -> DataFrame:
         F.col("_json").isNotNull(), F.transform(columns, lambda name: F.try_element_at("_json", name))
     )
     return split.select(*records.columns, F.transform(fields, lambda text: F.when(text != "", text)).alias("fields"))
+
+
+def raw_rows(split_records: DataFrame, table: Table) -> DataFrame:
+    """The raw rows of one table among the records that :func:`with_fields` has split."""
+    columns = {column: F.get("fields", position) for position, column in enumerate(table.columns)}
+    own = split_records.where(F.col("table_name") == table.name)
+    return own.withColumns({**columns, "readable": F.col("fields").isNotNull()})
+
+
+def read_raw_rows(spark: SparkSession, path: str, table: Table, file_format: str, multiline: bool = False) -> DataFrame:
+    """The raw rows in CSV files with a header line, JSON Lines files or Parquet files.
+
+    CSV fields may hold line breaks only with ``multiline``, which leaves each file to a single task.
+    """
+    labels = {
+        "record_id": F.monotonically_increasing_id(),
+        "table_name": F.lit(table.name),
+        "file_format": F.lit(file_format),
+    }
+    if file_format == "json":
+        lines = spark.read.text(path).toDF("payload").where(F.trim("payload") != "")
+        return raw_rows(with_fields(lines.withColumns(labels)), table)
+    if file_format == "csv":
+        texts = ", ".join(f"{column} string" for column in (*table.columns, _UNREADABLE))
+        rows = spark.read.csv(
+            path, texts, header=True, escape='"', multiLine=multiline, columnNameOfCorruptRecord=_UNREADABLE
+        )
+    elif file_format == "parquet":
+        rows = spark.read.parquet(path).select(*table.columns, F.lit(None).cast(TEXT).alias(_UNREADABLE))
+    else:
+        raise ValueError(f"unknown format {file_format!r}; expected csv, json or parquet")
+    payload = F.coalesce(_UNREADABLE, F.to_json(F.struct(table.columns)))
+    return rows.withColumns({**labels, "payload": payload, "readable": F.col(_UNREADABLE).isNull()})
+
+
+def conformed(raw: DataFrame, table: Table) -> DataFrame:
+    """Raw rows in their table's types, with ``well_typed``: whether every value came through unchanged."""
+    given = dict(raw.dtypes)
+
+    def converted(column: str) -> Column:
+        value, kind = F.col(column), table.types[column]
+        if given[column] == TEXT:
+            return typed(value, kind)
+        return F.when(value.try_cast(kind).try_cast(given[column]) == value, value.try_cast(kind))
+
+    fits = [F.col(f"_no_{column}") | F.col(column).isNotNull() for column in table.columns]
+    return (
+        raw.withColumns({f"_no_{column}": F.col(column).isNull() for column in table.columns})
+        .withColumns({column: converted(column) for column in table.columns})
+        .select(*IMPORT_RECORDS.columns, *table.columns, F.least("readable", *fits).alias("well_typed"))
+    )

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame
 
 from tillwork.functions.dates import month_of
-from tillwork.sources.warehouse import Write
+from tillwork.sources.warehouse import StoredTable, Write
 
 
-def with_order_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("order_month", month_of("ordered_at"))
-
-
-def by_month(rows: DataFrame, *sort_by: str) -> Write:
-    """One folder per ``order_month``, with each file sorted by the given columns.
+def by_month(rows: DataFrame, column: str | None = None) -> Write:
+    """One folder per month of ``ordered_at``, named ``order_month``, with each file sorted by ``column``.
 
     Rebalancing gives a large month many writers and a small one a single file.
     """
-    balanced = rows.hint("rebalance", "order_month")
-    return Write(balanced.sortWithinPartitions("order_month", *sort_by), partition_by="order_month")
+    balanced = rows.withColumn("order_month", month_of("ordered_at")).hint("rebalance", "order_month")
+    arranged = balanced.sortWithinPartitions("order_month", column) if column else balanced
+    return Write(arranged, partition_by="order_month", sorted_by=column)
 
 
 def by_key(rows: DataFrame, column: str) -> Write:
@@ -28,4 +25,13 @@ def by_key(rows: DataFrame, column: str) -> Write:
     order = list(dict.fromkeys([column, "id"]))
     bloom_filter = {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
     options = bloom_filter if dict(rows.dtypes)[column] == "string" else {}
-    return Write(rows.repartitionByRange(*order).sortWithinPartitions(*order), options=options)
+    return Write(rows.repartitionByRange(*order).sortWithinPartitions(*order), sorted_by=column, options=options)
+
+
+def like(stored: StoredTable | None, rows: DataFrame) -> Write:
+    """The arrangement that a table has already, so that changing it does not slow its readers down."""
+    if stored and stored.partition_by:
+        return by_month(rows, stored.sorted_by)
+    if stored and stored.sorted_by:
+        return by_key(rows, stored.sorted_by)
+    return Write(rows)

@@ -32,11 +32,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows that replace a table, are appended to it, or replace only some of its date ``partitions``."""
+    """Rows that replace a table, are appended to it, or replace only some of its date ``partitions``.
+
+    ``sorted_by`` only records how the rows are arranged, so that later writes can do the same.
+    """
 
     rows: DataFrame
     append: bool = False
     partition_by: str | None = None
+    sorted_by: str | None = None
     partitions: Collection[date | None] | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -55,6 +59,7 @@ Writes = Mapping[str, Write]
 class StoredTable:
     schema: dict
     partition_by: str | None
+    sorted_by: str | None
     folders: list[str]
 
 
@@ -140,7 +145,7 @@ class Warehouse:
         write.rows.write.options(**write.options).parquet(path, partitionBy=write.partition_by)
         added = [f"{folder}/{part}" for part in files.names_in(self.spark, path)] if write.partition_by else [folder]
         kept = write.surviving(base.tables[name].folders) if name in base.tables else []
-        return StoredTable(write.rows.schema.jsonValue(), write.partition_by, kept + added)
+        return StoredTable(write.rows.schema.jsonValue(), write.partition_by, write.sorted_by, kept + added)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
