@@ -32,7 +32,8 @@ def _fields(record: dict) -> list[str | None] | None:
             values = [json.loads(payload).get(column) for column in table.columns]
     except (ValueError, AttributeError, csv.Error):
         return None
-    return [None if value in ("", None) else str(value) for value in values] if len(values) == len(table.columns) else None
+    texts = [None if value in ("", None) else str(value) for value in values]
+    return texts if len(texts) == len(table.columns) else None
 
 
 def _value(text: str | None, kind: str) -> object:
@@ -119,7 +120,8 @@ def folded(text: str) -> str:
 
 
 def similar_product_listings(data_dir: str) -> list[tuple]:
-    names = {row["id"]: set(re.findall("[a-z0-9]+", folded(row["name"] or ""))) for row in read_rows(data_dir, PRODUCTS)}
+    products = read_rows(data_dir, PRODUCTS)
+    names = {row["id"]: set(re.findall("[a-z0-9]+", folded(row["name"] or ""))) for row in products}
     return [
         (a, b, len(names[a] & names[b]) / len(names[a] | names[b]))
         for a, b in combinations(sorted(each for each in names if len(names[each]) >= 3), 2)

@@ -13,7 +13,13 @@ from tillwork.schema import INT, LONG, MONEY, TEXT, TIME, Table
 
 Row = Sequence | Mapping[str, object]
 
-_ARROW_TYPES = {LONG: pa.int64(), INT: pa.int32(), TEXT: pa.string(), TIME: pa.timestamp("us"), MONEY: pa.decimal128(18, 2)}
+_ARROW_TYPES = {
+    LONG: pa.int64(),
+    INT: pa.int32(),
+    TEXT: pa.string(),
+    TIME: pa.timestamp("us"),
+    MONEY: pa.decimal128(18, 2),
+}
 _FROM_TEXT = {MONEY: Decimal, TIME: datetime.fromisoformat}
 
 

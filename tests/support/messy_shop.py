@@ -66,8 +66,10 @@ class _Maker:
             return choice(_TEXTS[column])
         if column.endswith("_at"):
             return time()
-        if column in ("quantity", "stock", "delta"):
-            return choice([-9, -3, -2, -1, 0, 1, 1, 2, 3, 7]) if column == "delta" else choice([-1, 0, 1, 1, 2, 3, 20, 45])
+        if column == "delta":
+            return choice([-9, -3, -2, -1, 0, 1, 1, 2, 3, 7])
+        if column in ("quantity", "stock"):
+            return choice([-1, 0, 1, 1, 2, 3, 20, 45])
         return choice([Decimal(0), Decimal("0.05"), Decimal(500), Decimal(self.random.randint(-500, 160_000)) / 100])
 
     def row(self, columns: Sequence[str], time: Callable[[], datetime]) -> dict:
@@ -146,7 +148,8 @@ def messy_shop(seed: int) -> dict[str, list]:
         for each in make.entries(80, catalog_kinds)
         if "product_id" in each
     ]
-    catalog += [{"op": f"delete_{kind}", f"{kind}_id": each} for kind in ("category", "seller") for each in (-1, 3, 99, None)]
+    for kind in ("category", "seller"):
+        catalog += [{"op": f"delete_{kind}", f"{kind}_id": each} for each in (-1, 3, 99, None)]
     catalog += [{"op": "set_category", "product_id": 2, "category_id": 99}]
     headers, lines = make.new_orders()
 

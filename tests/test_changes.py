@@ -208,7 +208,7 @@ def test_an_overflow_fails_the_batch(spark, inputs, output_dir, ansi):
 
 def test_cascade_from_one_table_touches_only_what_depends_on_it(spark, small_dir):
     change = deletes.cascade(open_shop(spark, small_dir), {SELLERS: spark.range(2, 3)})
-    assert {table.name for table in change.replaced} == {"shop_sellers", "shop_products", "shop_orders", "shop_order_lines"}
+    assert set(change.replaced) == {SELLERS, PRODUCTS, ORDERS, ORDER_LINES}
     assert_rows(
         change.report,
         [

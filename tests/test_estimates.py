@@ -87,4 +87,5 @@ def test_frequent_products_in_a_catalogue_far_larger_than_the_sketch(spark, inpu
     products = [*range(100)] * 600 + [*range(100, 300)] * 299 + [*range(1000, 181_200)]
     assert len(products) == 500 * 600
     for order in (products, products[::-1]):
-        check_frequent_products(spark, inputs(shop_order_lines=[(number, 1, each) for number, each in enumerate(order)]))
+        lines = [(number, 1, product) for number, product in enumerate(order)]
+        check_frequent_products(spark, inputs(shop_order_lines=lines))

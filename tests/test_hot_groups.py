@@ -34,7 +34,8 @@ def test_an_order_with_the_whole_catalogue_counts_without_listing_its_billions_o
 
 
 def test_sets_grow_to_any_size(spark, inputs):
-    data_dir = inputs(shop_order_lines=lines_of([[*range(5, 12), 100 + extra] for extra in range(5)] + [[-1, 9, 10]] * 4))
+    orders = [[*range(5, 12), 100 + extra] for extra in range(5)] + [[-1, 9, 10]] * 4
+    data_dir = inputs(shop_order_lines=lines_of(orders))
     expected = brute_force.frequent_product_sets(data_dir)
     assert ("5,6,7,8,9,10,11", 7, 5) in expected
     assert_rows(baskets.frequent_product_sets(spark, data_dir), expected)

@@ -34,7 +34,8 @@ def test_values_must_be_exactly_in_their_written_form(spark, inputs):
         ("shop_orders", "ordered_at"): {
             "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
             "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
-            **dict.fromkeys(["2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-01-01T00:00:00"]),
+            **dict.fromkeys(["2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60"]),
+            **dict.fromkeys(["2025-01-01T00:00:00", "2025-1-1 00:00:00", "2025-01-01 00:00:00.5"]),
         },
     }
     flat = [(*where, text, value) for where, values in cases.items() for text, value in values.items()]
@@ -62,7 +63,8 @@ def test_payload_syntax(spark, inputs):
     records = dump(*(("shop_sellers", *record) for record in [*readable, *unreadable]))
     rows = rows_of(conform_types(spark, inputs(import_records=records)), "record_id", "column_name", "text_value")
     texts = {(number, column): text for number, column, text in rows}
-    assert [[texts[number, "name"], texts[number, "address"]] for number in range(len(readable))] == [*readable.values()]
+    for number, expected in enumerate(readable.values()):
+        assert [texts[number, "name"], texts[number, "address"]] == expected
     assert [key for key in texts if key[0] >= len(readable)] == [(each[0], None) for each in records[len(readable) :]]
 
 

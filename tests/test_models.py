@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not see, and must not be able to see it."""
+"""Models are scored on data that they did not see, and must not be able to see it."""
 
 import random
 from collections import Counter, defaultdict
@@ -67,7 +67,8 @@ def recommendation_hits(spark, data_dir):
         assert len(products.intersection(suggested) - early[customer]) == len(places)
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
         hits += not later[customer].isdisjoint(suggested)
-        popular_hits += not later[customer].isdisjoint(islice((each for each in popular if each not in early[customer]), 10))
+        unbought = (product for product in popular if product not in early[customer])
+        popular_hits += not later[customer].isdisjoint(islice(unbought, 10))
     return hits, popular_hits
 
 
@@ -158,6 +159,24 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     assert error < 0.9 * naive_error
 
 
+def test_the_forecast_follows_each_categorys_season_when_there_is_no_noise_to_average_out(spark, inputs):
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(1096)]
+
+    def units(number, category):
+        season = 1 + 0.2 * np.cos(2 * np.pi * (number / 365.25 + category / 5))
+        sale = 3 if days[number].month == 11 and 10 <= days[number].day <= 13 else 1
+        return int((10_000 + 7 * number) * season * sale * (1 + days[number].weekday() / 10))
+
+    data_dir = inputs(
+        shop_categories=[(each,) for each in range(4)],
+        shop_products=[(each, "thing", 1, 1, each) for each in range(4)],
+        shop_orders=[(number, 1, day) for number, day in enumerate(days)],
+        shop_order_lines=[(line, *divmod(line, 4), units(*divmod(line, 4))) for line in range(4 * len(days))],
+    )
+    error, naive_error = forecast_errors(spark, data_dir)
+    assert error < 0.75 * naive_error
+
+
 def test_the_forecast_ignores_its_own_period(spark, messy_dir, inputs):
     def forecast(data_dir):
         return jobs.forecast_category_demand(spark, data_dir).drop("actual_units")

@@ -21,7 +21,7 @@ from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize, scratch_scope, shared_folder
 from tillwork.plans.sequences import Next, Previous, Sequences, Total
 from tillwork.plans.skew import heavy_keys
-from tillwork.schema import ORDER_LINES, ORDERS, SHOP_TABLES
+from tillwork.schema import ORDER_LINES, ORDERS
 
 # As on a cluster where no table is small, with the thresholds for hot keys scaled down to match.
 NOTHING_IS_SMALL = {

@@ -14,7 +14,9 @@ from tillwork.operators.quality.checks import check_foreign_keys
 from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, LINE_FEED, ORDER_FEED
 
 shops = st.integers(0, 2**32).map(messy_shop)
-a_few = settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+a_few = settings(
+    max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 
 
 @a_few

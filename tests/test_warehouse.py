@@ -23,7 +23,7 @@ def test_tables_are_replaced_appended_or_carried_over_and_old_releases_stay(spar
 def test_one_failed_write_keeps_all_tables_as_they_were(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish(dict.fromkeys("ab", Write(spark.range(3))))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("full")).alias("id"))
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(PySparkException):
         warehouse.publish({"a": Write(spark.range(1)), "b": Write(failing)})
     assert sizes(warehouse.latest()) == {"a": 3, "b": 3}

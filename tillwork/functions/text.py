@@ -51,7 +51,8 @@ def _split_hangul(text: Column) -> Column:
         return F.when(number.between(0, 19 * 21 * 28 - 1), letters).otherwise(character)
 
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(text.rlike(r"[가-힣]"), F.array_join(F.transform(characters, split), "")).otherwise(text)
+    has_syllables = text.rlike(r"\p{InHangulSyllables}")
+    return F.when(has_syllables, F.array_join(F.transform(characters, split), "")).otherwise(text)
 
 
 def folded(column: str) -> Column:

@@ -56,7 +56,7 @@ def list_price_at_sale(shop: Shop, line_feed: DataFrame, catalog_feed: DataFrame
 def line_price_outliers(shop: Shop, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Lines priced more than ``factor`` times above or below the exact (lower) median of their product.
 
-    Products with fewer than ``min_lines`` priced lines are not judged. The median is read off each
+    Products with fewer than ``min_lines`` priced lines are left out. The median is read off each
     product's price histogram, so the lines themselves are never sorted.
     """
     price, median = F.col("unit_price"), F.col("median_price")

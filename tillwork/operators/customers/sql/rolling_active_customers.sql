@@ -1,5 +1,6 @@
 WITH visits AS (
-  SELECT DISTINCT customer_id, ordered_at::DATE AS visit, min(ordered_at::DATE) OVER (PARTITION BY customer_id) AS earliest
+  SELECT DISTINCT customer_id, ordered_at::DATE AS visit,
+         min(ordered_at::DATE) OVER (PARTITION BY customer_id) AS earliest
   FROM shop_orders
   WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
 ), calendar AS (

@@ -9,8 +9,8 @@ from tillwork.sources.warehouse import Warehouse, Write
 
 def approx_category_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a sketch of the buyers per category and month, and estimate all totals from those alone."""
-    saved = Warehouse(spark, output_dir).save("buyer_sketches", Write(sketches.buyer_sketches(open_shop(spark, data_dir))))
-    return sketches.buyer_counts(saved)
+    summaries = sketches.buyer_sketches(open_shop(spark, data_dir))
+    return sketches.buyer_counts(Warehouse(spark, output_dir).save("buyer_sketches", Write(summaries)))
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

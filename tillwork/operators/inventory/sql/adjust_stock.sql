@@ -9,5 +9,6 @@ WITH net AS (
               ELSE 'adjusted' END AS outcome
   FROM shop_products p FULL JOIN net n ON n.product_id = p.id
 )
-SELECT id, old_stock, net_delta, if(outcome = 'adjusted', coalesce(old_stock, 0) + net_delta, old_stock) AS stock, outcome
+SELECT id, old_stock, net_delta,
+       if(outcome = 'adjusted', coalesce(old_stock, 0) + net_delta, old_stock) AS stock, outcome
 FROM decided

@@ -2,7 +2,8 @@ WITH recent AS (
   SELECT l.* FROM shop_order_lines l JOIN shop_orders o ON o.id = l.order_id
   WHERE o.ordered_at::DATE BETWEEN DATE '2025-10-03' AND DATE '2025-12-31'
 ), products AS (
-  SELECT p.id AS product_id, greatest(coalesce(p.stock, 0), 0) AS on_hand, coalesce(sum(r.quantity), 0)::BIGINT AS units_90d
+  SELECT p.id AS product_id, greatest(coalesce(p.stock, 0), 0) AS on_hand,
+         coalesce(sum(r.quantity), 0)::BIGINT AS units_90d
   FROM shop_products p LEFT JOIN recent r ON r.product_id = p.id
   GROUP BY ALL
 )

@@ -32,7 +32,7 @@ def maintain_order_months(spark: SparkSession, data_dir: str, output_dir: str |
     """
     shop, feed = open_shop(spark, data_dir), read_table(spark, data_dir, ORDER_FEED)
     warehouse = Warehouse(spark, output_dir)
-    warehouse.publish_once("store order months", lambda _: {months.ORDERS_BY_MONTH: months.orders_by_month(shop.orders)})
+    warehouse.publish_once("store orders", lambda _: {months.ORDERS_BY_MONTH: months.orders_by_month(shop.orders)})
     maintained = warehouse.publish_once(
         f"move orders {delivery_id(spark, data_dir, ORDER_FEED)}",
         lambda stored: months.move_orders(stored.read(months.ORDERS_BY_MONTH), feed),

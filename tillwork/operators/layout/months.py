@@ -49,9 +49,8 @@ def move_orders(store: DataFrame, order_feed: DataFrame) -> Writes:
         )
     )
     moves = F.col("moved_to").isNotNull() & ~F.col("moved_to").eqNullSafe(F.col("ordered_at"))
-    changes = materialize(
-        store.join(requests, "id").where(F.col("cancelled") | moves).select("id", "order_month", "cancelled", "moved_to")
-    )
+    changed = store.join(requests, "id").where(F.col("cancelled") | moves)
+    changes = materialize(changed.select("id", "order_month", "cancelled", "moved_to"))
     entered = changes.where(~F.col("cancelled")).select(month_of("moved_to"))
     affected = changes.select("order_month").union(entered).distinct()
     # One value per calendar month, however many orders there are.
@@ -69,7 +68,7 @@ def move_orders(store: DataFrame, order_feed: DataFrame) -> Writes:
 def month_summary(release: Release) -> DataFrame:
     """Each month's orders after :func:`move_orders`, and whether it was ``affected``; zeros if it was emptied."""
     totals = release.read(ORDERS_BY_MONTH).groupBy("order_month").agg(*order_totals())
-    rewritten = release.read(REWRITTEN_MONTHS).select(F.col("order_month").alias("month"), F.lit(True).alias("affected"))
+    rewritten = release.read(REWRITTEN_MONTHS).toDF("month").withColumn("affected", F.lit(True))
     return (
         totals.join(rewritten, F.col("order_month").eqNullSafe(F.col("month")), "full")
         .withColumn("order_month", F.coalesce("order_month", "month"))

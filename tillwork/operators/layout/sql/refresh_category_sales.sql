@@ -15,7 +15,8 @@ WITH winners AS (
   FROM shop_order_lines l JOIN shop_products p ON p.id = l.product_id
   GROUP BY 1
 ), later AS (
-  SELECT coalesce(m.category_id, p.category_id) AS id, sum(l.quantity) AS units, sum(l.quantity * l.unit_price) AS amount
+  SELECT coalesce(m.category_id, p.category_id) AS id,
+         sum(l.quantity) AS units, sum(l.quantity * l.unit_price) AS amount
   FROM lines l JOIN shop_products p ON p.id = l.product_id LEFT JOIN moves m ON m.product_id = p.id
   GROUP BY 1
 )

@@ -35,7 +35,9 @@ def describe(shop: Shop) -> DataFrame:
 
     def columns_of(table: Table) -> DataFrame:
         rows = shop[table]
-        facts = [F.struct(F.lit(table.name), F.lit(column), F.lit(kind), F.count(column)) for column, kind in rows.dtypes]
-        return rows.agg(F.array(facts).alias("facts")).select(F.inline("facts"))
+        facts = [F.struct(F.lit(column), F.lit(kind), F.count(column)) for column, kind in rows.dtypes]
+        return rows.agg(F.array(facts).alias("facts")).select(F.lit(table.name), F.inline("facts"))
 
-    return union_all(map(columns_of, SHOP_TABLES)).toDF("table_name", "column_name", "data_type", "value_count")
+    return union_all(
+        columns_of(table).toDF("table_name", "column_name", "data_type", "value_count") for table in SHOP_TABLES
+    )

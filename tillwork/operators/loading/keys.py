@@ -25,7 +25,7 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFr
     taken = side_by_side(shop.spark, lambda table: materialize(_taken_ids(shop[table], incoming[table])), incoming)
     decided = {}
     for generation in GENERATIONS:
-        grown = shop.with_tables({table: shop[table].unionByName(loaded(rows, table)) for table, rows in decided.items()})
+        grown = shop.with_rows({table: loaded(rows, table) for table, rows in decided.items()})
         tables = [table for table in generation if table in incoming]
         decided |= side_by_side(shop.spark, lambda table: _decide(grown, table, incoming[table], taken[table]), tables)
     return decided

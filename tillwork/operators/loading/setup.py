@@ -3,7 +3,7 @@
 Creating, loading and reporting are one release each. A restart resumes at the first that is missing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.loading.keys import admit, loaded
@@ -49,18 +49,16 @@ def _laid_out(table: Table, rows: DataFrame) -> Write:
 def summary(release: Release) -> DataFrame:
     """The written tables' sizes and the four written reports as ``(section, id, label, figure, revenue)``."""
 
-    def section(name: str, rows: DataFrame, **columns: object) -> DataFrame:
-        return rows.select(F.lit(name), *columns.values()).toDF("section", *columns)
+    def section(name: str, table: str, **columns: Column | str) -> DataFrame:
+        return release.read(table).select(F.lit(name), *columns.values()).toDF("section", *columns)
 
-    products, customers, categories, months = (release.read(report.__name__) for report in REPORTS)
-    month_label = F.date_format("order_month", "yyyy-MM")
+    sold = {"figure": "units_sold", "revenue": "revenue"}
+    month = F.date_format("order_month", "yyyy-MM")
     sections = [
-        *(section("loaded", release.read(t.name), label=F.lit(t.name), figure=F.count("*")) for t in SHOP_TABLES),
-        section("best_products", products, id="product_id", label="product_name", figure="units_sold"),
-        section("top_customers", customers, id="customer_id", label="last_name", figure="order_count"),
-        section(
-            "category_sales", categories, id="category_id", label="category_name", figure="units_sold", revenue="revenue"
-        ),
-        section("monthly_orders", months, label=month_label, figure="order_count"),
+        *(section("loaded", table.name, label=F.lit(table.name), figure=F.count("*")) for table in SHOP_TABLES),
+        section("best_products", "best_selling_products", id="product_id", label="product_name", figure="units_sold"),
+        section("top_customers", "top_customers_by_orders", id="customer_id", label="last_name", figure="order_count"),
+        section("category_sales", "sales_by_category", id="category_id", label="category_name", **sold),
+        section("monthly_orders", "monthly_order_counts", label=month, figure="order_count"),
     ]
     return union_all(sections).select("section", "id", "label", "figure", "revenue")

@@ -50,8 +50,7 @@ class Change:
 
     def applied_to(self, shop: Shop) -> Shop:
         """The shop after the change."""
-        grown = {table: shop[table].unionByName(rows) for table, rows in self.appended.items()}
-        return shop.with_tables({**self.replaced, **grown})
+        return shop.with_tables(self.replaced).with_rows(self.appended)
 
 
 def refusals(decided: DataFrame, table: Table | Column, key: str, record: Sequence[str]) -> DataFrame:

@@ -62,7 +62,7 @@ def delete_cascade(shop: Shop, *feeds: DataFrame) -> Change:
 def restrict(shop: Shop, requests: Requests) -> Change:
     """Delete the requested rows that nothing refers to, and refuse the rest.
 
-    All requests are judged before any deletion, so a child that is deleted too still blocks its parent.
+    All requests are decided before any deletion, so a child that is deleted too still blocks its parent.
     """
 
     def decide(table: Table) -> DataFrame:
@@ -100,7 +100,8 @@ def cascade(shop: Shop, requests: Requests) -> Change:
         gone |= side_by_side(shop.spark, lambda table: materialize(_with_dependants(shop, table, gone)), reached)
 
     replaced = {table: shop[table].join(rows, "id", "left_anti") for table, rows in gone.items()}
-    effects = [_labelled(rows, table).withColumn("total_amount", F.lit(None).cast(MONEY)) for table, rows in gone.items()]
+    no_total = F.lit(None).cast(MONEY)
+    effects = [_labelled(rows, table).withColumn("total_amount", no_total) for table, rows in gone.items()]
     if ORDER_LINES in gone:
         orders = replaced.get(ORDERS, shop.orders)
         touched = shop.order_lines.join(gone[ORDER_LINES], "id", "left_semi").select(F.col("order_id").alias("id"))

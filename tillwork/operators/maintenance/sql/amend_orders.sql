@@ -5,7 +5,8 @@ WITH order_winners AS (
   SELECT * FROM order_winners
   WHERE op = 'update' AND (customer_id IS NULL OR customer_id IN (SELECT id FROM shop_customers))
 ), surviving AS (
-  SELECT o.id, coalesce(u.customer_id, o.customer_id) AS customer_id, coalesce(u.ordered_at, o.ordered_at) AS ordered_at,
+  SELECT o.id, coalesce(u.customer_id, o.customer_id) AS customer_id,
+         coalesce(u.ordered_at, o.ordered_at) AS ordered_at,
          coalesce(u.payment_type, o.payment_type) AS payment_type, o.total_amount
   FROM shop_orders o LEFT JOIN updates u ON u.order_id = o.id
   WHERE NOT EXISTS (FROM order_winners w WHERE w.order_id = o.id AND w.op = 'delete')

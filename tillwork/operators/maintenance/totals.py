@@ -30,7 +30,8 @@ def totals_of(order_ids: DataFrame, lines: DataFrame) -> DataFrame:
     # Grouping by a copy of the key leaves Spark free to split a hot order in the join.
     own_lines = lines.withColumn("id", F.col("order_id")).join(orders, "order_id")
     sums = own_lines.groupBy("id").agg(money_sum(line_amount()).alias("total"))
-    return materialize(orders.toDF("id").join(sums, "id", "left").withColumn("total", narrowed(or_zero("total"), MONEY)))
+    totals = orders.toDF("id").join(sums, "id", "left")
+    return materialize(totals.withColumn("total", narrowed(or_zero("total"), MONEY)))
 
 
 def with_totals(orders: DataFrame, totals: DataFrame, flag: str) -> DataFrame:

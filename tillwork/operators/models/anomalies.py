@@ -34,26 +34,27 @@ def flag_unusual_orders(shop: Shop, min_score: float = 8.0) -> DataFrame:
 
     Each has its ``place``, its ``score``, the surprise of every trait, and the ``main_reason``.
     """
-    orders = materialize(_traits(shop))
-    habits = side_by_side(shop.spark, lambda trait: materialize(_habits(orders, trait)), _CHOICES)
-    scored = orders.join(materialize(_moments(orders)), "customer_id")
-    scored = scored.withColumns({f"{size}_surprise": _size_surprise(size) for size in _SIZES})
-    for choice in _CHOICES:
-        scored = scored.join(habits[choice], ["customer_id", choice])
-        scored = scored.withColumn(f"{choice}_surprise", _choice_surprise()).drop(*habits[choice].columns[1:])
-
     surprises = {trait: F.col(f"{trait}_surprise") for trait in _TRAITS}
-    strongest = F.greatest(*(F.struct(each.alias("by"), F.lit(trait).alias("trait")) for trait, each in surprises.items()))
-    flagged = materialize(
-        scored.select(
-            *("order_id", "customer_id", "ordered_at", "total_amount", "payment_type"),
-            F.round(reduce(add, surprises.values()), 6).alias("score"),
-            strongest.trait.alias("main_reason"),
-            *surprises.values(),
-        ).where(F.col("score") >= min_score)
+    labelled = [F.struct(each.alias("surprise"), F.lit(trait).alias("trait")) for trait, each in surprises.items()]
+    scored = _with_surprises(materialize(_traits(shop))).select(
+        "order_id",
+        *ORDERS.columns[1:],
+        F.round(reduce(add, surprises.values()), 6).alias("score"),
+        F.greatest(*labelled).trait.alias("main_reason"),
+        *(F.round(each, 6).alias(f"{trait}_surprise") for trait, each in surprises.items()),
     )
-    ranked = scan_all(flagged.withColumn("descending", -F.col("score")), "descending", "order_id", place=Total(F.lit(1)))
-    return ranked.select("place", *flagged.columns)
+    flagged = materialize(scored.where(F.col("score") >= min_score)).withColumn("descending", -F.col("score"))
+    return scan_all(flagged, "descending", "order_id", place=Total(F.lit(1))).select("place", *scored.columns)
+
+
+def _with_surprises(orders: DataFrame) -> DataFrame:
+    habits = side_by_side(orders.sparkSession, lambda choice: materialize(_habits(orders, choice)), _CHOICES)
+    scored = orders.join(materialize(_moments(orders)), "customer_id")
+    scored = scored.withColumns({f"{size}_surprise": _size_surprise(size) for size in _SIZES})
+    for choice, habit in habits.items():
+        scored = scored.join(habit, ["customer_id", choice])
+        scored = scored.withColumn(f"{choice}_surprise", _choice_surprise()).drop(*habit.columns[1:])
+    return scored
 
 
 def _traits(shop: Shop) -> DataFrame:
@@ -104,10 +105,11 @@ def _size_surprise(size: str) -> Column:
 
 def _habits(orders: DataFrame, choice: str) -> DataFrame:
     """Per customer and value of a choice: how many ``times`` they made it, and how common it is in the shop."""
-    shares = orders.groupBy(choice).count().select(choice, (F.col("count") / orders.agg(F.count("*")).scalar()).alias("share"))
+    share = F.col("count") / orders.agg(F.count("*")).scalar()
+    shares = materialize(orders.groupBy(choice).count().select(choice, share.alias("share")))
     entropy = shares.agg(-F.sum(F.col("share") * F.log("share"))).scalar()
     times = orders.groupBy("customer_id", choice).agg(F.count("*").alias("times"))
-    return times.join(materialize(shares.withColumn("entropy", entropy)), choice).select(*times.columns, "share", "entropy")
+    return times.join(shares, choice).select(*times.columns, "share", entropy.alias("entropy"))
 
 
 def _choice_surprise() -> Column:

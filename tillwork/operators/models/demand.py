@@ -1,11 +1,13 @@
-"""Daily demand per category: a recent level, times a weekday factor, times a yearly season.
+"""Daily demand per category: the whole shop's units for the weekday, times the category's share.
 
-Most categories sell too little to show their own rhythm, so both factors come from the whole shop.
+Both start from the last eight weeks. Both are then moved by the season: how the days to forecast
+compared with the eight weeks before them in earlier years. The weekly rhythm is the whole shop's,
+since most categories sell too little to show their own.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero, ratio, unit_sum
@@ -17,8 +19,8 @@ from tillwork.sources.shop import Shop
 # Whole weeks, so that every weekday counts equally.
 _YEAR = 364
 _LEVEL_DAYS = 56
-_YEARS_COMPARED = 3
-_SHARE_HALF_LIFE_DAYS = 90
+# Imagined daily sales without any season, which keep a small category's season from being noise.
+_STEADY_UNITS = 2
 _SEASON_RANGE = (0.5, 2.0)
 
 
@@ -27,65 +29,86 @@ def forecast_category_demand(shop: Shop, start: date, days: int = 28) -> DataFra
 
     Only orders before ``start`` inform the forecast.
     """
-    period = in_period("ordered_at", start - timedelta(_YEAR * _YEARS_COMPARED + _LEVEL_DAYS), start + timedelta(days))
-    orders = shop.keyed(ORDERS, "ordered_at").where(period).select("order_id", day_of("ordered_at").alias("sales_date"))
+    if not 0 < days <= _YEAR - _LEVEL_DAYS:
+        raise ValueError(f"days must be from 1 to {_YEAR - _LEVEL_DAYS}")
+    orders = shop.keyed(ORDERS, "ordered_at").where(in_period("ordered_at", end=start + timedelta(days)))
     # From here on there is at most one row per category and day.
     daily = materialize(
-        shop.order_lines.join(orders, "order_id")
+        shop.order_lines.join(orders.select("order_id", day_of("ordered_at").alias("sales_date")), "order_id")
         .join(shop.keyed(PRODUCTS, "category_id"), "product_id")
         .groupBy("category_id", "sales_date")
         .agg(unit_sum("quantity").alias("units"))
         .join(shop.keyed(CATEGORIES), "category_id", "left_semi")
     )
-    history = daily.withColumn("age", F.datediff(F.lit(start), "sales_date")).where(F.col("age") > 0)
-    weights = history.groupBy("category_id").agg(
-        F.sum(F.greatest("units", F.lit(0)) * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS)).alias("weight")
+    age = F.datediff(F.lit(start), "sales_date")
+    history = (
+        daily.where((age > 0) & (F.col("units") > 0))
+        .withColumn("years_back", F.floor((age + days - 1) / _YEAR))
+        .withColumn("days_before", age - F.col("years_back") * _YEAR)
     )
-    share = ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar())
     calendar = F.explode(F.array([F.lit(start + timedelta(offset)) for offset in range(days)]))
     return (
         shop.keyed(CATEGORIES)
-        .join(weights, "category_id", "left")
+        .join(_category_shares(history, days), "category_id", "left")
         .withColumn("sales_date", calendar)
-        .join(_shop_forecast(history, days), F.dayofweek("sales_date") == F.col("weekday"), "left")
+        .join(_shop_units(history), F.dayofweek("sales_date") == F.col("weekday"), "left")
         .join(daily, ["category_id", "sales_date"], "left")
         .select(
             "category_id",
             "sales_date",
             or_zero("units").alias("actual_units"),
-            or_zero(share * F.col("shop_units")).alias("forecast_units"),
+            or_zero(F.col("share") * F.col("shop_units")).alias("forecast_units"),
         )
     )
 
 
-def _shop_forecast(history: DataFrame, days: int) -> DataFrame:
-    """The whole shop's expected ``shop_units`` per ``weekday`` of the coming days.
+def _before(value: Column) -> Column:
+    """``value`` on the days of any year that correspond to the last eight weeks."""
+    return F.when(F.col("days_before").between(1, _LEVEL_DAYS), value)
 
-    Levels are medians, so that a short sale does not count as growth. The season is how the same
-    days compared with the weeks before them in earlier years.
-    """
-    totals = materialize(
-        history.groupBy("age", F.dayofweek("sales_date").alias("weekday"))
-        .agg(F.sum("units").alias("units"))
-        .where(F.col("units") > 0)
+
+def _ahead(value: Column) -> Column:
+    """``value`` on the days of earlier years that correspond to those to forecast."""
+    return F.when(F.col("days_before") <= 0, value)
+
+
+def _season(ahead: Column, before: Column) -> Column:
+    lowest, highest = map(F.lit, _SEASON_RANGE)
+    return F.least(F.greatest(F.coalesce(ratio(ahead, before), F.lit(1.0)), lowest), highest)
+
+
+def _category_shares(history: DataFrame, days: int) -> DataFrame:
+    """Each category's expected ``share`` of the units."""
+    units, this_year = F.col("units"), F.col("years_back") == 0
+    years = history.groupBy("category_id", "years_back").agg(
+        (unit_sum(_before(units)) / _LEVEL_DAYS).alias("before"),
+        (unit_sum(_ahead(units)) / days).alias("ahead"),
+        (~this_year & (F.max("days_before") >= _LEVEL_DAYS)).alias("comparable"),
     )
-    weekdays = totals.where(F.col("age") <= _YEAR).groupBy("weekday").agg(F.avg("units").alias("usual"))
-    age_then = F.col("age") - F.col("years_back") * _YEAR
+    ahead, before = (F.sum(F.when(F.col("comparable"), F.col(name) + _STEADY_UNITS)) for name in ("ahead", "before"))
+    weight = F.max(F.when(this_year, F.col("before"))) * _season(ahead, before)
+    weights = years.groupBy("category_id").agg(weight.alias("weight"))
+    return weights.select("category_id", ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar()).alias("share"))
+
+
+def _shop_units(history: DataFrame) -> DataFrame:
+    """The whole shop's expected ``shop_units`` per ``weekday``. Medians keep a short sale from counting as growth."""
+    totals = history.groupBy("years_back", "days_before", F.dayofweek("sales_date").alias("weekday")).agg(
+        F.sum("units").alias("units")
+    )
+    weekdays = totals.groupBy("weekday").agg(F.median("units").alias("usual"))
     relative = F.col("units") / F.col("usual")
-    before, ahead = age_then.between(1, _LEVEL_DAYS), age_then.between(1 - days, 0)
-    # A day without sales has no row, and lowers the level through the share of days that have one.
-    days_open = F.least(F.max(age_then), F.lit(_LEVEL_DAYS))
     years = (
         totals.join(weekdays, "weekday")
-        .withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(_YEARS_COMPARED))))
         .groupBy("years_back")
         .agg(
-            F.median(F.when(before, relative)).alias("before"),
-            F.median(F.when(ahead, relative)).alias("ahead"),
-            ratio(F.count_if(before), days_open).alias("selling_days"),
+            F.median(_before(relative)).alias("before"),
+            F.median(_ahead(relative)).alias("ahead"),
+            # A day without sales has no row, and lowers the level through the share of days that have one.
+            ratio(F.count(_before(relative)), F.least(F.max("days_before"), F.lit(_LEVEL_DAYS))).alias("selling_days"),
         )
+        .where(F.col("before").isNotNull())
     )
     level = F.max(F.when(F.col("years_back") == 0, F.col("before") * F.col("selling_days")))
-    lowest, highest = map(F.lit, _SEASON_RANGE)
-    season = F.least(F.greatest(F.coalesce(F.avg(F.col("ahead") / F.col("before")), F.lit(1.0)), lowest), highest)
+    season = _season(F.sum("ahead"), F.sum(F.when(F.col("ahead").isNotNull(), F.col("before"))))
     return weekdays.select("weekday", (F.col("usual") * years.agg(level * season).scalar()).alias("shop_units"))

@@ -8,7 +8,9 @@ from tillwork.operators.models import anomalies, categories, demand, recommendat
 from tillwork.sources.shop import open_shop
 
 
-def recommend_products(spark: SparkSession, data_dir: str, *, as_of: str | None = "2025-10-01", k: int = 10) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, *, as_of: str | None = "2025-10-01", k: int = 10
+) -> DataFrame:
     """Suggest products that each buyer has not bought yet, from their taste and what is popular."""
     return recommendations.recommend_products(open_shop(spark, data_dir), as_of, k)
 

@@ -20,9 +20,9 @@ def predict_repeat_purchase(shop: Shop, as_of: Moment, months: int = 3) -> DataF
     """
     today = at(as_of).cast("date")
     cutoffs = [F.add_months(today, -back) for back in sorted({0, months, max(months, 12)})]
-    snapshots = materialize(_snapshots(shop, cutoffs, months))
     features = _features()
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(snapshots.withColumns(features))
+    snapshots = materialize(_snapshots(shop, cutoffs, months)).withColumns(features)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(snapshots)
     history = assembled.where(F.col("cutoff") < today).withColumn("label", F.col("ordered_again").cast("double"))
     buyers = assembled.where(F.col("cutoff") == today)
 

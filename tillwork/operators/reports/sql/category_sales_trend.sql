@@ -12,7 +12,8 @@ WITH months AS (
   JOIN months m ON true
   LEFT JOIN sales s ON s.category_id = c.id AND s.order_month = m.order_month
 )
-SELECT g.*, sum(g.revenue) OVER (PARTITION BY g.category_id, year(g.order_month) ORDER BY g.order_month) AS year_to_date,
+SELECT g.*,
+       sum(g.revenue) OVER (PARTITION BY g.category_id, year(g.order_month) ORDER BY g.order_month) AS year_to_date,
        CASE WHEN m.revenue > 0 THEN (g.revenue - m.revenue)::DOUBLE / m.revenue END AS month_growth,
        CASE WHEN y.revenue > 0 THEN (g.revenue - y.revenue)::DOUBLE / y.revenue END AS year_growth
 FROM grid g

@@ -2,7 +2,10 @@ WITH sales AS (
   SELECT p.seller_id, o.customer_id, l.*
   FROM shop_order_lines l JOIN shop_orders o ON o.id = l.order_id JOIN shop_products p ON p.id = l.product_id
 ), buyers AS (
-  SELECT seller_id, customer_id, count(DISTINCT order_id) AS orders FROM sales WHERE customer_id IS NOT NULL GROUP BY ALL
+  SELECT seller_id, customer_id, count(DISTINCT order_id) AS orders
+  FROM sales
+  WHERE customer_id IS NOT NULL
+  GROUP BY ALL
 ), units AS (
   SELECT seller_id, product_id, coalesce(sum(quantity), 0) AS units FROM sales GROUP BY ALL
 )

@@ -47,7 +47,7 @@ def category_sales_trend(shop: Shop) -> DataFrame:
     span = shop.orders.agg(F.min(month_of("ordered_at")).alias("first"), F.max(month_of("ordered_at")).alias("last"))
     offsets = F.sequence(F.lit(0), months_apart("first", "last"))
     months = span.select(F.transform(offsets, lambda offset: F.add_months("first", offset))).scalar()
-    grid = shop.keyed(CATEGORIES, months.alias("months")).select("category_id", F.explode("months").alias("order_month"))
+    grid = shop.keyed(CATEGORIES, months.alias("order_month")).withColumn("order_month", F.explode("order_month"))
     revenue = (
         _lines_by_month(shop)
         .join(shop.keyed(PRODUCTS, "category_id"), "product_id")
@@ -65,7 +65,9 @@ def category_sales_trend(shop: Shop) -> DataFrame:
     return (
         grid.join(revenue, ["category_id", "order_month"], "left")
         .fillna(0, ["revenue"])
-        .withColumns({"year_to_date": F.sum("revenue").over(year), "month_growth": growth(1), "year_growth": growth(12)})
+        .withColumns({"month_growth": growth(1), "year_growth": growth(12)})
+        .withColumn("year_to_date", F.sum("revenue").over(year))
+        .select("category_id", "order_month", "revenue", "year_to_date", "month_growth", "year_growth")
     )
 
 

@@ -108,7 +108,8 @@ class Sequences:
         light, heavy = split_heavy(rows, key)
         if heavy is None:
             return cls(rows, key, order)
-        return cls(light.withColumn(_SLICE, F.lit(_UNCUT)).unionByName(cls.sliced(heavy, key, *order).frame), key, order)
+        slices = cls.sliced(heavy, key, *order).frame
+        return cls(light.withColumn(_SLICE, F.lit(_UNCUT)).unionByName(slices), key, order)
 
     @classmethod
     def sliced(cls, rows: DataFrame, key: str, *order: str) -> Sequences:

@@ -73,6 +73,10 @@ class Shop:
         replaced = dict(tables)
         return Shop(self.spark, lambda table: replaced[table] if table in replaced else self[table])
 
+    def with_rows(self, added: Mapping[Table, DataFrame]) -> Shop:
+        """A shop whose tables also hold the ``added`` rows."""
+        return self.with_tables({table: self[table].unionByName(rows) for table, rows in added.items()})
+
     def create_views(self) -> None:
         """Offer the tables to ``spark.sql`` under their names, such as ``shop_orders``."""
         for table in SHOP_TABLES:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.maintenance.change import HAS_CHILDREN, NULL_KEY, log_rejects, refusals
-from tillwork.plans.joins import union_all, with_match
+from tillwork.plans.joins import with_match
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS
 from tillwork.sources.feeds import entries, latest
@@ -24,6 +24,7 @@ def customer_changes(shop: Shop, customer_feed: DataFrame) -> LiveTables:
     """
     changes = entries(customer_feed, "upsert", "delete").drop("logged_at").dropDuplicates(["seq"])
     deletes = F.col("op") == "delete"
+    untouched = shop.customers.withColumn("last_seq", F.lit(None).cast("bigint"))
 
     def checked(batch: DataFrame) -> DataFrame:
         """Add ``outcome``: the reason to refuse the entry, or null."""
@@ -33,7 +34,7 @@ def customer_changes(shop: Shop, customer_feed: DataFrame) -> LiveTables:
         return with_match(batch, buyers, "has_orders").select(*batch.columns, outcome.alias("outcome"))
 
     def update(current: Release, batch: DataFrame) -> Writes:
-        customers = current.read(LIVE_CUSTOMERS, default=shop.customers.withColumn("last_seq", F.lit(None).cast("bigint")))
+        customers = current.read(LIVE_CUSTOMERS, default=untouched)
         versions = customers.select("id", "last_seq").where(F.col("last_seq").isNotNull())
         versions = versions.union(current.read(DELETED_CUSTOMERS, default=versions.limit(0)))
         outdated = (F.col("customer_id") == F.col("id")) & (F.col("seq") <= F.col("last_seq"))
@@ -46,7 +47,7 @@ def customer_changes(shop: Shop, customer_feed: DataFrame) -> LiveTables:
             .withColumn("registered_at", F.coalesce("stored_registration", "registered_at"))
             .withColumnsRenamed({"customer_id": "id", "seq": "last_seq"})
         )
-        merged = union_all([customers.join(winners, "id", "left_anti"), winners.where(~deletes).select(customers.columns)])
+        merged = customers.join(winners, "id", "left_anti").union(winners.where(~deletes).select(customers.columns))
         return {
             LIVE_CUSTOMERS: Write(merged),
             DELETED_CUSTOMERS: Write(winners.where(deletes).select("id", "last_seq"), append=True),

@@ -32,14 +32,15 @@ def order_intake(shop: Shop, order_feed: DataFrame, late_after: timedelta = time
     headers = entries(order_feed, "place").select(*columns, late.alias("late")).dropDuplicates(["seq"])
 
     def update(_: Release, batch: DataFrame) -> Writes:
-        flagged = with_match(batch, materialize(stored_among(shop, ORDERS, batch)), "stored")
+        stored = materialize(stored_among(shop, ORDERS, batch))
+        flagged = with_orphan_flag(with_match(batch, stored, "stored"), shop, ORDERS)
         outcome = (
             F.when(F.col("order_id").isNull(), NULL_KEY)
             .when(F.col("stored"), DUPLICATE_KEY)
             .when(F.col("orphan"), MISSING_PARENT)
             .otherwise(ACCEPTED)
         )
-        checked = materialize(with_orphan_flag(flagged, shop, ORDERS).select(*columns, outcome.alias("outcome"), "late"))
+        checked = materialize(flagged.select(*columns, outcome.alias("outcome"), "late"))
         return {
             ACCEPTED_ORDERS: Write(checked.where(F.col("outcome") == ACCEPTED), append=True),
             QUARANTINED_ORDERS: Write(checked.where(F.col("outcome") != ACCEPTED), append=True),

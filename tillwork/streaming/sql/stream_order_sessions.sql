@@ -1,5 +1,6 @@
 WITH placed AS (
-  SELECT *, ordered_at > lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at) + INTERVAL 30 MINUTE AS starts
+  SELECT *,
+         ordered_at > lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at) + INTERVAL 30 MINUTE AS starts
   FROM order_feed
   WHERE op = 'place' AND order_id IS NOT NULL AND customer_id IS NOT NULL AND ordered_at IS NOT NULL
 ), numbered AS (
