@@ -34,6 +34,7 @@ def test_a_huge_order_stays_out_of_the_buckets(spark, messy_dir, output_dir):
 
 
 def test_a_lookup_skips_files_that_cannot_match(spark, inputs, output_dir):
+    # Made-up addresses, in another order than the ids.
     data_dir = inputs(shop_customers=[(each, None, None, f"{each * 7919 % 4000}@example.com") for each in range(4000)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         present = jobs.lookup_by_key(spark, data_dir, output_dir, emails=["17@example.com"])

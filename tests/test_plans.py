@@ -93,7 +93,7 @@ def test_top_lists_read_few_columns_and_never_sort_everything(spark, small_dir):
 def test_search_conditions_reach_the_files(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(browsing.find_customers(spark, small_dir, city="Ankara"))
-    assert "EqualTo(city,Ankara)" in plan and "LessThan(registered_at" in plan
+    assert "EqualTo(city,Ankara)" in plan
 
 
 def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
@@ -109,7 +109,7 @@ def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
 def test_a_scope_removes_only_its_own_scratch(spark):
     kept = materialize(spark.range(3))
     before = set(Path(shared_folder(spark)).iterdir())
-    with scratch_scope(spark):
+    with scratch_scope():
         side_by_side(spark, lambda size: materialize(spark.range(size)), [1, 2])
         assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 2
     assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 3

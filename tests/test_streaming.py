@@ -6,17 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import FEEDS, assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import FEEDS, assert_matches_sql, assert_rows, rows_of, scan_metric, settings
 from tests.support.inputs import deliver, entry
 from tests.support.messy_shop import messy_shop
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse, open_shop
 from tillwork.cli import JOBS
-from tillwork.plans.scratch import shared_folder
+from tillwork.plans.scratch import materialize, shared_folder
 from tillwork.schema import CUSTOMER_FEED, LINE_FEED, ORDER_FEED, PRODUCTS, STOCK_MOVEMENTS
 from tillwork.statements import result_sql
 from tillwork.streaming import jobs
-from tillwork.streaming.runner import read_stream
+from tillwork.streaming.runner import read_stream, recent
+from tillwork.streaming.sessions import SESSIONS
 from tillwork.streaming.stock import stock_levels
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -59,6 +60,27 @@ def test_a_late_order_joins_two_sessions(spark, inputs, output_dir):
     assert_rows(jobs.stream_order_sessions(spark, data_dir, output_dir), expected)
 
 
+def test_a_new_order_leaves_the_sessions_of_earlier_months_untouched(spark, inputs, output_dir):
+    def order(number, time):
+        return entry(number, "place", order_id=number, customer_id=1, ordered_at=time)
+
+    def months():
+        jobs.stream_order_sessions(spark, data_dir, output_dir)
+        return {folder[-10:]: folder for folder in Warehouse(spark, output_dir).latest().tables[SESSIONS].folders}
+
+    data_dir = inputs(order_feed=[order(1, "2026-01-15"), order(2, "2026-03-01 00:10")])
+    before = months()
+    deliver(data_dir, ORDER_FEED, [order(3, "2026-02-28 23:50")])
+    after = months()
+    assert sorted(after) == ["2026-01-01", "2026-02-01"] and after["2026-01-01"] == before["2026-01-01"]
+
+
+def test_a_batch_reads_only_the_recent_files_of_a_log(spark):
+    log = materialize(spark.range(0, 600, numPartitions=6).selectExpr("id", "DATE '2026-01-01' + int(id) AS day"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert scan_metric(recent(log, log.where("id >= 500"), "day", days_back=6), "numOutputRows") == 200
+
+
 def test_a_late_line_withdraws_its_unmatched_header(spark, inputs, output_dir):
     def statuses():
         return rows_of(jobs.stream_order_line_match(spark, data_dir, output_dir), "header_seq", "line_seq", "status")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -39,7 +40,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     job, result_dir, shown = JOBS[arguments.pop("job")], arguments.pop("result_dir"), arguments.pop("show")
-    result = job(build_session(), **arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwork").setLevel(logging.INFO)
+    spark = build_session(settings=dict(setting.partition("=")[::2] for setting in arguments.pop("conf")))
+    result = job(spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -58,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--result-dir", help="write the whole result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 

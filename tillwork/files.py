@@ -6,20 +6,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and all parent folders spelled out."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder, sorted; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -28,14 +29,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files at or under ``path`` are added or replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content, status = system.getContentSummary(location), system.getFileStatus(location)
     return f"{status.getPath()}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -45,25 +46,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
-    system, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
+    system, draft = locate(spark, f"{folder}/_{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, location = _locate(spark, f"{folder}/{name}")
+    _, location = locate(spark, f"{folder}/{name}")
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{folder}/{name}")
-
-
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application has just written removed when the application ends."""
-    system, location = _locate(spark, own_folder)
-    system.deleteOnExit(location)
-
-
-def remove_early(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder now that :func:`remove_at_exit` would remove later. Any other is left alone."""
-    system, location = _locate(spark, own_folder)
-    if system.cancelDeleteOnExit(location):
-        system.delete(location, True)

@@ -21,7 +21,7 @@ def orders_in_period(
     end: str = "2025-04-15",
 ) -> DataFrame:
     """Store the orders by month and read a period from only its months."""
-    write = months.orders_by_month(open_shop(spark, data_dir).orders)
+    write = by_month(open_shop(spark, data_dir).orders)
     return months.orders_in_period(Warehouse(spark, output_dir).save(months.ORDERS_BY_MONTH, write), start, end)
 
 
@@ -32,7 +32,7 @@ def maintain_order_months(spark: SparkSession, data_dir: str, output_dir: str |
     """
     shop, feed = open_shop(spark, data_dir), read_table(spark, data_dir, ORDER_FEED)
     warehouse = Warehouse(spark, output_dir)
-    warehouse.publish_once("store orders", lambda _: {months.ORDERS_BY_MONTH: months.orders_by_month(shop.orders)})
+    warehouse.publish_once("store orders", lambda _: {months.ORDERS_BY_MONTH: by_month(shop.orders)})
     maintained = warehouse.publish_once(
         f"move orders {delivery_id(spark, data_dir, ORDER_FEED)}",
         lambda stored: months.move_orders(stored.read(months.ORDERS_BY_MONTH), feed),

@@ -22,11 +22,6 @@ REWRITTEN_MONTHS = "rewritten_months"
 SALES_FACT = "sales_fact"
 
 
-def orders_by_month(orders: DataFrame) -> Write:
-    """Orders in one folder per month, sorted by time so that part of a month can be skipped too."""
-    return by_month(orders, "ordered_at")
-
-
 def orders_in_period(store: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The orders in ``[start, end)``. Spark prunes folders only on ``order_month``, so that is bounded too."""
     last = at(end) - F.expr("INTERVAL 1 MICROSECOND")
@@ -62,7 +57,7 @@ def move_orders(store: DataFrame, order_feed: DataFrame) -> Writes:
         .withColumn("ordered_at", F.coalesce("moved_to", "ordered_at"))
         .select(ORDERS.columns)
     )
-    return {ORDERS_BY_MONTH: replace(orders_by_month(rewritten), partitions=months), REWRITTEN_MONTHS: Write(affected)}
+    return {ORDERS_BY_MONTH: replace(by_month(rewritten), partitions=months), REWRITTEN_MONTHS: Write(affected)}
 
 
 def month_summary(release: Release) -> DataFrame:
@@ -87,7 +82,7 @@ def sales_fact(shop: Shop) -> DataFrame:
     return (
         shop.keyed(ORDER_LINES, "order_id", "product_id", "quantity", "unit_price")
         .join(orders.join(shop.keyed(CUSTOMERS, "city"), "customer_id", "left"), "order_id", "left")
-        .join(with_parent_names(products, shop), "product_id", "left")
+        .join(materialize(with_parent_names(products, shop)), "product_id", "left")
         .select(
             *("line_id", "order_id", "product_id", "quantity", "unit_price", line_amount().alias("amount")),
             *("ordered_at", month_of("ordered_at").alias("order_month"), "payment_type", "customer_id", "city"),

@@ -1,5 +1,6 @@
 """What a change operator returns, and how a job publishes it exactly once."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -14,6 +15,8 @@ from tillwork.sources.feeds import delivery_id
 from tillwork.sources.shop import Shop, read_table, released_shop
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
 
+log = logging.getLogger(__name__)
+
 REJECTS = "rejects"
 
 # Why a row is refused, in order of precedence.
@@ -99,7 +102,9 @@ def run_change(
         batches = [rows.join(base.read(_ledger(name)), "seq", "left_anti") for rows in batches]
     shop = released_shop(base)
     change = operator(shop, *batches, **settings)
-    if step not in latest.marks:
+    if step in latest.marks:
+        log.info("skipped %r, which is in release %d", step, latest.marks[step])
+    else:
         warehouse.publish(_writes(change, shop, base, name), base, {step: base.number + 1})
     return change.report
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import line_amount, line_totals, money_sum, ratio, rolled_up_totals, unit_sum
 from tillwork.functions.dates import month_of, months_apart
+from tillwork.plans.skew import split_heavy
 from tillwork.schema import CATEGORIES, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -78,19 +79,27 @@ def sales_cube(shop: Shop) -> DataFrame:
     and over all categories. The other subtotals add up from these few rows, which spares the
     eightfold copy of every line that a cube with a distinct count would shuffle.
     """
-    per_order_and_category = (
-        shop.order_lines.join(shop.keyed(PRODUCTS, "category_id"), "product_id")
-        .groupBy("order_id", "category_id")
-        .agg(*line_totals())
+    categories = shop.keyed(PRODUCTS, "category_id")
+    ordinary, huge = split_heavy(shop.order_lines, "order_id")
+    sales = ordinary.join(categories, "product_id").select(
+        "order_id", "category_id", F.col("quantity").alias("units_sold"), line_amount().alias("revenue")
     )
-    # One row per category of the order, however many lines it has.
-    first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")) == 1
+    if huge is not None:
+        # A huge order shrinks to one row per category before the rows of each order are brought together.
+        sales = sales.union(huge.join(categories, "product_id").groupBy("order_id", "category_id").agg(*line_totals()))
+
+    by_category = Window.partitionBy("order_id").orderBy("category_id")
+    position = F.row_number().over(by_category)
     dimensions = ["order_month", "category_id", "payment_type"]
     cells = (
-        per_order_and_category.withColumn("first_of_order", first_of_order)
+        sales.withColumns({"opens_order": position == 1, "opens_category": position == F.rank().over(by_category)})
         .join(shop.keyed(ORDERS, month_of("ordered_at").alias("order_month"), "payment_type"), "order_id")
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("orders"), F.count_if("first_of_order").alias("orders_once"), *rolled_up_totals())
+        .agg(
+            F.count_if("opens_category").alias("orders"),
+            F.count_if("opens_order").alias("orders_once"),
+            *rolled_up_totals(),
+        )
     )
     flags = ["all_months", "all_categories", "all_payments"]
     order_count = F.when(F.grouping("category_id") == 1, F.sum("orders_once")).otherwise(F.sum("orders"))

@@ -12,7 +12,7 @@ from tillwork import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,19 +43,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     own_folder = new_folder(spark, "scratch")
     rows.write.parquet(own_folder, mode="errorifexists")
-    files.remove_at_exit(spark, own_folder)
-    _made_in_scope.get([]).append(own_folder)
+    system, made = files.locate(spark, own_folder)
+    system.deleteOnExit(made)
+    _made_in_scope.get([]).append((system, made))
     return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block on leaving it, for applications that run on."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block on leaving it, for long-lived applications."""
+    token = _made_in_scope.set([])
     try:
         yield
     finally:
+        tables = _made_in_scope.get()
         _made_in_scope.reset(token)
-        for own_folder in made:
-            files.remove_early(spark, own_folder)
+        for system, made in tables:
+            system.cancelDeleteOnExit(made)
+            system.delete(made, True)

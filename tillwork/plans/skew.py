@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 MIN_HEAVY_ROWS = "spark.tillwork.minHeavyRows"
 DEFAULT_MIN_HEAVY_ROWS = 15_000
 
+_SAMPLED_PER_HEAVY_KEY = 300
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The keys that alone would fill more than an average shuffle partition.
+    """The keys that alone would fill more than an average shuffle partition, going by a sample.
 
     There are thus fewer of them than partitions. A key with at most ``spark.tillwork.minHeavyRows``
-    rows is not worth splitting and never counts.
+    rows is not worth splitting and does not count. The answer picks a plan and never changes a result.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(key).count()
-    large = F.col("count") > int(spark.conf.get(MIN_HEAVY_ROWS, str(DEFAULT_MIN_HEAVY_ROWS)))
+    min_rows = int(spark.conf.get(MIN_HEAVY_ROWS, str(DEFAULT_MIN_HEAVY_ROWS)))
+    fraction = _SAMPLED_PER_HEAVY_KEY / max(min_rows, _SAMPLED_PER_HEAVY_KEY)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    large = F.col("count") > min_rows * fraction
     above_average = F.col("count") * shuffle_partitions(spark) > counts.agg(F.sum("count")).scalar()
     return [row[key] for row in counts.where(large & above_average).collect()]
 

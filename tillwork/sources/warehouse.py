@@ -13,6 +13,7 @@ One job at a time may write to a warehouse; of two that race, the later one fail
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -26,6 +27,8 @@ from tillwork import files
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -126,12 +129,14 @@ class Warehouse:
             "source": release.source,
         }
         files.create_text(self.spark, self._releases, f"{release.number:010}.json", json.dumps(saved))
+        log.info("published %s as release %d of %s", ", ".join(writes), release.number, self.root)
         return release
 
     def publish_once(self, step: str, writes: Callable[[Release], Writes]) -> Release:
         """The release that ``step`` produced, publishing ``writes(latest)`` first if it has not run yet."""
         base = self.latest()
         if step in base.marks:
+            log.info("skipped %r, which is in release %d", step, base.marks[step])
             return self.release(base.marks[step])
         return self.publish(writes(base), base, {step: base.number + 1})
 

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.dates import slot_of
+from tillwork.functions.dates import day_of, slot_of
 from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, recent
 
 SEEN = "order_entries"
 MATCHED = "matched_order_lines"
@@ -32,9 +32,10 @@ def order_line_match(
     headers = entries(order_feed, "place").withColumnRenamed("seq", "header_seq").select(*_HEADER, "logged_at")
     lines = entries(line_feed, "place").withColumnRenamed("seq", "line_seq").select(*_LINE, "logged_at")
     arrivals = union_all([headers, lines]).dropDuplicates(["header_seq", "line_seq"])
+    arrivals = arrivals.withColumn("day", day_of("logged_at"))
 
     def update(current: Release, batch: DataFrame) -> Writes:
-        seen = current.read(SEEN, default=batch.limit(0))
+        seen = recent(current.read(SEEN, default=batch.limit(0)), batch, "day", within.days + 1)
         pairs = materialize(_pairs(batch, seen.union(batch), within).union(_pairs(seen, batch, within)))
         status = F.when(F.col("header_seq").isNotNull(), "header_only").otherwise("line_only")
         arrived = batch.withColumn("status", status).select(_RESULT)

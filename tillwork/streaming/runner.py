@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.plans.scratch import materialize, scratch_scope
@@ -31,6 +32,14 @@ def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch
     return reader.parquet(f"{folder}/{{{feed.name}.parquet}}")
 
 
+def recent(log: DataFrame, batch: DataFrame, day: str, days_back: int = 0) -> DataFrame:
+    """The rows of an ever-growing ``log`` from ``days_back`` days before the batch's first ``day`` on.
+
+    The Parquet reader skips the older files. It does so for a date column, but not for a ``timestamp_ntz``.
+    """
+    return log.where(F.col(day) >= batch.agg(F.date_sub(F.min(day), days_back)).scalar())
+
+
 @dataclass(frozen=True)
 class LiveTables:
     """Tables that follow a ``stream``.
@@ -49,7 +58,7 @@ class LiveTables:
         """Start following the stream, with the arguments of Spark's ``trigger``."""
 
         def publish(batch: DataFrame, number: int) -> None:
-            with scratch_scope(warehouse.spark):
+            with scratch_scope():
                 # Landing the batch runs its stateful operators exactly once, and moves it to the main
                 # session: the stream's own has adaptive execution, and so skew handling, turned off.
                 rows = materialize(batch, warehouse.spark)

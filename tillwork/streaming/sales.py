@@ -1,6 +1,6 @@
 """Live reports over new order lines, dated by when they were logged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import line_totals, or_zero, rolled_up_totals, unit_sum
@@ -11,7 +11,7 @@ from tillwork.schema import CATEGORIES, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, recent
 
 DAILY_CATEGORY_SALES = "daily_category_sales"
 DAILY_PRODUCT_UNITS = "daily_product_units"
@@ -57,23 +57,18 @@ def best_sellers(line_feed: DataFrame, k: int = 10, days: int = 7) -> LiveTables
     Units are kept per day, and only the windows that a batch touches are ranked again.
     """
 
-    def shifted(day: str, first: int, last: int) -> Column:
-        return F.explode(F.array([F.date_add(day, offset) for offset in range(first, last + 1)]))
+    def per_window(daily: DataFrame) -> DataFrame:
+        starts = F.array([F.date_sub("sales_date", back) for back in range(days)])
+        return daily.withColumn("window_start", F.explode(starts)).drop("sales_date")
 
     def update(current: Release, batch: DataFrame) -> Writes:
         added = materialize(batch.groupBy("sales_date", "product_id").agg(F.sum("quantity").alias("units_sold")))
-        touched = added.select("sales_date").distinct()
-        windows = touched.select(shifted("sales_date", 1 - days, 0).alias("window_start"))
-        nearby = touched.select(shifted("sales_date", 1 - days, days - 1).alias("sales_date"))
-
-        def per_window(daily: DataFrame) -> DataFrame:
-            return daily.select(shifted("sales_date", 1 - days, 0).alias("window_start"), "product_id", "units_sold")
-
-        earlier = current.read(DAILY_PRODUCT_UNITS, default=added.limit(0)).join(nearby, "sales_date", "left_semi")
+        windows = per_window(added.select("sales_date").distinct())
+        earlier = recent(current.read(DAILY_PRODUCT_UNITS, default=added.limit(0)), added, "sales_date", days - 1)
         units = (
             per_window(earlier)
             .join(windows, "window_start", "left_semi")
-            .union(per_window(added))
+            .unionByName(per_window(added))
             .groupBy("window_start", "product_id")
             .agg(F.sum("units_sold").alias("units_sold"))
         )

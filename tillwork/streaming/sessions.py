@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.dates import slot_of
+from tillwork.functions.dates import day_of, month_of, slot_of
+from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, recent
 
 SESSIONS = "order_sessions"
 SESSION_ORDERS = "session_orders"
@@ -17,18 +18,46 @@ SESSION_ORDERS = "session_orders"
 def order_sessions(order_feed: DataFrame, gap: timedelta = timedelta(minutes=30)) -> LiveTables:
     """Keep each customer's sessions, open ones included. A pause of more than ``gap`` starts a new one.
 
-    A late order may join two sessions, so each batch works out again those of the customers in it.
+    A late order may join two sessions. A batch therefore reopens the sessions that its orders can
+    reach and works them out again. Only the months in which these begin are rewritten.
     """
     orders = entries(order_feed, "place").select("customer_id", "order_id", "ordered_at").dropna()
 
     def update(current: Release, batch: DataFrame) -> Writes:
-        customers = batch.select("customer_id").distinct()
-        earlier = current.read(SESSION_ORDERS, default=batch.limit(0)).join(customers, "customer_id", "left_semi")
-        revised = sessions_of(earlier.union(batch), gap)
-        others = current.read(SESSIONS, default=revised.limit(0)).join(customers, "customer_id", "left_anti")
-        return {SESSIONS: Write(others.union(revised)), SESSION_ORDERS: Write(batch, append=True)}
+        if SESSIONS in current.tables:
+            sessions, months = _revise(current.read(SESSIONS), current.read(SESSION_ORDERS), batch, gap)
+        else:
+            sessions, months = sessions_of(batch, gap), None
+        return {
+            SESSIONS: Write(sessions.hint("rebalance", "month"), partition_by="month", partitions=months),
+            SESSION_ORDERS: Write(batch.withColumn("day", day_of("ordered_at")), append=True),
+        }
 
-    return LiveTables("order_sessions", orders, update, lambda release: release.read(SESSIONS))
+    return LiveTables("order_sessions", orders, update, lambda release: release.read(SESSIONS).drop("month"))
+
+
+def _revise(sessions: DataFrame, known: DataFrame, batch: DataFrame, gap: timedelta) -> tuple[DataFrame, list]:
+    """All sessions of the months that the batch affects, and those months."""
+    first, last = F.col("first_ordered_at"), F.col("last_ordered_at")
+    reach = materialize(
+        batch.groupBy("customer_id").agg(
+            (F.min("ordered_at") - F.lit(gap)).alias("since"), (F.max("ordered_at") + F.lit(gap)).alias("until")
+        )
+    )
+    in_reach = (last >= F.col("since")) & (first <= F.col("until"))
+    flagged = sessions.join(reach, "customer_id", "left").withColumn("reopened", in_reach.eqNullSafe(True))
+    reopened = flagged.where("reopened")
+    spans = materialize(reopened.groupBy("customer_id").agg(F.min(first).alias("since"), F.max(last).alias("until")))
+    earlier = (
+        recent(known, spans.withColumn("day", day_of("since")), "day")
+        .join(spans, "customer_id")
+        .where(F.col("ordered_at").between(F.col("since"), F.col("until")))
+    )
+    revised = materialize(sessions_of(batch.union(earlier.select(batch.columns)), gap))
+    # One value per calendar month, however many sessions there are.
+    months = [row.month for row in revised.select("month").union(reopened.select("month")).distinct().collect()]
+    kept = flagged.where(F.col("month").isin(months) & ~F.col("reopened"))
+    return revised.union(kept.select(revised.columns)), months
 
 
 def sessions_of(orders: DataFrame, gap: timedelta) -> DataFrame:
@@ -55,4 +84,5 @@ def sessions_of(orders: DataFrame, gap: timedelta) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
         )
         .drop("session")
+        .withColumn("month", month_of("first_ordered_at"))
     )
