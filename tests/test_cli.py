@@ -23,3 +23,9 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_a_bad_value_names_its_option(capsys):
+    with pytest.raises(SystemExit):
+        main(["find_products", "anywhere", "--min-price", "cheap"])
+    assert "--min-price: 'cheap' is not a valid decimal" in capsys.readouterr().err

@@ -103,6 +103,11 @@ def test_an_old_entry_does_not_revive_a_customer(spark, inputs, output_dir):
     assert rows_of(rejects, "id", "reason") == [(None, "null_key"), (1, "has_children")]
 
 
+def test_a_missing_feed_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_feed.parquet"):
+        jobs.stream_order_sessions(spark, str(tmp_path))
+
+
 def test_a_stream_starts_before_its_first_file_and_runs_on_without_leaving_scratch(spark, tmp_path, output_dir):
     data_dir = tmp_path / "input"
     deliver(data_dir, PRODUCTS, [(1, "Kablo", 1, 10)])

@@ -68,14 +68,19 @@ def _parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kinds = get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
-    kind, optional = kinds[0], NoneType in kinds
+    kind, can_be_lifted = kinds[0], NoneType in kinds and parameter.default is not None
+
+    def convert(text: str) -> object:
+        try:
+            return None if can_be_lifted and not text else kind(text)
+        except (ValueError, ArithmeticError):
+            raise argparse.ArgumentTypeError(f"{text!r} is not a valid {kind.__name__.lower()}") from None
+
     if parameter.default is parameter.empty:
-        return {"type": kind, "required": True}
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+        return {"type": convert, "required": True}
+    option = {"default": parameter.default, "help": "default: %(default)s" + ("; '' for any" if can_be_lifted else "")}
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is list:
-        return option | {"type": get_args(kind)[0], "nargs": "+"}
-    if optional and parameter.default is not None:
-        return option | {"type": lambda text: kind(text) if text else None, "help": "default: %(default)s; '' for any"}
-    return option | {"type": kind}
+        return option | {"nargs": "+"}
+    return option | {"type": convert}

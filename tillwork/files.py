@@ -18,6 +18,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder, sorted; none if it does not exist."""
     system, location = locate(spark, folder)

@@ -1,6 +1,6 @@
 """Calendar arithmetic on the shop's own clock. Nothing here depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ Moment = str | date
 
 def at(moment: Moment) -> Column:
     """An ISO string, date or naive datetime as a literal without a time zone."""
-    return F.lit(str(moment)).cast(TIME)
+    return F.lit(datetime.fromisoformat(str(moment)).isoformat()).cast(TIME)
 
 
 def day_of(column: str) -> Column:

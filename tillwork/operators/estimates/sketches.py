@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
 from tillwork.plans.scratch import materialize
-from tillwork.plans.sequences import Total, scan_all
 from tillwork.schema import CATEGORIES, MONEY, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -45,14 +44,15 @@ def category_overlap(shop: Shop) -> DataFrame:
     Pairs are formed of one sketch per category, never of customers' purchases.
     """
     sketches = materialize(_purchases(shop).groupBy("category_id").agg(_buyers()))
-    numbered = scan_all(sketches, "category_id", number=Total(F.lit(1))).select("category_id", "buyers", "number")
-    later = numbered.where(F.col("number") > 1)
-    partners = later.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
+    categories = sketches.agg(F.collect_list("category_id")).scalar()
+    later = F.filter("categories", lambda other: other > F.col("category_a"))
     size_a, size_b = F.hll_sketch_estimate("buyers_a"), F.hll_sketch_estimate("buyers_b")
     union = F.hll_sketch_estimate(F.hll_union("buyers_a", "buyers_b"))
     return (
-        numbered.toDF("category_a", "buyers_a", "number")
-        .join(partners.toDF("category_b", "buyers_b", "number"), "number")
+        sketches.toDF("category_a", "buyers_a")
+        .withColumn("categories", categories)
+        .withColumn("category_b", F.explode(later))
+        .join(sketches.toDF("category_b", "buyers_b"), "category_b")
         .withColumn("either_count", F.least(F.greatest(union, size_a, size_b), size_a + size_b))
         .withColumn("shared_count", size_a + size_b - F.col("either_count"))
         .select("category_a", "category_b", "shared_count", "either_count")

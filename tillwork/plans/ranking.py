@@ -9,13 +9,19 @@ def top(rows: DataFrame, k: int, measure: str, key: str, with_ties: bool = False
 
     With ``with_ties``, equal measures share a place and every row up to place ``k`` stays.
     """
-    best_first = [F.desc(measure), F.asc(key)]
-    leaders = rows.orderBy(*best_first).limit(k)
+    entry = F.struct((-F.col(measure)).alias("descending"), key, F.struct(*rows.columns).alias("row"))
+    leaders = (
+        rows.orderBy(F.desc(measure), key)
+        .limit(k)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("position", "entry"))
+        .select("entry.row.*", (F.col("position") + 1).alias("place"))
+    )
     if not with_ties:
-        return leaders.withColumn("place", F.row_number().over(Window.orderBy(*best_first)))
+        return leaders
     # Any number of rows may tie, but they have at most k measures among them.
-    places = leaders.select(measure, F.rank().over(Window.orderBy(F.desc(measure))).alias("place")).distinct()
-    return rows.join(F.broadcast(places), measure).select(*rows.columns, "place")
+    places = leaders.groupBy(measure).agg(F.min("place").alias("place"))
+    return rows.join(F.broadcast(places), measure).select(leaders.columns)
 
 
 def top_per_group(rows: DataFrame, k: int, group: str, measure: str, key: str) -> DataFrame:

@@ -161,4 +161,4 @@ class Sequences:
 
 def scan_all(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
     """Scan a whole table as one sequence."""
-    return Sequences.of(rows.withColumn("_all", F.lit(0)), "_all", *order).scan(**scans).rows.drop("_all")
+    return Sequences.sliced(rows.withColumn("_all", F.lit(0)), "_all", *order).scan(**scans).rows.drop("_all")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwork import files
 from tillwork.plans.scratch import materialize, scratch_scope
 from tillwork.schema import Table
+from tillwork.sources.shop import table_path
 from tillwork.sources.warehouse import Release, Warehouse, Writes, no_rows
 
 # State that is never evicted belongs on disk. Each applies unless the session has its own value.
@@ -24,6 +26,8 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream with its declared schema. ``<feed>.parquet`` may be one file or a growing folder."""
+    if not files.exists(spark, table_path(data_dir, feed)):
+        raise FileNotFoundError(table_path(data_dir, feed))
     reader = spark.readStream.schema(feed.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
