@@ -10,7 +10,7 @@ from tillwork.operators.maintenance.merge import with_orphan_flag
 from tillwork.plans.joins import with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import GENERATIONS, Table, parent_keys
+from tillwork.schema import GENERATIONS, Table
 from tillwork.sources.shop import Shop
 
 LOADED = "loaded"
@@ -52,6 +52,4 @@ def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> Data
         .otherwise(LOADED)
     )
     checked = with_orphan_flag(with_match(rows, taken, "taken"), shop, table)
-    decided = checked.select(*rows.columns, outcome.alias("outcome"))
-    # Only the joins to parents are costly enough to keep.
-    return materialize(decided) if parent_keys(table) else decided
+    return materialize(checked.select(*rows.columns, outcome.alias("outcome")))
