@@ -153,6 +153,12 @@ def test_setup_resumes_after_the_load_and_changes_keep_its_layout(spark, inputs,
     assert open_shop(spark, output_dir).orders.count() == 6
 
 
+def test_setup_does_not_replace_tables_that_other_jobs_wrote(spark, small_dir, output_dir):
+    place_orders(spark, small_dir, output_dir)
+    with pytest.raises(FileExistsError, match="already holds"):
+        jobs.setup_shop_and_report(spark, small_dir, output_dir)
+
+
 def test_created_tables_have_their_declared_types_and_rows(spark, small_dir, output_dir):
     expected = [
         (table.name, column, kind, sum(row[position] is not None for row in SMALL_SHOP[table.name]))

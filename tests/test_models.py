@@ -8,10 +8,13 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, query, rows_of
 from tests.support.messy_shop import messy_shop
-from tillwork.operators.models import jobs
+from tillwork import open_shop
+from tillwork.operators.models import anomalies, jobs, recommendations
+from tillwork.schema import ORDER_LINES, ORDERS
 
 PURCHASES = """
     SELECT DISTINCT o.ordered_at < TIMESTAMP '2025-10-01', c.id, p.id
@@ -79,7 +82,7 @@ def test_recommendations_beat_popularity(spark, sample_dir):
 
 @pytest.mark.usefixtures("split_groups")
 def test_recommendations_reach_deep_for_big_buyers_and_ignore_later_orders(spark, messy_dir, inputs, monkeypatch):
-    monkeypatch.setattr(jobs.recommendations, "_PAGE", 7)
+    monkeypatch.setattr(recommendations, "_PAGE", 7)
     recommendation_hits(spark, messy_dir)
     earlier = inputs(**without_orders_from(messy_shop(seed=1), datetime(2025, 10, 1)))
     assert_rows(jobs.recommend_products(spark, earlier), rows_of(jobs.recommend_products(spark, messy_dir)))
@@ -235,3 +238,17 @@ def test_an_order_is_unusual_for_its_customer_not_for_the_shop(spark, inputs):
     assert rows_of(flagged, "order_id", "main_reason") == list(enumerate(planted))
     places, scores = zip(*rows_of(flagged, "place", "score"))
     assert places == (1, 2, 3, 4, 5) and list(scores) == sorted(scores, reverse=True)
+
+
+def test_planted_bulk_orders_lead_the_list_of_a_realistic_shop(spark, sample_dir):
+    shop = open_shop(spark, sample_dir)
+    with_lines = "SELECT id FROM shop_orders WHERE id IN (SELECT order_id FROM shop_order_lines) ORDER BY id"
+    planted = [each for (each,) in random.Random(1).sample(query(sample_dir, with_lines), 20)]
+
+    def inflated(rows, key, column):
+        return rows.withColumn(column, F.when(F.col(key).isin(planted), 100).otherwise(1) * F.col(column))
+
+    orders, lines = inflated(shop.orders, "id", "total_amount"), inflated(shop.order_lines, "order_id", "quantity")
+    flagged = anomalies.flag_unusual_orders(shop.with_tables({ORDERS: orders, ORDER_LINES: lines}))
+    assert flagged.where(F.col("order_id").isin(planted) & (F.col("place") <= 40)).count() >= 18
+    assert flagged.count() < 0.03 * shop.orders.count()

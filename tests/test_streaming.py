@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, delayed, repeated or interrupted."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -103,6 +104,14 @@ def test_an_old_entry_does_not_revive_a_customer(spark, inputs, output_dir):
     assert rows_of(rejects, "id", "reason") == [(None, "null_key"), (1, "has_children")]
 
 
+def test_a_file_written_long_ago_and_moved_in_now_still_counts(spark, inputs, output_dir):
+    data_dir = inputs(shop_products=[(1, "Kablo", 1, 10)])
+    jobs.stream_stock_levels(spark, data_dir, output_dir)
+    deliver(data_dir, STOCK_MOVEMENTS, [entry(1, product_id=1, delta=-3)])
+    os.utime(max(Path(data_dir, "stock_movements.parquet").iterdir()), (1e9, 1e9))
+    assert rows_of(jobs.stream_stock_levels(spark, data_dir, output_dir), "stock") == [(7,)]
+
+
 def test_a_missing_feed_is_an_error_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_feed.parquet"):
         jobs.stream_order_sessions(spark, str(tmp_path))

@@ -24,10 +24,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The visible entries of a folder, sorted; none if it does not exist."""
+    """The visible entries of a folder, sorted."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
     names = (status.getPath().getName() for status in system.listStatus(location))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
@@ -49,14 +47,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. An existing file is never replaced."""
-    system, draft = locate(spark, f"{folder}/_{uuid4().hex}")
+    system, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, location = locate(spark, f"{folder}/{name}")
+    _, location = locate(spark, path)
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{folder}/{name}")
+        raise FileExistsError(path)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import files
+from tillwork.operators.outcomes import REASONS
 from tillwork.plans.joins import union_all
 from tillwork.schema import Table
 from tillwork.sources import layouts
@@ -19,16 +20,6 @@ log = logging.getLogger(__name__)
 
 REJECTS = "rejects"
 
-# Why a row is refused, in order of precedence.
-BAD_TYPE = "bad_type"
-NULL_KEY = "null_key"
-DUPLICATE_KEY = "duplicate_key"
-UNKNOWN_ID = "unknown_id"
-MISSING_PARENT = "missing_parent"
-HAS_CHILDREN = "has_children"
-NEGATIVE_STOCK = "negative_stock"
-REASONS = (BAD_TYPE, NULL_KEY, DUPLICATE_KEY, UNKNOWN_ID, MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK)
-
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 

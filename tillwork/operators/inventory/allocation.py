@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero
-from tillwork.operators.maintenance.change import NEGATIVE_STOCK, Change, refusals
+from tillwork.operators.change import Change, refusals
+from tillwork.operators.outcomes import NEGATIVE_STOCK
 from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
@@ -59,7 +60,8 @@ def _walk(lines: DataFrame) -> DataFrame:
                 if product != current:
                     current, left = product, on_hand
                 fits = quantity <= left
-                left -= quantity * fits
+                if fits:
+                    left -= quantity
                 allocated.append(fits)
                 stock_after.append(left)
             batch = batch.append_column("allocated", pa.array(allocated, pa.bool_()))

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.operators.change import run_change
 from tillwork.operators.inventory import allocation, levels, stock
-from tillwork.operators.maintenance.change import run_change
 from tillwork.schema import LINE_FEED, STOCK_MOVEMENTS
 from tillwork.sources.shop import open_shop, read_table
 

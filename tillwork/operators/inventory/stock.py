@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import narrowed, or_zero, unit_sum
-from tillwork.operators.maintenance.change import NEGATIVE_STOCK, NULL_KEY, UNKNOWN_ID, Change, refusals
-from tillwork.operators.maintenance.merge import KEPT
+from tillwork.operators.change import Change, refusals
+from tillwork.operators.outcomes import ADJUSTED, KEPT, NEGATIVE_STOCK, NULL_KEY, UNKNOWN_ID
 from tillwork.plans.scratch import materialize
 from tillwork.schema import INT, PRODUCTS
 from tillwork.sources.shop import Shop
 
-ADJUSTED = "adjusted"
-
 
 def adjust_stock(shop: Shop, stock_movements: DataFrame) -> Change:
     """:func:`move_stock` for the warehouse's log, in which a repeated entry counts once."""

@@ -5,16 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.maintenance.change import BAD_TYPE, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
-from tillwork.operators.maintenance.merge import with_orphan_flag
+from tillwork.operators.keys import with_orphan_flag
+from tillwork.operators.outcomes import BAD_TYPE, DUPLICATE_KEY, LOADED, MISSING_PARENT, NULL_KEY
 from tillwork.plans.joins import with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import GENERATIONS, Table
 from tillwork.sources.shop import Shop
 
-LOADED = "loaded"
-
 
 def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """Give each incoming row its ``outcome``, parents first. Rows have their table's columns and ``well_typed``.

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.loading.keys import admit, loaded
-from tillwork.operators.maintenance.change import BAD_TYPE, Change, refusals
+from tillwork.operators.change import Change, refusals
+from tillwork.operators.loading.admission import admit, loaded
+from tillwork.operators.outcomes import BAD_TYPE
 from tillwork.plans.joins import union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize

@@ -5,8 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import files
+from tillwork.operators.change import run_change
 from tillwork.operators.loading import bulk, database, setup
-from tillwork.operators.maintenance.change import run_change
 from tillwork.plans.scratch import new_folder
 from tillwork.schema import IMPORT_RECORDS
 from tillwork.sources.shop import open_shop

@@ -6,8 +6,8 @@ Creating, loading and reporting are one release each. A restart resumes at the f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.loading.keys import admit, loaded
-from tillwork.operators.maintenance.change import log_rejects, refusals
+from tillwork.operators.change import log_rejects, refusals
+from tillwork.operators.loading.admission import admit, loaded
 from tillwork.operators.reports.orders import monthly_order_counts, top_customers_by_orders
 from tillwork.operators.reports.sales import best_selling_products, sales_by_category
 from tillwork.plans.joins import union_all
@@ -21,7 +21,9 @@ REPORTS = (best_selling_products, top_customers_by_orders, sales_by_category, mo
 
 def set_up(source: Shop, warehouse: Warehouse) -> Release:
     """Create the six tables, load the rows of ``source`` whose keys hold, and publish the reports."""
-    empty = Shop.empty(warehouse.spark)
+    found, empty = warehouse.latest(), Shop.empty(warehouse.spark)
+    if "create tables" not in found.marks and any(table.name in found.tables for table in SHOP_TABLES):
+        raise FileExistsError(f"{warehouse.root} already holds shop tables")
     warehouse.publish_once("create tables", lambda _: {table.name: Write(empty[table]) for table in SHOP_TABLES})
     warehouse.publish_once("load tables", lambda _: _load(source))
     return warehouse.publish_once("publish reports", lambda release: _reports(released_shop(release)))

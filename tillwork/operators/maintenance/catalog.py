@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from tillwork.functions.amounts import narrowed
 from tillwork.operators.browsing.filters import ids_named
 from tillwork.operators.browsing.relations import with_parent_names
-from tillwork.operators.maintenance.change import (
-    HAS_CHILDREN,
-    MISSING_PARENT,
-    NULL_KEY,
-    UNKNOWN_ID,
-    Change,
-    refusals,
-)
+from tillwork.operators.change import Change, refusals
 from tillwork.operators.maintenance.deletes import requested_ids, restrict
 from tillwork.operators.maintenance.merge import Merge, MergeRule
+from tillwork.operators.outcomes import APPLIED, HAS_CHILDREN, MISSING_PARENT, NULL_KEY, UNKNOWN_ID
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
@@ -35,7 +29,6 @@ _SETTERS = {
     "seller_id": ["upsert_product", "set_seller"],
 }
 _PRODUCT_OPS = ("upsert_product", "set_price", "set_category", "set_seller", "delete_product")
-_APPLIED = "applied"
 
 
 def upsert_categories(shop: Shop, catalog_feed: DataFrame) -> Change:
@@ -119,7 +112,7 @@ def _edit_products(shop: Shop, catalog_feed: DataFrame) -> Change:
         for column, ops in _SETTERS.items()
     ]
     net = (
-        decided.where(F.col("outcome") == _APPLIED)
+        decided.where(F.col("outcome") == APPLIED)
         .groupBy(F.col("product_id").alias("id"))
         .agg(F.max_by("op", "seq").alias("last_op"), *last_values)
     )
@@ -149,13 +142,13 @@ def _decide_edits(shop: Shop, edits: DataFrame) -> DataFrame:
     outcome = (
         F.when(lacks_category | lacks_seller, MISSING_PARENT)
         .when((op == "delete_product") & F.col("sold"), HAS_CHILDREN)
-        .otherwise(_APPLIED)
+        .otherwise(APPLIED)
     )
     checked = materialize(flagged.select(*edits.columns, outcome.alias("outcome")))
 
     # A stored product opens its own history with a row that has no seq.
     stored = shop.keyed(PRODUCTS).join(checked.select("product_id").distinct(), "product_id", "left_semi")
-    decisive = (F.col("outcome") == _APPLIED) & op.isin("upsert_product", "delete_product")
+    decisive = (F.col("outcome") == APPLIED) & op.isin("upsert_product", "delete_product")
     exists = F.when(F.col("seq").isNull(), True).when(decisive, op == "upsert_product")
     history = Sequences.of(union_all([checked, stored]), "product_id", "seq").scan(existed=Previous(exists)).rows
     absent = (op != "upsert_product") & ~F.col("existed").eqNullSafe(True)

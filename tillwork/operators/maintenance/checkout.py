@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import line_amount, narrowed, or_zero
+from tillwork.operators.change import Change, refusals
 from tillwork.operators.inventory.stock import move_stock
-from tillwork.operators.maintenance.change import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY, Change, refusals
+from tillwork.operators.keys import stored_among, with_orphan_flag
 from tillwork.operators.maintenance.customers import upsert_customers
-from tillwork.operators.maintenance.merge import stored_among, with_orphan_flag
 from tillwork.operators.maintenance.orders import HEADER_COLUMNS, priced
+from tillwork.operators.outcomes import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY, PLACED
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.scratch import materialize
 from tillwork.schema import MONEY, ORDER_LINES, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
-PLACED = "placed"
-
 _HEADER = ["seq", "order_id", *HEADER_COLUMNS]
 _LINE = ["seq", "line_id", "order_id", "product_id", "quantity", "unit_price"]
 

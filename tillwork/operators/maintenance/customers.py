@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillwork.operators.maintenance.change import Change
+from tillwork.operators.change import Change
 from tillwork.operators.maintenance.merge import Merge, MergeRule
 from tillwork.schema import CUSTOMERS
 from tillwork.sources.feeds import entries

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero
-from tillwork.operators.maintenance.change import HAS_CHILDREN, NULL_KEY, UNKNOWN_ID, Change, refusals
-from tillwork.operators.maintenance.merge import DELETED, stored_among
+from tillwork.operators.change import Change, refusals
+from tillwork.operators.keys import stored_among
 from tillwork.operators.maintenance.totals import totals_of, with_totals
+from tillwork.operators.outcomes import DELETED, HAS_CHILDREN, NULL_KEY, UNKNOWN_ID
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
@@ -49,14 +50,18 @@ def delete_requests(
     return {table: requested_ids(feed, table) for table, feed in feeds.items()}
 
 
-def delete_restrict(shop: Shop, *feeds: DataFrame) -> Change:
-    """:func:`restrict` for the feeds that :func:`delete_requests` takes."""
-    return restrict(shop, delete_requests(*feeds))
+def delete_restrict(
+    shop: Shop, customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
+) -> Change:
+    """:func:`restrict` for the requests in the feeds."""
+    return restrict(shop, delete_requests(customer_feed, catalog_feed, order_feed, line_feed))
 
 
-def delete_cascade(shop: Shop, *feeds: DataFrame) -> Change:
-    """:func:`cascade` for the feeds that :func:`delete_requests` takes."""
-    return cascade(shop, delete_requests(*feeds))
+def delete_cascade(
+    shop: Shop, customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
+) -> Change:
+    """:func:`cascade` for the requests in the feeds."""
+    return cascade(shop, delete_requests(customer_feed, catalog_feed, order_feed, line_feed))
 
 
 def restrict(shop: Shop, requests: Requests) -> Change:

@@ -9,8 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.operators.change import run_change
 from tillwork.operators.maintenance import catalog, checkout, customers, deletes, orders, totals
-from tillwork.operators.maintenance.change import run_change
 from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, LINE_FEED, ORDER_FEED
 
 _ALL_FEEDS = (CUSTOMER_FEED, CATALOG_FEED, ORDER_FEED, LINE_FEED)

@@ -6,38 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.maintenance.change import MISSING_PARENT, NULL_KEY, UNKNOWN_ID, Change, refusals
+from tillwork.operators.change import Change, refusals
+from tillwork.operators.keys import stored_among, with_orphan_flag
+from tillwork.operators.outcomes import DELETED, INSERTED, KEPT, MISSING_PARENT, NULL_KEY, UNKNOWN_ID, UPDATED
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.scratch import materialize
-from tillwork.schema import KEY_NAMES, Table, parent_keys
+from tillwork.schema import KEY_NAMES, Table
 from tillwork.sources.feeds import latest
 from tillwork.sources.shop import Shop
 
-INSERTED = "inserted"
-UPDATED = "updated"
-DELETED = "deleted"
-KEPT = "kept"
-
-
-def stored_among(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """Those ids of ``rows`` that ``table`` holds.
-
-    With the table on the left, a small batch is broadcast and the table is only scanned.
-    """
-    key = KEY_NAMES[table]
-    return shop.keyed(table).join(rows.select(key).distinct(), key, "left_semi")
-
-
-def with_orphan_flag(rows: DataFrame, shop: Shop, table: Table, allow_null: bool = False) -> DataFrame:
-    """Add ``orphan``: whether any of the table's foreign keys that ``rows`` has names no parent."""
-    rows = rows.withColumn("orphan", F.lit(False))
-    for key in parent_keys(table):
-        if key.column in rows.columns:
-            excused = F.col(key.column).isNull() & F.lit(allow_null)
-            rows = with_match(rows, shop.keyed(key.parent), "found")
-            rows = rows.withColumn("orphan", F.col("orphan") | ~(F.col("found") | excused)).drop("found")
-    return rows
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -90,12 +67,8 @@ class Merge:
         table, columns = self._rule.table, self._rule.columns
         decisions = self.decisions.withColumnRenamed(self._key, "id")
         given = decisions.where("stored").select("id", "outcome", F.struct(*columns).alias("given"))
-        updates = {
-            name: F.when(F.col("outcome") == UPDATED, self._rule.updated(name, F.col("given")[name])).otherwise(
-                F.col(name)
-            )
-            for name in columns
-        }
+        accepted = {name: self._rule.updated(name, F.col("given")[name]) for name in columns}
+        updates = {name: F.when(F.col("outcome") == UPDATED, accepted[name]).otherwise(F.col(name)) for name in columns}
         stored = (
             self._shop[table]
             .join(given, "id", "left")

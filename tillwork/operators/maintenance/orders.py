@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.maintenance.change import Change
-from tillwork.operators.maintenance.merge import DELETED, INSERTED, UPDATED, Merge, MergeRule
+from tillwork.operators.change import Change
+from tillwork.operators.maintenance.merge import Merge, MergeRule
 from tillwork.operators.maintenance.totals import totals_of, with_totals
+from tillwork.operators.outcomes import DELETED, INSERTED, UPDATED
 from tillwork.schema import ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop

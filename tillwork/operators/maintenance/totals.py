@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import line_amount, money_sum, narrowed, or_zero
-from tillwork.operators.maintenance.change import Change
+from tillwork.operators.change import Change
 from tillwork.operators.quality.checks import reconcile_order_totals
 from tillwork.plans.scratch import materialize
 from tillwork.schema import MONEY, ORDERS

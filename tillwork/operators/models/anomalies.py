@@ -1,8 +1,8 @@
 """Orders that do not look like their customer's other orders.
 
 Each trait of an order gets a surprise: how much less likely it is than what the customer typically
-does, in natural logarithms. The customer's habits are learned from their other orders, never from
-the order itself, and lean on the whole shop's while those are few.
+does, in natural logarithms. The customer's habits are learned from their other orders, and lean on
+the whole shop's while those are few.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import or_zero
+from tillwork.functions.text import lower_ascii
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Total, scan_all
@@ -20,6 +20,8 @@ from tillwork.sources.shop import Shop
 
 # The shop's habits count for as much as this many of the customer's own orders.
 PRIOR_ORDERS = 5
+# Little is at stake in an unusually small order, so its surprise counts for less than a large one's.
+SMALL_ORDER_WEIGHT = 0.25
 
 _SIZES = ("value", "units")
 _CHOICES = ("category", "hour", "payment")
@@ -73,7 +75,7 @@ def _traits(shop: Shop) -> DataFrame:
     choices = {
         "category": F.col("category_id"),
         "hour": F.floor(F.hour("ordered_at") / _HOURS_PER_BAND),
-        "payment": F.lower(F.trim("payment_type")),
+        "payment": lower_ascii(F.trim("payment_type")),
     }
     return (
         shop.keyed(ORDERS, *ORDERS.columns[1:])
@@ -100,7 +102,8 @@ def _size_surprise(size: str) -> Column:
         others = F.col(f"{size}_{power}") - F.pow(size, power)
         return (others + PRIOR_ORDERS * F.col("shop")[f"{size}_{power}"]) / (F.col("orders") - 1 + PRIOR_ORDERS)
 
-    return F.pow(F.col(size) - mean(1), 2) / F.greatest(mean(2) - F.pow(mean(1), 2), F.lit(_MIN_VARIANCE)) / 2
+    excess, variance = F.col(size) - mean(1), F.greatest(mean(2) - F.pow(mean(1), 2), F.lit(_MIN_VARIANCE))
+    return F.when(excess < 0, SMALL_ORDER_WEIGHT).otherwise(1.0) * F.pow(excess, 2) / variance / 2
 
 
 def _habits(orders: DataFrame, choice: str) -> DataFrame:
@@ -115,4 +118,4 @@ def _habits(orders: DataFrame, choice: str) -> DataFrame:
 def _choice_surprise() -> Column:
     """How far the choice's improbability for the customer exceeds that of the shop's average order."""
     chance = (F.col("times") - 1 + PRIOR_ORDERS * F.col("share")) / (F.col("orders") - 1 + PRIOR_ORDERS)
-    return F.greatest(or_zero(-F.log(chance) - F.col("entropy")), F.lit(0.0))
+    return F.greatest(-F.log(chance) - F.col("entropy"), F.lit(0.0))

@@ -8,17 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.schema import (
-    CATEGORIES,
-    CUSTOMERS,
-    KEY_NAMES,
-    ORDER_LINES,
-    ORDERS,
-    PRODUCTS,
-    SELLERS,
-    SHOP_TABLES,
-    Table,
-)
+from tillwork.schema import CATEGORIES, CUSTOMERS, KEY_NAMES, ORDER_LINES, ORDERS, PRODUCTS, SELLERS, SHOP_TABLES, Table
 from tillwork.sources.warehouse import Release, Warehouse, no_rows
 
 

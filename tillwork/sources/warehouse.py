@@ -99,20 +99,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root or new_folder(spark, "output")))
-        self._releases = f"{self.root}/_releases"
 
     def table_folder(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
     def latest(self) -> Release:
-        names = files.names_in(self.spark, self._releases)
-        return self.release(int(names[-1].removesuffix(".json")) if names else 0)
+        """Numbers have no gaps, so the highest is found in growing strides, without listing a long history."""
+        number, stride = 0, 1
+        while stride:
+            if files.exists(self.spark, self._release_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return self.release(number)
 
     def release(self, number: int) -> Release:
         """An earlier state; number 0 is the empty warehouse."""
         if number == 0:
             return Release(self)
-        saved = json.loads(files.read_text(self.spark, f"{self._releases}/{number:010}.json"))
+        saved = json.loads(files.read_text(self.spark, self._release_file(number)))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Release(self, number, tables, saved["marks"], saved["source"])
 
@@ -128,7 +133,7 @@ class Warehouse:
             "marks": release.marks,
             "source": release.source,
         }
-        files.create_text(self.spark, self._releases, f"{release.number:010}.json", json.dumps(saved))
+        files.create_text(self.spark, self._release_file(release.number), json.dumps(saved))
         log.info("published %s as release %d of %s", ", ".join(writes), release.number, self.root)
         return release
 
@@ -144,6 +149,9 @@ class Warehouse:
         """Publish one table and read it back."""
         return self.publish({name: write}).read(name)
 
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:010}.json"
+
     def _store(self, name: str, write: Write, base: Release) -> StoredTable:
         folder = f"write=w{uuid4().hex}"
         path = f"{self.table_folder(name)}/{folder}"

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.maintenance.change import HAS_CHILDREN, NULL_KEY, log_rejects, refusals
+from tillwork.operators.change import log_rejects, refusals
+from tillwork.operators.outcomes import HAS_CHILDREN, NULL_KEY
 from tillwork.plans.joins import with_match
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS

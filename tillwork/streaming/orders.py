@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
-from tillwork.operators.maintenance.change import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
-from tillwork.operators.maintenance.merge import stored_among, with_orphan_flag
+from tillwork.operators.keys import stored_among, with_orphan_flag
+from tillwork.operators.outcomes import ACCEPTED, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
+from tillwork.operators.reports import orders
 from tillwork.operators.reports import orders as order_reports
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.scratch import materialize
@@ -22,8 +23,6 @@ QUARANTINED_ORDERS = "quarantined_orders"
 MONTHLY_COUNTS = "live_monthly_order_counts"
 ORDER_EVENTS = "order_events"
 
-ACCEPTED = "accepted"
-
 
 def order_intake(shop: Shop, order_feed: DataFrame, late_after: timedelta = timedelta(hours=1)) -> LiveTables:
     """Land each new header once, as accepted or in quarantine, marked ``late`` if it was logged long after."""

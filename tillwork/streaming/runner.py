@@ -28,7 +28,8 @@ def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch
     """A feed as a stream with its declared schema. ``<feed>.parquet`` may be one file or a growing folder."""
     if not files.exists(spark, table_path(data_dir, feed)):
         raise FileNotFoundError(table_path(data_dir, feed))
-    reader = spark.readStream.schema(feed.ddl)
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(feed.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only as a pattern.
