@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -173,6 +174,23 @@ def test_a_line_moved_off_a_cancelled_order_survives(spark, inputs, output_dir):
     assert rows_of(shop.orders, "id", "total_amount") == [(2, 240), (3, 141), (4, 499), (5, 150)]
 
 
+def test_merged_accounts_hand_over_their_orders_and_first_registration(spark, inputs, output_dir):
+    # Made-up people: accounts 1 and 2 are one person, 3 shares only the address, 4 and 5 have no name.
+    customers = [
+        (1, "Ayşe", "Işık", "ev@example.com", "Çorum", "2024-05-01"),
+        (2, " AYSE", "isik", "EV@example.com ", None, "2023-01-01"),
+        (3, "Deniz", "Işık", "ev@example.com"),
+        *[(each, None, "Işık", "ev@example.com") for each in (4, 5)],
+    ]
+    data_dir = inputs(shop_customers=customers, shop_orders=[(1, 2), (2, 2), (3, 3), (4, None)])
+    assert_rows(jobs.merge_duplicate_customers(spark, data_dir, output_dir), [(2, 1, 2)])
+    assert jobs.merge_duplicate_customers(spark, data_dir, output_dir).isEmpty()
+    shop = open_shop(spark, output_dir)
+    assert rows_of(shop.customers, "id") == [(1,), (3,), (4,), (5,)]
+    assert_rows(shop.customers.where("id = 1"), [(*customers[0][:5], datetime(2023, 1, 1))])
+    assert rows_of(shop.orders, "id", "customer_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
+
+
 def test_a_stop_before_publishing_changes_nothing(spark, small_dir, output_dir, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

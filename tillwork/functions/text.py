@@ -68,3 +68,8 @@ def words(column: str) -> Column:
 def spelling_key(column: str) -> Column:
     """The folded text with outer spaces stripped and inner ones shrunk; null if nothing remains."""
     return F.nullif(F.regexp_replace(F.trim(folded(column)), " +", " "), F.lit(""))
+
+
+def email_key(column: str) -> Column:
+    """An address without outer spaces and with A to Z lowered; null if it has no ``@``."""
+    return F.when(F.col(column).contains("@"), lower_ascii(F.trim(column)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.text import lower_ascii, spelling_key
+from tillwork.functions.text import email_key, spelling_key
 from tillwork.plans.components import connected_components
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS
@@ -37,8 +37,8 @@ def customer_identity_groups(shop: Shop, customer_feed: DataFrame, max_sharing:
     addresses = (
         shop.keyed(CUSTOMERS, "email")
         .unionByName(past)
-        .where(F.col("email").contains("@"))
-        .select("customer_id", lower_ascii(F.trim("email")).alias("address"))
+        .select("customer_id", email_key("email").alias("address"))
+        .dropna()
     )
     shared = materialize(
         addresses.groupBy("address")

@@ -1,10 +1,13 @@
 """Customer management."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tillwork.functions.text import email_key, spelling_key
 from tillwork.operators.change import Change
 from tillwork.operators.maintenance.merge import Merge, MergeRule
-from tillwork.schema import CUSTOMERS
+from tillwork.plans.scratch import materialize
+from tillwork.schema import CUSTOMERS, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -13,3 +16,45 @@ def upsert_customers(shop: Shop, customer_feed: DataFrame) -> Change:
     """Register new customers and overwrite the details of stored ones, who keep their registration date."""
     rule = MergeRule(CUSTOMERS, CUSTOMERS.columns[1:], insert=True, set_once=["registered_at"])
     return Merge(shop, rule, entries(customer_feed, "upsert")).change()
+
+
+def merge_duplicate_customers(shop: Shop, max_sharing: int = 20) -> Change:
+    """Fold accounts with the same e-mail address and name into the one with the lowest id.
+
+    That account gets their orders and the earliest registration date. Case, accents and spacing of
+    names don't matter. An address on more than ``max_sharing`` accounts is a placeholder and merges
+    nothing. The report has each account that goes, what it is ``merged_into``, and its ``moved_orders``.
+    """
+    accounts = materialize(_same_person(shop, max_sharing))
+    duplicates = accounts.where(F.col("customer_id") != F.col("merged_into")).select("customer_id", "merged_into")
+    customers = (
+        shop.customers.join(accounts, F.col("id") == F.col("customer_id"), "left")
+        .where(F.col("id") == F.coalesce("merged_into", "id"))
+        .withColumn("registered_at", F.coalesce("first_registered_at", "registered_at"))
+    )
+    orders = shop.orders.join(duplicates, "customer_id", "left")
+    orders = orders.withColumn("customer_id", F.coalesce("merged_into", "customer_id"))
+    order_counts = shop.orders.groupBy("customer_id").agg(F.count("*").alias("moved_orders"))
+    return Change(
+        duplicates.join(order_counts, "customer_id", "left").fillna(0, ["moved_orders"]),
+        replaced={CUSTOMERS: customers.select(CUSTOMERS.columns), ORDERS: orders.select(ORDERS.columns)},
+    )
+
+
+def _same_person(shop: Shop, max_sharing: int) -> DataFrame:
+    """The fully named accounts that share an address, with their person's lowest id and first registration."""
+    accounts = shop.customers.withColumn("address", email_key("email"))
+    shared = materialize(accounts.groupBy("address").count().where(F.col("count").between(2, max_sharing)))
+    names = {name: spelling_key(name) for name in ("first_name", "last_name")}
+    # At most max_sharing rows.
+    person = Window.partitionBy("address", *names)
+    return (
+        accounts.join(shared, "address", "left_semi")
+        .withColumns(names)
+        .dropna(subset=list(names))
+        .select(
+            F.col("id").alias("customer_id"),
+            F.min("id").over(person).alias("merged_into"),
+            F.min("registered_at").over(person).alias("first_registered_at"),
+        )
+    )

@@ -21,6 +21,14 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_change(spark, data_dir, output_dir, customers.upsert_customers, CUSTOMER_FEED)
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold second accounts with the same e-mail and name into the first, moving their orders along.
+
+    A repeat does no harm and may find new duplicates, so every run is a batch of its own.
+    """
+    return run_change(spark, data_dir, output_dir, customers.merge_duplicate_customers, batch=uuid4().hex)
+
+
 def upsert_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add and rename categories."""
     return run_change(spark, data_dir, output_dir, catalog.upsert_categories, CATALOG_FEED)
