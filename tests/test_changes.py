@@ -216,6 +216,21 @@ def test_a_movement_delivered_again_later_is_not_booked_again(spark, inputs, out
     assert_rows(inventory.adjust_stock(spark, data_dir, output_dir).where("id = 1"), [(1, 6, -1, 5, "adjusted")])
 
 
+def test_a_waiting_line_is_served_first_once_stock_arrives(spark, inputs, output_dir):
+    def line(seq, quantity):
+        return entry(seq, "place", order_id=9, product_id=4, quantity=quantity)
+
+    def waiting():
+        return rows_of(Warehouse(spark, output_dir).latest().read("allocate_stock_waiting"), "seq", "quantity")
+
+    inventory.allocate_stock(spark, inputs(**SMALL_SHOP, line_feed=[line(1, 5), line(2, 2)]), output_dir)
+    assert waiting() == [(1, 5)]
+    next_day = inputs(stock_movements=[entry(1, product_id=4, delta=5)], line_feed=[line(2, 2), line(3, 4)])
+    inventory.adjust_stock(spark, next_day, output_dir)
+    assert_rows(inventory.allocate_stock(spark, next_day, output_dir), [(1, 9, 4, 5, True, 1), (3, 9, 4, 4, False, 1)])
+    assert waiting() == [(3, 4)]
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_an_overflow_fails_the_batch(spark, inputs, output_dir, ansi):
     data_dir = inputs(**SMALL_SHOP, stock_movements=[entry(1, product_id=1, delta=2**31 - 1)])

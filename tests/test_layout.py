@@ -3,10 +3,9 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_sql, assert_rows, executed_plan, rows_of, scan_metric, settings
+from tests.support.compare import assert_matches_sql, assert_rows, executed_plan, rows_of, scan_metric
 from tests.support.inputs import entry
 from tests.support.messy_shop import messy_shop
 from tests.support.small_shop import SMALL_SHOP
@@ -33,16 +32,14 @@ def test_a_huge_order_stays_out_of_the_buckets(spark, messy_dir, output_dir):
     assert set(rows_of(spark.table("lopsided_overflow"), "order_id")) == {(1,)}
 
 
-def test_a_lookup_skips_files_that_cannot_match(spark, inputs, output_dir):
+def test_a_lookup_reads_only_the_pages_that_can_match(spark, inputs):
     # Made-up addresses, in another order than the ids.
-    data_dir = inputs(shop_customers=[(each, None, None, f"{each * 7919 % 4000}@example.com") for each in range(4000)])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        present = jobs.lookup_by_key(spark, data_dir, output_dir, emails=["17@example.com"])
-        absent = jobs.lookup_by_key(spark, data_dir, emails=[f"{each}@example.org" for each in range(25)])
-    sizes = [pq.read_metadata(path).num_rows for path in Path(output_dir).rglob("*.parquet")]
-    assert present.count() == 1 and len(sizes) == 8
-    assert scan_metric(present, "numOutputRows") <= max(sizes)
-    assert scan_metric(absent, "numOutputRows") <= max(sizes)
+    emails = [f"{each * 7919 % 100_000}@example.com" for each in range(100_000)]
+    data_dir = inputs(shop_customers=[(each, None, None, email) for each, email in enumerate(emails)])
+    found = jobs.lookup_by_key(spark, data_dir, emails=emails[:25] * 2)
+    assert rows_of(found, "id") == [(each,) for each in range(25)]
+    assert scan_metric(found, "numOutputRows") < len(emails) / 10
+    assert scan_metric(jobs.lookup_by_key(spark, data_dir, emails=["17@example.org"]), "numOutputRows") == 0
 
 
 def test_only_affected_months_are_rewritten(spark, inputs, output_dir):

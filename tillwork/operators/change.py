@@ -29,6 +29,7 @@ class Change:
 
     ``report`` tells what happened to each row. ``refused`` holds frames made by :func:`refusals`.
     ``consumed`` lists the ``seq`` of entries that would do harm if a later batch applied them again.
+    ``waiting`` holds the entries to offer again with the next batch. Both suit operators with one feed.
     """
 
     report: DataFrame
@@ -36,6 +37,7 @@ class Change:
     appended: Mapping[Table, DataFrame] = field(default_factory=dict)
     refused: Sequence[DataFrame] = ()
     consumed: DataFrame | None = None
+    waiting: DataFrame | None = None
 
     @property
     def rejects(self) -> DataFrame | None:
@@ -88,9 +90,7 @@ def run_change(
     base = warehouse.release(latest.marks[step] - 1) if step in latest.marks else latest
     base = replace(base, source=latest.source or files.absolute(spark, data_dir))
 
-    batches = [read_table(spark, data_dir, feed) for feed in feeds]
-    if _ledger(name) in base.tables:
-        batches = [rows.join(base.read(_ledger(name)), "seq", "left_anti") for rows in batches]
+    batches = [_outstanding(read_table(spark, data_dir, feed), base, name) for feed in feeds]
     shop = released_shop(base)
     change = operator(shop, *batches, **settings)
     if step in latest.marks:
@@ -100,8 +100,13 @@ def run_change(
     return change.report
 
 
-def _ledger(job: str) -> str:
-    return f"{job}_applied"
+def _outstanding(feed: DataFrame, base: Release, job: str) -> DataFrame:
+    """The feed without the entries that the job has consumed, and with those that it left waiting."""
+    if f"{job}_applied" in base.tables:
+        feed = feed.join(base.read(f"{job}_applied"), "seq", "left_anti")
+    if f"{job}_waiting" in base.tables:
+        feed = union_all([feed, base.read(f"{job}_waiting")])
+    return feed
 
 
 def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
@@ -116,5 +121,7 @@ def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
     if change.refused:
         writes |= log_rejects(change.rejects, job)
     if change.consumed is not None:
-        writes[_ledger(job)] = Write(change.consumed.select("seq"), append=True)
+        writes[f"{job}_applied"] = Write(change.consumed.select("seq"), append=True)
+    if change.waiting is not None:
+        writes[f"{job}_waiting"] = Write(change.waiting)
     return writes

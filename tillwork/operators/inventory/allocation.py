@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero
-from tillwork.operators.change import Change, refusals
-from tillwork.operators.outcomes import NEGATIVE_STOCK
+from tillwork.operators.change import Change
 from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
 from tillwork.plans.skew import split_heavy
-from tillwork.schema import ORDER_LINES, PRODUCTS
+from tillwork.schema import PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -28,8 +27,8 @@ _LINE = ["seq", "line_id", "order_id", "product_id", "quantity"]
 def allocate_stock(shop: Shop, line_feed: DataFrame) -> Change:
     """Serve new lines of stored products in ``seq`` order, each in full or not at all.
 
-    A null or negative stock counts as none. The lines left waiting are the change's rejects, and
-    can be served by a later batch that holds them again.
+    A null or negative stock counts as none. The lines left waiting are published too, and keep their
+    place in the queue for the next batch.
     """
     wanted = entries(line_feed, "place").where(F.col("quantity") > 0).select(_LINE).distinct()
     on_hand = shop.keyed(PRODUCTS, F.greatest("stock", F.lit(0)).alias("on_hand"))
@@ -37,14 +36,13 @@ def allocate_stock(shop: Shop, line_feed: DataFrame) -> Change:
     lines = materialize(_walk(light) if heavy is None else union_all([_walk(light), _serve_in_phases(heavy)]))
 
     served = lines.where("allocated")
-    waiting = lines.where(~F.col("allocated")).withColumn("outcome", F.lit(NEGATIVE_STOCK))
     remaining = served.groupBy(F.col("product_id").alias("id")).agg(F.min("stock_after").alias("remaining"))
     products = shop.products.join(remaining, "id", "left").withColumn("stock", F.coalesce("remaining", "stock"))
     return Change(
         lines.select("seq", "order_id", "product_id", "quantity", "allocated", "stock_after"),
         replaced={PRODUCTS: products.drop("remaining")},
-        refused=[refusals(waiting, ORDER_LINES, "line_id", _LINE)],
         consumed=served,
+        waiting=lines.where(~F.col("allocated")).select(*_LINE, F.lit("place").alias("op")),
     )
 
 

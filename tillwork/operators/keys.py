@@ -8,13 +8,13 @@ from tillwork.schema import KEY_NAMES, Table, parent_keys
 from tillwork.sources.shop import Shop
 
 
-def stored_among(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """Those ids of ``rows`` that ``table`` holds.
+def stored_among(shop: Shop, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+    """Those ids of ``rows`` that ``table`` holds, with any of its ``columns``.
 
     With the table on the left, a small batch is broadcast and the table is only scanned.
     """
     key = KEY_NAMES[table]
-    return shop.keyed(table).join(rows.select(key).distinct(), key, "left_semi")
+    return shop.keyed(table, *columns).join(rows.select(key).distinct(), key, "left_semi")
 
 
 def with_orphan_flag(rows: DataFrame, shop: Shop, table: Table, allow_null: bool = False) -> DataFrame:

@@ -1,6 +1,8 @@
 """Point lookups in a table that is clustered on the column looked up."""
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from tillwork.sources.layouts import by_key
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Warehouse
 
+_FEW_VALUES = 100
+
 
 def store_by_key(shop: Shop, table: Table, column: str, warehouse: Warehouse) -> DataFrame:
     """Publish a copy of ``table`` clustered on ``column`` as ``<table>_by_<column>``, and open it."""
@@ -18,8 +22,14 @@ def store_by_key(shop: Shop, table: Table, column: str, warehouse: Warehouse) ->
 
 
 def lookup_by_key(store: DataFrame, column: str, values: Collection) -> DataFrame:
-    """The rows with one of a few ``values``. As literals they reach the Parquet reader, which a join key would not."""
-    return store.where(F.col(column).isin(list(values)))
+    """The rows with one of the ``values``.
+
+    A few are tested one by one. Of an ``IN`` list, Parquet compares only the lowest and highest value
+    with its bounds, and a join key would not reach it at all.
+    """
+    if len(values) > _FEW_VALUES:
+        return store.where(F.col(column).isin(list(values)))
+    return store.where(reduce(or_, (F.col(column) == value for value in values), F.lit(False)))
 
 
 def recently_edited_emails(shop: Shop, customer_feed: DataFrame, count: int) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.amounts import or_zero
 from tillwork.operators.change import Change, refusals
 from tillwork.operators.keys import stored_among
-from tillwork.operators.maintenance.totals import totals_of, with_totals
+from tillwork.operators.maintenance.totals import taken_back, totals_after, with_totals
 from tillwork.operators.outcomes import DELETED, HAS_CHILDREN, NULL_KEY, UNKNOWN_ID
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
@@ -99,20 +99,20 @@ def cascade(shop: Shop, requests: Requests) -> Change:
     The report has one row per affected row, whose ``effect`` is ``requested``, ``cascaded`` or ``retotalled``.
     """
     decided = side_by_side(shop.spark, lambda table: materialize(_look_up(shop, table, requests[table])), requests)
-    gone = {table: _deleted(rows).withColumn("effect", F.lit("requested")) for table, rows in decided.items()}
+    requested, gone = {table: _deleted(rows) for table, rows in decided.items()}, {}
     for generation in GENERATIONS:
-        reached = [table for table in generation if any(key.parent in gone for key in parent_keys(table))]
-        gone |= side_by_side(shop.spark, lambda table: materialize(_with_dependants(shop, table, gone)), reached)
+        reached = [table for table in generation if table in requested or _lost_parents(table, gone)]
+        gone |= side_by_side(shop.spark, lambda table: _going(shop, table, requested.get(table), gone), reached)
 
     replaced = {table: shop[table].join(rows, "id", "left_anti") for table, rows in gone.items()}
-    no_total = F.lit(None).cast(MONEY)
-    effects = [_labelled(rows, table).withColumn("total_amount", no_total) for table, rows in gone.items()]
+    no_total = F.lit(None).cast(MONEY).alias("total_amount")
+    effects = [_labelled(rows.select("id", "effect", no_total), table) for table, rows in gone.items()]
     if ORDER_LINES in gone:
-        orders = replaced.get(ORDERS, shop.orders)
-        touched = shop.order_lines.join(gone[ORDER_LINES], "id", "left_semi").select(F.col("order_id").alias("id"))
-        totals = totals_of(touched.distinct().join(orders, "id").select("id"), replaced[ORDER_LINES])
-        replaced[ORDERS] = with_totals(orders, totals, "retotalled").drop("retotalled")
-        effects.append(_labelled(totals.toDF("id", "total_amount"), ORDERS).withColumn("effect", F.lit("retotalled")))
+        totals = totals_after(shop.order_lines, taken_back(gone[ORDER_LINES]))
+        orders = with_totals(replaced.get(ORDERS, shop.orders), totals, "retotalled")
+        replaced[ORDERS] = orders.drop("retotalled")
+        retotalled = orders.where("retotalled").select("id", F.lit("retotalled").alias("effect"), "total_amount")
+        effects.append(_labelled(retotalled, ORDERS))
     refused = [refusals(rows, table, "id", ["id"]) for table, rows in decided.items()]
     return Change(union_all(effects), replaced=replaced, refused=refused)
 
@@ -125,18 +125,21 @@ def _look_up(shop: Shop, table: Table, ids: DataFrame) -> DataFrame:
     return with_match(wanted, stored_among(shop, table, wanted), "stored").select(key, outcome).toDF("id", "outcome")
 
 
-def _with_dependants(shop: Shop, table: Table, gone: Mapping[Table, DataFrame]) -> DataFrame:
-    """``(id, effect)`` of the table's rows that are requested or whose parent goes."""
-    causes = {key.column: gone[key.parent] for key in parent_keys(table) if key.parent in gone}
-    rows = shop[table]
-    for column, parents in causes.items():
-        rows = with_match(rows, parents.select(F.col("id").alias(column)), f"lost_{column}")
-    if table in gone:
-        rows = rows.join(gone[table], "id", "left")
-    else:
-        rows = rows.withColumn("effect", F.lit(None).cast("string"))
-    effect = F.coalesce("effect", *(F.when(F.col(f"lost_{column}"), "cascaded") for column in causes))
-    return rows.select("id", effect.alias("effect")).where(F.col("effect").isNotNull())
+def _lost_parents(table: Table, gone: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
+    """Per foreign key of the table, the ids of the parents that go."""
+    return {key.column: gone[key.parent].select("id") for key in parent_keys(table) if key.parent in gone}
+
+
+def _going(shop: Shop, table: Table, requested: DataFrame | None, gone: Mapping[Table, DataFrame]) -> DataFrame:
+    """The table's rows that are requested or lose a parent, with that ``effect``."""
+    if not parent_keys(table):
+        return requested.withColumn("effect", F.lit("requested"))
+    rows = with_match(shop[table], shop[table].select("id").limit(0) if requested is None else requested, "requested")
+    effect = F.when(F.col("requested"), "requested")
+    for column, parents in _lost_parents(table, gone).items():
+        rows = with_match(rows, parents.toDF(column), f"lost_{column}")
+        effect = effect.when(F.col(f"lost_{column}"), "cascaded")
+    return materialize(rows.select(*table.columns, effect.alias("effect")).where(F.col("effect").isNotNull()))
 
 
 def _deleted(decided: DataFrame) -> DataFrame:

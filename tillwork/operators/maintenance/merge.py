@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.operators.change import Change, refusals
 from tillwork.operators.keys import stored_among, with_orphan_flag
 from tillwork.operators.outcomes import DELETED, INSERTED, KEPT, MISSING_PARENT, NULL_KEY, UNKNOWN_ID, UPDATED
-from tillwork.plans.joins import union_all, with_match
+from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.schema import KEY_NAMES, Table
 from tillwork.sources.feeds import latest
@@ -23,6 +23,7 @@ class MergeRule:
     ``insert``: an unknown id is added rather than refused.
     ``null_keeps``: a null in an entry means no change rather than null.
     ``set_once``: columns that an entry fills only where nothing is stored.
+    ``recalled``: stored columns to keep with each decision, as the struct ``old``.
     """
 
     table: Table
@@ -30,6 +31,7 @@ class MergeRule:
     insert: bool = False
     null_keeps: bool = False
     set_once: Collection[str] = ()
+    recalled: Collection[str] = ()
 
     def updated(self, column: str, given: Column) -> Column:
         if column in self.set_once:
@@ -48,7 +50,9 @@ class Merge:
         self._shop, self._rule, self._key = shop, rule, KEY_NAMES[rule.table]
         self._entries = entries.select("seq", "op", self._key, *rule.columns)
 
-        winners = with_match(latest(self._entries, self._key), stored_among(shop, rule.table, entries), "stored")
+        stored = stored_among(shop, rule.table, entries, *rule.recalled).select(self._key, F.struct("*").alias("old"))
+        winners = latest(self._entries, self._key).join(stored, self._key, "left")
+        winners = winners.withColumn("stored", F.col("old").isNotNull())
         deletes = F.col("op") == "delete"
         outcome = (
             F.when(F.col(self._key).isNull(), NULL_KEY)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.change import Change
 from tillwork.operators.maintenance.merge import Merge, MergeRule
-from tillwork.operators.maintenance.totals import totals_of, with_totals
+from tillwork.operators.maintenance.totals import taken_back, totals_after, with_totals
+from tillwork.plans.joins import union_all
 from tillwork.operators.outcomes import DELETED, INSERTED, UPDATED
 from tillwork.schema import ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries
@@ -15,8 +16,9 @@ from tillwork.sources.shop import Shop
 
 HEADER_COLUMNS = ("customer_id", "ordered_at", "payment_type")
 
+_SUMMED = ("order_id", "quantity", "unit_price")
 _CORRECT_HEADER = MergeRule(ORDERS, HEADER_COLUMNS, null_keeps=True)
-_REPLACE_LINE = MergeRule(ORDER_LINES, ORDER_LINES.columns[1:], insert=True)
+_REPLACE_LINE = MergeRule(ORDER_LINES, ORDER_LINES.columns[1:], insert=True, recalled=_SUMMED)
 
 
 def priced(lines: DataFrame, shop: Shop) -> DataFrame:
@@ -60,12 +62,16 @@ def _edit_lines(shop: Shop, edits: DataFrame) -> Change:
     """The report has every order with ``line_count``, ``units`` and whether its total was ``refreshed``."""
     merge = Merge(shop, _REPLACE_LINE, edits)
     decisions = merge.decisions.withColumnRenamed("line_id", "id")
-    removed = decisions.where(F.col("outcome").isin(UPDATED, DELETED)).select("id")
+    removed = decisions.where(F.col("outcome").isin(UPDATED, DELETED))
     written = priced(decisions.where(F.col("outcome").isin(UPDATED, INSERTED)), shop).select(ORDER_LINES.columns)
     lines = shop.order_lines.join(removed, "id", "left_anti").unionByName(written)
 
-    touched = shop.order_lines.join(removed, "id", "left_semi").unionByName(written).select("order_id")
-    orders = with_totals(shop.orders, totals_of(touched, lines), "refreshed")
-    sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    corrections = union_all([written, taken_back(removed.select("old.*")).withColumn("counts_as", F.lit(-1))])
+    orders = with_totals(shop.orders, totals_after(shop.order_lines, corrections), "refreshed")
+    sizes = (
+        union_all([shop.order_lines, corrections])
+        .groupBy("order_id")
+        .agg(F.sum(F.coalesce("counts_as", F.lit(1))).alias("line_count"), F.sum("quantity").alias("units"))
+    )
     report = orders.withColumnRenamed("id", "order_id").join(sizes, "order_id", "left").fillna(0, sizes.columns[1:])
     return Change(report, replaced={ORDERS: orders.drop("refreshed"), ORDER_LINES: lines}, refused=[merge.rejects])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import line_amount, money_sum, narrowed, or_zero
+from tillwork.functions.amounts import line_amount, money_sum, narrowed
 from tillwork.operators.change import Change
 from tillwork.operators.quality.checks import reconcile_order_totals
+from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.schema import MONEY, ORDERS
 from tillwork.sources.shop import Shop
@@ -21,17 +22,21 @@ def recompute_order_totals(shop: Shop, order_ids: DataFrame | None = None) -> Ch
     return Change(report, replaced={ORDERS: report.drop("changed")})
 
 
-def totals_of(order_ids: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(id, total)`` for the orders in a one-column frame: the sum of their ``lines``, zero without any.
+def taken_back(lines: DataFrame) -> DataFrame:
+    """Lines with the opposite quantity, which cancel the given ones in any sum."""
+    return lines.withColumn("quantity", -F.col("quantity").cast("bigint"))
 
-    If the orders are few, only their own lines are shuffled.
+
+def totals_after(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``(id, total)`` for each order among some added and :func:`taken_back` lines.
+
+    Adding such corrections to the stored ``lines`` spares a join by line id. If the orders are few,
+    only their own lines are shuffled.
     """
-    orders = materialize(order_ids.toDF("order_id").dropna().distinct())
+    touched = materialize(corrections.select("order_id").distinct())
     # Grouping by a copy of the key leaves Spark free to split a hot order in the join.
-    own_lines = lines.withColumn("id", F.col("order_id")).join(orders, "order_id")
-    sums = own_lines.groupBy("id").agg(money_sum(line_amount()).alias("total"))
-    totals = orders.toDF("id").join(sums, "id", "left")
-    return materialize(totals.withColumn("total", narrowed(or_zero("total"), MONEY)))
+    own_lines = union_all([lines, corrections]).withColumn("id", F.col("order_id")).join(touched, "order_id")
+    return materialize(own_lines.groupBy("id").agg(narrowed(money_sum(line_amount()), MONEY).alias("total")))
 
 
 def with_totals(orders: DataFrame, totals: DataFrame, flag: str) -> DataFrame:

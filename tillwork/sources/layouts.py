@@ -19,12 +19,16 @@ def by_month(rows: DataFrame, column: str | None = None) -> Write:
 def by_key(rows: DataFrame, column: str) -> Write:
     """Files that each hold one range of ``column``. The id breaks ties, so a hot value spans files.
 
-    Row-group bounds rule out most data for a lookup. Text also gets a Bloom filter, which rules out
-    the remaining row group when the value is absent.
+    Row-group bounds rule out most data for a lookup. Text, which is looked up value by value, also
+    gets small pages, and a Bloom filter that rules out the last row group when the value is absent.
     """
     order = list(dict.fromkeys([column, "id"]))
-    bloom_filter = {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
-    options = bloom_filter if dict(rows.dtypes)[column] == "string" else {}
+    for_lookups = {
+        "parquet.page.row.count.limit": "256",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+    }
+    options = for_lookups if dict(rows.dtypes)[column] == "string" else {}
     return Write(rows.repartitionByRange(*order).sortWithinPartitions(*order), sorted_by=column, options=options)
 
 
