@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillwork import Warehouse
+from tillwork.sources.layouts import compact
 from tillwork.sources.warehouse import Write
 
 
@@ -36,3 +37,12 @@ def test_the_later_of_two_writers_fails(spark, output_dir):
     with pytest.raises(FileExistsError):
         warehouse.publish({"a": Write(spark.range(2))}, base)
     assert sizes(warehouse.latest()) == {"a": 1}
+
+
+def test_compacting_keeps_the_rows_and_the_record_of_applied_work(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    for batch in range(5):
+        warehouse.publish({"log": Write(spark.range(batch), append=True)}, marks={"stream": batch})
+    compact(warehouse, "log")
+    release = warehouse.latest()
+    assert (sizes(release), len(release.tables["log"].folders), release.marks) == ({"log": 10}, 1, {"stream": 4})

@@ -33,11 +33,15 @@ def load_file(shop: Shop, table: str, path: str, file_format: str, multiline: bo
 
 
 def _load(shop: Shop, raw: Mapping[Table, DataFrame], *stray: DataFrame) -> Change:
-    decided = admit(shop, side_by_side(shop.spark, lambda table: materialize(conformed(raw[table], table)), raw))
+    typed = side_by_side(shop.spark, lambda table: materialize(conformed(raw[table], table)), raw)
+    # Payloads are most of the data and only rejects need them, so they stay out of the key checks.
+    decided = admit(shop, {table: rows.drop("file_format", "payload") for table, rows in typed.items()})
+    payloads = union_all(rows.select("record_id", "file_format", "payload") for rows in (*typed.values(), *stray))
+
     outcomes = union_all([*decided.values(), *(rows.withColumn("outcome", F.lit(BAD_TYPE)) for rows in stray)])
-    outcomes = outcomes.withColumn("id", F.when(F.col("well_typed"), F.col("id")))
+    report = outcomes.select("record_id", "table_name", F.when(F.col("well_typed"), F.col("id")).alias("id"), "outcome")
     return Change(
-        outcomes.select("record_id", "table_name", "id", "outcome"),
+        report,
         appended={table: loaded(rows, table) for table, rows in decided.items()},
-        refused=[refusals(outcomes, F.col("table_name"), "id", ["record_id", "file_format", "payload"])],
+        refused=[refusals(payloads.join(report, "record_id"), F.col("table_name"), "id", payloads.columns)],
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.text import email_key, spelling_key
 from tillwork.operators.change import Change
+from tillwork.operators.customers.identity import shared_addresses
 from tillwork.operators.maintenance.merge import Merge, MergeRule
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS, ORDERS
@@ -43,18 +44,17 @@ def merge_duplicate_customers(shop: Shop, max_sharing: int = 20) -> Change:
 
 def _same_person(shop: Shop, max_sharing: int) -> DataFrame:
     """The fully named accounts that share an address, with their person's lowest id and first registration."""
-    accounts = shop.customers.withColumn("address", email_key("email"))
-    shared = materialize(accounts.groupBy("address").count().where(F.col("count").between(2, max_sharing)))
     names = {name: spelling_key(name) for name in ("first_name", "last_name")}
+    accounts = shop.keyed(CUSTOMERS, email_key("email").alias("address"), "registered_at", *names)
     # At most max_sharing rows.
-    person = Window.partitionBy("address", *names)
+    person = Window.partitionBy("first_owner", *names)
     return (
-        accounts.join(shared, "address", "left_semi")
+        accounts.join(shared_addresses(accounts, max_sharing), "address")
         .withColumns(names)
         .dropna(subset=list(names))
         .select(
-            F.col("id").alias("customer_id"),
-            F.min("id").over(person).alias("merged_into"),
+            "customer_id",
+            F.min("customer_id").over(person).alias("merged_into"),
             F.min("registered_at").over(person).alias("first_registered_at"),
         )
     )

@@ -46,19 +46,19 @@ def check_primary_keys(shop: Shop, records: DataFrame | None = None) -> DataFram
 
     An id that cannot be read counts as null. ``stored_count`` tells how many of the rows are stored.
     """
-    ids = [
-        shop[table].select(F.lit(table.name).alias("table_name"), "id", F.lit(True).alias("stored"))
-        for table in SHOP_TABLES
-    ]
+    # Tables go by number until the end, which keeps the key of this large aggregate short.
+    ids = [shop[table].select(F.lit(number), "id", F.lit(True)) for number, table in enumerate(SHOP_TABLES)]
     if records is not None:
-        known = records.where(F.col("table_name").isin([table.name for table in SHOP_TABLES]))
-        raw_ids = with_fields(known).select("table_name", F.get("fields", 0).alias("raw"))
-        ids.append(raw_ids.select("table_name", typed(F.col("raw"), LONG).alias("id")))
+        numbered = records.withColumn("table", per_table(lambda table: F.lit(SHOP_TABLES.index(table))))
+        raw_ids = with_fields(numbered.dropna(subset="table")).select("table", F.get("fields", 0).alias("raw"))
+        ids.append(raw_ids.select("table", typed(F.col("raw"), LONG), F.lit(False)))
+    table_name = F.get(F.lit([table.name for table in SHOP_TABLES]), "table")
     return (
-        union_all(ids)
-        .groupBy("table_name", "id")
-        .agg(F.count("*").alias("row_count"), F.count("stored").alias("stored_count"))
+        union_all(rows.toDF("table", "id", "stored") for rows in ids)
+        .groupBy("table", "id")
+        .agg(F.count("*").alias("row_count"), F.count_if("stored").alias("stored_count"))
         .where(F.col("id").isNull() | (F.col("row_count") > 1))
+        .select(table_name.alias("table_name"), "id", "row_count", "stored_count")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwork.functions.dates import month_of
-from tillwork.sources.warehouse import StoredTable, Write
+from tillwork.sources.warehouse import StoredTable, Warehouse, Write
 
 
 def by_month(rows: DataFrame, column: str | None = None) -> Write:
@@ -39,3 +39,14 @@ def like(stored: StoredTable | None, rows: DataFrame) -> Write:
     if stored and stored.sorted_by:
         return by_key(rows, stored.sorted_by)
     return Write(rows)
+
+
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a table that many appends have left in small pieces. Its rows and arrangement stay."""
+    current = warehouse.latest()
+    stored, rows = current.tables[name], current.read(name)
+    if stored.partition_by and not stored.sorted_by:
+        write = Write(rows.hint("rebalance", stored.partition_by), partition_by=stored.partition_by)
+    else:
+        write = like(stored, rows)
+    warehouse.publish({name: write}, current)

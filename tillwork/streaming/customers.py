@@ -11,7 +11,7 @@ from tillwork.schema import CUSTOMERS
 from tillwork.sources.feeds import entries, latest
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, first_arrivals
 
 LIVE_CUSTOMERS = "live_customers"
 DELETED_CUSTOMERS = "deleted_customers"
@@ -23,7 +23,7 @@ def customer_changes(shop: Shop, customer_feed: DataFrame) -> LiveTables:
     Customers with stored orders cannot be deleted. Every row remembers its ``last_seq``, and so does
     every deletion, so an older entry that arrives late neither overwrites nor revives a customer.
     """
-    changes = entries(customer_feed, "upsert", "delete").drop("logged_at").dropDuplicates(["seq"])
+    changes = first_arrivals(entries(customer_feed, "upsert", "delete").drop("logged_at"))
     deletes = F.col("op") == "delete"
     untouched = shop.customers.withColumn("last_seq", F.lit(None).cast("bigint"))
 

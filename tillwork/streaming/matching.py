@@ -10,7 +10,7 @@ from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables, recent
+from tillwork.streaming.runner import LiveTables, first_arrivals, recent
 
 SEEN = "order_entries"
 MATCHED = "matched_order_lines"
@@ -31,8 +31,7 @@ def order_line_match(
     """
     headers = entries(order_feed, "place").withColumnRenamed("seq", "header_seq").select(*_HEADER, "logged_at")
     lines = entries(line_feed, "place").withColumnRenamed("seq", "line_seq").select(*_LINE, "logged_at")
-    arrivals = union_all([headers, lines]).dropDuplicates(["header_seq", "line_seq"])
-    arrivals = arrivals.withColumn("day", day_of("logged_at"))
+    arrivals = first_arrivals(union_all([headers, lines])).withColumn("day", day_of("logged_at"))
 
     def update(current: Release, batch: DataFrame) -> Writes:
         seen = recent(current.read(SEEN, default=batch.limit(0)), batch, "day", within.days + 1)

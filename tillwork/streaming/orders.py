@@ -16,7 +16,7 @@ from tillwork.schema import ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, first_arrivals
 
 ACCEPTED_ORDERS = "accepted_orders"
 QUARANTINED_ORDERS = "quarantined_orders"
@@ -28,7 +28,7 @@ def order_intake(shop: Shop, order_feed: DataFrame, late_after: timedelta = time
     """Land each new header once, as accepted or in quarantine, marked ``late`` if it was logged long after."""
     columns = ["seq", "order_id", "customer_id", "ordered_at", "payment_type"]
     late = (F.col("logged_at") - F.col("ordered_at") > F.lit(late_after)).eqNullSafe(True)
-    headers = entries(order_feed, "place").select(*columns, late.alias("late")).dropDuplicates(["seq"])
+    headers = first_arrivals(entries(order_feed, "place").select(*columns, late.alias("late")))
 
     def update(_: Release, batch: DataFrame) -> Writes:
         stored = materialize(stored_among(shop, ORDERS, batch))

@@ -37,6 +37,18 @@ def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch
     return reader.parquet(f"{folder}/{{{feed.name}.parquet}}")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, however far apart its copies arrive.
+
+    A row is new if the micro-batch that first brought it is also the last; ``current_timestamp`` is
+    fixed per batch. Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a
+    sender that repeats one entry endlessly does not swamp a task.
+    """
+    stamped = stream.withColumn("batch", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def recent(log: DataFrame, batch: DataFrame, day: str, days_back: int = 0) -> DataFrame:
     """The rows of an ever-growing ``log`` from ``days_back`` days before the batch's first ``day`` on.
 

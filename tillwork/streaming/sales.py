@@ -11,7 +11,7 @@ from tillwork.schema import CATEGORIES, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables, recent
+from tillwork.streaming.runner import LiveTables, first_arrivals, recent
 
 DAILY_CATEGORY_SALES = "daily_category_sales"
 DAILY_PRODUCT_UNITS = "daily_product_units"
@@ -22,7 +22,7 @@ def _new_lines(line_feed: DataFrame) -> DataFrame:
     """Each placed line with a product, once."""
     lines = entries(line_feed, "place").where(F.col("product_id").isNotNull())
     columns = ["seq", day_of("logged_at").alias("sales_date"), "product_id", "quantity", "unit_price"]
-    return lines.select(columns).dropDuplicates(["seq"])
+    return first_arrivals(lines.select(columns))
 
 
 def category_sales(shop: Shop, line_feed: DataFrame) -> LiveTables:

@@ -7,7 +7,7 @@ from tillwork.functions.amounts import or_zero
 from tillwork.schema import PRODUCTS, TIME
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables
+from tillwork.streaming.runner import LiveTables, first_arrivals
 
 STOCK_LEVELS = "stock_levels"
 
@@ -15,31 +15,26 @@ STOCK_LEVELS = "stock_levels"
 def stock_levels(shop: Shop, stock_movements: DataFrame, low_at: int = 5) -> LiveTables:
     """Each stored product's stock plus its movements, with ``low_stock`` from ``low_at`` units down.
 
-    Nothing is refused, so a level may be negative. The stream keeps the running sums, and hands on
-    those of the products that moved.
+    Nothing is refused, so a level may be negative.
     """
-    moved = (
-        stock_movements.where(F.col("product_id").isNotNull() & F.col("delta").isNotNull())
-        .dropDuplicates(["seq"])
-        .groupBy("product_id")
-        .agg(F.sum("delta").alias("net_delta"), F.count("*").alias("movements"), F.max("moved_at").alias("moved_at"))
-    )
-    unmoved = shop.keyed(PRODUCTS, or_zero("stock").cast("bigint").alias("opening_stock")).withColumns(
-        {"stock": F.col("opening_stock"), "movement_count": F.lit(0), "last_moved_at": F.lit(None).cast(TIME)}
-    )
+    movements = first_arrivals(stock_movements.drop("logged_at").dropna(subset=["product_id", "delta"]))
+    no_movements = {"movement_count": F.lit(0), "last_moved_at": F.lit(None).cast(TIME)}
+    unmoved = shop.keyed(PRODUCTS, "stock").withColumns(no_movements)
 
     def update(current: Release, batch: DataFrame) -> Writes:
+        moved = batch.groupBy("product_id").agg(
+            F.sum("delta").alias("delta"), F.count("*").alias("movements"), F.max("moved_at").alias("moved_at")
+        )
         levels = (
             current.read(STOCK_LEVELS, default=unmoved)
-            .join(batch, "product_id", "left")
+            .join(moved, "product_id", "left")
             .select(
                 "product_id",
-                "opening_stock",
-                F.coalesce(F.col("opening_stock") + F.col("net_delta"), "stock").alias("stock"),
-                F.coalesce("movements", "movement_count").alias("movement_count"),
-                F.coalesce("moved_at", "last_moved_at").alias("last_moved_at"),
+                (or_zero("stock") + or_zero("delta")).alias("stock"),
+                (F.col("movement_count") + or_zero("movements")).alias("movement_count"),
+                F.greatest("last_moved_at", "moved_at").alias("last_moved_at"),
             )
         )
         return {STOCK_LEVELS: Write(levels.withColumn("low_stock", F.col("stock") <= low_at))}
 
-    return LiveTables("stock_levels", moved, update, lambda release: release.read(STOCK_LEVELS).drop("opening_stock"))
+    return LiveTables("stock_levels", movements, update, lambda release: release.read(STOCK_LEVELS))
