@@ -9,6 +9,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tillwork.functions.text import folded
+from tillwork.operators.catalog import listings
 from tillwork.operators.catalog.jobs import similar_product_listings
 
 
@@ -20,7 +21,9 @@ def test_folding_agrees_with_unicode_for_every_character(spark):
 
 
 @pytest.mark.usefixtures("split_groups")
-def test_near_copies_are_found_at_every_name_length(spark, inputs):
+@pytest.mark.parametrize("crowded_above", [1, 2, 16])
+def test_near_copies_are_found_at_every_name_length(spark, inputs, monkeypatch, crowded_above):
+    monkeypatch.setattr(listings, "_MAX_NAMES_PER_SIGNATURE", crowded_above)
     # Made-up names: families that lose and gain a few words, so many pairs lie at the threshold.
     rng, names = random.Random(1), [None, "", "two words", "Two, words", *["Aynı ad üç", "UC AD AYNI!"] * 12]
     for length in [*range(3, 22), 40, 300]:
@@ -32,3 +35,12 @@ def test_near_copies_are_found_at_every_name_length(spark, inputs):
     expected = brute_force.similar_product_listings(data_dir)
     assert sum(similarity == 0.8 for *_, similarity in expected) > 20
     assert_rows(similar_product_listings(spark, data_dir), expected)
+
+
+def test_names_from_one_template_are_not_all_compared(spark, inputs):
+    # Made-up names that share 16 of their 20 words, which is too few; only the last two have a partner.
+    template = [f"t{number}" for number in range(16)]
+    names = [[*template, *(f"{letter}{number}" for letter in "abcd")] for number in range(20_000)]
+    names += [[*names[5][:-2], "x", "y"], [*names[9], *"vwxyz"]]
+    data_dir = inputs(shop_products=[(number, " ".join(words)) for number, words in enumerate(names)])
+    assert_rows(similar_product_listings(spark, data_dir), [(5, 20_000, 18 / 22), (9, 20_001, 0.8)])

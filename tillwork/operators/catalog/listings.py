@@ -6,21 +6,21 @@ the catalogue with itself. Names are joined on signatures of many words instead:
 * Short names, exactly. What two similar names share is either name less at most two words, so they
   meet on that core, and the number of words each dropped already tells their similarity.
 * Long names, by min-hashing. A pair is missed with a chance below 1 in 25,000, and every candidate
-  is checked on its whole word sets.
+  is checked on its whole word sets. Names that crowd one signature, as those made from a template
+  do, are not paired there; they meet on their rarest words instead, which misses none.
 
-Equal word sets are handled once, and always found. Signatures are joined by merging, because Spark
-does not count them when it estimates whether a side is small enough to broadcast.
+Equal word sets are handled once, and always found.
 """
 
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import words
 from tillwork.plans.blocks import in_blocks, member_pairs
-from tillwork.plans.joins import union_all
+from tillwork.plans.joins import splittable, union_all
 from tillwork.plans.scratch import materialize
 from tillwork.schema import PRODUCTS
 from tillwork.sources.shop import Shop
@@ -33,6 +33,7 @@ _MAX_DROPPED = 2
 _LONG = ceil((_MAX_DROPPED + 1) / (1 - THRESHOLD))
 _BANDS = 128
 _WORDS_PER_BAND = 8
+_MAX_NAMES_PER_SIGNATURE = 16
 
 
 def similar_product_listings(shop: Shop) -> DataFrame:
@@ -69,6 +70,7 @@ def _short_pairs(names: DataFrame) -> DataFrame:
         return rows.toDF("core", "shared", f"group_{suffix}", f"dropped_{suffix}", f"extra_{suffix}")
 
     # The partner's number of extra words is part of the join key, so names that differ too much never meet.
+    # The join merges, because Spark does not count the cores when it estimates whether to broadcast.
     either = F.col("shared") + F.col("extra_a") + F.col("extra_b")
     return (
         side("a")
@@ -83,29 +85,51 @@ def _short_pairs(names: DataFrame) -> DataFrame:
 
 
 def _long_pairs(names: DataFrame) -> DataFrame:
-    """The similar pairs of different word sets in which at least one is long.
-
-    Each band shuffles the vocabulary and signs a name with its first few words in that order.
-    """
+    """The similar pairs of different word sets in which at least one is long."""
     partners = names.where(F.size("words") >= ceil(_LONG * THRESHOLD)).select("group", "words")
-    shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
-    signed = partners.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS)))).select(
-        F.xxhash64(F.slice(shuffled, 1, _WORDS_PER_BAND)), "group", F.size("words")
-    )
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = (
-        signed.toDF("signature", "group_a", "size_a")
-        .join(signed.toDF("signature", "group_b", "size_b").hint("merge"), "signature")
-        .where((F.col("group_a") < F.col("group_b")) & (F.greatest(size_a, size_b) >= _LONG))
-        .where(_is_similar(F.least(size_a, size_b), F.greatest(size_a, size_b)))
-        .select("group_a", "group_b")
-        .distinct()
-    )
+    size_a, size_b = F.size("words_a"), F.size("words_b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
-    either = F.size("words_a") + F.size("words_b") - shared
     return (
-        candidates.join(partners.toDF("group_a", "words_a"), "group_a")
+        _candidates(partners)
+        .join(partners.toDF("group_a", "words_a"), "group_a")
         .join(partners.toDF("group_b", "words_b"), "group_b")
-        .where(_is_similar(shared, either))
-        .select("group_a", "group_b", shared / either)
+        .where((F.greatest(size_a, size_b) >= _LONG) & _is_similar(shared, size_a + size_b - shared))
+        .select("group_a", "group_b", shared / (size_a + size_b - shared))
     )
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    """Each band shuffles the vocabulary and signs a name with its first few words in that order."""
+    shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
+    bands = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    signed = materialize(bands.select(F.xxhash64(F.slice(shuffled, 1, _WORDS_PER_BAND)).alias("signature"), "group"))
+    sharing = materialize(signed.groupBy("signature").count().where(F.col("count") > 1))
+    is_crowded = F.col("count") > _MAX_NAMES_PER_SIGNATURE
+
+    roomy = signed.join(sharing.where(~is_crowded), "signature", "left_semi")
+    if sharing.where(is_crowded).isEmpty():
+        return _meeting(roomy, roomy).distinct()
+    roomy = materialize(roomy)
+    crowd = signed.join(sharing.where(is_crowded), "signature", "left_semi").select("group").distinct()
+    return _meeting(roomy, roomy).union(_sharing_a_rare_word(names.join(crowd, "group"))).distinct()
+
+
+def _sharing_a_rare_word(names: DataFrame) -> DataFrame:
+    """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+    A name can lack only so many of its partner's words, so the rarest word that they share is among
+    the rarest few of each, and among fewer still of the shorter one.
+    """
+    uses = materialize(names.select("group", F.size("words").alias("size"), F.explode("words").alias("word")))
+    rarity = F.row_number().over(Window.partitionBy("group").orderBy("count", "word"))
+    ranked = uses.join(splittable(uses.groupBy("word").count()), "word").withColumn("rarer", rarity - 1)
+    size, rarer = F.col("size"), F.col("rarer")
+    as_longer = materialize(ranked.where(_is_similar(size - rarer, size)))
+    as_shorter = as_longer.where(_is_similar(size - rarer, size + rarer))
+    return _meeting(as_longer.select("word", "group"), as_shorter.select("word", "group"))
+
+
+def _meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(group_a, group_b)`` for the different groups that two frames of ``(key, group)`` have on one key."""
+    met = left.toDF("key", "one").join(right.toDF("key", "other"), "key").where(F.col("one") != F.col("other"))
+    return met.select(F.least("one", "other").alias("group_a"), F.greatest("one", "other").alias("group_b"))
