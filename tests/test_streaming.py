@@ -112,6 +112,12 @@ def test_a_file_written_long_ago_and_moved_in_now_still_counts(spark, inputs, ou
     assert rows_of(jobs.stream_stock_levels(spark, data_dir, output_dir), "stock") == [(7,)]
 
 
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, small_dir, output_dir):
+    Warehouse(spark, output_dir).publish({}, marks={"stock_levels": 5})
+    with pytest.raises(StreamingQueryException, match="the tables are at batch 5"):
+        jobs.stream_stock_levels(spark, small_dir, output_dir)
+
+
 def test_a_missing_feed_is_an_error_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_feed.parquet"):
         jobs.stream_order_sessions(spark, str(tmp_path))

@@ -6,14 +6,16 @@ from tillwork.functions.dates import month_of
 from tillwork.sources.warehouse import StoredTable, Warehouse, Write
 
 
-def by_month(rows: DataFrame, column: str | None = None) -> Write:
-    """One folder per month of ``ordered_at``, named ``order_month``, with each file sorted by ``column``.
+def in_folders(rows: DataFrame, partition_by: str, sorted_by: str | None = None) -> Write:
+    """One folder per value of a column. Rebalancing gives a large one many writers and a small one a single file."""
+    balanced = rows.hint("rebalance", partition_by)
+    arranged = balanced.sortWithinPartitions(partition_by, sorted_by) if sorted_by else balanced
+    return Write(arranged, partition_by=partition_by, sorted_by=sorted_by)
 
-    Rebalancing gives a large month many writers and a small one a single file.
-    """
-    balanced = rows.withColumn("order_month", month_of("ordered_at")).hint("rebalance", "order_month")
-    arranged = balanced.sortWithinPartitions("order_month", column) if column else balanced
-    return Write(arranged, partition_by="order_month", sorted_by=column)
+
+def by_month(rows: DataFrame, sorted_by: str | None = None) -> Write:
+    """One ``order_month`` folder per month of ``ordered_at``."""
+    return in_folders(rows.withColumn("order_month", month_of("ordered_at")), "order_month", sorted_by)
 
 
 def by_key(rows: DataFrame, column: str) -> Write:
@@ -34,19 +36,16 @@ def by_key(rows: DataFrame, column: str) -> Write:
 
 def like(stored: StoredTable | None, rows: DataFrame) -> Write:
     """The arrangement that a table has already, so that changing it does not slow its readers down."""
-    if stored and stored.partition_by:
+    if stored is None:
+        return Write(rows)
+    if stored.partition_by == "order_month":
         return by_month(rows, stored.sorted_by)
-    if stored and stored.sorted_by:
-        return by_key(rows, stored.sorted_by)
-    return Write(rows)
+    if stored.partition_by:
+        return in_folders(rows, stored.partition_by, stored.sorted_by)
+    return by_key(rows, stored.sorted_by) if stored.sorted_by else Write(rows)
 
 
 def compact(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends have left in small pieces. Its rows and arrangement stay."""
     current = warehouse.latest()
-    stored, rows = current.tables[name], current.read(name)
-    if stored.partition_by and not stored.sorted_by:
-        write = Write(rows.hint("rebalance", stored.partition_by), partition_by=stored.partition_by)
-    else:
-        write = like(stored, rows)
-    warehouse.publish({name: write}, current)
+    warehouse.publish({name: like(current.tables[name], current.read(name))}, current)

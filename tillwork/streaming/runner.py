@@ -80,7 +80,10 @@ class LiveTables:
                 # session: the stream's own has adaptive execution, and so skew handling, turned off.
                 rows = materialize(batch, warehouse.spark)
                 current = warehouse.latest()
-                if current.marks.get(self.name, -1) < number:
+                published = current.marks.get(self.name, -1)
+                if number not in (published, published + 1):
+                    raise RuntimeError(f"the checkpoint is at batch {number}, but the tables are at batch {published}")
+                if number > published:
                     warehouse.publish(self.update(current, rows), current, {self.name: number})
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)

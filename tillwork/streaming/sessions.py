@@ -1,5 +1,6 @@
 """Shopping sessions: a customer's orders that follow one another closely."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import day_of, month_of, slot_of
 from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
+from tillwork.sources.layouts import in_folders
 from tillwork.sources.warehouse import Release, Write, Writes
 from tillwork.streaming.runner import LiveTables, recent
 
@@ -29,7 +31,7 @@ def order_sessions(order_feed: DataFrame, gap: timedelta = timedelta(minutes=30)
         else:
             sessions, months = sessions_of(batch, gap), None
         return {
-            SESSIONS: Write(sessions.hint("rebalance", "month"), partition_by="month", partitions=months),
+            SESSIONS: replace(in_folders(sessions, "month"), partitions=months),
             SESSION_ORDERS: Write(batch.withColumn("day", day_of("ordered_at")), append=True),
         }
 
