@@ -9,8 +9,6 @@ DEFAULT_SETTINGS = {
     # Joins rely on these two to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skip the sorts of a join once every partition of its smaller side is known to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sketch per category and month fits a task, which spares sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Listing a few years of month folders is quicker than starting a Spark job for it.
