@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-_CHUNK_BYTES = 8 << 20
-
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[offsets[i] : offsets[i + 1]]]``."""
@@ -60,10 +58,10 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(costs)]))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of ``column`` each, which bounds a task's working memory."""
+def in_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of ``column`` each, which bounds a task's working memory."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[column]).to_numpy(), _CHUNK_BYTES):
+        for rows in portions(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch[rows]
 
 
