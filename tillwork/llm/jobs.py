@@ -3,13 +3,17 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm import mixing, near_duplicates, packing
 from tillwork.llm.corpus import read_corpus
+from tillwork.llm.extraction.main_text import extract_main_text, train_extractor
+from tillwork.llm.language_model.scoring import score_documents
+from tillwork.llm.licenses.scan import scan_licenses
 from tillwork.llm.quality import ledger
 from tillwork.llm.quality.rules import CURRENT, MINIMAL, POLICIES
+from tillwork.llm.secrets.scan import SHAPES, scan_secrets
 from tillwork.llm.simhash import as_hex
 from tillwork.plans.scratch import materialize
 
@@ -22,6 +26,50 @@ def default_tokenizer() -> str:
     return f"file://{Path(os.environ['TOKENIZER_DIR'], 'word_bpe_49k.json').resolve()}"
 
 
+def extract_pages(spark: SparkSession, data_dir: str, label_column: str | None = None) -> DataFrame:
+    """Extract the main text of each web page, without menus, adverts, comments and the like."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(pages, label_column))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document names.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the matches of the pinned phrases alone.
+    """
+    pinned = F.filter("detections", lambda detection: detection["pinned"])
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(pinned).cast("long").alias("n_base"),
+        F.array_min(pinned["start"]).alias("first_word"),
+        F.array_max(pinned["start"]).alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct(pinned["label"]))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
+def find_secrets(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+    """List where each document holds passwords, keys and tokens.
+
+    The counts and ``base_sha256`` cover the secrets that their shape alone gives away.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.concat_ws(",", F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)))
+
+    return scan_secrets(read_corpus(spark, data_dir), min_score).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def group_near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
@@ -68,3 +116,9 @@ def pack_documents(
     pieces = packing.pack(read_corpus(spark, data_dir), tokenizer_file or default_tokenizer(), end_id, sequence_length)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def score_likelihood(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
+    """Train a language model on all but one fold of the documents, and score each document with it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
+    return score_documents(read_corpus(spark, data_dir), held_out)
