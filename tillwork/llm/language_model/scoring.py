@@ -21,9 +21,7 @@ def score_documents(
     n_states: int = 12,
     max_symbols: int = 1 << 14,
     max_listed: int = 1 << 18,
-    warm_up_steps: int = 8,
-    passes: int = 2,
-    seed: int = 0,
+    passes: int = 4,
 ) -> DataFrame:
     """Train on the rows of ``(doc_id, text)`` that are not ``held_out``, and score all rows.
 
@@ -43,7 +41,7 @@ def score_documents(
     counts = count_tokens(rows.where(~F.col("held_out")))
     vocabulary = summarize(counts, max_symbols, max_listed)
     encoded = materialize(_encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    model = train(encoded.where(~F.col("held_out")), vocabulary.n_symbols, n_states, warm_up_steps, passes, seed)
+    model = train(encoded.where(~F.col("held_out")), vocabulary.n_symbols, n_states, passes)
 
     looked_up = (
         encoded.select("row", F.explode("unlisted").alias("token"))
@@ -75,11 +73,9 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _likelihoods(encoded: DataFrame, model: Weights) -> DataFrame:
-    shared = share(encoded.sparkSession, model)
-
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "symbols"):
-            log_symbols = Chains(*unpack(batch["symbols"])).log_totals(shared.value) / math.log(10)
+            log_symbols = Chains(*unpack(batch["symbols"])).log_totals(model) / math.log(10)
             yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(log_symbols))
 
     needed = encoded.drop("unlisted")

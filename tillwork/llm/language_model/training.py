@@ -1,38 +1,29 @@
 """Baum-Welch training: tasks compute expected counts, Spark sums them, and only the sums are collected."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwork.llm.batches import expand, offsets_of, portions, share
+from tillwork.llm.batches import expand, offsets_of, portions
 from tillwork.llm.chains import Chains, Weights
 from tillwork.llm.language_model.vocabulary import SYMBOL_TYPE
 
 _STRETCH_TOKENS = 1024
 _TOKENS_AT_ONCE = 400_000
 
-# Added to each state's counts, spread like those of all states together, so that rare symbols are not overfitted.
-_PRIOR_PER_SYMBOL = 1.0
+_NEIGHBOUR_KINDS = 24
+_CLUSTERING_STEPS = 20
 
 
-def train(encoded: DataFrame, n_symbols: int, n_states: int, warm_up_steps: int, passes: int, seed: int) -> Weights:
-    """A hidden Markov model of the column ``symbols``.
+def train(encoded: DataFrame, n_symbols: int, n_states: int, passes: int) -> Weights:
+    """A hidden Markov model of the column ``symbols``, after ``passes`` updates that each read all of it.
 
-    A random model needs many updates to take shape, so the first pass over the data makes one after
-    each of ``warm_up_steps`` parts (stepwise EM; Liang and Klein, 2009). ``passes`` updates from all
-    of the data follow. To bound memory, long texts are learned from in consecutive stretches.
+    To bound memory, long texts are learned from in consecutive stretches.
     """
-    model, running = _random_model(n_symbols, n_states, seed), 0.0
-    for step in range(warm_up_steps):
-        part = encoded.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), F.lit(warm_up_steps)) == step)
-        counts = expected_counts(part, model)
-        if counts.any():
-            running = running / 2 + counts
-            model = _estimate(running)
+    model = _first_model(_neighbour_counts(encoded, n_symbols), n_states)
     for _ in range(passes):
         model = _estimate(expected_counts(encoded, model))
     return model
@@ -40,51 +31,78 @@ def train(encoded: DataFrame, n_symbols: int, n_states: int, warm_up_steps: int,
 
 def expected_counts(encoded: DataFrame, model: Weights) -> np.ndarray:
     """The counts of starts, transitions and emissions, stacked in one matrix with a column per state."""
-    shape = np.vstack(model).shape
-    states = [f"state{state}" for state in range(shape[1])]
-    shared = share(encoded.sparkSession, model)
+
+    def add(total: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> None:
+        owners, numbers = expand((lengths + _STRETCH_TOKENS - 1) // _STRETCH_TOKENS)
+        stretches = np.minimum(lengths[owners] - numbers * _STRETCH_TOKENS, _STRETCH_TOKENS)
+        offsets = offsets_of(stretches)
+        for part in portions(stretches, _TOKENS_AT_ONCE):
+            chains = Chains(symbols[offsets[part.start] : offsets[part.stop]], stretches[part])
+            total += np.vstack(chains.expected_counts(model))
+
+    return _summed(encoded, np.vstack(model).shape, add)
+
+
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in a row, and how many each text has."""
+    lengths = pc.binary_length(column).to_numpy() // SYMBOL_TYPE.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), SYMBOL_TYPE), lengths
+
+
+def _summed(
+    encoded: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]
+) -> np.ndarray:
+    """The sum of one matrix per partition, to which ``add`` adds what it counts in each batch of texts."""
+    columns = [f"count{column}" for column in range(shape[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for chains in _stretches(*unpack(batch["symbols"])):
-                total += np.vstack(chains.expected_counts(shared.value))
+            add(total, *unpack(batch["symbols"]))
         used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *total[used].T], names=["event", *states])
+        yield pa.record_batch([used, *total[used].T], names=["event", *columns])
 
-    partial = encoded.select("symbols").mapInArrow(count, ", ".join(["event long", *map("{} double".format, states)]))
-    events, *sums = partial.groupBy("event").sum(*states).toArrow().columns
-    shared.destroy()
+    partial = encoded.select("symbols").mapInArrow(count, ", ".join(["event long", *map("{} double".format, columns)]))
+    events, *sums = partial.groupBy("event").sum(*columns).toArrow().columns
     counts = np.zeros(shape)
     counts[events.to_numpy()] = np.column_stack(sums)
     return counts
 
 
-def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts in a row, and how many each text has."""
-    lengths = pc.binary_length(column).to_numpy() // SYMBOL_TYPE.itemsize
-    return np.frombuffer(b"".join(column.to_pylist()), SYMBOL_TYPE), lengths
+def _neighbour_counts(encoded: DataFrame, n_symbols: int) -> np.ndarray:
+    """How often each symbol follows, and precedes, each of a few arbitrary kinds of symbol."""
 
+    def add(total: np.ndarray, symbols: np.ndarray, _: np.ndarray) -> None:
+        # All texts end alike, so it does not matter which one stands before another.
+        before = np.roll(symbols, 1)
+        for side, (own, neighbour) in enumerate([(symbols, before), (before, symbols)]):
+            cells = (own.astype(np.intp) * 2 + side) * _NEIGHBOUR_KINDS + neighbour % _NEIGHBOUR_KINDS
+            total += np.bincount(cells, minlength=total.size).reshape(total.shape)
 
-def _stretches(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Chains]:
-    owners, numbers = expand((lengths + _STRETCH_TOKENS - 1) // _STRETCH_TOKENS)
-    stretches = np.minimum(lengths[owners] - numbers * _STRETCH_TOKENS, _STRETCH_TOKENS)
-    offsets = offsets_of(stretches)
-    for part in portions(stretches, _TOKENS_AT_ONCE):
-        yield Chains(symbols[offsets[part.start] : offsets[part.stop]], stretches[part])
+    return _summed(encoded, (n_symbols, 2 * _NEIGHBOUR_KINDS), add)
 
 
-def _random_model(n_symbols: int, n_states: int, seed: int) -> Weights:
-    """States that tend to last, so that some settle on languages or topics, and that differ in their symbols."""
-    random = np.random.default_rng(seed)
-    transitions = (np.eye(n_states) + random.dirichlet(np.full(n_states, 0.5), n_states)) / 2
-    return Weights(np.full(n_states, 1 / n_states), transitions, random.dirichlet(np.ones(n_symbols), n_states).T.copy())
+def _first_model(neighbours: np.ndarray, n_states: int) -> Weights:
+    """Each state favours one cluster of symbols with like neighbours. A random start would need dozens of passes."""
+    frequency = neighbours.sum(axis=1, keepdims=True)
+    profiles = np.sqrt(neighbours / np.maximum(frequency, 1))
+    centres = np.zeros((n_states, profiles.shape[1]))
+    for state in range(n_states):
+        centres[state] = profiles[(frequency * (1 - profiles @ centres.T)).min(axis=1).argmax()]
+    for _ in range(_CLUSTERING_STEPS):
+        members = np.eye(n_states)[(profiles @ centres.T).argmax(axis=1)] * frequency
+        centres = members.T @ profiles
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+    emissions = members + (frequency + 1) / (10 * n_states)
+    transitions = 0.2 * np.eye(n_states) + 0.8 / n_states
+    return Weights(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
 
 def _estimate(counts: np.ndarray) -> Weights:
+    """Against overfitting, each state gets one more count per symbol, spread like those of all states together."""
     n_states = counts.shape[1]
     moves, emitted = counts[: n_states + 1] + 1 / n_states, counts[n_states + 1 :]
     moves /= moves.sum(axis=1, keepdims=True)
     overall = emitted.sum(axis=1, keepdims=True) + 1
-    emissions = emitted + _PRIOR_PER_SYMBOL * overall / overall.mean()
+    emissions = emitted + overall / overall.mean()
     return Weights(moves[0], moves[1:], emissions / emissions.sum(axis=0))
