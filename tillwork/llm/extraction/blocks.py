@@ -28,6 +28,7 @@ _ENDS = {
 }
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python's parser fails on these two.
@@ -79,7 +80,9 @@ class _BlockParser(HTMLParser):
         self._start_block()
 
     def finish(self) -> Page:
-        self.close()
+        # Closing would turn a tag or comment that is cut off into text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
         for element in self._open:
             element.end = len(self._blocks)
