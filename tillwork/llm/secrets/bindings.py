@@ -13,7 +13,7 @@ from typing import NamedTuple
 Span = tuple[int, int]
 
 _NAME = r"(?P<name>[A-Za-z_][\w.-]*+)"
-_TYPE = r"(?:\ *+:\ *+[\w&\[\]<>?]++|\ string|\[\d*\])"
+_TYPE = r"""(?:(?:\ *+:\ *+[\w&\[\]<>?]++|\ string|\[\d*\])(?=\ *+=\ *+\w?["'`]))"""
 _OPERATOR = r"(?::=|=>|<-|\+=|\?=|=(?!=)|:(?![:/]))"
 
 # Each way to give a name a value, up to where the value starts, with the characters that it cannot do without.
@@ -21,7 +21,7 @@ _FORMS = [
     (signs, re.compile(pattern, re.VERBOSE | re.ASCII | re.MULTILINE))
     for signs, pattern in [
         # name = value, "name": value, name: Type = value, settings["name"] = value, --name=value
-        ("=:<", rf"""(?<![\w.-])[.-]{{0,2}} {_NAME} ["']?\]? (?:{_TYPE}(?=\ *=\ *["'`]))? [ \t]*+{_OPERATOR}[ \t]*+"""),
+        ("=:<", rf"""(?<![\w.-])[.-]{{0,2}} {_NAME} ["']?\]? {_TYPE}? [ \t]*+{_OPERATOR}[ \t]*+"""),
         # name="name" value="value", and the same as two YAML or JSON keys
         ("=:", rf"""\b(?:name|key)["']?\ ?[=:]\ ?["']? {_NAME} ["']?,?\s++["']?value["']?\ ?[=:]\ ?"""),
         # define("name", value), getenv("name", value)
