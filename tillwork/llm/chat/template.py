@@ -32,7 +32,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_chars:
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     written = turns.where(F.col("position").isNotNull()).select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        F.to_json(F.array("conv_id")).alias("conversation"),
         F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "position").alias("place"),
         head.alias("head"),
         escape(or_empty("text")).alias("body"),
@@ -45,7 +46,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_chars:
     span = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
     parts = (
         placed.withColumn("start", F.col("end") - F.length(whole))
-        .groupBy("conversation", F.floor(F.col("start") / part_chars).alias("part"))
+        .groupBy("conversation", "conv_id", F.floor(F.col("start") / part_chars).alias("part"))
         .agg(
             F.min("start").alias("origin"),
             F.sort_array(F.collect_list(F.struct("start", whole.alias("text")))).alias("turns"),
@@ -57,7 +58,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_chars:
         return F.struct(*((span[edge] - F.col("origin")).alias(edge) for edge in ("start", "end")))
 
     text, loss_spans = F.concat_ws("", "turns.text"), F.transform("spans", within_part)
-    return parts.select("conversation.conv_id", "part", text.alias("text"), loss_spans.alias("loss_spans"))
+    return parts.select("conv_id", "part", text.alias("text"), loss_spans.alias("loss_spans"))
 
 
 def read_turns(text: Column) -> Column:
