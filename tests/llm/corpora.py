@@ -22,7 +22,7 @@ _CLASHING = """
 def frame(spark: SparkSession, rows: list[tuple], ddl: str, clashing: bool = False) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     made = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-    return made.withColumns({name: F.lit("extra") for name in _CLASHING}) if clashing else made
+    return made.withColumns({name: F.lit("extra") for name in _CLASHING if clashing and name not in schema.names})
 
 
 def prose(seed: int, n_words: int = 120) -> str:

@@ -15,9 +15,9 @@ WITH_SECRET = prose(50) + ' token = "0123456789abcdef0123"'
 
 
 def test_each_stage_takes_effect_and_a_second_run_repeats_none(spark, corpus_dir, output_dir):
-    clean = [(i, prose(i, 600 if i == 0 else 120), "small" if i < 4 else "large") for i in range(40)]
-    junk, copies = [(60, "too short", "small"), (61, "spam " * 99, "large")], [(70, clean[0][1] + " more", "large")]
-    data_dir = corpus_dir([*clean, (50, WITH_SECRET, "small"), *junk, *copies, (71, *clean[1][1:])])
+    clean = [(i, prose(i, 600 if i == 0 else 120), "few" if i < 4 else "many") for i in range(40)]
+    junk, copies = [(60, "too short", "few"), (61, "spam " * 99, "many")], [(70, clean[0][1] + " more", "many")]
+    data_dir = corpus_dir([*clean, (50, WITH_SECRET, "few"), *junk, *copies, (71, *clean[1][1:])])
     pieces = rows_of(corpus_pipeline.run(spark, data_dir, output_dir), "doc_id", "start", "ids")
 
     release = Warehouse(spark, output_dir).latest()
