@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork import schema
 
@@ -96,3 +97,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that the busiest task of its last stage puts out."""
+    counts = [count for _, count in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(counts) / sum(counts)

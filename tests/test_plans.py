@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, executed_plan, rows_of, settings
+from tests.support.compare import assert_rows, executed_plan, largest_task_share, rows_of, settings
 from tillwork import Shop
 from tillwork.operators.browsing import jobs as browsing
 from tillwork.operators.browsing import relations
@@ -17,6 +17,7 @@ from tillwork.operators.quality.checks import check_foreign_keys
 from tillwork.operators.reports import jobs as reports
 from tillwork.operators.reports.sales import seller_scorecard
 from tillwork.plans import components
+from tillwork.plans.blocks import BLOCK_SIZE, spread_join
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize, scratch_scope, shared_folder
 from tillwork.plans.sequences import Next, Previous, Sequences, Total
@@ -119,3 +120,19 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_pairs_of_one_crowded_key_are_spread_over_all_tasks(spark):
+    left, right = (spark.range(700).selectExpr("if(id < 600, 0, id) AS key", f"id AS {name}") for name in "ab")
+    with settings(spark, {BLOCK_SIZE: 50, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = spread_join(left, right, ["key"])
+        assert pairs.count() == pairs.distinct().count() == 600 * 600 + 100
+        assert largest_task_share(pairs) < 0.25
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    first = materialize(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    assert rows_of(materialize(first.where("id > 1"), replacing=first)) == [(2,)]
+    assert not folder.exists()

@@ -36,9 +36,10 @@ def product_centrality(shop: Shop, min_orders: int = 2, damping: float = 0.85, t
     scores = products.select("product_id", "bundles", guess.alias("score"), guess.alias("earlier"))
     weights = _chebyshev_weights(damping)
     while True:
+        stepped = scores
         for weight in islice(weights, _STEPS_PER_CHECK):
-            scores = _step(scores, routes, damping, weight)
-        scores = materialize(scores)
+            stepped = _step(stepped, routes, damping, weight)
+        scores = materialize(stepped, replacing=scores)
         scored = products.join(scores, "product_id")
         if _is_settled(scored, damping, tolerance):
             return scored.select("product_id", "neighbour_count", F.col("stepped").alias("score"))

@@ -1,8 +1,11 @@
 """Large groups cut into blocks of bounded size, for results that consist of pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.plans.scratch import materialize
 from tillwork.plans.skew import shuffle_partitions
 
 BLOCK_SIZE = "spark.tillwork.pairBlockSize"
@@ -42,3 +45,30 @@ def member_pairs(group_pairs: DataFrame, blocks: DataFrame, first: str, second:
             *group_pairs.drop("group_a", "group_b").columns,
         )
     )
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be on many rows of both sides.
+
+    Adaptive execution goes by the bytes that enter a join, and would leave millions of pairs from a few
+    thousand rows to one task. Here the rows of such a key are cut into blocks on both sides, and each
+    two blocks meet in a task of their own.
+    """
+    size, sides = block_size(left), {"_left": left, "_right": right}
+    marked = left.select(*keys, F.lit("_left").alias("_side")).union(right.select(*keys, F.lit("_right")))
+    blocks = marked.groupBy(*keys).agg(*((F.count_if(F.col("_side") == side) / size).alias(side) for side in sides))
+    crowded = materialize(blocks.where(F.col("_left") * F.col("_right") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    def cut(own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(F.ceil(side), F.lit(1)) for side in (own, other))
+        return (
+            sides[own]
+            .join(crowded, list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own_blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+            .repartition(shuffle_partitions(left.sparkSession), *keys, *sides)
+        )
+
+    return cut("_left", "_right").join(cut("_right", "_left"), [*keys, *sides]).drop(*sides)

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while True:
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = materialize(_small_star(_large_star(edges)).distinct(), replacing=edges)
         if _only_stars(edges):
             return edges.toDF("node", "root")
 

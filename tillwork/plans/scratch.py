@@ -5,7 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import files
@@ -13,6 +15,7 @@ from tillwork import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+_made_for: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,20 +36,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillwork-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    replacing: DataFrame | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
     """Compute ``rows`` once into an intermediate table and read that, in ``spark`` if given.
 
     This cuts the lineage and survives lost executors. Spark also learns the true size, so a later
     join broadcasts the table only if it is small and can split hot keys if it is not. The table
-    lasts until the end of the application, or of the enclosing :func:`scratch_scope`.
+    lasts until the end of the application, or of the enclosing :func:`scratch_scope`, or until a
+    loop has made its next table, ``replacing`` this one.
     """
     spark = spark or rows.sparkSession
     own_folder = new_folder(spark, "scratch")
-    rows.write.parquet(own_folder, mode="errorifexists")
+    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=partition_by)
     system, made = files.locate(spark, own_folder)
     system.deleteOnExit(made)
     _made_in_scope.get([]).append((system, made))
-    return spark.read.schema(rows.schema).parquet(own_folder)
+    table = spark.read.schema(rows.schema).parquet(own_folder)
+    _made_for[table] = system, made
+    if replacing is not None and replacing in _made_for:
+        _remove(*_made_for.pop(replacing))
+    return table
 
 
 @contextmanager
@@ -59,5 +73,9 @@ def scratch_scope() -> Iterator[None]:
         tables = _made_in_scope.get()
         _made_in_scope.reset(token)
         for system, made in tables:
-            system.cancelDeleteOnExit(made)
-            system.delete(made, True)
+            _remove(system, made)
+
+
+def _remove(system: JavaObject, made: JavaObject) -> None:
+    system.cancelDeleteOnExit(made)
+    system.delete(made, True)
