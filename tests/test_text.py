@@ -9,7 +9,6 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tillwork.functions.text import folded
-from tillwork.operators.catalog import listings
 from tillwork.operators.catalog.jobs import similar_product_listings
 
 
@@ -21,9 +20,7 @@ def test_folding_agrees_with_unicode_for_every_character(spark):
 
 
 @pytest.mark.usefixtures("split_groups")
-@pytest.mark.parametrize("crowded_above", [1, 2, 16])
-def test_near_copies_are_found_at_every_name_length(spark, inputs, monkeypatch, crowded_above):
-    monkeypatch.setattr(listings, "_MAX_NAMES_PER_SIGNATURE", crowded_above)
+def test_near_copies_are_found_at_every_name_length(spark, inputs):
     # Made-up names: families that lose and gain a few words, so many pairs lie at the threshold.
     rng, names = random.Random(1), [None, "", "two words", "Two, words", *["Aynı ad üç", "UC AD AYNI!"] * 12]
     for length in [*range(3, 22), 40, 300]:
@@ -44,3 +41,16 @@ def test_names_from_one_template_are_not_all_compared(spark, inputs):
     names += [[*names[5][:-2], "x", "y"], [*names[9], *"vwxyz"]]
     data_dir = inputs(shop_products=[(number, " ".join(words)) for number, words in enumerate(names)])
     assert_rows(similar_product_listings(spark, data_dir), [(5, 20_000, 18 / 22), (9, 20_001, 0.8)])
+
+
+def test_a_name_and_four_fifths_of_it_always_meet(spark, inputs):
+    # Made-up names. Min-hashing with 128 bands of eight words misses the pair of family 61716.
+    names = [[f"w{word}x{family}" for word in range(length)] for family in range(61_000, 62_000) for length in (15, 12)]
+    data_dir = inputs(shop_products=[(number, " ".join(words)) for number, words in enumerate(names)])
+    assert_rows(similar_product_listings(spark, data_dir), [(each, each + 1, 0.8) for each in range(0, len(names), 2)])
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_short_names_from_one_template_lose_no_pair(spark, inputs):
+    data_dir = inputs(shop_products=[(number, f"a b c d e f g h m{number}") for number in range(120)])
+    assert_rows(similar_product_listings(spark, data_dir), [(a, b, 0.8) for b in range(120) for a in range(b)])

@@ -1,25 +1,18 @@
 """Products whose names share at least four fifths of their words.
 
-Names draw on a small vocabulary, so joining on a shared word, however rare, pairs a fixed share of
-the catalogue with itself. Names are joined on signatures of many words instead:
-
-* Short names, exactly. What two similar names share is either name less at most two words, so they
-  meet on that core, and the number of words each dropped already tells their similarity.
-* Long names, by min-hashing. A pair is missed with a chance below 1 in 25,000, and every candidate
-  is checked on its whole word sets. Names that crowd one signature, as those made from a template
-  do, are not paired there; they meet on their rarest words instead, which misses none.
-
-Equal word sets are handled once, and always found.
+A name can lack only so many of its partner's words, so the two rarest words that they share are among
+the rarest few of each. Names therefore meet on pairs of those words, which misses none at any length
+(Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Single words would not do: names draw on
+a small vocabulary, so each word is on a fixed share of the catalogue. Equal word sets are handled once.
 """
 
 from fractions import Fraction
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import words
-from tillwork.plans.blocks import in_blocks, member_pairs
+from tillwork.plans.blocks import in_blocks, member_pairs, spread_join
 from tillwork.plans.joins import splittable, union_all
 from tillwork.plans.scratch import materialize
 from tillwork.schema import PRODUCTS
@@ -28,108 +21,59 @@ from tillwork.sources.shop import Shop
 THRESHOLD = Fraction(4, 5)
 MIN_WORDS = 3
 
-_MAX_DROPPED = 2
-# The fewest words with which a name can lose more than that and stay similar.
-_LONG = ceil((_MAX_DROPPED + 1) / (1 - THRESHOLD))
-_BANDS = 128
-_WORDS_PER_BAND = 8
-_MAX_NAMES_PER_SIGNATURE = 16
-
 
 def similar_product_listings(shop: Shop) -> DataFrame:
     """``(product_a, product_b, similarity)``, regardless of case, accents, punctuation and word order."""
     named = materialize(shop.keyed(PRODUCTS, words("name").alias("words"))).where(F.size("words") >= MIN_WORDS)
     names = materialize(named.groupBy("words").agg(F.min("product_id").alias("group"), F.count("*").alias("copies")))
     equal = names.where(F.col("copies") > 1).select("group", "group", F.lit(1.0))
-    similar = union_all(
-        pairs.toDF("group_a", "group_b", "similarity") for pairs in (equal, _short_pairs(names), _long_pairs(names))
-    )
+    different = _similar_pairs(names.select("group", "words"))
+    similar = union_all(pairs.toDF("group_a", "group_b", "similarity") for pairs in (equal, different))
     blocks = in_blocks(named.join(names, "words"), "group", "product_id", "copies")
     return member_pairs(similar, blocks, "product_a", "product_b")
 
 
-def _is_similar(shared: Column, either: Column) -> Column:
-    return shared * THRESHOLD.denominator >= either * THRESHOLD.numerator
-
-
-def _short_pairs(names: DataFrame) -> DataFrame:
-    """The similar pairs of different word sets in which neither is long."""
-    size = F.size("words")
-    cores = names.where(size < _LONG).select("group", "words", F.array().cast("array<string>").alias("dropped"))
-    for already in range(_MAX_DROPPED):
-        # Words are dropped in ascending order, so each core comes up once.
-        may_drop = (F.size("dropped") == already) & _is_similar(size - already - 1, size)
-        later = F.filter("words", lambda word: F.forall("dropped", lambda gone: gone < word))
-        longer = F.transform(later, lambda word: F.array_append("dropped", word))
-        choices = F.when(may_drop, F.array_append(longer, F.col("dropped"))).otherwise(F.array("dropped"))
-        cores = cores.withColumn("dropped", F.explode(choices))
-
-    def side(suffix: str) -> DataFrame:
-        core = F.array_join(F.array_except("words", "dropped"), " ")
-        rows = cores.select(core, size - F.size("dropped"), "group", "dropped", F.size("dropped"))
-        return rows.toDF("core", "shared", f"group_{suffix}", f"dropped_{suffix}", f"extra_{suffix}")
-
-    # The partner's number of extra words is part of the join key, so names that differ too much never meet.
-    # The join merges, because Spark does not count the cores when it estimates whether to broadcast.
-    either = F.col("shared") + F.col("extra_a") + F.col("extra_b")
-    return (
-        side("a")
-        .where(F.col("extra_a") > 0)
-        .withColumn("extra_b", F.explode(F.sequence(F.lit(0), "extra_a")))
-        .where(_is_similar(F.col("shared"), either))
-        .join(side("b").hint("merge"), ["core", "shared", "extra_b"])
-        .where((F.col("extra_b") < F.col("extra_a")) | (F.col("group_a") < F.col("group_b")))
-        .where(~F.arrays_overlap("dropped_a", "dropped_b"))
-        .select("group_a", "group_b", F.col("shared") / either)
-    )
+def _is_similar(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return shared * THRESHOLD.denominator >= (size_a + size_b - shared) * THRESHOLD.numerator
 
 
-def _long_pairs(names: DataFrame) -> DataFrame:
-    """The similar pairs of different word sets in which at least one is long."""
-    partners = names.where(F.size("words") >= ceil(_LONG * THRESHOLD)).select("group", "words")
+def _similar_pairs(names: DataFrame) -> DataFrame:
     size_a, size_b = F.size("words_a"), F.size("words_b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     return (
-        _candidates(partners)
-        .join(partners.toDF("group_a", "words_a"), "group_a")
-        .join(partners.toDF("group_b", "words_b"), "group_b")
-        .where((F.greatest(size_a, size_b) >= _LONG) & _is_similar(shared, size_a + size_b - shared))
+        _candidates(names)
+        .join(names.toDF("group_a", "words_a"), "group_a")
+        .join(names.toDF("group_b", "words_b"), "group_b")
+        .where(_is_similar(shared, size_a, size_b))
         .select("group_a", "group_b", shared / (size_a + size_b - shared))
     )
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """Each band shuffles the vocabulary and signs a name with its first few words in that order."""
-    shuffled = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
-    bands = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    signed = materialize(bands.select(F.xxhash64(F.slice(shuffled, 1, _WORDS_PER_BAND)).alias("signature"), "group"))
-    sharing = materialize(signed.groupBy("signature").count().where(F.col("count") > 1))
-    is_crowded = F.col("count") > _MAX_NAMES_PER_SIGNATURE
-
-    roomy = signed.join(sharing.where(~is_crowded), "signature", "left_semi")
-    if sharing.where(is_crowded).isEmpty():
-        return _meeting(roomy, roomy).distinct()
-    roomy = materialize(roomy)
-    crowd = signed.join(sharing.where(is_crowded), "signature", "left_semi").select("group").distinct()
-    return _meeting(roomy, roomy).union(_sharing_a_rare_word(names.join(crowd, "group"))).distinct()
-
-
-def _sharing_a_rare_word(names: DataFrame) -> DataFrame:
-    """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-
-    A name can lack only so many of its partner's words, so the rarest word that they share is among
-    the rarest few of each, and among fewer still of the shorter one.
-    """
-    uses = materialize(names.select("group", F.size("words").alias("size"), F.explode("words").alias("word")))
-    rarity = F.row_number().over(Window.partitionBy("group").orderBy("count", "word"))
-    ranked = uses.join(splittable(uses.groupBy("word").count()), "word").withColumn("rarer", rarity - 1)
-    size, rarer = F.col("size"), F.col("rarer")
-    as_longer = materialize(ranked.where(_is_similar(size - rarer, size)))
-    as_shorter = as_longer.where(_is_similar(size - rarer, size + rarer))
-    return _meeting(as_longer.select("word", "group"), as_shorter.select("word", "group"))
+    """``(group_a, group_b)`` for names that share a signature and have enough words from there on."""
+    signed = materialize(_signatures(names))
+    size = F.col("size")
+    as_longer = signed.toDF("signature", "group_a", "size_a", "most_shared_a")
+    as_shorter = signed.where(_is_similar(F.col("most_shared"), size, size))
+    return (
+        spread_join(as_longer, as_shorter.toDF("signature", "group_b", "size_b", "most_shared_b"), ["signature"])
+        .where(F.struct("size_a", "group_a") > F.struct("size_b", "group_b"))
+        .where(_is_similar(F.least("most_shared_a", "most_shared_b"), F.col("size_a"), F.col("size_b")))
+        .select("group_a", "group_b")
+        .distinct()
+    )
 
 
-def _meeting(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``(group_a, group_b)`` for the different groups that two frames of ``(key, group)`` have on one key."""
-    met = left.toDF("key", "one").join(right.toDF("key", "other"), "key").where(F.col("one") != F.col("other"))
-    return met.select(F.least("one", "other").alias("group_a"), F.greatest("one", "other").alias("group_b"))
+def _signatures(names: DataFrame) -> DataFrame:
+    """Each two words that could be the rarest that a name shares, and how many it could then share at most."""
+    uses = names.select("group", F.explode("words").alias("word"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
+    ranked = uses.join(splittable(uses.groupBy("word").count()), "word").groupBy("group").agg(rarest_first)
+    size, most_shared = F.size("words"), F.size("words") - F.col("rarer") + 1
+    return (
+        ranked.select("*", F.posexplode("words").alias("rarer", "second"))
+        .where(_is_similar(most_shared, size, most_shared))
+        .withColumn("first", F.explode(F.slice("words", 1, F.col("rarer"))))
+        .select(F.xxhash64("first", "second"), "group", size, most_shared)
+        .toDF("signature", "group", "size", "most_shared")
+    )
