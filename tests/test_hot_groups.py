@@ -33,6 +33,13 @@ def test_an_order_with_the_whole_catalogue_counts_without_listing_its_billions_o
     assert_rows(baskets.products_bought_together(spark, data_dir), expected)
 
 
+def test_an_order_with_every_frequent_product_counts_without_listing_its_sets(spark, inputs):
+    alone = [[product] for product in range(20_000)] * 5
+    data_dir = inputs(shop_order_lines=lines_of([range(20_000), *alone, *[[1, 2, 3]] * 4]))
+    expected = [("1,2", 2, 5), ("1,3", 2, 5), ("2,3", 2, 5), ("1,2,3", 3, 5)]
+    assert_rows(baskets.frequent_product_sets(spark, data_dir, one_in=100_000), expected)
+
+
 def test_sets_grow_to_any_size(spark, inputs):
     orders = [[*range(5, 12), 100 + extra] for extra in range(5)] + [[-1, 9, 10]] * 4
     data_dir = inputs(shop_order_lines=lines_of(orders))

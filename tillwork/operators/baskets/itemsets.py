@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.baskets.pairs import basket_counts, basket_items
+from tillwork.operators.baskets.pairs import PAIR, basket_counts, basket_items, common_items, pair_counts
 from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.sources.shop import Shop
@@ -12,32 +12,22 @@ from tillwork.sources.shop import Shop
 def frequent_product_sets(shop: Shop, min_orders: int = 5, one_in: int = 2000) -> DataFrame:
     """All sets of two or more products in at least ``min_orders`` baskets and at least one in ``one_in``.
 
-    Only a frequent set can grow into another. Baskets are first cut down to the frequent products,
-    of which there are at most ``one_in`` times the mean basket size, and equal ones are merged. All
-    counting is by aggregates that can spill, where a prefix tree would have to fit in memory.
+    The frequent pairs come first. A set then grows only by products that form frequent pairs with it,
+    so the work on a basket depends on the frequent sets in it and not on its size. No row holds more
+    than the frequent products, of which there are at most ``one_in`` times the mean basket size.
     """
-    items = basket_items(shop)
-    support = max(min_orders, -(-items.select("order_id").distinct().count() // one_in))
-    common = materialize(basket_counts(items).where(F.col("baskets") >= support))
-    # Each row is a frequent set and the higher products of the baskets that hold it.
-    occurrences = (
-        items.join(common, "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
-        .withColumns({"products": F.array().cast("array<bigint>"), "baskets": F.lit(1)})
-        .where(F.size("rest") > 1)
-    )
-    occurrences = _extended(materialize(_merged(occurrences)))
-    levels = []
-    while True:
-        candidates = _extended(occurrences)
-        counts = candidates.groupBy("products").agg(F.sum("baskets").alias("order_count"))
+    every_item = basket_items(shop)
+    support = max(min_orders, -(-every_item.select("order_id").distinct().count() // one_in))
+    items = materialize(common_items(every_item, materialize(basket_counts(every_item)), support))
+    pairs = materialize(pair_counts(items, support))
+    partners = materialize(pairs.groupBy("product_a").agg(F.collect_list("product_b"))).toDF("last", "partners")
+
+    levels, occurrences = [pairs.select(F.array(*PAIR).alias("products"), "order_count")], None
+    while not (growing := materialize(_growing(levels[-1], partners))).isEmpty():
+        smaller = occurrences or _first_products(items, growing)
+        occurrences = materialize(_occurrences_of(growing, smaller), replacing=occurrences)
+        counts = _extended(occurrences).groupBy("products").agg(F.sum("baskets").alias("order_count"))
         levels.append(materialize(counts.where(F.col("order_count") >= support)))
-        # A set of the next size needs as many frequent subsets of this size as it has products.
-        if levels[-1].count() < len(levels) + 2:
-            break
-        growing = candidates.join(levels[-1], "products", "left_semi").where(F.size("rest") > 0)
-        occurrences = materialize(_merged(growing))
     return union_all(levels).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
@@ -45,14 +35,44 @@ def frequent_product_sets(shop: Shop, min_orders: int = 5, one_in: int = 2000) -
     )
 
 
-def _merged(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("products", "rest").agg(F.sum("baskets").alias("baskets"))
+def _growing(frequent: DataFrame, partners: DataFrame) -> DataFrame:
+    """The sets with ``followers``: higher products that pair with their last one and could also take its place."""
+    stem = F.slice("products", 1, F.size("products") - 1)
+    sets = frequent.select("products", stem.alias("stem"), F.element_at("products", -1).alias("last"))
+    return (
+        sets.join(partners, "last")
+        .join(sets.groupBy("stem").agg(F.collect_list("last").alias("siblings")), "stem")
+        .select("products", F.array_intersect("siblings", "partners").alias("followers"))
+        .where(F.size("followers") > 0)
+    )
 
 
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Move each of the remaining products into the set in turn, keeping only those after it."""
-    return occurrences.select("*", F.posexplode("rest").alias("position", "product_id")).select(
-        F.array_append("products", F.col("product_id")).alias("products"),
-        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-        "baskets",
+def _first_products(items: DataFrame, growing_pairs: DataFrame) -> DataFrame:
+    """The occurrences of the products that a growing pair starts with."""
+    involved = growing_pairs.select(F.slice("products", 1, 1), F.explode(F.concat("products", "followers")))
+    involved = involved.toDF("products", "product_id")
+    baskets = (
+        items.join(involved.select("product_id").distinct(), "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("rest"))
+        .where(F.size("rest") > 2)
+        .withColumns({"products": F.array().cast("array<bigint>"), "baskets": F.lit(1)})
+    )
+    return _occurrences_of(involved.groupBy("products").agg(F.collect_set("product_id").alias("followers")), baskets)
+
+
+def _occurrences_of(growing: DataFrame, smaller: DataFrame) -> DataFrame:
+    """``(products, rest, baskets)``: how many baskets hold a growing set and exactly that rest of its followers."""
+    return (
+        _extended(smaller)
+        .join(growing, "products")
+        .withColumn("rest", F.sort_array(F.array_intersect("followers", "rest")))
+        .where(F.size("rest") > 0)
+        .groupBy("products", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
     )
+
+
+def _extended(occurrences: DataFrame) -> DataFrame:
+    added = occurrences.withColumn("product_id", F.explode("rest"))
+    return added.select(F.array_append("products", F.col("product_id")).alias("products"), "rest", "baskets")

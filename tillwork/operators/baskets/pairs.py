@@ -22,6 +22,11 @@ def basket_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(F.count_distinct("order_id").alias("baskets"))
 
 
+def common_items(items: DataFrame, counts: DataFrame, min_orders: int) -> DataFrame:
+    """The items whose product is in ``min_orders`` baskets by the :func:`basket_counts`. No pair of another is."""
+    return items.join(counts.where(F.col("baskets") >= min_orders), "product_id", "left_semi")
+
+
 def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
     """Pairs that share at least ``min_orders`` baskets, with the confidence of both directions and the lift."""
     items = basket_items(shop)
@@ -29,7 +34,7 @@ def products_bought_together(shop: Shop, min_orders: int = 3) -> DataFrame:
     together = F.col("order_count").cast("double")
     all_baskets = items.agg(F.count_distinct("order_id")).scalar()
     return (
-        pair_counts(items, min_orders)
+        pair_counts(common_items(items, counts, min_orders), min_orders)
         .join(counts.toDF("product_a", "baskets_a"), "product_a")
         .join(counts.toDF("product_b", "baskets_b"), "product_b")
         .select(
