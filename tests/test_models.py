@@ -81,6 +81,17 @@ def test_recommendations_beat_popularity(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("split_groups")
+def test_every_category_bought_in_counts(spark, inputs):
+    # The customer bought all of categories 1 to 3, one of the two products of category 4, and none of category 5.
+    data_dir = inputs(
+        shop_customers=[(1,)],
+        shop_products=[(product, "p", 1, 1, category) for product, category in enumerate([5, 1, 2, 3, 4, 4])],
+        shop_orders=[(1, 1, "2025-01-01")],
+        shop_order_lines=[(product, 1, product) for product in (1, 2, 3, 4)],
+    )
+    assert rows_of(jobs.recommend_products(spark, data_dir), "place", "product_id") == [(1, 5), (2, 0)]
+
+
 def test_recommendations_reach_deep_for_big_buyers_and_ignore_later_orders(spark, messy_dir, inputs, monkeypatch):
     monkeypatch.setattr(recommendations, "_PAGE", 7)
     recommendation_hits(spark, messy_dir)

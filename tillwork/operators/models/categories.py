@@ -17,12 +17,12 @@ from tillwork.plans.scratch import materialize
 from tillwork.schema import CATEGORIES, PRODUCTS
 from tillwork.sources.shop import Shop
 
-# A clue says nothing about a category that holds less of it. This also bounds its votes to about ten.
-MIN_SHARE = 0.1
 
+def suggest_product_category(shop: Shop, min_share: float = 0.1) -> DataFrame:
+    """Every product with a ``suggested_category_id``; the largest category if no clue is familiar.
 
-def suggest_product_category(shop: Shop) -> DataFrame:
-    """Every product with a ``suggested_category_id``; the largest category if no clue is familiar."""
+    A clue says nothing about a category that holds less than ``min_share`` of the products with it.
+    """
     price_band = F.concat(F.lit("price "), F.floor(F.log2(F.col("price") + 1)).cast("string"))
     products = materialize(
         with_match(shop.keyed(PRODUCTS, "name", "price", "category_id"), shop.keyed(CATEGORIES), "labelled").select(
@@ -41,9 +41,9 @@ def suggest_product_category(shop: Shop) -> DataFrame:
     share = (F.col("together") - own) / (F.col("with_clue") - counted + 1)
     usual_share = F.try_divide(F.col("size") - own, labelled - counted)
     votes = (
-        clues.join(_clue_counts(clues, sizes), "clue")
+        clues.join(_clue_counts(clues, sizes, min_share), "clue")
         .withColumn("lift", F.try_divide(share, usual_share))
-        .where((share >= MIN_SHARE) & (F.col("lift") > 1))
+        .where((share >= min_share) & (F.col("lift") > 1))
         .groupBy("product_id", "candidate")
         .agg(F.sum((share * F.log("lift")).cast("decimal(8,6)")).alias("vote"))
     )
@@ -66,11 +66,11 @@ def _count_labelled(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return labelled.groupBy(*keys, F.col("label").alias("candidate")).agg(F.count("*").alias(name))
 
 
-def _clue_counts(clues: DataFrame, sizes: DataFrame) -> DataFrame:
+def _clue_counts(clues: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame:
     """Per clue and ``candidate`` category that it may vote for, the labelled products with both and with each."""
     together = _count_labelled(clues, "together", "clue")
     totals = together.groupBy("clue").agg(F.sum("together").alias("with_clue"))
-    telling = together.join(totals, "clue").where(F.col("together") / F.col("with_clue") >= MIN_SHARE)
+    telling = together.join(totals, "clue").where(F.col("together") / F.col("with_clue") >= min_share)
     return materialize(telling.join(sizes, "candidate"))
 
 

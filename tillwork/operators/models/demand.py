@@ -5,6 +5,7 @@ compared with the eight weeks before them in earlier years. The weekly rhythm is
 since most categories sell too little to show their own.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +19,37 @@ from tillwork.sources.shop import Shop
 
 # Whole weeks, so that every weekday counts equally.
 _YEAR = 364
-_LEVEL_DAYS = 56
-# Imagined daily sales without any season, which keep a small category's season from being noise.
-_STEADY_UNITS = 2
-_SEASON_RANGE = (0.5, 2.0)
 
 
-def forecast_category_demand(shop: Shop, start: date, days: int = 28) -> DataFrame:
+@dataclass(frozen=True)
+class DemandModel:
+    """The constants of the forecast.
+
+    ``level_days``: how many past days set the level.
+    ``steady_units``: imagined daily sales without any season, which keep a small category's season from being noise.
+    ``season_range``: the least and the most that a season may multiply sales by.
+    """
+
+    level_days: int = 56
+    steady_units: float = 2
+    season_range: tuple[float, float] = (0.5, 2.0)
+
+    def before(self, value: Column) -> Column:
+        """``value`` on the days of any year that correspond to those that set the level."""
+        return F.when(F.col("days_before").between(1, self.level_days), value)
+
+    def season(self, ahead: Column, before: Column) -> Column:
+        lowest, highest = map(F.lit, self.season_range)
+        return F.least(F.greatest(F.coalesce(ratio(ahead, before), F.lit(1.0)), lowest), highest)
+
+
+def forecast_category_demand(shop: Shop, start: date, days: int = 28, model: DemandModel = DemandModel()) -> DataFrame:
     """``forecast_units`` for each category and the ``days`` from ``start``, beside the ``actual_units``.
 
     Only orders before ``start`` inform the forecast.
     """
-    if not 0 < days <= _YEAR - _LEVEL_DAYS:
-        raise ValueError(f"days must be from 1 to {_YEAR - _LEVEL_DAYS}")
+    if not 0 < days <= _YEAR - model.level_days:
+        raise ValueError(f"days must be from 1 to {_YEAR - model.level_days}")
     orders = shop.keyed(ORDERS, "ordered_at").where(in_period("ordered_at", end=start + timedelta(days)))
     # From here on there is at most one row per category and day.
     daily = materialize(
@@ -49,9 +68,9 @@ def forecast_category_demand(shop: Shop, start: date, days: int = 28) -> DataFra
     calendar = F.explode(F.array([F.lit(start + timedelta(offset)) for offset in range(days)]))
     return (
         shop.keyed(CATEGORIES)
-        .join(_category_shares(history, days), "category_id", "left")
+        .join(_category_shares(history, days, model), "category_id", "left")
         .withColumn("sales_date", calendar)
-        .join(_shop_units(history), F.dayofweek("sales_date") == F.col("weekday"), "left")
+        .join(_shop_units(history, model), F.dayofweek("sales_date") == F.col("weekday"), "left")
         .join(daily, ["category_id", "sales_date"], "left")
         .select(
             "category_id",
@@ -62,53 +81,44 @@ def forecast_category_demand(shop: Shop, start: date, days: int = 28) -> DataFra
     )
 
 
-def _before(value: Column) -> Column:
-    """``value`` on the days of any year that correspond to the last eight weeks."""
-    return F.when(F.col("days_before").between(1, _LEVEL_DAYS), value)
-
-
 def _ahead(value: Column) -> Column:
     """``value`` on the days of earlier years that correspond to those to forecast."""
     return F.when(F.col("days_before") <= 0, value)
 
 
-def _season(ahead: Column, before: Column) -> Column:
-    lowest, highest = map(F.lit, _SEASON_RANGE)
-    return F.least(F.greatest(F.coalesce(ratio(ahead, before), F.lit(1.0)), lowest), highest)
-
-
-def _category_shares(history: DataFrame, days: int) -> DataFrame:
+def _category_shares(history: DataFrame, days: int, model: DemandModel) -> DataFrame:
     """Each category's expected ``share`` of the units."""
     units, this_year = F.col("units"), F.col("years_back") == 0
     years = history.groupBy("category_id", "years_back").agg(
-        (unit_sum(_before(units)) / _LEVEL_DAYS).alias("before"),
+        (unit_sum(model.before(units)) / model.level_days).alias("before"),
         (unit_sum(_ahead(units)) / days).alias("ahead"),
-        (~this_year & (F.max("days_before") >= _LEVEL_DAYS)).alias("comparable"),
+        (~this_year & (F.max("days_before") >= model.level_days)).alias("comparable"),
     )
-    ahead, before = (F.sum(F.when(F.col("comparable"), F.col(name) + _STEADY_UNITS)) for name in ("ahead", "before"))
-    weight = F.max(F.when(this_year, F.col("before"))) * _season(ahead, before)
+    ahead, before = (F.sum(F.when(F.col("comparable"), F.col(name) + model.steady_units)) for name in ("ahead", "before"))
+    weight = F.max(F.when(this_year, F.col("before"))) * model.season(ahead, before)
     weights = years.groupBy("category_id").agg(weight.alias("weight"))
     return weights.select("category_id", ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar()).alias("share"))
 
 
-def _shop_units(history: DataFrame) -> DataFrame:
+def _shop_units(history: DataFrame, model: DemandModel) -> DataFrame:
     """The whole shop's expected ``shop_units`` per ``weekday``. Medians keep a short sale from counting as growth."""
     totals = history.groupBy("years_back", "days_before", F.dayofweek("sales_date").alias("weekday")).agg(
         F.sum("units").alias("units")
     )
     weekdays = totals.groupBy("weekday").agg(F.median("units").alias("usual"))
     relative = F.col("units") / F.col("usual")
+    observed_days = F.least(F.max("days_before"), F.lit(model.level_days))
     years = (
         totals.join(weekdays, "weekday")
         .groupBy("years_back")
         .agg(
-            F.median(_before(relative)).alias("before"),
+            F.median(model.before(relative)).alias("before"),
             F.median(_ahead(relative)).alias("ahead"),
             # A day without sales has no row, and lowers the level through the share of days that have one.
-            ratio(F.count(_before(relative)), F.least(F.max("days_before"), F.lit(_LEVEL_DAYS))).alias("selling_days"),
+            ratio(F.count(model.before(relative)), observed_days).alias("selling_days"),
         )
         .where(F.col("before").isNotNull())
     )
     level = F.max(F.when(F.col("years_back") == 0, F.col("before") * F.col("selling_days")))
-    season = _season(F.sum("ahead"), F.sum(F.when(F.col("ahead").isNotNull(), F.col("before"))))
+    season = model.season(F.sum("ahead"), F.sum(F.when(F.col("ahead").isNotNull(), F.col("before"))))
     return weekdays.select("weekday", (F.col("usual") * years.agg(level * season).scalar()).alias("shop_units"))

@@ -15,9 +15,9 @@ def recommend_products(
     return recommendations.recommend_products(open_shop(spark, data_dir), as_of, k)
 
 
-def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_product_category(spark: SparkSession, data_dir: str, *, min_share: float = 0.1) -> DataFrame:
     """Suggest a category for every product, to fill in missing ones and question misfiled ones."""
-    return categories.suggest_product_category(open_shop(spark, data_dir))
+    return categories.suggest_product_category(open_shop(spark, data_dir), min_share)
 
 
 def predict_repeat_purchase(

@@ -1,6 +1,6 @@
 """Products that a customer is likely to buy next.
 
-A customer is taken to pick either from one of their favourite categories or from the whole
+A customer is taken to pick either from a category that they have bought in or from the whole
 catalogue, and within either by popularity. The more they have bought in a category, the more it
 weighs against the catalogue. A score is the resulting chance that their next pick is the product.
 
@@ -21,7 +21,6 @@ from tillwork.plans.sequences import Sequences, Total
 from tillwork.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
-FAVOURITE_CATEGORIES = 3
 # The catalogue counts for as much as this many purchases in a category.
 CATALOGUE_WEIGHT = 12
 
@@ -80,8 +79,6 @@ def _tastes(owned: DataFrame) -> DataFrame:
     return (
         owned.groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("own"))
-        .withColumn("liking", F.row_number().over(customer.orderBy(~is_catalogue, F.desc("own"), "shelf")))
-        .where(F.col("liking") <= 1 + FAVOURITE_CATEGORIES)
         .withColumn("affinity", F.when(is_catalogue, 0).otherwise(F.col("own")))
         .withColumn("total_weight", F.sum("affinity").over(customer) + CATALOGUE_WEIGHT)
     )
