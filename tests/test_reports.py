@@ -101,6 +101,13 @@ def test_adhoc_results_are_written(spark, small_dir, output_dir, tmp_path):
     assert_rows(Warehouse(spark, output_dir).latest().read("report_local"), [(3,)])
 
 
+def test_equally_named_columns_are_numbered(spark, small_dir, tmp_path):
+    script = tmp_path / "mine.sql"
+    script.write_text("SELECT p.name, c.name, 1 AS NAME FROM shop_products p JOIN shop_categories c USING (id)")
+    listed = reports.run_adhoc_reports(spark, small_dir, sql_file=str(script))
+    assert_rows(listed, [("statement_1", "name, name_2, NAME_3", 4)])
+
+
 def test_example_script_agrees_with_the_built_in_reports(spark, messy_dir, output_dir):
     reports.run_adhoc_reports(spark, messy_dir, output_dir)
     for job in (reports.best_selling_products, reports.top_customers_by_orders, reports.monthly_order_counts):

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ def run_reports(shop: Shop, statements: Mapping[str, str], warehouse: Warehouse)
     """Publish the result of each query as table ``report_<name>``, and list what was written.
 
     Statements run as subqueries, so Spark refuses any that would change something. All are analysed
-    before the first is computed, and the results appear together.
+    before the first is computed, and the results appear together. A column named like an earlier one
+    gets a number, as in ``name_2``.
     """
     if not statements:
         raise ValueError("there is no statement to run")
     shop.create_views()
-    results = {name: warehouse.spark.sql(f"SELECT * FROM (\n{text}\n)") for name, text in statements.items()}
+    queries = {name: warehouse.spark.sql(f"SELECT * FROM (\n{text}\n)") for name, text in statements.items()}
+    results = {name: rows.toDF(*_made_unique(rows.columns)) for name, rows in queries.items()}
     release = warehouse.publish({f"report_{name}": Write(rows) for name, rows in results.items()})
     return union_all(
         release.read(f"report_{name}").agg(
@@ -48,3 +51,12 @@ def run_reports(shop: Shop, statements: Mapping[str, str], warehouse: Warehouse)
         )
         for name, rows in results.items()
     )
+
+
+def _made_unique(columns: list[str]) -> list[str]:
+    unique = {}
+    for column in columns:
+        choices = chain([column], (f"{column}_{number}" for number in count(2)))
+        name = next(choice for choice in choices if choice.lower() not in unique)
+        unique[name.lower()] = name
+    return list(unique.values())
