@@ -46,8 +46,12 @@ def csv_fields(payload: Column) -> Column:
 def json_members(payload: Column) -> Column:
     """The members of one JSON object as a map of texts; null for anything else.
 
-    The payload is read inside an array, since ``from_json`` ignores whatever follows an object.
+    ``from_json`` ignores whatever follows a value, so the payload is read inside an array. A stray ``]``
+    could end that array early, which shows in that an element added after the payload goes unread.
     """
-    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    only = F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
-    return only[0]
+
+    def objects(ending: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), payload, F.lit(ending)), "array<map<string,string>>", _STRICT_JSON)
+
+    only = F.transform(F.array(objects("]")), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+    return F.when(~payload.contains("]") | (F.size(objects(",{}]")) == 2), only[0])
