@@ -1,10 +1,14 @@
 """Distinct buyers, quantiles and frequent products, each within a stated error."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
+from tillwork.plans.blocks import in_blocks, member_pairs
 from tillwork.plans.scratch import materialize
+from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import CATEGORIES, MONEY, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -44,14 +48,14 @@ def category_overlap(shop: Shop) -> DataFrame:
     Pairs are formed of one sketch per category, never of customers' purchases.
     """
     sketches = materialize(_purchases(shop).groupBy("category_id").agg(_buyers()))
-    categories = sketches.agg(F.collect_list("category_id")).scalar()
-    later = F.filter("categories", lambda other: other > F.col("category_a"))
+    categories = sketches.select("category_id", F.lit(0).alias("all"), F.lit(sketches.count()).alias("count"))
+    blocks = in_blocks(categories, "all", "category_id", "count")
+    with_itself = shop.spark.range(1).select("id", "id").toDF("group_a", "group_b")
     size_a, size_b = F.hll_sketch_estimate("buyers_a"), F.hll_sketch_estimate("buyers_b")
     union = F.hll_sketch_estimate(F.hll_union("buyers_a", "buyers_b"))
     return (
-        sketches.toDF("category_a", "buyers_a")
-        .withColumn("categories", categories)
-        .withColumn("category_b", F.explode(later))
+        member_pairs(with_itself, materialize(blocks), "category_a", "category_b")
+        .join(sketches.toDF("category_a", "buyers_a"), "category_a")
         .join(sketches.toDF("category_b", "buyers_b"), "category_b")
         .withColumn("either_count", F.least(F.greatest(union, size_a, size_b), size_a + size_b))
         .withColumn("shared_count", size_a + size_b - F.col("either_count"))
@@ -83,9 +87,17 @@ def frequent_products(shop: Shop, one_in: int = 500) -> DataFrame:
     A count is never too low, and too high by at most a quarter of that share, for any row order.
     """
     lines = shop.order_lines.where(F.col("product_id").isNotNull())
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(2 * one_in), F.lit(20 * one_in))
+    tracked = F.lit(20 * one_in)
+    # The sketches of the input partitions are merged in groups first, so that no task gets them all.
+    group = F.spark_partition_id() % isqrt(shuffle_partitions(shop.spark))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     return (
-        lines.agg(F.count("*").alias("lines"), leaders.alias("leaders"))
+        lines.withColumn("group", group)
+        .groupBy("group")
+        .agg(F.count("*").alias("lines"), sketch)
+        .agg(F.sum("lines").alias("lines"), leaders.alias("leaders"))
         .select("lines", F.inline("leaders"))
         .where(F.col("count") * (4 * one_in) >= F.col("lines") * 3)
         .select(F.col("item").alias("product_id"), F.col("count").alias("line_count"))
