@@ -1,15 +1,15 @@
 """What change jobs write, and how they behave when they are stopped, repeated or chained."""
 
 import json
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, query, rows_of, settings
+from tests.support.compare import assert_rows, query, rows_of
 from tests.support.inputs import deliver, entry
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse, files, open_shop
@@ -17,7 +17,17 @@ from tillwork.cli import JOBS
 from tillwork.operators.inventory import jobs as inventory
 from tillwork.operators.maintenance import catalog, deletes, jobs, totals
 from tillwork.operators.quality.checks import check_foreign_keys, check_primary_keys, reconcile_order_totals
-from tillwork.schema import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SELLERS, SHOP_TABLES, STOCK_MOVEMENTS
+from tillwork.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_FEED,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    SHOP_TABLES,
+    STOCK_MOVEMENTS,
+)
 
 ALL_TABLES = "customers categories sellers products orders order_lines"
 TABLES_WRITTEN = {
@@ -57,7 +67,9 @@ def test_a_batch_is_published_once_and_breaks_no_key(spark, messy_dir, output_di
     assert written == set(TABLES_WRITTEN[name].split())
 
     before, after = open_shop(spark, messy_dir), open_shop(spark, output_dir)
-    assert all(after[table].dtypes == list(table.types.items()) for table in SHOP_TABLES)
+    widened = {"stock": "bigint"} if name in ("adjust_stock", "checkout_with_stock") else {}
+    for table in SHOP_TABLES:
+        assert after[table].dtypes == [(column, widened.get(column, kind)) for column, kind in table.types.items()]
     assert check_primary_keys(after).isEmpty()
     assert set(rows_of(check_foreign_keys(after))) <= set(rows_of(check_foreign_keys(before)))
 
@@ -191,6 +203,15 @@ def test_merged_accounts_hand_over_their_orders_and_first_registration(spark, in
     assert rows_of(shop.orders, "id", "customer_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
 
 
+def test_any_number_of_accounts_merge_but_none_on_a_placeholder(spark, inputs, output_dir):
+    # Made-up people.
+    emails = ["few@example.com"] * 21 + ["many@example.com"] * 50_000 + ["Yok@example.com"] * 2
+    data_dir = inputs(shop_customers=[(number, "Ada", "Ak", email) for number, email in enumerate(emails)])
+    report = jobs.merge_duplicate_customers(spark, data_dir, output_dir)
+    assert_rows(report.groupBy("merged_into").count(), [(0, 20), (21, 49_999)])
+    assert rows_of(rejects_in(spark, output_dir), "id", "reason") == [(50_022, "placeholder")]
+
+
 def test_a_stop_before_publishing_changes_nothing(spark, small_dir, output_dir, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
@@ -231,12 +252,58 @@ def test_a_waiting_line_is_served_first_once_stock_arrives(spark, inputs, output
     assert waiting() == [(3, 4)]
 
 
-@pytest.mark.parametrize("ansi", [True, False])
-def test_an_overflow_fails_the_batch(spark, inputs, output_dir, ansi):
-    data_dir = inputs(**SMALL_SHOP, stock_movements=[entry(1, product_id=1, delta=2**31 - 1)])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="does not fit int"):
-        inventory.adjust_stock(spark, data_dir, output_dir)
-    assert not Warehouse(spark, output_dir).latest().tables
+@pytest.mark.parametrize("name", ["adjust_stock", "checkout_with_stock"])
+def test_a_stock_beyond_32_bits_is_booked_and_later_jobs_keep_it(spark, inputs, output_dir, name):
+    data_dir = inputs(
+        **SMALL_SHOP,
+        stock_movements=[entry(1, product_id=1, delta=2**31 - 1)],
+        order_feed=[entry(1, "place", order_id=6, customer_id=1)],
+        line_feed=[entry(1, "place", line_id=8, order_id=6, product_id=1, quantity=1 - 2**31)],
+        import_records=[(1, "shop_products", "csv", "6,Top,1,4,1,1")],
+    )
+    report = JOBS[name](spark, data_dir, output_dir)
+    assert rows_of(report.where("outcome != 'kept'"), "stock", "outcome") == [(2**31 + 9, "adjusted")]
+    JOBS["bulk_load"](spark, data_dir, output_dir)
+    inventory.allocate_stock(spark, inputs(line_feed=[entry(2, "place", product_id=1, quantity=1)]), output_dir)
+    assert rows_of(open_shop(spark, output_dir).products.where("id IN (1, 6)"), "stock") == [(4,), (2**31 + 8,)]
+
+
+@pytest.mark.parametrize("sent_again", [True, False])
+def test_a_refused_movement_is_judged_again_with_later_ones(spark, inputs, output_dir, sent_again):
+    def booked(*movements):
+        return rows_of(inventory.adjust_stock(spark, inputs(**SMALL_SHOP, stock_movements=movements), output_dir))[0]
+
+    refused = entry(1, product_id=1, delta=-20)
+    assert booked(refused) == (1, 10, -20, 10, "negative_stock")
+    assert booked(*[refused] * sent_again, entry(2, product_id=1, delta=15)) == (1, 10, -5, 5, "adjusted")
+    assert booked(refused, refused) == (1, 5, 0, 5, "kept")
+
+
+def test_an_older_entry_in_a_later_delivery_overwrites_nothing(spark, inputs, output_dir):
+    def city_after(*seqs):
+        feed = [entry(seq, "upsert", customer_id=1, city=f"city {seq}") for seq in seqs]
+        jobs.upsert_customers(spark, inputs(**SMALL_SHOP, customer_feed=feed), output_dir)
+        return open_shop(spark, output_dir).customers.where("id = 1").first().city
+
+    assert [city_after(3, 9), city_after(3, 5), city_after(3, 10)] == ["city 9", "city 9", "city 10"]
+
+
+def test_an_older_catalog_entry_changes_only_what_no_newer_one_has_set(spark, inputs, output_dir):
+    late = [entry(3, "set_price", product_id=1, price=3), entry(4, "set_seller", product_id=1, seller_id=2)]
+    for feed in ([entry(9, "set_price", product_id=1, price=9)], late):
+        jobs.apply_catalog_feed(spark, inputs(**SMALL_SHOP, catalog_feed=feed), output_dir)
+    assert rows_of(open_shop(spark, output_dir).products.where("id = 1"), "price", "seller_id") == [(9, 2)]
+
+
+def test_a_touched_feed_changes_nothing_and_a_grown_one_does_not_refuse_placed_orders(spark, inputs, output_dir):
+    data_dir = inputs(**SMALL_SHOP, order_feed=[entry(1, "place", order_id=6, customer_id=1), entry(2, "place")])
+    first = rows_of(jobs.place_orders(spark, data_dir, output_dir))
+    os.utime(f"{data_dir}/order_feed.parquet", (2e9, 2e9))
+    assert rows_of(jobs.place_orders(spark, data_dir, output_dir)) == first
+    assert rejects_in(spark, output_dir).count() == 1
+    deliver(data_dir, ORDER_FEED, [entry(3, "place", order_id=7, customer_id=1)])
+    grown = jobs.place_orders(spark, data_dir, output_dir)
+    assert rows_of(grown, "order_id", "outcome") == [(None, "null_key"), (7, "placed")]
 
 
 def test_cascade_from_one_table_touches_only_what_depends_on_it(spark, small_dir):

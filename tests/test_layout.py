@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan, rows_of, scan_metric
-from tests.support.inputs import entry
+from tests.support.inputs import deliver, entry
 from tests.support.messy_shop import messy_shop
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse
 from tillwork.operators.layout import jobs
+from tillwork.schema import CUSTOMERS, ORDERS
 from tillwork.statements import result_sql
 
 
@@ -25,11 +26,41 @@ def test_bucketed_tables_join_without_moving_rows(spark, sample_dir, output_dir)
     assert len(list(Path(output_dir).rglob("*.parquet"))) == 2 * 4
 
 
-@pytest.mark.usefixtures("split_groups")
-def test_a_huge_order_stays_out_of_the_buckets(spark, messy_dir, output_dir):
-    jobs.bucketed_order_join(spark, messy_dir, output_dir, name="lopsided")
-    assert spark.table("lopsided_lines").where("order_id = 1").isEmpty()
-    assert set(rows_of(spark.table("lopsided_overflow"), "order_id")) == {(1,)}
+def test_a_huge_order_is_stored_with_all_others_but_swamps_no_reader(spark, inputs, output_dir):
+    lines = [(each, 0 if each % 2 else each // 2 % 100, 1, 1, 2) for each in range(60_000)]
+    data_dir = inputs(shop_orders=[(each, 7) for each in range(101)], shop_order_lines=lines)
+    amounts = jobs.bucketed_order_join(spark, data_dir, output_dir, buckets=4, name="lopsided")
+    assert spark.table("lopsided_lines").count() == 60_000
+    assert "Exchange" not in executed_plan(amounts) and "Not(EqualTo(order_id,0))" in executed_plan(amounts)
+    assert_rows(amounts, [(0, 7, 30_300, 60_600), *((each, 7, 300, 600) for each in range(1, 100)), (100, 7, 0, 0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "table", "added"),
+    [
+        (jobs.orders_in_period, {"start": "2025-01-01"}, ORDERS, (6, 1, "2025-02-01")),
+        (jobs.bucketed_order_join, {}, ORDERS, (6, 1)),
+        (jobs.lookup_by_key, {"emails": ["ayse@example.com"]}, CUSTOMERS, (5, "A", "B", "ayse@example.com")),
+    ],
+)
+def test_a_store_is_built_once_per_state_of_its_source(spark, inputs, output_dir, job, options, table, added):
+    data_dir = inputs(**SMALL_SHOP)
+    first = rows_of(job(spark, data_dir, output_dir, **options))
+    written = set(Path(output_dir).rglob("*"))
+    again = job(spark, data_dir, output_dir, **options)
+    assert rows_of(again) == first and set(Path(output_dir).rglob("*")) == written
+    assert job is not jobs.orders_in_period or scan_metric(again, "numPartitions") == 1
+    deliver(data_dir, table, [added])
+    assert job(spark, data_dir, output_dir, **options).count() == len(first) + 1
+
+
+def test_buckets_are_reopened_once_the_catalog_has_forgotten_them(spark, small_dir, output_dir):
+    first = rows_of(jobs.bucketed_order_join(spark, small_dir, output_dir, name="kept"))
+    spark.sql("DROP TABLE kept_lines")
+    reopened = jobs.bucketed_order_join(spark, small_dir, output_dir, name="kept")
+    assert rows_of(reopened) == first and "Exchange" not in executed_plan(reopened)
+    with pytest.raises(FileExistsError, match="does not belong"):
+        jobs.bucketed_order_join(spark, small_dir, f"{output_dir}2", name="kept")
 
 
 def test_a_lookup_reads_only_the_pages_that_can_match(spark, inputs):

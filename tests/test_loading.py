@@ -14,7 +14,7 @@ from tests.support.small_shop import SMALL_SHOP
 from tillwork import Shop, Warehouse, open_shop
 from tillwork.operators.loading import database, jobs, setup
 from tillwork.operators.maintenance.jobs import place_orders
-from tillwork.operators.quality.jobs import conform_types
+from tillwork.operators.quality.jobs import check_primary_keys, conform_types
 from tillwork.schema import SHOP_TABLES
 
 
@@ -68,6 +68,15 @@ def test_payload_syntax(spark, inputs):
     assert [key for key in texts if key[0] >= len(readable)] == [(each[0], None) for each in records[len(readable) :]]
 
 
+def test_a_stray_bracket_makes_json_unreadable_everywhere(spark, inputs):
+    payloads = ['{"id":1}]', '{"id":1}] junk', '{"id":77},{}]', '{"id":78,"name":"a]b","other":[1]}']
+    data_dir = inputs(**SMALL_SHOP, import_records=dump(*(("shop_categories", "json", each) for each in payloads)))
+    assert rows_of(jobs.bulk_load(spark, data_dir), "id", "outcome") == [*[(None, "bad_type")] * 3, (78, "loaded")]
+    conformed = rows_of(conform_types(spark, data_dir), "fits", "text_value")
+    assert conformed == [*[(False, None)] * 3, (True, None), (True, "a]b")]
+    assert rows_of(check_primary_keys(spark, data_dir), "id") == [(None,)]
+
+
 def test_children_may_come_first_and_fall_with_their_parents(spark, inputs, output_dir):
     records = dump(
         ("shop_order_lines", "csv", "10,10,1,2,5"),
@@ -153,6 +162,14 @@ def test_setup_resumes_after_the_load_and_changes_keep_its_layout(spark, inputs,
     assert open_shop(spark, output_dir).orders.count() == 6
 
 
+def test_setup_knows_its_input_by_the_rows(spark, inputs, output_dir):
+    rows = {**SMALL_SHOP, "shop_sellers": [*SMALL_SHOP["shop_sellers"], (None, "Refused")]}
+    first = rows_of(jobs.setup_shop_and_report(spark, inputs(**rows), output_dir))
+    assert rows_of(jobs.setup_shop_and_report(spark, inputs(**rows), output_dir)) == first
+    with pytest.raises(FileExistsError, match="other input"):
+        jobs.setup_shop_and_report(spark, inputs(**SMALL_SHOP), output_dir)
+
+
 def test_setup_does_not_replace_tables_that_other_jobs_wrote(spark, small_dir, output_dir):
     place_orders(spark, small_dir, output_dir)
     with pytest.raises(FileExistsError, match="already holds"):
@@ -170,6 +187,15 @@ def test_created_tables_have_their_declared_types_and_rows(spark, small_dir, out
     assert_rows(spark.sql("SELECT name FROM filled_shop.shop_categories WHERE id = 2"), [("Kitap",)])
 
 
+def test_tables_are_registered_again_once_the_catalog_has_forgotten_them(spark, small_dir, output_dir):
+    before = set(rows_of(spark.sql("SHOW DATABASES")))
+    first = rows_of(jobs.create_tables(spark, small_dir, output_dir))
+    ((name,),) = set(rows_of(spark.sql("SHOW DATABASES"))) - before
+    spark.sql(f"DROP DATABASE {name} CASCADE")
+    assert rows_of(jobs.create_tables(spark, small_dir, output_dir)) == first
+    assert spark.table(f"{name}.shop_orders").count() == 5 and Warehouse(spark, output_dir).latest().number == 1
+
+
 def test_tables_can_be_created_empty(spark, output_dir):
     columns = database.describe(database.create_tables(Shop.empty(spark), "new_shop", output_dir))
     assert rows_of(columns, "value_count") == [(0,)] * 27

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,11 +14,13 @@ from tests.support.messy_shop import messy_shop
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse, open_shop
 from tillwork.cli import JOBS
+from tillwork.plans.blocks import BLOCK_SIZE
 from tillwork.plans.scratch import materialize, shared_folder
 from tillwork.schema import CUSTOMER_FEED, LINE_FEED, ORDER_FEED, PRODUCTS, STOCK_MOVEMENTS
 from tillwork.statements import result_sql
 from tillwork.streaming import jobs
-from tillwork.streaming.runner import read_stream, recent
+from tillwork.streaming.parts import IDS_PER_RANGE
+from tillwork.streaming.runner import around, read_stream
 from tillwork.streaming.sessions import SESSIONS
 from tillwork.streaming.stock import stock_levels
 
@@ -76,10 +79,60 @@ def test_a_new_order_leaves_the_sessions_of_earlier_months_untouched(spark, inpu
     assert sorted(after) == ["2026-01-01", "2026-02-01"] and after["2026-01-01"] == before["2026-01-01"]
 
 
-def test_a_batch_reads_only_the_recent_files_of_a_log(spark):
+def test_a_batch_reads_only_the_files_of_a_log_that_hold_its_days(spark):
     log = materialize(spark.range(0, 600, numPartitions=6).selectExpr("id", "DATE '2026-01-01' + int(id) AS day"))
-    with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        assert scan_metric(recent(log, log.where("id >= 500"), "day", days_back=6), "numOutputRows") == 200
+    reached = around(log, log.where("id IN (50, 51, 550)").selectExpr("day - 1", "day"))
+    assert rows_of(reached, "id") == [(49,), (50,), (51,), (549,), (550,)]
+    assert scan_metric(reached, "numOutputRows") == 200
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_order_intake,
+        jobs.stream_monthly_order_counts,
+        jobs.stream_order_line_match,
+        jobs.stream_customer_changes,
+        jobs.stream_stock_levels,
+    ],
+)
+def test_a_batch_reads_neither_the_stored_tables_nor_the_parts_of_other_ids(spark, inputs, output_dir, job):
+    def feeds(*ids):
+        return {
+            ORDER_FEED.name: [entry(each, "place", order_id=each, customer_id=each) for each in ids],
+            CUSTOMER_FEED.name: [entry(each, "delete", customer_id=each) for each in ids],
+            STOCK_MOVEMENTS.name: [entry(each, product_id=each, delta=1) for each in ids],
+        }
+
+    far = 7 * IDS_PER_RANGE
+    stored = [(1,), (2,), (far,)]
+    data_dir = inputs(shop_customers=stored, shop_products=stored, shop_orders=[(2, 2), (far, far)], **feeds(1, far))
+    job(spark, data_dir, output_dir)
+
+    # These files are corrupted on purpose, keeping their size and date, so that reading one would fail the batch.
+    other_parts = list(Path(output_dir).glob("tables/*/*/part=7/*.parquet"))
+    saved = {path: (path.read_bytes(), path.stat()) for path in [*other_parts, *Path(data_dir).glob("shop_*/*")]}
+
+    def rewrite(content_for):
+        for path, (content, status) in saved.items():
+            path.write_bytes(content_for(content))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(lambda content: bytes(len(content)))
+    for feed in (ORDER_FEED, CUSTOMER_FEED, STOCK_MOVEMENTS):
+        deliver(data_dir, feed, feeds(2)[feed.name])
+    result = job(spark, data_dir, output_dir)
+    rewrite(lambda content: content)
+    assert other_parts
+    assert_matches_sql(result, data_dir, result_sql(job))
+
+
+def test_the_pairs_of_one_busy_order_are_written_by_all_tasks(spark, inputs, output_dir):
+    feed = [entry(seq, "place", order_id=7) for seq in range(500)]
+    with settings(spark, {BLOCK_SIZE: 50, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        matched = jobs.stream_order_line_match(spark, inputs(order_feed=feed, line_feed=feed), output_dir)
+    written = [pq.read_metadata(path).num_rows for path in Path(output_dir).glob("tables/matched*/*/*.parquet")]
+    assert matched.distinct().count() == sum(written) == 500 * 500 and max(written) < sum(written) / 4
 
 
 def test_a_late_line_withdraws_its_unmatched_header(spark, inputs, output_dir):

@@ -46,3 +46,11 @@ def test_compacting_keeps_the_rows_and_the_record_of_applied_work(spark, output_
     compact(warehouse, "log")
     release = warehouse.latest()
     assert (sizes(release), len(release.tables["log"].folders), release.marks) == ({"log": 10}, 1, {"stream": 4})
+
+
+def test_superseded_folders_are_those_that_no_kept_release_reads(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    releases = [warehouse.publish({"t": Write(spark.range(1), append=append)}) for append in (False, True, False)]
+    assert warehouse.superseded_folders(oldest_kept=2) == []
+    expected = sorted(f"{warehouse.table_folder('t')}/{folder}" for folder in releases[1].tables["t"].folders)
+    assert warehouse.superseded_folders(oldest_kept=3) == expected

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -30,11 +31,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files at or under ``path`` are added or replaced."""
-    system, location = locate(spark, path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return f"{status.getPath()}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only ``path``, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,8 +12,8 @@ from tillwork.operators.outcomes import REASONS
 from tillwork.plans.joins import union_all
 from tillwork.schema import Table
 from tillwork.sources import layouts
-from tillwork.sources.feeds import delivery_id
 from tillwork.sources.shop import Shop, read_table, released_shop
+from tillwork.sources.versions import content_version
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
 
 log = logging.getLogger(__name__)
@@ -28,15 +28,16 @@ class Change:
     """The effect of one batch on a shop. Nothing is published until a job does so.
 
     ``report`` tells what happened to each row. ``refused`` holds frames made by :func:`refusals`.
-    ``consumed`` lists the ``seq`` of entries that would do harm if a later batch applied them again.
-    ``waiting`` holds the entries to offer again with the next batch. Both suit operators with one feed.
+    ``consumed`` pairs a feed with entries that later batches of the job must pass over: a frame of ``seq``
+    alone names those entries, and one with key columns too names all up to that ``seq`` for that key.
+    ``waiting`` holds the entries to offer again with the next batch, for operators with one feed.
     """
 
     report: DataFrame
     replaced: Mapping[Table, DataFrame] = field(default_factory=dict)
     appended: Mapping[Table, DataFrame] = field(default_factory=dict)
     refused: Sequence[DataFrame] = ()
-    consumed: DataFrame | None = None
+    consumed: Sequence[tuple[Table, DataFrame]] = ()
     waiting: DataFrame | None = None
 
     @property
@@ -49,6 +50,10 @@ class Change:
         return shop.with_tables(self.replaced).with_rows(self.appended)
 
 
+def as_record(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), _EXACT_JSON)
+
+
 def refusals(decided: DataFrame, table: Table | Column, key: str, record: Sequence[str]) -> DataFrame:
     """The rows whose ``outcome`` is a reason to refuse, with the ``record`` columns kept as JSON.
 
@@ -58,7 +63,7 @@ def refusals(decided: DataFrame, table: Table | Column, key: str, record: Sequen
         F.lit(table.name if isinstance(table, Table) else table).alias("table_name"),
         F.col(key).alias("id"),
         F.col("outcome").alias("reason"),
-        F.to_json(F.struct(*record), _EXACT_JSON).alias("record"),
+        as_record(record).alias("record"),
     )
 
 
@@ -80,17 +85,18 @@ def run_change(
 
     Feeds come from ``data_dir``. Tables come from the warehouse if it has them, so jobs build on one
     another, and from ``data_dir`` otherwise. A batch is known by its operator, settings and feed
-    files, or by the ``batch`` name in place of the files. One that is already published is not
+    rows, or by the ``batch`` name in place of the rows. One that is already published is not
     applied again; its report is worked out from the release before it.
     """
     name = operator.__name__
-    step = f"{name} {settings} {batch or delivery_id(spark, data_dir, *feeds)}"
+    delivered = {feed: read_table(spark, data_dir, feed) for feed in feeds}
+    step = f"{name} {settings} {batch or content_version(*delivered.values())}"
     warehouse = Warehouse(spark, output_dir)
     latest = warehouse.latest()
     base = warehouse.release(latest.marks[step] - 1) if step in latest.marks else latest
     base = replace(base, source=latest.source or files.absolute(spark, data_dir))
 
-    batches = [_outstanding(read_table(spark, data_dir, feed), base, name) for feed in feeds]
+    batches = [_outstanding(rows, feed, base, name) for feed, rows in delivered.items()]
     shop = released_shop(base)
     change = operator(shop, *batches, **settings)
     if step in latest.marks:
@@ -100,13 +106,22 @@ def run_change(
     return change.report
 
 
-def _outstanding(feed: DataFrame, base: Release, job: str) -> DataFrame:
-    """The feed without the entries that the job has consumed, and with those that it left waiting."""
-    if f"{job}_applied" in base.tables:
-        feed = feed.join(base.read(f"{job}_applied"), "seq", "left_anti")
+def _outstanding(rows: DataFrame, feed: Table, base: Release, job: str) -> DataFrame:
+    """A feed's rows without the entries that the job has consumed, and with those that it left waiting."""
+    columns, seq, consumed_seq = rows.columns, F.col("seq"), F.col("consumed_seq")
+    for name in base.tables:
+        if name.startswith(_consumed_table(job, feed)):
+            consumed = base.read(name)
+            same_key = [F.col(key) == F.col(f"consumed_{key}") for key in consumed.drop("seq").columns]
+            covered = [*same_key, seq <= consumed_seq] if same_key else seq == consumed_seq
+            rows = rows.join(consumed.toDF(*(f"consumed_{name}" for name in consumed.columns)), covered, "left_anti")
     if f"{job}_waiting" in base.tables:
-        feed = union_all([feed, base.read(f"{job}_waiting")])
-    return feed
+        rows = union_all([rows, base.read(f"{job}_waiting")])
+    return rows.select(columns)
+
+
+def _consumed_table(job: str, feed: Table, *columns: str) -> str:
+    return "_".join([job, "consumed", feed.name, *columns])
 
 
 def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
@@ -116,12 +131,13 @@ def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
     for table in (*change.replaced, *change.appended):
         stored = base.tables.get(table.name)
         append = stored is not None and table in change.appended
-        rows = change.appended[table] if append else after[table]
+        # New rows take the table's types, in which the stock may have been widened.
+        rows = change.appended[table].to(after[table].schema) if append else after[table]
         writes[table.name] = replace(layouts.like(stored, rows.select(table.columns)), append=append)
     if change.refused:
         writes |= log_rejects(change.rejects, job)
-    if change.consumed is not None:
-        writes[f"{job}_applied"] = Write(change.consumed.select("seq"), append=True)
+    for feed, entries in change.consumed:
+        writes[_consumed_table(job, feed, *entries.columns)] = Write(entries, append=True)
     if change.waiting is not None:
         writes[f"{job}_waiting"] = Write(change.waiting)
     return writes

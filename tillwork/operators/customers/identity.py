@@ -26,7 +26,7 @@ def standardize_cities(shop: Shop) -> DataFrame:
     )
 
 
-def shared_addresses(addresses: DataFrame, max_sharing: int) -> DataFrame:
+def _shared_addresses(addresses: DataFrame, max_sharing: int) -> DataFrame:
     """Each ``address`` that two to ``max_sharing`` different ``customer_id`` have, and its ``first_owner``."""
     owners = addresses.groupBy("address").agg(
         F.min("customer_id").alias("first_owner"), F.count_distinct("customer_id").alias("owners")
@@ -48,7 +48,7 @@ def customer_identity_groups(shop: Shop, customer_feed: DataFrame, max_sharing:
         .select("customer_id", email_key("email").alias("address"))
         .dropna()
     )
-    links = addresses.join(shared_addresses(addresses, max_sharing), "address").select("customer_id", "first_owner")
+    links = addresses.join(_shared_addresses(addresses, max_sharing), "address").select("customer_id", "first_owner")
     followers = connected_components(links).toDF("customer_id", "group_id")
     sizes = materialize(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     return (

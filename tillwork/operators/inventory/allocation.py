@@ -1,14 +1,15 @@
 """Serving order lines from stock, first come first served.
 
 A line that does not fit takes nothing, and a later, smaller one may still be served. Every line
-thus depends on all before it, which no window function can express. Most products are simply walked
-through in order. Those with too many lines for one task are solved by a few parallel scans.
+thus depends on all before it. Running totals settle most lines all the same, and only the few that
+compete for a product's last units are walked through in order. Products with too many lines for one
+task are solved by a few parallel scans.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import or_zero
@@ -17,7 +18,7 @@ from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
 from tillwork.plans.skew import split_heavy
-from tillwork.schema import PRODUCTS
+from tillwork.schema import LINE_FEED, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -33,7 +34,9 @@ def allocate_stock(shop: Shop, line_feed: DataFrame) -> Change:
     wanted = entries(line_feed, "place").where(F.col("quantity") > 0).select(_LINE).distinct()
     on_hand = shop.keyed(PRODUCTS, F.greatest("stock", F.lit(0)).alias("on_hand"))
     light, heavy = split_heavy(materialize(wanted.join(on_hand, "product_id")), "product_id")
-    lines = materialize(_walk(light) if heavy is None else union_all([_walk(light), _serve_in_phases(heavy)]))
+    decided = _serve(light) if heavy is None else union_all([_serve(light), _serve_in_phases(heavy)])
+    stock_after = (F.col("on_hand") - F.col("taken")).cast(on_hand.schema["on_hand"].dataType)
+    lines = materialize(decided.select(*_LINE, "allocated", stock_after.alias("stock_after")))
 
     served = lines.where("allocated")
     remaining = served.groupBy(F.col("product_id").alias("id")).agg(F.min("stock_after").alias("remaining"))
@@ -41,32 +44,40 @@ def allocate_stock(shop: Shop, line_feed: DataFrame) -> Change:
     return Change(
         lines.select("seq", "order_id", "product_id", "quantity", "allocated", "stock_after"),
         replaced={PRODUCTS: products.drop("remaining")},
-        consumed=served,
+        consumed=[(LINE_FEED, served.select("seq"))],
         waiting=lines.where(~F.col("allocated")).select(*_LINE, F.lit("place").alias("op")),
     )
 
 
+def _serve(lines: DataFrame) -> DataFrame:
+    """Add ``allocated``, and the units ``taken`` up to and including the line.
+
+    All lines before the first that does not fit are served, and no later one is that wants more than they leave.
+    """
+    so_far = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    taken = or_zero(F.sum(F.when(F.col("allocated"), F.col("quantity"))).over(so_far))
+    summed = lines.withColumn("allocated", F.sum("quantity").over(so_far) <= F.col("on_hand"))
+    summed = summed.withColumn("left", F.col("on_hand") - taken)
+    competes = ~F.col("allocated") & (F.col("quantity") <= F.col("left"))
+    return summed.where(~competes).union(_walk(summed.where(competes))).withColumn("taken", taken)
+
+
 def _walk(lines: DataFrame) -> DataFrame:
-    """Add ``allocated`` and ``stock_after`` in one pass over sorted partitions, holding one batch at a time."""
+    """Hand out what is ``left`` of each product in one pass over sorted partitions, holding one batch at a time."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, left = None, 0
         for batch in batches:
-            allocated, stock_after = [], []
-            columns = (batch[name].to_numpy().tolist() for name in ("product_id", "on_hand", "quantity"))
-            for product, on_hand, quantity in zip(*columns):
+            allocated = []
+            columns = (batch[name].to_numpy().tolist() for name in ("product_id", "left", "quantity"))
+            for product, opening, quantity in zip(*columns):
                 if product != current:
-                    current, left = product, on_hand
-                fits = quantity <= left
-                if fits:
-                    left -= quantity
-                allocated.append(fits)
-                stock_after.append(left)
-            batch = batch.append_column("allocated", pa.array(allocated, pa.bool_()))
-            yield batch.append_column("stock_after", pa.array(stock_after, pa.int32()))
+                    current, left = product, opening
+                allocated.append(quantity <= left)
+                left -= quantity * allocated[-1]
+            yield batch.set_column(batch.schema.names.index("allocated"), "allocated", pa.array(allocated, pa.bool_()))
 
-    schema = f"{lines.schema.toDDL()}, allocated boolean, stock_after int"
-    return lines.repartition("product_id").sortWithinPartitions("product_id", "seq").mapInArrow(walk, schema)
+    return lines.repartition("product_id").sortWithinPartitions("product_id", "seq").mapInArrow(walk, lines.schema)
 
 
 def _is_small(opening_stock: Column) -> Column:
@@ -74,12 +85,12 @@ def _is_small(opening_stock: Column) -> Column:
 
 
 def _serve_in_phases(lines: DataFrame) -> DataFrame:
-    """The result of :func:`_walk`, with each product's lines spread over many tasks.
+    """The result of :func:`_serve`, with each product's lines spread over many tasks.
 
     A phase serves every small line, one of at most half the stock that the phase opens with, and
     skips the others. That needs only a running total, and is right up to the phase's turning line:
     the first small one that does not fit or the first large one that does. Either leaves less than
-    half the stock, so there are at most 32 phases, and usually two or three.
+    half the stock, so there are at most 64 phases, and usually two or three.
 
     What is broadcast has one row per heavy product, and those are fewer than the shuffle partitions.
     """
@@ -99,8 +110,7 @@ def _serve_in_phases(lines: DataFrame) -> DataFrame:
     plans = union_all(phases).groupBy("product_id").agg(F.collect_list(F.struct("*")).alias("phases"))
     allocated = F.exists("phases", serves)
     served = queue.join(F.broadcast(plans)).scan(taken=Total(F.when(allocated, F.col("quantity")))).rows
-    stock_after = (F.col("on_hand") - F.col("taken")).cast("int")
-    return served.select(*lines.columns, allocated.alias("allocated"), stock_after.alias("stock_after"))
+    return served.select(*lines.columns, allocated.alias("allocated"), "taken")
 
 
 def _turning_lines(queue: Sequences, starts: DataFrame) -> DataFrame:
@@ -111,6 +121,6 @@ def _turning_lines(queue: Sequences, starts: DataFrame) -> DataFrame:
     lines = queue.join(F.broadcast(starts)).where(in_reach).scan(taken=Total(demand))
     available = F.col("opening") - (F.col("taken") - demand)
     fits = quantity <= available
-    closing = F.when(fits, available - quantity).otherwise(available).cast("int")
+    closing = F.when(fits, available - quantity).otherwise(available)
     turning = lines.rows.where((small != fits) & (available >= 0))
     return turning.groupBy("product_id").agg(F.min("seq").alias("turn"), F.min_by(closing, "seq").alias("closing"))

@@ -5,24 +5,34 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.amounts import narrowed, or_zero, unit_sum
+from tillwork.functions.amounts import or_zero, unit_sum
 from tillwork.operators.change import Change, refusals
 from tillwork.operators.outcomes import ADJUSTED, KEPT, NEGATIVE_STOCK, NULL_KEY, UNKNOWN_ID
 from tillwork.plans.scratch import materialize
-from tillwork.schema import INT, PRODUCTS
+from tillwork.schema import PRODUCTS, STOCK_MOVEMENTS
 from tillwork.sources.shop import Shop
 
 
 def adjust_stock(shop: Shop, stock_movements: DataFrame) -> Change:
-    """:func:`move_stock` for the warehouse's log, in which a repeated entry counts once."""
+    """:func:`move_stock` for the warehouse's log, in which a repeated entry counts once.
+
+    A product's refused movements wait, and are judged again together with those of the next batch.
+    """
     movements = stock_movements.select("seq", "product_id", "delta")
-    return replace(move_stock(shop, movements.distinct()), consumed=movements)
+    change = move_stock(shop, movements.distinct())
+    refused = change.report.where(F.col("outcome").isin(NEGATIVE_STOCK, UNKNOWN_ID)).select("id").toDF("product_id")
+    return replace(
+        change,
+        consumed=[(STOCK_MOVEMENTS, movements.join(refused, "product_id", "left_anti").select("seq"))],
+        waiting=movements.join(refused, "product_id", "left_semi").distinct(),
+    )
 
 
 def move_stock(shop: Shop, movements: DataFrame) -> Change:
     """Add each product's summed ``delta`` to its stock, with a null stock as zero.
 
     A product's movements are accepted or refused together; they are refused if it would end below zero.
+    The stock is written as ``bigint``, so no sum is too large.
     """
     net = movements.groupBy(F.col("product_id").alias("id")).agg(unit_sum("delta").alias("net_delta"))
     products = shop.products.withColumnRenamed("stock", "old_stock").withColumn("stored", F.lit(True))
@@ -40,9 +50,8 @@ def move_stock(shop: Shop, movements: DataFrame) -> Change:
         .withColumn("stock", F.when(F.col("outcome") == ADJUSTED, balance).otherwise(F.col("old_stock")))
         .fillna(0, ["net_delta"])
     )
-    table = decided.where("stored").withColumn("stock", narrowed(F.col("stock"), INT)).select(PRODUCTS.columns)
     return Change(
         decided.select("id", "old_stock", "net_delta", "stock", "outcome"),
-        replaced={PRODUCTS: table},
+        replaced={PRODUCTS: decided.where("stored").select(PRODUCTS.columns)},
         refused=[refusals(decided, PRODUCTS, "id", ["old_stock", "net_delta"])],
     )

@@ -2,68 +2,99 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwork.functions.amounts import line_amount, money_sum
+from tillwork import files
+from tillwork.functions.amounts import line_amount, money_sum, or_zero
 from tillwork.plans.parallel import side_by_side
-from tillwork.plans.skew import heavy_keys, is_among
+from tillwork.plans.skew import heavy_keys, is_among, shuffle_partitions
 from tillwork.schema import ORDERS
+from tillwork.sources.catalog import register
 from tillwork.sources.shop import Shop
+from tillwork.sources.versions import file_version, short_name
 
 
 @dataclass(frozen=True)
 class OrderBuckets:
-    """Stored ``orders`` and ``lines`` with the same buckets on ``order_id``.
+    """All ``orders`` and all ``lines``, stored with the same buckets on ``order_id``.
 
-    A bucket is read by one task, so the lines of an order that would swamp its bucket are stored
-    apart, unbucketed, as ``overflow``. Such orders are fewer than the shuffle partitions, and
-    ``overflow`` is ``None`` if there is none.
+    A bucket is read by one task, which the lines of a ``heavy`` order would swamp. Such orders, fewer
+    than the shuffle partitions, also have their ``totals`` stored in those buckets.
     """
 
+    heavy: list[int | None]
     orders: DataFrame
     lines: DataFrame
-    overflow: DataFrame | None = None
+    totals: DataFrame | None = None
 
     @classmethod
-    def write(cls, shop: Shop, folder: str, buckets: int, name: str | None = None) -> OrderBuckets:
-        """Store the shop's orders and lines under ``folder`` as the catalog tables ``<name>_orders`` and so on."""
-        spark, version = shop.spark, uuid4().hex
-        name = name or f"bucketed_{version}"
-        heavy = heavy_keys(shop.order_lines, "order_id")
-        parts = {
-            "orders": shop.keyed(ORDERS, *ORDERS.columns[1:]),
-            "lines": shop.order_lines.where(~is_among("order_id", heavy)),
-        }
-        if heavy:
-            parts["overflow"] = shop.order_lines.where(is_among("order_id", heavy))
-
-        def store(part: str) -> DataFrame:
-            writer = parts[part].write
-            if part != "overflow":
-                # Partitioned like the buckets, each task writes one file rather than one per bucket.
-                writer = parts[part].repartition(buckets, "order_id").write
-                writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
-            writer.saveAsTable(f"{name}_{part}", format="parquet", path=f"{folder}/buckets/{version}/{part}")
-            return spark.table(f"{name}_{part}")
-
-        return cls(**side_by_side(spark, store, parts))
+    def of(cls, shop: Shop, folder: str, buckets: int, name: str | None = None) -> OrderBuckets:
+        """The store under ``folder`` as the catalog tables ``<name>_orders`` and so on.
+
+        It is written only if no earlier run, in any session, has finished it from the same source files.
+        """
+        spark, home = shop.spark, f"{files.absolute(shop.spark, folder)}/buckets"
+        contents_file = f"{home}/{file_version(shop.orders, shop.order_lines)}-{buckets}.json"
+        if not files.exists(spark, contents_file):
+            files.create_text(spark, contents_file, json.dumps(_write(shop, home, buckets)))
+        contents = json.loads(files.read_text(spark, contents_file))
+        return cls(contents["heavy"], **_open(spark, home, contents, name or f"bucketed_{short_name(home)}"))
 
     def order_amounts(self) -> DataFrame:
         """Every order with its ``line_count`` and ``amount``, computed bucket by bucket."""
+        lines = self.lines
+        for order_id in self.heavy:
+            # The Parquet reader skips the files that hold only this order.
+            lines = lines.where(F.col("order_id").isNotNull() if order_id is None else F.col("order_id") != order_id)
+        joined = self.orders.join(_totals(lines).hint("merge"), "order_id", "left")
+        if self.totals is not None:
+            joined = joined.join(self.totals.toDF("order_id", "stored").hint("merge"), "order_id", "left")
+            joined = joined.withColumn("totals", F.coalesce("totals", "stored"))
+        figures = (or_zero(F.col("totals")[name]).alias(name) for name in ("line_count", "amount"))
+        return joined.select("order_id", "customer_id", *figures)
+
+
+def _totals(lines: DataFrame) -> DataFrame:
+    figures = F.struct(F.count("*").alias("line_count"), money_sum(line_amount()).alias("amount"))
+    return lines.groupBy("order_id").agg(figures.alias("totals"))
+
+
+def _write(shop: Shop, home: str, buckets: int) -> dict:
+    """Write the tables to a new folder, and describe it."""
+    spark, attempt = shop.spark, uuid4().hex
+    heavy = heavy_keys(shop.order_lines, "order_id")
+    is_heavy = is_among("order_id", heavy)
+    # Partitioned like the buckets, each task writes one file rather than one per bucket.
+    parts = {
+        "orders": shop.keyed(ORDERS, *ORDERS.columns[1:]).repartition(buckets, "order_id"),
+        "lines": shop.order_lines.where(~is_heavy).repartition(buckets, "order_id"),
+    }
+    if heavy:
+        # A bucket may have many files, so all tasks share the writing of a heavy order.
+        spread = shop.order_lines.where(is_heavy).repartitionByRange(shuffle_partitions(spark), "order_id", "id")
+        parts["lines"] = parts["lines"].union(spread)
+        parts["totals"] = _totals(shop.order_lines.where(is_heavy))
+
+    def store(part: str) -> dict:
+        # Spark writes buckets only for a named table. Dropping the name of an external one keeps its files.
+        writer = parts[part].write.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{part}_{attempt}", format="parquet", path=f"{home}/{attempt}/{part}")
+        spark.sql(f"DROP TABLE {part}_{attempt}")
+        return parts[part].schema.jsonValue()
 
-        def totals(lines: DataFrame, name: str) -> DataFrame:
-            figures = F.struct(F.count("*").alias("line_count"), money_sum(line_amount()).alias("amount"))
-            return lines.groupBy("order_id").agg(figures.alias(name))
+    return {"folder": attempt, "buckets": buckets, "heavy": heavy, "schemas": side_by_side(spark, store, parts)}
 
-        def figure(name: str) -> Column:
-            return F.coalesce(F.col("totals")[name], F.lit(0)).alias(name)
 
-        joined = self.orders.join(totals(self.lines, "totals").hint("merge"), "order_id", "left")
-        if self.overflow is not None:
-            joined = joined.join(F.broadcast(totals(self.overflow, "overflow")), "order_id", "left")
-            joined = joined.withColumn("totals", F.coalesce("totals", "overflow"))
-        return joined.select("order_id", "customer_id", figure("line_count"), figure("amount"))
+def _open(spark: SparkSession, home: str, contents: dict, name: str) -> dict[str, DataFrame]:
+    layout = f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {contents['buckets']:d} BUCKETS"
+    folder = f"{home}/{contents['folder']}"
+    return {
+        part: register(spark, f"{name}_{part}", StructType.fromJson(schema), home, f"{folder}/{part}", layout)
+        for part, schema in contents["schemas"].items()
+    }

@@ -1,4 +1,8 @@
-"""Store tables for fast reads, keep those stores current, and answer from them."""
+"""Store tables for fast reads, keep those stores current, and answer from them.
+
+A job that answers from a store in ``output_dir`` builds it on the first call,
+and again only once the files of its source have changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +10,9 @@ from tillwork.operators.layout import category_report, lookup, months
 from tillwork.operators.layout.buckets import OrderBuckets
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, CUSTOMERS, LINE_FEED, ORDER_FEED
-from tillwork.sources.feeds import delivery_id
 from tillwork.sources.layouts import by_month
 from tillwork.sources.shop import open_shop, read_table
+from tillwork.sources.versions import content_version
 from tillwork.sources.warehouse import Warehouse
 
 
@@ -21,8 +25,8 @@ def orders_in_period(
     end: str = "2025-04-15",
 ) -> DataFrame:
     """Store the orders by month and read a period from only its months."""
-    write = by_month(open_shop(spark, data_dir).orders)
-    return months.orders_in_period(Warehouse(spark, output_dir).save(months.ORDERS_BY_MONTH, write), start, end)
+    store = Warehouse(spark, output_dir).save_copy(months.ORDERS_BY_MONTH, open_shop(spark, data_dir).orders, by_month)
+    return months.orders_in_period(store, start, end)
 
 
 def maintain_order_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,7 +38,7 @@ def maintain_order_months(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish_once("store orders", lambda _: {months.ORDERS_BY_MONTH: by_month(shop.orders)})
     maintained = warehouse.publish_once(
-        f"move orders {delivery_id(spark, data_dir, ORDER_FEED)}",
+        f"move orders {content_version(feed)}",
         lambda stored: months.move_orders(stored.read(months.ORDERS_BY_MONTH), feed),
     )
     return months.month_summary(maintained)
@@ -53,7 +57,7 @@ def bucketed_order_join(
     By default there is one bucket per shuffle partition.
     """
     folder = Warehouse(spark, output_dir).root
-    stored = OrderBuckets.write(open_shop(spark, data_dir), folder, buckets or shuffle_partitions(spark), name)
+    stored = OrderBuckets.of(open_shop(spark, data_dir), folder, buckets or shuffle_partitions(spark), name)
     return stored.order_amounts()
 
 
@@ -88,7 +92,7 @@ def refresh_category_sales(spark: SparkSession, data_dir: str, output_dir: str |
     feeds = [read_table(spark, data_dir, feed) for feed in (LINE_FEED, CATALOG_FEED)]
     first = warehouse.publish_once("build category sales", lambda _: category_report.build(shop))
     current = warehouse.publish_once(
-        f"refresh category sales {delivery_id(spark, data_dir, LINE_FEED, CATALOG_FEED)}",
+        f"refresh category sales {content_version(*feeds)}",
         lambda saved: category_report.refresh(saved, shop, *feeds),
     )
     return category_report.compare(first, current)

@@ -17,8 +17,8 @@ _FEW_VALUES = 100
 
 
 def store_by_key(shop: Shop, table: Table, column: str, warehouse: Warehouse) -> DataFrame:
-    """Publish a copy of ``table`` clustered on ``column`` as ``<table>_by_<column>``, and open it."""
-    return warehouse.save(f"{table.name}_by_{column}", by_key(shop[table], column))
+    """The copy ``<table>_by_<column>`` of a table, clustered on ``column``. It is published first if need be."""
+    return warehouse.save_copy(f"{table.name}_by_{column}", shop[table], lambda rows: by_key(rows, column))
 
 
 def lookup_by_key(store: DataFrame, column: str, values: Collection) -> DataFrame:

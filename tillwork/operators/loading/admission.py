@@ -1,21 +1,35 @@
 """Primary and foreign keys, enforced on rows that are about to be added."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.keys import with_orphan_flag
-from tillwork.operators.outcomes import BAD_TYPE, DUPLICATE_KEY, LOADED, MISSING_PARENT, NULL_KEY
-from tillwork.plans.joins import with_match
+from tillwork.operators.outcomes import BAD_TYPE, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
+from tillwork.plans.joins import splittable, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import GENERATIONS, Table
 from tillwork.sources.shop import Shop
 
 
-def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """Give each incoming row its ``outcome``, parents first. Rows have their table's columns and ``well_typed``.
+@dataclass(frozen=True)
+class Admission:
+    """A table's ``incoming`` rows, and those ``refused`` with their ``outcome``. Only these are written down."""
+
+    incoming: DataFrame
+    refused: DataFrame
+
+    @property
+    def loaded(self) -> DataFrame:
+        keyed = F.col("well_typed") & F.col("id").isNotNull()
+        return self.incoming.where(keyed).join(self.refused.where(keyed).select("id"), "id", "left_anti")
+
+
+def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admission]:
+    """Decide on the incoming rows, parents first. Rows have their table's columns and ``well_typed``.
 
     An id must be new and occur once. Foreign keys must name stored or loaded rows, so a refused
     parent takes its children along.
@@ -23,17 +37,12 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFr
     taken = side_by_side(shop.spark, lambda table: materialize(_taken_ids(shop[table], incoming[table])), incoming)
     decided = {}
     for generation in GENERATIONS:
-        grown = shop.with_rows({table: loaded(rows, table) for table, rows in decided.items()})
+        grown = shop.with_rows({table: splittable(rows.loaded.select(table.columns)) for table, rows in decided.items()})
         tables = [table for table in generation if table in incoming]
         decided |= side_by_side(shop.spark, lambda table: _decide(grown, table, incoming[table], taken[table]), tables)
     return decided
 
 
-def loaded(decided: DataFrame, table: Table) -> DataFrame:
-    """The rows that :func:`admit` let into ``table``."""
-    return decided.where(F.col("outcome") == LOADED).select(table.columns)
-
-
 def _taken_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The incoming ids that are repeated or stored. They are few as a rule, so joining them back shuffles nothing."""
     counts = rows.where(F.col("well_typed") & F.col("id").isNotNull()).groupBy("id").count()
@@ -41,13 +50,12 @@ def _taken_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return repeated.union(stored.select("id").join(counts.where(F.col("count") == 1), "id", "left_semi"))
 
 
-def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> DataFrame:
+def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> Admission:
     outcome = (
         F.when(~F.col("well_typed"), BAD_TYPE)
         .when(F.col("id").isNull(), NULL_KEY)
         .when(F.col("taken"), DUPLICATE_KEY)
         .when(F.col("orphan"), MISSING_PARENT)
-        .otherwise(LOADED)
     )
     checked = with_orphan_flag(with_match(rows, taken, "taken"), shop, table)
-    return materialize(checked.select(*rows.columns, outcome.alias("outcome")))
+    return Admission(rows, materialize(checked.select(*rows.columns, outcome.alias("outcome")).dropna(subset="outcome")))

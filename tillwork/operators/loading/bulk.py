@@ -6,42 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.change import Change, refusals
-from tillwork.operators.loading.admission import admit, loaded
-from tillwork.operators.outcomes import BAD_TYPE
+from tillwork.operators.loading.admission import admit
+from tillwork.operators.outcomes import BAD_TYPE, LOADED
 from tillwork.plans.joins import union_all
-from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import SHOP_TABLES, Table, shop_table
-from tillwork.sources.dump import conformed, raw_rows, read_raw_rows, with_fields
+from tillwork.sources.dump import conformed, per_table, read_raw_rows, typed_records
 from tillwork.sources.shop import Shop
 
 
 def bulk_load(shop: Shop, records: DataFrame) -> Change:
     """Append the dump's records that fit their table's types and keys, and refuse the rest.
 
-    The report has each record's parsed ``id`` and ``outcome``.
+    The dump is read and parsed once. The report has each record's parsed ``id`` and ``outcome``.
     """
-    split = with_fields(records)
-    stray = records.where(~F.col("table_name").isin([table.name for table in SHOP_TABLES]))
-    return _load(shop, {table: raw_rows(split, table) for table in SHOP_TABLES}, stray)
+    known_table = per_table(lambda table: F.lit(table.name))
+    typed = materialize(typed_records(records).withColumn("target", known_table), partition_by="target")
+    incoming = {
+        table: typed.where(F.col("target") == table.name).select("record_id", "well_typed", f"{table.name}.*")
+        for table in SHOP_TABLES
+    }
+    return _load(shop, typed.withColumn("id", per_table(lambda table: F.col(table.name).id)), incoming)
 
 
 def load_file(shop: Shop, table: str, path: str, file_format: str, multiline: bool = False) -> Change:
     """:func:`bulk_load` for CSV, JSON Lines or Parquet files that hold rows of one table."""
     target = shop_table(table)
-    return _load(shop, {target: read_raw_rows(shop.spark, path, target, file_format, multiline)})
+    typed = materialize(conformed(read_raw_rows(shop.spark, path, target, file_format, multiline), target))
+    return _load(shop, typed, {target: typed.select("record_id", "well_typed", *target.columns)})
 
 
-def _load(shop: Shop, raw: Mapping[Table, DataFrame], *stray: DataFrame) -> Change:
-    typed = side_by_side(shop.spark, lambda table: materialize(conformed(raw[table], table)), raw)
-    # Payloads are most of the data and only rejects need them, so they stay out of the key checks.
-    decided = admit(shop, {table: rows.drop("file_format", "payload") for table, rows in typed.items()})
-    payloads = union_all(rows.select("record_id", "file_format", "payload") for rows in (*typed.values(), *stray))
-
-    outcomes = union_all([*decided.values(), *(rows.withColumn("outcome", F.lit(BAD_TYPE)) for rows in stray)])
-    report = outcomes.select("record_id", "table_name", F.when(F.col("well_typed"), F.col("id")).alias("id"), "outcome")
+def _load(shop: Shop, records: DataFrame, incoming: Mapping[Table, DataFrame]) -> Change:
+    """Payloads are most of the ``records`` and only rejects need them, so the key checks get ``incoming`` without."""
+    decided = admit(shop, incoming)
+    reasons = union_all(rows.refused.select("record_id", "outcome") for rows in decided.values())
+    outcome = F.when(F.col("well_typed"), F.coalesce("outcome", F.lit(LOADED))).otherwise(BAD_TYPE)
+    judged = records.join(reasons, "record_id", "left").withColumns(
+        {"id": F.when(F.col("well_typed"), F.col("id")), "outcome": outcome}
+    )
     return Change(
-        report,
-        appended={table: loaded(rows, table) for table, rows in decided.items()},
-        refused=[refusals(payloads.join(report, "record_id"), F.col("table_name"), "id", payloads.columns)],
+        judged.select("record_id", "table_name", "id", "outcome"),
+        appended={table: rows.loaded.select(table.columns) for table, rows in decided.items()},
+        refused=[refusals(judged, F.col("table_name"), "id", ["record_id", "file_format", "payload"])],
     )

@@ -2,26 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwork.plans.joins import union_all
-from tillwork.plans.parallel import side_by_side
 from tillwork.schema import SHOP_TABLES, Table
+from tillwork.sources.catalog import register
 from tillwork.sources.shop import Shop
+from tillwork.sources.warehouse import Warehouse, Write
 
 
 def create_tables(shop: Shop, database: str, location: str) -> Shop:
     """Create a database with the six typed tables, holding the rows of ``shop``, which may be empty.
 
-    A table that exists already is left as it is.
+    Tables that an earlier run, in any session, has finished under ``location`` are registered as they are.
     """
-    spark = shop.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
-
-    def create(table: Table) -> None:
-        declared = [F.col(column).cast(kind) for column, kind in table.types.items()]
-        shop[table].select(declared).write.saveAsTable(f"{database}.{table.name}", format="parquet", mode="ignore")
-
-    side_by_side(spark, create, SHOP_TABLES)
+    spark, warehouse = shop.spark, Warehouse(shop.spark, location)
+    copies = {f"catalog_{table.name}": table for table in SHOP_TABLES}
+    created = warehouse.publish_once("create database", lambda _: {name: Write(shop[copies[name]]) for name in copies})
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name, table in copies.items():
+        (folder,) = created.tables[name].folders
+        schema = StructType.fromJson(created.tables[name].schema)
+        register(spark, f"{database}.{table.name}", schema, warehouse.root, f"{warehouse.table_folder(name)}/{folder}")
     return open_database(spark, database)
 
 

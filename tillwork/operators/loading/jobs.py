@@ -1,15 +1,14 @@
 """Create and load the tables."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import files
 from tillwork.operators.change import run_change
 from tillwork.operators.loading import bulk, database, setup
-from tillwork.plans.scratch import new_folder
-from tillwork.schema import IMPORT_RECORDS
+from tillwork.schema import IMPORT_RECORDS, shop_table
+from tillwork.sources.dump import read_raw_rows
 from tillwork.sources.shop import open_shop
+from tillwork.sources.versions import content_version, short_name
 from tillwork.sources.warehouse import Warehouse
 
 
@@ -35,13 +34,17 @@ def load_file(
 ) -> DataFrame:
     """Append CSV, JSON Lines or Parquet files to one table, setting aside rows with bad types or keys."""
     settings = {"table": table, "path": files.absolute(spark, path), "file_format": file_format, "multiline": multiline}
-    return run_change(spark, data_dir, output_dir, bulk.load_file, batch=files.fingerprint(spark, path), **settings)
+    batch = content_version(read_raw_rows(spark, path, shop_table(table), file_format, multiline).select("payload"))
+    return run_change(spark, data_dir, output_dir, bulk.load_file, batch=batch, **settings)
 
 
 def create_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, name: str | None = None
 ) -> DataFrame:
-    """Copy the six tables into a database in Spark's catalog, and list its columns."""
-    location = files.absolute(spark, output_dir or new_folder(spark, "output"))
-    created = database.create_tables(open_shop(spark, data_dir), name or f"shop_{uuid4().hex}", location)
+    """Copy the six tables into a database in Spark's catalog, and list its columns.
+
+    The default ``name`` follows from ``output_dir``. Another run with that folder makes the tables known again.
+    """
+    location = Warehouse(spark, output_dir).root
+    created = database.create_tables(open_shop(spark, data_dir), name or f"shop_{short_name(location)}", location)
     return database.describe(created)

@@ -6,24 +6,31 @@ Creating, loading and reporting are one release each. A restart resumes at the f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.change import log_rejects, refusals
-from tillwork.operators.loading.admission import admit, loaded
+from tillwork.operators.change import REJECTS, as_record, log_rejects, refusals
+from tillwork.operators.loading.admission import admit
 from tillwork.operators.reports.orders import monthly_order_counts, top_customers_by_orders
 from tillwork.operators.reports.sales import best_selling_products, sales_by_category
 from tillwork.plans.joins import union_all
+from tillwork.plans.scratch import materialize
 from tillwork.schema import ORDER_LINES, ORDERS, SHOP_TABLES, Table
 from tillwork.sources.layouts import by_key, by_month
 from tillwork.sources.shop import Shop, released_shop
+from tillwork.sources.versions import content_version
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
 
 REPORTS = (best_selling_products, top_customers_by_orders, sales_by_category, monthly_order_counts)
 
 
 def set_up(source: Shop, warehouse: Warehouse) -> Release:
-    """Create the six tables, load the rows of ``source`` whose keys hold, and publish the reports."""
+    """Create the six tables, load the rows of ``source`` whose keys hold, and publish the reports.
+
+    A warehouse that holds other shop tables, or was loaded from other rows, is refused.
+    """
     found, empty = warehouse.latest(), Shop.empty(warehouse.spark)
     if "create tables" not in found.marks and any(table.name in found.tables for table in SHOP_TABLES):
         raise FileExistsError(f"{warehouse.root} already holds shop tables")
+    if "load tables" in found.marks and not _was_loaded_from(source, warehouse.release(found.marks["load tables"])):
+        raise FileExistsError(f"{warehouse.root} was loaded from other input")
     warehouse.publish_once("create tables", lambda _: {table.name: Write(empty[table]) for table in SHOP_TABLES})
     warehouse.publish_once("load tables", lambda _: _load(source))
     return warehouse.publish_once("publish reports", lambda release: _reports(released_shop(release)))
@@ -32,13 +39,27 @@ def set_up(source: Shop, warehouse: Warehouse) -> Release:
 def _load(source: Shop) -> Writes:
     incoming = {table: source[table].withColumn("well_typed", F.lit(True)) for table in SHOP_TABLES}
     decided = admit(Shop.empty(source.spark), incoming)
-    rejects = union_all(refusals(rows, table, "id", table.columns) for table, rows in decided.items())
-    tables = {table.name: _laid_out(table, loaded(rows, table)) for table, rows in decided.items()}
+    rejects = union_all(refusals(rows.refused, table, "id", table.columns) for table, rows in decided.items())
+    tables = {table.name: _laid_out(table, rows.loaded.select(table.columns)) for table, rows in decided.items()}
     return {**tables, **log_rejects(rejects, set_up.__name__)}
 
 
+def _was_loaded_from(source: Shop, release: Release) -> bool:
+    """Whether the loaded and the refused rows together are those of ``source``."""
+
+    def records(shop: Shop) -> DataFrame:
+        tables = (shop[table].select(F.lit(table.name), as_record(table.columns)) for table in SHOP_TABLES)
+        return union_all(rows.toDF("table_name", "record") for rows in tables)
+
+    refused = release.read(REJECTS).where(F.col("job") == set_up.__name__).select("table_name", "record")
+    return content_version(records(source)) == content_version(records(released_shop(release)).union(refused))
+
+
 def _reports(shop: Shop) -> Writes:
-    return {report.__name__: Write(report(shop)) for report in REPORTS}
+    # The sales reports need only each product's units per price, so the lines are read once for both.
+    sold = shop.order_lines.groupBy("product_id", "unit_price").agg(F.sum("quantity").alias("quantity"))
+    condensed = shop.with_tables({ORDER_LINES: materialize(sold)})
+    return {report.__name__: Write(report(condensed)) for report in REPORTS}
 
 
 def _laid_out(table: Table, rows: DataFrame) -> Write:

@@ -16,7 +16,7 @@ from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Previous, Sequences
-from tillwork.schema import CATEGORIES, MONEY, PRODUCTS, SELLERS
+from tillwork.schema import CATALOG_FEED, CATEGORIES, MONEY, PRODUCTS, SELLERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -97,6 +97,7 @@ def apply_catalog_feed(shop: Shop, catalog_feed: DataFrame) -> Change:
         with_parent_names(shop.products, shop),
         replaced={**edits.replaced, **deletes.replaced},
         refused=[change.rejects for change in (*upserts.values(), edits, deletes)],
+        consumed=[consumed for change in (*upserts.values(), edits) for consumed in change.consumed],
     )
 
 
@@ -127,7 +128,15 @@ def _edit_products(shop: Shop, catalog_feed: DataFrame) -> Change:
         .select("id", *map(resulting, _SETTERS))
     )
     refused = refusals(union_all([keyless, decided]), PRODUCTS, "product_id", edits.columns)
-    return Change(decided, replaced={PRODUCTS: materialize(products)}, refused=[refused])
+    consumed = CATALOG_FEED, _superseded(decided.where(F.col("outcome") == APPLIED))
+    return Change(decided, replaced={PRODUCTS: materialize(products)}, refused=[refused], consumed=[consumed])
+
+
+def _superseded(applied: DataFrame) -> DataFrame:
+    """Per product and kind of entry, the ``seq`` up to which a late one would overwrite something newer."""
+    whole = ["upsert_product", "delete_product"]
+    clashing = F.when(F.col("op").isin(whole), F.lit([*_PRODUCT_OPS])).otherwise(F.array_append(F.lit(whole), F.col("op")))
+    return applied.withColumn("op", F.explode(clashing)).groupBy("product_id", "op").agg(F.max("seq").alias("seq"))
 
 
 def _decide_edits(shop: Shop, edits: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from tillwork.operators.maintenance.customers import upsert_customers
 from tillwork.operators.maintenance.orders import HEADER_COLUMNS, priced
 from tillwork.operators.outcomes import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY, PLACED
 from tillwork.plans.joins import union_all, with_match
+from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import MONEY, ORDER_LINES, ORDERS
+from tillwork.schema import LINE_FEED, MONEY, ORDER_FEED, ORDER_LINES, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -26,11 +27,15 @@ def place_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
     It needs an unused id, exactly one header with a stored customer, and lines with stored products
     and ids that nothing else uses. Its total covers the lines sent with it. Stock is not touched.
     """
-    headers = entries(order_feed, "place").select(_HEADER).distinct()
-    lines = materialize(priced(entries(line_feed, "place").select(_LINE).distinct(), shop))
+    sent = (
+        entries(order_feed, "place").select(_HEADER).distinct(),
+        priced(entries(line_feed, "place").select(_LINE).distinct(), shop),
+    )
+    headers, lines = side_by_side(shop.spark, materialize, sent).values()
     report = materialize(_decide(shop, headers, lines))
 
     placed = report.where(F.col("outcome") == PLACED)
+    new_headers = headers.join(placed, "order_id", "left_semi")
     new_lines = lines.join(placed, "order_id", "left_semi").withColumnRenamed("line_id", "id")
     refused = report.where(F.col("outcome") != PLACED).select(F.col("order_id").alias("refused_id"), "outcome")
     of_refused_order = F.col("order_id").eqNullSafe(F.col("refused_id"))
@@ -44,6 +49,7 @@ def place_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
             refusals(headers.join(refused, of_refused_order), ORDERS, "order_id", _HEADER),
             refusals(lines.join(refused, of_refused_order), ORDER_LINES, "line_id", _LINE),
         ],
+        consumed=[(ORDER_FEED, new_headers.select("seq")), (LINE_FEED, new_lines.select("seq"))],
     )
 
 
@@ -107,4 +113,5 @@ def checkout_with_stock(shop: Shop, customer_feed: DataFrame, order_feed: DataFr
         replaced={**customers.replaced, **stock.replaced},
         appended=orders.appended,
         refused=[customers.rejects, orders.rejects, stock.rejects],
+        consumed=[*customers.consumed, *orders.consumed],
     )

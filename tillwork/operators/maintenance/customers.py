@@ -1,17 +1,23 @@
 """Customer management."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import email_key, spelling_key
-from tillwork.operators.change import Change
-from tillwork.operators.customers.identity import shared_addresses
+from tillwork.operators.change import Change, refusals
 from tillwork.operators.maintenance.merge import Merge, MergeRule
+from tillwork.operators.outcomes import PLACEHOLDER
+from tillwork.plans.joins import splittable
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
+# What people type before the @ when they will not give an address.
+PLACEHOLDERS = ("yok", "bilinmiyor", "none", "noemail", "noreply", "no-reply", "unknown", "test")
+
 
 def upsert_customers(shop: Shop, customer_feed: DataFrame) -> Change:
     """Register new customers and overwrite the details of stored ones, who keep their registration date."""
@@ -19,14 +25,19 @@ def upsert_customers(shop: Shop, customer_feed: DataFrame) -> Change:
     return Merge(shop, rule, entries(customer_feed, "upsert")).change()
 
 
-def merge_duplicate_customers(shop: Shop, max_sharing: int = 20) -> Change:
+def merge_duplicate_customers(shop: Shop, placeholders: Collection[str] = PLACEHOLDERS) -> Change:
     """Fold accounts with the same e-mail address and name into the one with the lowest id.
 
     That account gets their orders and the earliest registration date. Case, accents and spacing of
-    names don't matter. An address on more than ``max_sharing`` accounts is a placeholder and merges
-    nothing. The report has each account that goes, what it is ``merged_into``, and its ``moved_orders``.
+    names don't matter. The report has each account that goes, what it is ``merged_into``, and its
+    ``moved_orders``. ``placeholders`` are addresses, or their parts before the ``@``, that belong to
+    nobody. An account that would go on the strength of one stays, and is listed among the rejects.
     """
-    accounts = materialize(_same_person(shop, max_sharing))
+    alike = materialize(_same_person(shop))
+    listed = [placeholder.lower() for placeholder in placeholders]
+    is_placeholder = F.col("address").isin(listed) | F.substring_index("address", "@", 1).isin(listed)
+    spared = alike.where(is_placeholder & (F.col("customer_id") != F.col("merged_into")))
+    accounts = alike.where(~is_placeholder)
     duplicates = accounts.where(F.col("customer_id") != F.col("merged_into")).select("customer_id", "merged_into")
     customers = (
         shop.customers.join(accounts, F.col("id") == F.col("customer_id"), "left")
@@ -39,22 +50,19 @@ def merge_duplicate_customers(shop: Shop, max_sharing: int = 20) -> Change:
     return Change(
         duplicates.join(order_counts, "customer_id", "left").fillna(0, ["moved_orders"]),
         replaced={CUSTOMERS: customers.select(CUSTOMERS.columns), ORDERS: orders.select(ORDERS.columns)},
+        refused=[refusals(spared.withColumn("outcome", F.lit(PLACEHOLDER)), CUSTOMERS, "customer_id", alike.columns)],
     )
 
 
-def _same_person(shop: Shop, max_sharing: int) -> DataFrame:
-    """The fully named accounts that share an address, with their person's lowest id and first registration."""
-    names = {name: spelling_key(name) for name in ("first_name", "last_name")}
-    accounts = shop.keyed(CUSTOMERS, email_key("email").alias("address"), "registered_at", *names)
-    # At most max_sharing rows.
-    person = Window.partitionBy("first_owner", *names)
-    return (
-        accounts.join(shared_addresses(accounts, max_sharing), "address")
-        .withColumns(names)
-        .dropna(subset=list(names))
-        .select(
-            "customer_id",
-            F.min("customer_id").over(person).alias("merged_into"),
-            F.min("registered_at").over(person).alias("first_registered_at"),
-        )
+def _same_person(shop: Shop) -> DataFrame:
+    """The accounts that share an address and a full name, with the lowest id and first registration among them."""
+    person = {"address": email_key("email"), **{name: spelling_key(name) for name in ("first_name", "last_name")}}
+    keys = (value.alias(name) for name, value in person.items())
+    accounts = materialize(shop.keyed(CUSTOMERS, "registered_at", *keys))
+    people = accounts.groupBy(*person).agg(
+        F.min("customer_id").alias("merged_into"),
+        F.min("registered_at").alias("first_registered_at"),
+        F.count("*").alias("accounts"),
     )
+    alike = accounts.join(splittable(people.where(F.col("accounts") > 1)), list(person))
+    return alike.select("customer_id", "address", "merged_into", "first_registered_at")

@@ -98,8 +98,7 @@ def cascade(shop: Shop, requests: Requests) -> Change:
 
     The report has one row per affected row, whose ``effect`` is ``requested``, ``cascaded`` or ``retotalled``.
     """
-    decided = side_by_side(shop.spark, lambda table: materialize(_look_up(shop, table, requests[table])), requests)
-    requested, gone = {table: _deleted(rows) for table, rows in decided.items()}, {}
+    requested, gone = {table: ids.toDF("id").distinct() for table, ids in requests.items()}, {}
     for generation in GENERATIONS:
         reached = [table for table in generation if table in requested or _lost_parents(table, gone)]
         gone |= side_by_side(shop.spark, lambda table: _going(shop, table, requested.get(table), gone), reached)
@@ -113,7 +112,9 @@ def cascade(shop: Shop, requests: Requests) -> Change:
         replaced[ORDERS] = orders.drop("retotalled")
         retotalled = orders.where("retotalled").select("id", F.lit("retotalled").alias("effect"), "total_amount")
         effects.append(_labelled(retotalled, ORDERS))
-    refused = [refusals(rows, table, "id", ["id"]) for table, rows in decided.items()]
+    outcome = F.when(F.col("id").isNull(), NULL_KEY).otherwise(UNKNOWN_ID)
+    unmet = {table: ids.join(gone[table], "id", "left_anti") for table, ids in requested.items()}
+    refused = [refusals(ids.withColumn("outcome", outcome), table, "id", ["id"]) for table, ids in unmet.items()]
     return Change(union_all(effects), replaced=replaced, refused=refused)
 
 
@@ -132,14 +133,13 @@ def _lost_parents(table: Table, gone: Mapping[Table, DataFrame]) -> dict[str, Da
 
 def _going(shop: Shop, table: Table, requested: DataFrame | None, gone: Mapping[Table, DataFrame]) -> DataFrame:
     """The table's rows that are requested or lose a parent, with that ``effect``."""
-    if not parent_keys(table):
-        return requested.withColumn("effect", F.lit("requested"))
     rows = with_match(shop[table], shop[table].select("id").limit(0) if requested is None else requested, "requested")
     effect = F.when(F.col("requested"), "requested")
     for column, parents in _lost_parents(table, gone).items():
         rows = with_match(rows, parents.toDF(column), f"lost_{column}")
         effect = effect.when(F.col(f"lost_{column}"), "cascaded")
-    return materialize(rows.select(*table.columns, effect.alias("effect")).where(F.col("effect").isNotNull()))
+    needed = table.columns if table is ORDER_LINES else ["id"]
+    return materialize(rows.select(*needed, effect.alias("effect")).where(F.col("effect").isNotNull()))
 
 
 def _deleted(decided: DataFrame) -> DataFrame:

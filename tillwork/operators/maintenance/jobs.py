@@ -21,12 +21,16 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_change(spark, data_dir, output_dir, customers.upsert_customers, CUSTOMER_FEED)
 
 
-def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, placeholders: list[str] | None = None
+) -> DataFrame:
     """Fold second accounts with the same e-mail and name into the first, moving their orders along.
 
+    ``placeholders`` replaces the list of addresses, or parts before the ``@``, that identify nobody.
     A repeat does no harm and may find new duplicates, so every run is a batch of its own.
     """
-    return run_change(spark, data_dir, output_dir, customers.merge_duplicate_customers, batch=uuid4().hex)
+    settings = {"placeholders": customers.PLACEHOLDERS if placeholders is None else placeholders}
+    return run_change(spark, data_dir, output_dir, customers.merge_duplicate_customers, batch=uuid4().hex, **settings)
 
 
 def upsert_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,12 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.amounts import line_amount, money_sum, narrowed
 from tillwork.operators.change import Change
 from tillwork.operators.maintenance.merge import Merge, MergeRule
-from tillwork.operators.maintenance.totals import taken_back, totals_after, with_totals
-from tillwork.plans.joins import union_all
+from tillwork.operators.maintenance.totals import taken_back, with_totals
 from tillwork.operators.outcomes import DELETED, INSERTED, UPDATED
-from tillwork.schema import ORDER_LINES, ORDERS, PRODUCTS
+from tillwork.plans.joins import union_all
+from tillwork.plans.scratch import materialize
+from tillwork.schema import MONEY, ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -55,6 +57,7 @@ def amend_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
         edits.report.select("order_id", *HEADER_COLUMNS, "line_count", "total_amount"),
         replaced={**edits.replaced, ORDER_LINES: lines},
         refused=[headers.rejects, edits.rejects],
+        consumed=[headers.consumed, *edits.consumed],
     )
 
 
@@ -66,12 +69,23 @@ def _edit_lines(shop: Shop, edits: DataFrame) -> Change:
     written = priced(decisions.where(F.col("outcome").isin(UPDATED, INSERTED)), shop).select(ORDER_LINES.columns)
     lines = shop.order_lines.join(removed, "id", "left_anti").unionByName(written)
 
-    corrections = union_all([written, taken_back(removed.select("old.*")).withColumn("counts_as", F.lit(-1))])
-    orders = with_totals(shop.orders, totals_after(shop.order_lines, corrections), "refreshed")
-    sizes = (
-        union_all([shop.order_lines, corrections])
-        .groupBy("order_id")
-        .agg(F.sum(F.coalesce("counts_as", F.lit(1))).alias("line_count"), F.sum("quantity").alias("units"))
+    # Adding corrections to the stored lines spares a join by line id.
+    added = written.withColumn("counts_as", F.lit(1))
+    withdrawn = taken_back(removed.select("old.*")).withColumn("counts_as", F.lit(-1))
+    figures = materialize(
+        union_all([shop.order_lines, added, withdrawn])
+        .groupBy(F.col("order_id").alias("id"))
+        .agg(
+            F.sum(F.coalesce("counts_as", F.lit(1))).alias("line_count"),
+            F.sum("quantity").alias("units"),
+            narrowed(F.when(F.count("counts_as") > 0, money_sum(line_amount())), MONEY).alias("total"),
+        )
+    )
+    orders = with_totals(shop.orders, figures, "refreshed")
+    refreshed = figures.where(F.col("total").isNotNull()).select("id", "total")
+    return Change(
+        orders.withColumnRenamed("id", "order_id").fillna(0, ["line_count", "units"]),
+        replaced={ORDERS: with_totals(shop.orders, refreshed, "refreshed").drop("refreshed"), ORDER_LINES: lines},
+        refused=[merge.rejects],
+        consumed=[merge.consumed],
     )
-    report = orders.withColumnRenamed("id", "order_id").join(sizes, "order_id", "left").fillna(0, sizes.columns[1:])
-    return Change(report, replaced={ORDERS: orders.drop("refreshed"), ORDER_LINES: lines}, refused=[merge.rejects])

@@ -3,7 +3,7 @@ WITH personal AS (
          translate(strip_accents(COLUMNS('_name')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZı', 'abcdefghijklmnopqrstuvwxyzi')
   FROM shop_customers
   WHERE contains(email, '@')
-  QUALIFY count(*) OVER (PARTITION BY address) <= 20
+    AND split_part(address, '@', 1) NOT IN ('yok', 'bilinmiyor', 'none', 'noemail', 'noreply', 'no-reply', 'unknown', 'test')
 ), named AS (
   SELECT id, address, nullif(regexp_replace(trim(first_name, ' '), ' +', ' ', 'g'), '') AS first_key,
          nullif(regexp_replace(trim(last_name, ' '), ' +', ' ', 'g'), '') AS last_key

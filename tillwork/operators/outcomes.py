@@ -18,4 +18,5 @@ UNKNOWN_ID = "unknown_id"
 MISSING_PARENT = "missing_parent"
 HAS_CHILDREN = "has_children"
 NEGATIVE_STOCK = "negative_stock"
-REASONS = (BAD_TYPE, NULL_KEY, DUPLICATE_KEY, UNKNOWN_ID, MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK)
+PLACEHOLDER = "placeholder"
+REASONS = (BAD_TYPE, NULL_KEY, DUPLICATE_KEY, UNKNOWN_ID, MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK, PLACEHOLDER)

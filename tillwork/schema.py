@@ -101,6 +101,14 @@ ORDER_FEED = _feed("order_feed", op=TEXT, order_id=LONG, customer_id=LONG, order
 LINE_FEED = _feed("line_feed", op=TEXT, line_id=LONG, order_id=LONG, product_id=LONG, quantity=INT, unit_price=MONEY)
 STOCK_MOVEMENTS = _feed("stock_movements", product_id=LONG, moved_at=TIME, delta=INT)
 
+# The feed whose entries change each table.
+FEED_OF = {
+    CUSTOMERS: CUSTOMER_FEED,
+    **dict.fromkeys((CATEGORIES, SELLERS, PRODUCTS), CATALOG_FEED),
+    ORDERS: ORDER_FEED,
+    ORDER_LINES: LINE_FEED,
+}
+
 IMPORT_RECORDS = _table("import_records", record_id=LONG, table_name=TEXT, file_format=TEXT, payload=TEXT)
 
 

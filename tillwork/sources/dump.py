@@ -38,6 +38,21 @@ def with_fields(records: DataFrame) -> DataFrame:
     return split.select(*records.columns, F.transform(fields, lambda text: F.when(text != "", text)).alias("fields"))
 
 
+def typed_records(records: DataFrame) -> DataFrame:
+    """Add ``well_typed``, and a struct per table that holds the typed values of the records meant for it."""
+
+    def row_of(table: Table) -> Column:
+        values = (typed(F.get("fields", at), kind).alias(name) for at, (name, kind) in enumerate(table.types.items()))
+        return F.when(F.col("table_name") == table.name, F.struct(*values))
+
+    def fits(table: Table) -> Column:
+        row = F.col(table.name)
+        return F.least(*(F.get("fields", at).isNull() | row[name].isNotNull() for at, name in enumerate(table.columns)))
+
+    rows = with_fields(records).withColumns({table.name: row_of(table) for table in SHOP_TABLES})
+    return rows.withColumn("well_typed", F.col("fields").isNotNull() & per_table(fits)).drop("fields")
+
+
 def raw_rows(split_records: DataFrame, table: Table) -> DataFrame:
     """The raw rows of one table among the records that :func:`with_fields` has split."""
     columns = {column: F.get("fields", position) for position, column in enumerate(table.columns)}

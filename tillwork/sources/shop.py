@@ -7,7 +7,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwork.schema import CATEGORIES, CUSTOMERS, KEY_NAMES, ORDER_LINES, ORDERS, PRODUCTS, SELLERS, SHOP_TABLES, Table
 from tillwork.sources.warehouse import Release, Warehouse, no_rows
@@ -89,12 +88,12 @@ def open_shop(spark: SparkSession, folder: str) -> Shop:
 
 
 def released_shop(release: Release) -> Shop:
-    """The shop as of one release, with the declared columns and types."""
+    """The shop as of one release, with the declared columns. A stock that a job has widened stays ``bigint``."""
     spark = release.warehouse.spark
 
     def open_table(table: Table) -> DataFrame:
         if table.name in release.tables:
-            return release.read(table.name).to(StructType.fromDDL(table.ddl))
+            return release.read(table.name).select(table.columns)
         if release.source not in (None, release.warehouse.root):
             return open_shop(spark, release.source)[table]
         return read_table(spark, release.warehouse.root, table)

@@ -26,16 +26,19 @@ from pyspark.sql.types import StructType
 from tillwork import files
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import new_folder
+from tillwork.sources.versions import file_version
 
 log = logging.getLogger(__name__)
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partitions = Collection[date | int | None]
+
 
 @dataclass(frozen=True)
 class Write:
-    """Rows that replace a table, are appended to it, or replace only some of its date ``partitions``.
+    """Rows that replace a table, are appended to it, or replace only some of its ``partitions``.
 
     ``sorted_by`` only records how the rows are arranged, so that later writes can do the same.
     """
@@ -44,15 +47,15 @@ class Write:
     append: bool = False
     partition_by: str | None = None
     sorted_by: str | None = None
-    partitions: Collection[date | None] | None = None
+    partitions: Partitions | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def surviving(self, folders: list[str]) -> list[str]:
         """Those of the table's folders that stay part of it."""
         if self.partitions is None:
             return folders if self.append else []
-        replaced = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in self.partitions}
-        return [folder for folder in folders if folder.rpartition("/")[2] not in replaced]
+        replaced = set(_holding(folders, self.partitions))
+        return [folder for folder in folders if folder not in replaced]
 
 
 Writes = Mapping[str, Write]
@@ -80,17 +83,18 @@ class Release:
     marks: Mapping[str, int] = field(default_factory=dict)
     source: str | None = None
 
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """The table with the schema it was written with, or ``default`` if it has not been written."""
+    def read(self, name: str, default: DataFrame | None = None, partitions: Partitions | None = None) -> DataFrame:
+        """The table, or some of its ``partitions``, as it was written; ``default`` if it has not been."""
         if name not in self.tables and default is not None:
             return default
         spark, stored = self.warehouse.spark, self.tables[name]
         schema = StructType.fromJson(stored.schema)
-        if not stored.folders:
+        folders = stored.folders if partitions is None else _holding(stored.folders, partitions)
+        if not folders:
             return no_rows(spark, schema)
         base = self.warehouse.table_folder(name)
         reader = spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in stored.folders)).select(schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
 
 class Warehouse:
@@ -149,6 +153,23 @@ class Warehouse:
         """Publish one table and read it back."""
         return self.publish({name: write}).read(name)
 
+    def save_copy(self, name: str, source: DataFrame, arrange: Callable[[DataFrame], Write]) -> DataFrame:
+        """A rearranged copy of a table. It is written only if none has been published from the same files."""
+        return self.publish_once(f"copy {name} {file_version(source)}", lambda _: {name: arrange(source)}).read(name)
+
+    def superseded_folders(self, oldest_kept: int) -> list[str]:
+        """The folders that only releases before ``oldest_kept`` use, for a retention policy to remove.
+
+        The jobs that made or read those releases can then no longer be run again.
+        """
+
+        def folders(numbers: range) -> set[str]:
+            tables = (table for number in numbers for table in self.release(number).tables.items())
+            return {f"{self.table_folder(name)}/{folder}" for name, stored in tables for folder in stored.folders}
+
+        # A folder that a release has dropped never comes back.
+        return sorted(folders(range(1, oldest_kept)) - folders(range(oldest_kept, oldest_kept + 1)))
+
     def _release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010}.json"
 
@@ -161,6 +182,12 @@ class Warehouse:
         return StoredTable(write.rows.schema.jsonValue(), write.partition_by, write.sorted_by, kept + added)
 
 
+def _holding(folders: list[str], partitions: Partitions) -> list[str]:
+    """The folders that may hold rows of the partitions, which any folder of an undivided write does."""
+    values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in folders if "/" not in folder or folder.rpartition("=")[2] in values]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so prunes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.change import log_rejects, refusals
 from tillwork.operators.outcomes import HAS_CHILDREN, NULL_KEY
-from tillwork.plans.joins import with_match
 from tillwork.plans.scratch import materialize
 from tillwork.schema import CUSTOMERS
 from tillwork.sources.feeds import entries, latest
 from tillwork.sources.shop import Shop
-from tillwork.sources.warehouse import Release, Write, Writes
+from tillwork.sources.warehouse import Release, Writes
+from tillwork.streaming.parts import PART, Lookup, Reach
 from tillwork.streaming.runner import LiveTables, first_arrivals
 
 LIVE_CUSTOMERS = "live_customers"
@@ -25,34 +25,36 @@ def customer_changes(shop: Shop, customer_feed: DataFrame) -> LiveTables:
     """
     changes = first_arrivals(entries(customer_feed, "upsert", "delete").drop("logged_at"))
     deletes = F.col("op") == "delete"
-    untouched = shop.customers.withColumn("last_seq", F.lit(None).cast("bigint"))
-
-    def checked(batch: DataFrame) -> DataFrame:
-        """Add ``outcome``: the reason to refuse the entry, or null."""
-        to_delete = batch.where(deletes).select("customer_id").distinct()
-        buyers = materialize(shop.orders.select("customer_id").distinct().join(to_delete, "customer_id", "left_semi"))
-        outcome = F.when(F.col("customer_id").isNull(), NULL_KEY).when(deletes & F.col("has_orders"), HAS_CHILDREN)
-        return with_match(batch, buyers, "has_orders").select(*batch.columns, outcome.alias("outcome"))
+    untouched = shop.keyed(CUSTOMERS, *CUSTOMERS.columns[1:], F.lit(None).cast("bigint").alias("last_seq"))
+    buyers = shop.orders.select("customer_id").dropna().distinct().withColumn("has_orders", F.lit(True))
+    registrations = shop.keyed(CUSTOMERS, stored_registration="registered_at")
+    stored = Lookup("stored_customers", registrations.join(buyers, "customer_id", "full"))
 
     def update(current: Release, batch: DataFrame) -> Writes:
-        customers = current.read(LIVE_CUSTOMERS, default=untouched)
-        versions = customers.select("id", "last_seq").where(F.col("last_seq").isNotNull())
-        versions = versions.union(current.read(DELETED_CUSTOMERS, default=versions.limit(0)))
+        reach = Reach(current, batch, "customer_id")
+        customers = reach.read(LIVE_CUSTOMERS, untouched)
+        versions = customers.select("customer_id", "last_seq").where(F.col("last_seq").isNotNull())
+        versions = versions.union(reach.read(DELETED_CUSTOMERS, versions.limit(0))).toDF("id", "last_seq")
         outdated = (F.col("customer_id") == F.col("id")) & (F.col("seq") <= F.col("last_seq"))
 
-        decided = checked(batch)
+        outcome = F.when(F.col("customer_id").isNull(), NULL_KEY).when(deletes & F.col("has_orders"), HAS_CHILDREN)
+        decided = batch.join(stored.named_by(reach), "customer_id", "left").withColumn("outcome", outcome)
         winners = materialize(
             latest(decided.where(F.col("outcome").isNull()), "customer_id")
             .join(versions, outdated, "left_anti")
-            .join(shop.keyed(CUSTOMERS, stored_registration="registered_at"), "customer_id", "left")
             .withColumn("registered_at", F.coalesce("stored_registration", "registered_at"))
-            .withColumnsRenamed({"customer_id": "id", "seq": "last_seq"})
+            .withColumnRenamed("seq", "last_seq")
         )
-        merged = customers.join(winners, "id", "left_anti").union(winners.where(~deletes).select(customers.columns))
+        upserted = winners.where(~deletes).select(customers.columns)
+        merged = customers.join(winners, "customer_id", "left_anti").union(upserted)
         return {
-            LIVE_CUSTOMERS: Write(merged),
-            DELETED_CUSTOMERS: Write(winners.where(deletes).select("id", "last_seq"), append=True),
+            LIVE_CUSTOMERS: reach.rewritten(LIVE_CUSTOMERS, merged),
+            DELETED_CUSTOMERS: reach.appended(winners.where(deletes).select("customer_id", "last_seq")),
+            **stored.writes(reach),
             **log_rejects(refusals(decided, CUSTOMERS, "customer_id", batch.columns), customer_changes.__name__),
         }
 
-    return LiveTables("customer_changes", changes, update, lambda release: release.read(LIVE_CUSTOMERS))
+    def result(release: Release) -> DataFrame:
+        return release.read(LIVE_CUSTOMERS).drop(PART).withColumnRenamed("customer_id", "id")
+
+    return LiveTables("customer_changes", changes, update, result)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import day_of, slot_of
+from tillwork.plans.blocks import spread_join
 from tillwork.plans.joins import union_all
-from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables, first_arrivals, recent
+from tillwork.streaming.parts import Reach
+from tillwork.streaming.runner import LiveTables, around, first_arrivals
 
 SEEN = "order_entries"
 MATCHED = "matched_order_lines"
@@ -34,23 +35,22 @@ def order_line_match(
     arrivals = first_arrivals(union_all([headers, lines])).withColumn("day", day_of("logged_at"))
 
     def update(current: Release, batch: DataFrame) -> Writes:
-        seen = recent(current.read(SEEN, default=batch.limit(0)), batch, "day", within.days + 1)
-        pairs = materialize(_pairs(batch, seen.union(batch), within).union(_pairs(seen, batch, within)))
-        status = F.when(F.col("header_seq").isNotNull(), "header_only").otherwise("line_only")
-        arrived = batch.withColumn("status", status).select(_RESULT)
-        waiting = current.read(UNMATCHED, default=arrived.limit(0)).union(arrived)
-        unmatched = union_all(
-            waiting.where(F.col(seq).isNotNull()).join(pairs.select(seq).distinct(), seq, "left_anti")
-            for seq in ("header_seq", "line_seq")
-        )
+        known, pairs = batch, []
+        if SEEN in current.tables:
+            days = batch.select(F.date_sub("day", within.days + 1), F.date_add("day", within.days + 1))
+            seen = around(current.read(SEEN), days)
+            known, pairs = seen.union(batch), [_pairs(seen, batch, within)]
+        reach = Reach(current, batch, "order_id")
+        waiting = reach.read(UNMATCHED, batch.limit(0)).unionByName(batch)
         return {
             SEEN: Write(batch, append=True),
-            MATCHED: Write(pairs, append=True),
-            UNMATCHED: Write(unmatched.select(_RESULT)),
+            MATCHED: Write(union_all([*pairs, _pairs(batch, known, within)]), append=True),
+            UNMATCHED: reach.rewritten(UNMATCHED, _without_partner(waiting, known, within)),
         }
 
     def result(release: Release) -> DataFrame:
-        return release.read(MATCHED).union(release.read(UNMATCHED))
+        status = F.when(F.col("header_seq").isNotNull(), "header_only").otherwise("line_only")
+        return release.read(MATCHED).union(release.read(UNMATCHED).withColumn("status", status).select(_RESULT))
 
     return LiveTables("order_line_match", arrivals, update, result)
 
@@ -64,11 +64,27 @@ def _pairs(headers: DataFrame, lines: DataFrame, within: timedelta) -> DataFrame
         .select(*_HEADER, F.col("logged_at").alias("header_at"))
         .withColumn("slot", F.explode(slots))
     )
+    slot = slot_of(F.col("logged_at"), 2 * within).alias("slot")
+    slotted = lines.where(F.col("line_seq").isNotNull()).select(*_LINE, "logged_at", slot)
     return (
-        lines.where(F.col("line_seq").isNotNull())
-        .select(*_LINE, "logged_at", slot_of(F.col("logged_at"), 2 * within).alias("slot"))
-        .join(reaching, ["order_id", "slot"])
+        spread_join(slotted, reaching, ["order_id", "slot"])
         .where(F.col("logged_at").between(sent - reach, sent + reach))
         .withColumn("status", F.lit("matched"))
         .select(_RESULT)
     )
+
+
+def _without_partner(waiting: DataFrame, known: DataFrame, within: timedelta) -> DataFrame:
+    """The waiting entries that no known one matches, found without listing pairs.
+
+    If any entry in a slot of length ``within`` is in reach, then the slot's first or last one is.
+    """
+    logged, is_line, reach = F.col("logged_at"), F.col("line_seq").isNotNull(), F.lit(within)
+    slot = slot_of(logged, within)
+    partners = (
+        known.groupBy(F.col("order_id").alias("of_order"), (~is_line).alias("for_line"), slot.alias("slot"))
+        .agg((F.min(logged) - reach).alias("since"), (F.max(logged) + reach).alias("until"))
+        .withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    )
+    nearby = (F.col("order_id") == F.col("of_order")) & (is_line == F.col("for_line")) & (slot == F.col("slot"))
+    return waiting.join(partners, nearby & logged.between(F.col("since"), F.col("until")), "left_anti")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
-from tillwork.operators.keys import stored_among, with_orphan_flag
 from tillwork.operators.outcomes import ACCEPTED, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
-from tillwork.operators.reports import orders
 from tillwork.operators.reports import orders as order_reports
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.scratch import materialize
-from tillwork.schema import ORDERS
+from tillwork.schema import CUSTOMERS, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
+from tillwork.streaming.parts import Lookup, Reach
 from tillwork.streaming.runner import LiveTables, first_arrivals
 
 ACCEPTED_ORDERS = "accepted_orders"
@@ -29,20 +28,24 @@ def order_intake(shop: Shop, order_feed: DataFrame, late_after: timedelta = time
     columns = ["seq", "order_id", "customer_id", "ordered_at", "payment_type"]
     late = (F.col("logged_at") - F.col("ordered_at") > F.lit(late_after)).eqNullSafe(True)
     headers = first_arrivals(entries(order_feed, "place").select(*columns, late.alias("late")))
+    order_ids, customer_ids = Lookup("order_ids", shop.keyed(ORDERS)), Lookup("customer_ids", shop.keyed(CUSTOMERS))
 
-    def update(_: Release, batch: DataFrame) -> Writes:
-        stored = materialize(stored_among(shop, ORDERS, batch))
-        flagged = with_orphan_flag(with_match(batch, stored, "stored"), shop, ORDERS)
+    def update(current: Release, batch: DataFrame) -> Writes:
+        orders, customers = (Reach(current, batch, key) for key in ("order_id", "customer_id"))
+        flagged = with_match(batch, order_ids.named_by(orders), "stored")
+        flagged = with_match(flagged, customer_ids.named_by(customers), "has_customer")
         outcome = (
             F.when(F.col("order_id").isNull(), NULL_KEY)
             .when(F.col("stored"), DUPLICATE_KEY)
-            .when(F.col("orphan"), MISSING_PARENT)
+            .when(~F.col("has_customer"), MISSING_PARENT)
             .otherwise(ACCEPTED)
         )
         checked = materialize(flagged.select(*columns, outcome.alias("outcome"), "late"))
         return {
             ACCEPTED_ORDERS: Write(checked.where(F.col("outcome") == ACCEPTED), append=True),
             QUARANTINED_ORDERS: Write(checked.where(F.col("outcome") != ACCEPTED), append=True),
+            **order_ids.writes(orders),
+            **customer_ids.writes(customers),
         }
 
     def result(release: Release) -> DataFrame:
@@ -64,6 +67,8 @@ def monthly_order_counts(shop: Shop, order_feed: DataFrame) -> LiveTables:
         month_of("ordered_at").alias("placed_month"),
         (F.col("op") == "delete").alias("deleted"),
     )
+    stored_month = F.struct(month_of("ordered_at").alias("order_month")).alias("stored")
+    stored_orders = Lookup("order_months", shop.keyed(ORDERS, stored_month))
 
     def summed_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("order_id").agg(
@@ -80,13 +85,13 @@ def monthly_order_counts(shop: Shop, order_feed: DataFrame) -> LiveTables:
 
     def update(current: Release, batch: DataFrame) -> Writes:
         news = materialize(summed_up(batch))
-        earlier = current.read(ORDER_EVENTS, default=news.limit(0)).join(news, "order_id", "left_semi")
-        stored = shop.keyed(ORDERS, F.struct(month_of("ordered_at").alias("order_month")).alias("stored"))
+        reach = Reach(current, news, "order_id")
+        earlier = reach.read(ORDER_EVENTS, news.limit(0)).join(news, "order_id", "left_semi")
         orders = materialize(
             summed_up(earlier.union(news))
             .select("order_id", F.struct("*").alias("after"))
             .join(summed_up(earlier).select("order_id", F.struct("*").alias("before")), "order_id", "left")
-            .join(stored.join(news, "order_id", "left_semi"), "order_id", "left")
+            .join(stored_orders.named_by(reach), "order_id", "left")
         )
         report = current.read(MONTHLY_COUNTS, default=order_reports.monthly_order_counts(shop))
         counts = (
@@ -94,6 +99,10 @@ def monthly_order_counts(shop: Shop, order_feed: DataFrame) -> LiveTables:
             .groupBy("order_month")
             .agg(F.sum("order_count").alias("order_count"))
         )
-        return {MONTHLY_COUNTS: Write(counts.where(F.col("order_count") > 0)), ORDER_EVENTS: Write(news, append=True)}
+        return {
+            MONTHLY_COUNTS: Write(counts.where(F.col("order_count") > 0)),
+            ORDER_EVENTS: reach.appended(news),
+            **stored_orders.writes(reach),
+        }
 
     return LiveTables("monthly_order_counts", events, update, lambda release: release.read(MONTHLY_COUNTS))

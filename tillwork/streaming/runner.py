@@ -1,11 +1,11 @@
 """Reading a feed as a stream, and publishing every micro-batch exactly once."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +33,7 @@ def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only as a pattern.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{{{feed.name}.parquet}}")
+    return reader.parquet(f"{files.literal_pattern(data_dir)}/{{{feed.name}.parquet}}")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -49,12 +48,25 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def recent(log: DataFrame, batch: DataFrame, day: str, days_back: int = 0) -> DataFrame:
-    """The rows of an ever-growing ``log`` from ``days_back`` days before the batch's first ``day`` on.
+def around(log: DataFrame, spans: DataFrame, day: str = "day") -> DataFrame:
+    """The rows of an ever-growing ``log`` whose ``day`` lies in one of the ``spans``, given as first and last day.
 
-    The Parquet reader skips the older files. It does so for a date column, but not for a ``timestamp_ntz``.
+    The Parquet reader skips the other files. It does so for a date column, but not for a ``timestamp_ntz``.
     """
-    return log.where(F.col(day) >= batch.agg(F.date_sub(F.min(day), days_back)).scalar())
+
+    def within(ranges: list[tuple[date, date]]) -> Column:
+        if len(ranges) > 1:
+            return within(ranges[::2]) | within(ranges[1::2])
+        return F.col(day).between(*ranges[0]) if ranges else F.lit(False)
+
+    merged = []
+    # One row per calendar day, however large the batch is.
+    for first, last in sorted(spans.toDF("first", "last").dropna().groupBy("first").agg(F.max("last")).collect()):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1] = merged[-1][0], max(last, merged[-1][1])
+        else:
+            merged.append((first, last))
+    return log.where(within(merged))
 
 
 @dataclass(frozen=True)

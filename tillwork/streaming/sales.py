@@ -11,7 +11,7 @@ from tillwork.schema import CATEGORIES, PRODUCTS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables, first_arrivals, recent
+from tillwork.streaming.runner import LiveTables, around, first_arrivals
 
 DAILY_CATEGORY_SALES = "daily_category_sales"
 DAILY_PRODUCT_UNITS = "daily_product_units"
@@ -64,7 +64,8 @@ def best_sellers(line_feed: DataFrame, k: int = 10, days: int = 7) -> LiveTables
     def update(current: Release, batch: DataFrame) -> Writes:
         added = materialize(batch.groupBy("sales_date", "product_id").agg(F.sum("quantity").alias("units_sold")))
         windows = per_window(added.select("sales_date").distinct())
-        earlier = recent(current.read(DAILY_PRODUCT_UNITS, default=added.limit(0)), added, "sales_date", days - 1)
+        spans = windows.select("window_start", F.date_add("window_start", days - 1))
+        earlier = around(current.read(DAILY_PRODUCT_UNITS, default=added.limit(0)), spans, "sales_date")
         units = (
             per_window(earlier)
             .join(windows, "window_start", "left_semi")

@@ -11,7 +11,7 @@ from tillwork.plans.scratch import materialize
 from tillwork.sources.feeds import entries
 from tillwork.sources.layouts import in_folders
 from tillwork.sources.warehouse import Release, Write, Writes
-from tillwork.streaming.runner import LiveTables, recent
+from tillwork.streaming.runner import LiveTables, around
 
 SESSIONS = "order_sessions"
 SESSION_ORDERS = "session_orders"
@@ -51,7 +51,7 @@ def _revise(sessions: DataFrame, known: DataFrame, batch: DataFrame, gap: timede
     reopened = flagged.where("reopened")
     spans = materialize(reopened.groupBy("customer_id").agg(F.min(first).alias("since"), F.max(last).alias("until")))
     earlier = (
-        recent(known, spans.withColumn("day", day_of("since")), "day")
+        around(known, spans.select(day_of("since"), day_of("until")))
         .join(spans, "customer_id")
         .where(F.col("ordered_at").between(F.col("since"), F.col("until")))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwork.functions.amounts import or_zero
 from tillwork.schema import PRODUCTS, TIME
 from tillwork.sources.shop import Shop
-from tillwork.sources.warehouse import Release, Write, Writes
+from tillwork.sources.warehouse import Release, Writes
+from tillwork.streaming.parts import PART, Reach
 from tillwork.streaming.runner import LiveTables, first_arrivals
 
 STOCK_LEVELS = "stock_levels"
@@ -22,11 +23,12 @@ def stock_levels(shop: Shop, stock_movements: DataFrame, low_at: int = 5) -> Liv
     unmoved = shop.keyed(PRODUCTS, "stock").withColumns(no_movements)
 
     def update(current: Release, batch: DataFrame) -> Writes:
+        reach = Reach(current, batch, "product_id")
         moved = batch.groupBy("product_id").agg(
             F.sum("delta").alias("delta"), F.count("*").alias("movements"), F.max("moved_at").alias("moved_at")
         )
         levels = (
-            current.read(STOCK_LEVELS, default=unmoved)
+            reach.read(STOCK_LEVELS, unmoved)
             .join(moved, "product_id", "left")
             .select(
                 "product_id",
@@ -35,6 +37,6 @@ def stock_levels(shop: Shop, stock_movements: DataFrame, low_at: int = 5) -> Liv
                 F.greatest("last_moved_at", "moved_at").alias("last_moved_at"),
             )
         )
-        return {STOCK_LEVELS: Write(levels.withColumn("low_stock", F.col("stock") <= low_at))}
+        return {STOCK_LEVELS: reach.rewritten(STOCK_LEVELS, levels.withColumn("low_stock", F.col("stock") <= low_at))}
 
-    return LiveTables("stock_levels", movements, update, lambda release: release.read(STOCK_LEVELS))
+    return LiveTables("stock_levels", movements, update, lambda release: release.read(STOCK_LEVELS).drop(PART))
