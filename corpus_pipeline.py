@@ -7,7 +7,6 @@ given, and an empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork import files
 from tillwork.llm.corpus import read_corpus
 from tillwork.llm.jobs import END_ID, SOURCE_WEIGHTS, default_tokenizer
 from tillwork.llm.mixing import cycled_weights, mix
@@ -16,6 +15,7 @@ from tillwork.llm.packing import pack
 from tillwork.llm.quality.ledger import keep_good
 from tillwork.llm.secrets.scan import redact_secrets
 from tillwork.plans.scratch import scratch_scope
+from tillwork.sources.versions import file_version
 from tillwork.sources.warehouse import Warehouse, Write
 
 
@@ -60,8 +60,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     By default, every run gets a new folder under ``spark.checkpoint.dir``.
     """
     warehouse = Warehouse(spark, work_dir)
-    version = files.fingerprint(spark, f"{sf_dir}/documents.parquet")
     docs = read_corpus(spark, sf_dir)
+    version = file_version(docs)
     for name, stage in STAGES:
         with scratch_scope():
             release = warehouse.publish_once(f"{name} {version}", lambda _: {name: Write(stage(spark, docs, sf_dir))})
