@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose
 from tests.support.compare import rows_of
+from tillwork.llm import jobs
 from tillwork.llm.chat.schemas import canonical_turns, records_of, schemas_of
 from tillwork.llm.chat.template import TURN_END, TURN_START, format_chats, read_trained_text, read_turns
+from tillwork.llm.corpus import read_corpus
 
 TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+PARTS = [{"text": "A"}, {"image": 1}, {"text": "B"}]
 RECORDS = [
     ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE], "prompt": "Hi"}, "messages", EXCHANGE),
     (
-        {"messages": [{"role": "user", "content": [{"text": "A"}, {"image": 1}, {"text": "B"}]}, {"role": "tool", "content": "C"}]},
+        {"messages": [{"role": "user", "content": PARTS}, {"role": "tool", "content": "C"}]},
         "message_parts",
         [("user", "A\nB"), ("tool", "C")],
     ),
@@ -25,7 +28,11 @@ RECORDS = [
         "speaker_list",
         [("system", "Be brief"), *EXCHANGE],
     ),
-    ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction_output", [("user", "Add\n\n1 2"), ("assistant", "3")]),
+    (
+        {"instruction": "Add", "input": "1 2", "output": 3},
+        "instruction_output",
+        [("user", "Add\n\n1 2"), ("assistant", "3")],
+    ),
     ({"output": "Hello", "input": "", "instruction": "Hi"}, "instruction_output", EXCHANGE),
     ({"prompt": "Hi", "completion": "Hello", "meta": {"votes": [1]}}, "prompt_completion", EXCHANGE),
     ({"question": "Hi", "answer": None}, "question_answer", [("user", "Hi"), ("assistant", "")]),
@@ -106,5 +113,10 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, split_groups):
     assert "".join(row[4] for row in parts) == "".join(text for _, text in chat[1::2])
 
 
+def test_job_loses_no_turn(spark, sample_dir):
+    read = jobs.format_conversations(spark, sample_dir).select("conv_id", F.inline(read_turns(F.col("text"))))
+    assert rows_of(read) == rows_of(read_corpus(spark, sample_dir, "conversations"), "conv_id", "role", "text")
+
+
 def test_empty_table(spark):
     assert formatted(spark, []) == []

@@ -125,7 +125,13 @@ def test_given_labels_decide_what_is_learned(spark):
 def test_odd_rows(spark, model):
     long = [f"{STORY[1]} {number}." for number in range(12_000)]
     deep = "<div>" * 5000 + f"<article><p>{STORY[1]}"
-    rows = [(None, None, None), (1, "u", ""), (2, "u", deep), (2, "u", deep), (3, None, "<article><p>" + "<p>".join(long))]
+    rows = [
+        (None, None, None),
+        (1, "u", ""),
+        (2, "u", deep),
+        (2, "u", deep),
+        (3, None, "<article><p>" + "<p>".join(long)),
+    ]
     texts = ["", "", STORY[1], STORY[1], "\n".join(long)]
     expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
     assert_rows(extract_main_text(frame(spark, rows, PAGES, clashing=True), model), expected)

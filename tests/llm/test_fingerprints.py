@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, bit_distance, clustered_fingerprints, frame, plain_simhash, prose, signed
 from tests.support.compare import assert_rows, executed_plan, rows_of, settings
+from tillwork.cli import jobs_in, main
+from tillwork.llm import jobs
 from tillwork.llm.fingerprints import fingerprint, likeness, near_pairs, neighbour_counts
 from tillwork.llm.simhash import bucket_tiles
 from tillwork.plans.blocks import BLOCK_SIZE
@@ -52,5 +54,11 @@ def test_no_tile_holds_a_crowded_bucket_whole(spark):
     assert len(sizes) == 55 and max(sizes)[0] < 260
 
 
+def test_job_from_the_command_line(spark, corpus_dir, output_dir):
+    data_dir = corpus_dir([(1, prose(1), "a"), (2, prose(1).upper().replace("É", "é"), "a"), (3, prose(3), "a")])
+    main(["fingerprint_documents", data_dir, "--radius", "2", "--result-dir", output_dir], jobs_in(jobs))
+    assert rows_of(spark.read.parquet(output_dir), "doc_id", "n_near") == [(1, 1), (2, 1), (3, 0)]
+
+
 def test_empty_corpus(nothing):
     assert neighbour_counts(fingerprint(nothing)).isEmpty()

@@ -29,7 +29,11 @@ def chains():
 def paths(symbols):
     """Every state path with its weight."""
     for path in product(range(3), repeat=len(symbols)):
-        used = [*WEIGHTS.start[[*path[:1]]], *WEIGHTS.transitions[path[:-1], path[1:]], *WEIGHTS.emissions[symbols, path]]
+        used = [
+            *WEIGHTS.start[[*path[:1]]],
+            *WEIGHTS.transitions[path[:-1], path[1:]],
+            *WEIGHTS.emissions[symbols, path],
+        ]
         yield math.prod(used), path
 
 

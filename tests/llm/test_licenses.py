@@ -51,7 +51,8 @@ def plain_detections(text):
 
 
 def scanned(spark, texts):
-    return scan_licenses(frame(spark, [(*row, None) for row in enumerate(texts)], DOCUMENTS)).orderBy("doc_id").collect()
+    documents = frame(spark, [(*row, None) for row in enumerate(texts)], DOCUMENTS)
+    return scan_licenses(documents).orderBy("doc_id").collect()
 
 
 def test_notices_get_their_most_specific_labels(spark):

@@ -7,7 +7,9 @@ from tests.support.compare import assert_rows, rows_of
 from tillwork.llm.mixing import cycled_weights, mix
 
 WEIGHTS = "source string, weight double"
-ROWS = [(i, "word " * (1 + i * 7 % 40), "hot" if i % 2 else "tiny" if i % 100 == 0 else f"s{i % 6}") for i in range(900)]
+ROWS = [
+    (i, "word " * (1 + i * 7 % 40), "hot" if i % 2 else "tiny" if i % 100 == 0 else f"s{i % 6}") for i in range(900)
+]
 GIVEN = {"hot": 1.0, "tiny": 3.0, "s0": 2.0, "s2": 1.0, "s4": 0.5}
 
 
@@ -68,7 +70,9 @@ def test_every_beginning_of_the_schedule_has_nearly_the_target_weights(pieces):
 
 
 def test_documents_are_shuffled_and_the_order_does_not_depend_on_partitioning(spark, pieces):
-    again = mix(frame(spark, ROWS[::-1], DOCUMENTS).repartition(5), frame(spark, [*GIVEN.items()], WEIGHTS), block_words=16)
+    again = mix(
+        frame(spark, ROWS[::-1], DOCUMENTS).repartition(5), frame(spark, [*GIVEN.items()], WEIGHTS), block_words=16
+    )
     assert rows_of(again.pieces, "slot", "offset", "length", "source", "doc_id", "epoch", "start") == pieces
     first, second = ([row[4] for row in pieces if row[3] == "s0" and row[5:] == (epoch, 0)] for epoch in (0, 1))
     assert sorted(first) == sorted(second) and sorted(first) != first != second

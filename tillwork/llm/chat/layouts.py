@@ -19,8 +19,8 @@ class Said:
     optional: tuple[str, ...] = ()
 
     def turns(self, record: Column) -> Column:
-        text = F.concat_ws("\n\n", *(F.nullif(_text(record, path), F.lit("")) for path in self.required + self.optional))
-        turns = F.array(_turn(F.lit(self.role), text))
+        fields = (F.nullif(_text(record, path), F.lit("")) for path in self.required + self.optional)
+        turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *fields)))
         return turns if self.required else F.filter(turns, lambda turn: turn["text"] != "")
 
 

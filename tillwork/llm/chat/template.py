@@ -72,7 +72,7 @@ def read_turns(text: Column) -> Column:
 
 def read_trained_text(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask, unescaped and with nothing between the turns."""
-    said = F.transform(loss_spans, lambda span: unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"])))
+    said = F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.end - span.start)))
     return F.concat_ws("", said)
 
 

@@ -14,7 +14,8 @@ _BLOCK = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio canvas datalist iframe noframes noscript object script select style svg template textarea title
+    video""".split()
 )
 
 # Elements whose end tag may be left out: the open elements that each one ends, and those that it does not reach past.

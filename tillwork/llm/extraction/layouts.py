@@ -36,7 +36,8 @@ class _PageWriter:
         columns = [column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
         frame = self._pick("{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>")
-        above = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu) + self._some(0.4, self._advert)
+        above = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu)
+        above += self._some(0.4, self._advert)
         below = self._some(0.9, self._footer) + self._some(0.2, self._notice)
         return f"<html><head><title>{self.main_text[0]}</title></head><body>{above}{frame.format(*columns)}{below}"
 
@@ -93,8 +94,8 @@ class _PageWriter:
         return self._part("header", name + self._pick("", f"<p>{self._line(3, 12)}</p>") + self._some(0.5, self._menu))
 
     def _footer(self) -> str:
-        note = self._pick("© {}", "<p>© {}</p>", "<p>{}</p>", "<p>{} All rights reserved.</p>").format(self._line(2, 30))
-        return self._part("footer", self._some(0.4, self._links) + note)
+        note = self._pick("© {}", "<p>© {}</p>", "<p>{}</p>", "<p>{} All rights reserved.</p>")
+        return self._part("footer", self._some(0.4, self._links) + note.format(self._line(2, 30)))
 
     def _notice(self) -> str:
         layout = self._pick("<p>We use cookies. {}</p><button>OK</button>", "{} <a>OK</a>", "<p>{}</p>")

@@ -7,14 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm import mixing, near_duplicates, packing
+from tillwork.llm.chat.schemas import canonical_turns, records_of
+from tillwork.llm.chat.template import format_chats
 from tillwork.llm.corpus import read_corpus
 from tillwork.llm.extraction.main_text import extract_main_text, train_extractor
+from tillwork.llm.fingerprints import fingerprint, neighbour_counts
 from tillwork.llm.language_model.scoring import score_documents
 from tillwork.llm.licenses.scan import scan_licenses
 from tillwork.llm.quality import ledger
 from tillwork.llm.quality.rules import CURRENT, MINIMAL, POLICIES
 from tillwork.llm.secrets.scan import SHAPES, scan_secrets
 from tillwork.llm.simhash import as_hex
+from tillwork.plans.joins import splittable
 from tillwork.plans.scratch import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -60,7 +64,7 @@ def find_secrets(spark: SparkSession, data_dir: str, min_score: float = 0.5) ->
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.concat_ws(",", F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)))
+        return F.concat_ws(",", F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)))
 
     return scan_secrets(read_corpus(spark, data_dir), min_score).select(
         "doc_id",
@@ -118,6 +122,18 @@ def pack_documents(
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each conversation in the chat template, with the spans of what the assistant says."""
+    return format_chats(canonical_turns(records_of(read_corpus(spark, data_dir, "conversations"))))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
+    """Give each document its weighted fingerprint, and count the others within ``radius`` bits of it."""
+    prints = materialize(fingerprint(read_corpus(spark, data_dir)))
+    counted = prints.join(splittable(neighbour_counts(prints, radius)), "fingerprint")
+    return counted.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "n_near")
+
+
 def score_likelihood(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """Train a language model on all but one fold of the documents, and score each document with it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold

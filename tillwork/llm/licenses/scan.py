@@ -36,13 +36,14 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
 
     scan = evaluated_once(let(words(lower_ascii(F.col("text")), _WORD), summary))
     scanned = numbered(texts(documents).select("doc_id", scan.alias("scan")).select("doc_id", "scan.*"))
-    matches = scanned.select("row", "doc_id", "n_words", F.inline_outer("found")).withColumn("suppressed", _suppressed())
+    matches = scanned.select("row", "doc_id", "n_words", F.inline_outer("found"))
+    judged = matches.withColumn("suppressed", _suppressed())
 
     priority = F.col("priority")
     detection = F.struct("start", "end", "rule", "label", "priority", "pinned", "suppressed")
     counts = (F.col("pinned") | ~F.col("suppressed")) & (priority != Priority.VETO.value)
     confidence = F.coalesce(*(F.when(priority == level.value, value) for level, value in CONFIDENCE.items()))
-    settled = matches.groupBy("row", "doc_id", "n_words").agg(
+    settled = judged.groupBy("row", "doc_id", "n_words").agg(
         F.sort_array(F.collect_list(F.when(priority.isNotNull(), detection))).alias("detections"),
         F.sort_array(F.collect_set(F.when(counts, F.col("label")))).alias("labels"),
         F.coalesce(F.max(F.when(counts, confidence)), F.lit(0.0)).alias("score"),

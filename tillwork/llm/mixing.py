@@ -53,7 +53,8 @@ class Mix:
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources in order of code points, null last, take the weights of ``cycle`` in turn."""
-    sources = documents.select("source").distinct().withColumn("unnamed", F.col("source").isNull())
+    source = F.col("source").cast("string")
+    sources = documents.select(source.alias("source"), source.isNull().alias("unnamed")).distinct()
     ranked = scan_all(sources, "unnamed", "source", place=Total(F.lit(1)))
     weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("place") - 1) % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
@@ -80,7 +81,7 @@ def mix(
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget may not be negative, and max_epochs and block_words must be positive")
     # As a struct, the null source joins like the others.
-    origin = F.struct("source").alias("origin")
+    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     size = count_matches(or_empty("text"), WORD).alias("size")
     measured = documents.select(document_key("source", "text").alias("key"), origin, size)
     sizes = materialize(measured.withColumn("row", F.monotonically_increasing_id()))

@@ -44,7 +44,7 @@ def ablate(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     Regained is what ``policy`` would keep in addition without the rule. ``always_with`` names the
     other rules that all those failing texts fail too, which shows whether the rule is redundant.
     """
-    rules = F.array(*(F.struct(F.lit(rule.name.lower()).alias("rule"), F.lit(rule.value).alias("bit")) for rule in Rule))
+    rules = F.array([F.struct(F.lit(rule.name.lower()).alias("rule"), F.lit(rule.value).alias("bit")) for rule in Rule])
     failures, others = F.col("failures"), F.col("failures").bitwiseXOR(F.col("bit"))
     regained = (policy.keeps(others) & ~policy.keeps(failures)).cast("long")
     failing = _histogram(ledger).select("*", F.inline(rules)).where(failures.bitwiseAND(F.col("bit")) != 0)

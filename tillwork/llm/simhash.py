@@ -84,7 +84,7 @@ def bucket_tiles(members: DataFrame, masks: Sequence[int]) -> DataFrame:
     tile = ["table", "bucket", "low", "high"]
     return (
         entries.join(crowded, ["table", "bucket"], "left")
-        .select("table", "bucket", "member", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .select(*tile, "member", (F.col("own") == F.col("low")).alias("is_left"))
         .repartition(shuffle_partitions(members.sparkSession), *tile)
