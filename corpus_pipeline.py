@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py run DATA_DIR --work-dir DIR``.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were
 given, and an empty table gives an empty table.
@@ -7,6 +7,7 @@ given, and an empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.cli import main
 from tillwork.llm.corpus import read_corpus
 from tillwork.llm.jobs import END_ID, SOURCE_WEIGHTS, default_tokenizer
 from tillwork.llm.mixing import cycled_weights, mix
@@ -67,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             release = warehouse.publish_once(f"{name} {version}", lambda _: {name: Write(stage(spark, docs, sf_dir))})
         docs = release.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, prog="corpus_pipeline")
