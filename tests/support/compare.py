@@ -101,5 +101,6 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def largest_task_share(frame: DataFrame) -> float:
     """The share of a frame's rows that the busiest task of its last stage puts out."""
-    counts = [count for _, count in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = frame.select(F.spark_partition_id().alias("task"))
+    counts = [count for _, count in tasks.groupBy("task").count().collect()]
     return max(counts) / sum(counts)

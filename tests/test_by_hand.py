@@ -20,7 +20,12 @@ SHOP = {
     ],
     "shop_categories": [(1, "Kitap"), (2, "Kitap"), (3, None)],
     "shop_sellers": [(1, "Merkez Depo"), (2, "merkez depo"), (3, "Merkez Depo")],
-    "shop_products": [(1, "a", 10, 5, 1, 1), (2, "a", None, 2, 1, 2), (3, None, 4, -1, 2, 99), (4, "d", 1, None, None, 1)],
+    "shop_products": [
+        (1, "a", 10, 5, 1, 1),
+        (2, "a", None, 2, 1, 2),
+        (3, None, 4, -1, 2, 99),
+        (4, "d", 1, None, None, 1),
+    ],
     "shop_orders": [
         (1, 1, NEW_YEARS_EVE, 10, "card"),
         (2, 1, NEW_YEAR, None, "card"),
@@ -106,7 +111,9 @@ def test_category_month_best_sellers(run):
         shop_orders=[(1, None, NEW_YEAR), (2, None, None)],
         shop_order_lines=[*((each, 1, each, units) for each, units in quantities.items()), (6, 2, 6, 99)],
     )
-    assert_rows(result, [(JANUARY, 1, *row) for row in [(1, "p", 9, 1), (2, "p", 9, 1), (3, "p", 0, 3), (4, "p", 0, 3)]])
+    assert_rows(
+        result, [(JANUARY, 1, *row) for row in [(1, "p", 9, 1), (2, "p", 9, 1), (3, "p", 0, 3), (4, "p", 0, 3)]]
+    )
 
 
 def test_sales_cube(run):
@@ -138,7 +145,13 @@ def test_customer_rfm_scores(run):
 
 
 def test_customer_order_sequence(run):
-    orders = [(3, 9, NEW_YEARS_EVE, None), (2, 9, NEW_YEAR, 1), (1, 9, NEW_YEAR, 5), (4, 9, None, 7), (5, None, NEW_YEAR)]
+    orders = [
+        (3, 9, NEW_YEARS_EVE, None),
+        (2, 9, NEW_YEAR, 1),
+        (1, 9, NEW_YEAR, 5),
+        (4, 9, None, 7),
+        (5, None, NEW_YEAR),
+    ]
     expected = [(3, 9, NEW_YEARS_EVE, 1, None, 0), (1, 9, NEW_YEAR, 2, 1, 5), (2, 9, NEW_YEAR, 3, 0, 6)]
     assert_rows(run("customer_order_sequence", shop_orders=orders), expected)
 
@@ -170,7 +183,10 @@ def test_customer_identity_groups(run):
     result = run(
         "customer_identity_groups",
         shop_customers=[{"id": number, "email": email} for number, email in emails.items()],
-        customer_feed=[entry(1, "upsert", customer_id=2, email="b@x"), entry(2, "upsert", customer_id=99, email="club@x")],
+        customer_feed=[
+            entry(1, "upsert", customer_id=2, email="b@x"),
+            entry(2, "upsert", customer_id=99, email="club@x"),
+        ],
     )
     linked = [*((each, 1, 3) for each in (1, 2, 3)), *((each, 10, 20) for each in range(10, 30))]
     assert_rows(result, linked + [(each, each, 1) for each in (4, 5, 6, *range(30, 51))])
@@ -210,7 +226,9 @@ def test_list_price_at_sale(run):
 def test_line_price_outliers(run):
     prices = [(1, price) for price in (2, 3, 9, 20, 27, 28, None)] + [(2, price) for price in (1, 1, 1, 100, None)]
     lines = [(number, None, product, None, price) for number, (product, price) in enumerate(prices)]
-    assert_rows(run("line_price_outliers", shop_order_lines=lines), [(0, None, 1, 2, 9, "low"), (5, None, 1, 28, 9, "high")])
+    assert_rows(
+        run("line_price_outliers", shop_order_lines=lines), [(0, None, 1, 2, 9, "low"), (5, None, 1, 28, 9, "high")]
+    )
 
 
 def test_price_elasticity(run):
@@ -236,7 +254,16 @@ def test_stock_cover(run):
 
 
 def test_stockout_periods(run):
-    moves = [(day(1), -9), (day(1), 9), (day(2), -2), (day(3), -4), (day(4), 5), (day(5), -1), (None, 50), (day(6), None)]
+    moves = [
+        (day(1), -9),
+        (day(1), 9),
+        (day(2), -2),
+        (day(3), -4),
+        (day(4), 5),
+        (day(5), -1),
+        (None, 50),
+        (day(6), None),
+    ]
     log = [entry(seq, product_id=1, moved_at=time, delta=delta) for seq, (time, delta) in enumerate(moves)]
     result = run("stockout_periods", shop_products=[(1, "a", 1, 2), (2, "b", 1, None)], stock_movements=log * 2)
     assert_rows(result, [(1, 1, day(2), day(4), -4), (1, 2, day(5), None, 0), (2, 1, None, None, 0)])

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,37 +24,43 @@ from tillwork.operators.reports import jobs as reports
 from tillwork.session import build_session
 from tillwork.streaming import jobs as streaming
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
     *(loading, quality, maintenance, layout, browsing, reports),
     *(customers, catalog, inventory, baskets, estimates, models, streaming),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
-    job, result_dir, shown = JOBS[arguments.pop("job")], arguments.pop("result_dir"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, prog: str = "tillwork") -> None:
+    arguments = vars(_parser(jobs, prog).parse_args(argv))
+    job, result_dir, shown = jobs[arguments.pop("job")], arguments.pop("result_dir"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwork").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.partition("=")[::2] for setting in arguments.pop("conf")))
-    result = job(spark, **arguments)
+    result = job(spark, arguments.pop("data_dir"), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs, prog: str) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter of its function."""
-    parser = argparse.ArgumentParser(prog="tillwork", description="Load, maintain and analyse an online shop's data.")
+    parser = argparse.ArgumentParser(prog=prog, description="Run a Spark job on the tables in a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables and feeds, or a warehouse")

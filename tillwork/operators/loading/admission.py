@@ -37,7 +37,7 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admiss
     taken = side_by_side(shop.spark, lambda table: materialize(_taken_ids(shop[table], incoming[table])), incoming)
     decided = {}
     for generation in GENERATIONS:
-        grown = shop.with_rows({table: splittable(rows.loaded.select(table.columns)) for table, rows in decided.items()})
+        grown = shop.with_rows({table: splittable(decided[table].loaded.select(table.columns)) for table in decided})
         tables = [table for table in generation if table in incoming]
         decided |= side_by_side(shop.spark, lambda table: _decide(grown, table, incoming[table], taken[table]), tables)
     return decided
@@ -58,4 +58,5 @@ def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> Admi
         .when(F.col("orphan"), MISSING_PARENT)
     )
     checked = with_orphan_flag(with_match(rows, taken, "taken"), shop, table)
-    return Admission(rows, materialize(checked.select(*rows.columns, outcome.alias("outcome")).dropna(subset="outcome")))
+    refused = checked.where(outcome.isNotNull()).select(*rows.columns, outcome.alias("outcome"))
+    return Admission(rows, materialize(refused))

@@ -134,8 +134,8 @@ def _edit_products(shop: Shop, catalog_feed: DataFrame) -> Change:
 
 def _superseded(applied: DataFrame) -> DataFrame:
     """Per product and kind of entry, the ``seq`` up to which a late one would overwrite something newer."""
-    whole = ["upsert_product", "delete_product"]
-    clashing = F.when(F.col("op").isin(whole), F.lit([*_PRODUCT_OPS])).otherwise(F.array_append(F.lit(whole), F.col("op")))
+    op, whole = F.col("op"), ["upsert_product", "delete_product"]
+    clashing = F.when(op.isin(whole), F.lit([*_PRODUCT_OPS])).otherwise(F.array_append(F.lit(whole), op))
     return applied.withColumn("op", F.explode(clashing)).groupBy("product_id", "op").agg(F.max("seq").alias("seq"))
 
 

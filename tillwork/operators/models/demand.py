@@ -94,7 +94,9 @@ def _category_shares(history: DataFrame, days: int, model: DemandModel) -> DataF
         (unit_sum(_ahead(units)) / days).alias("ahead"),
         (~this_year & (F.max("days_before") >= model.level_days)).alias("comparable"),
     )
-    ahead, before = (F.sum(F.when(F.col("comparable"), F.col(name) + model.steady_units)) for name in ("ahead", "before"))
+    ahead, before = (
+        F.sum(F.when(F.col("comparable"), F.col(name) + model.steady_units)) for name in ("ahead", "before")
+    )
     weight = F.max(F.when(this_year, F.col("before"))) * model.season(ahead, before)
     weights = years.groupBy("category_id").agg(weight.alias("weight"))
     return weights.select("category_id", ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar()).alias("share"))

@@ -15,7 +15,8 @@ def register(spark: SparkSession, name: str, schema: StructType, home: str, fold
         if described.get("Type") != "EXTERNAL" or not _plain(described["Location"]).startswith(f"{_plain(home)}/"):
             raise FileExistsError(f"the catalog has a table {name} that does not belong to {home}")
         spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-    spark.sql(f"CREATE TABLE IDENTIFIER(?) ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION ?", [name, folder])
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ?", [name, folder])
     return spark.table(name)
 
 
