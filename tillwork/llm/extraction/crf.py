@@ -21,7 +21,7 @@ class RandomField:
 
     @classmethod
     def fit(
-        cls, sequences: Described, labels: Sequence[int], n_labels: int, penalty: float = 0.5, steps: int = 120
+        cls, sequences: Described, labels: Sequence[int], n_labels: int, penalty: float = 2.0, steps: int = 120
     ) -> "RandomField":
         """Maximize the likelihood of the ``labels`` of all items, less a squared ``penalty``, with Adam."""
         names = sorted({name for items in sequences for item in items for name in item})
@@ -39,7 +39,7 @@ class RandomField:
         for step in range(1, steps + 1):
             lacking = observed - np.vstack(chains.expected_counts(field._weights(has_feature)))
             moves, emitted = np.split(lacking, [1 + n_labels])
-            gradient = np.vstack([moves, has_feature.T @ emitted]) - penalty * field.scores
+            gradient = np.vstack([moves, has_feature.T @ emitted.astype(np.float32)]) - penalty * field.scores
             mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
             field.scores[:] += 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-8)
         return field
@@ -53,12 +53,12 @@ class RandomField:
         """Items with the same features are one kind: each item's kind, the lengths, and each kind's features."""
         numbers: dict[tuple[str, ...], int] = {}
         kinds = [numbers.setdefault(item, len(numbers)) for item in chain.from_iterable(sequences)]
-        has_feature = np.zeros((len(numbers), len(self.features)))
+        has_feature = np.zeros((len(numbers), len(self.features)), np.float32)
         for row, item in zip(has_feature, numbers):
             row[[self.features[name] for name in item if name in self.features]] = 1
         return np.array(kinds, np.intp), np.array([len(items) for items in sequences], np.intp), has_feature
 
     def _weights(self, has_feature: np.ndarray) -> Weights:
         moves, by_feature = np.split(self.scores, [1 + self.scores.shape[1]])
-        emissions = has_feature @ by_feature
+        emissions = (has_feature @ by_feature.astype(np.float32)).astype(float)
         return Weights(np.exp(moves[0]), np.exp(moves[1:]), np.exp(emissions - emissions.max(axis=1, keepdims=True)))

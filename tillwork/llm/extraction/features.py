@@ -3,10 +3,11 @@
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
-from tillwork.llm.extraction.blocks import Element, Page
+from tillwork.llm.extraction.blocks import Block, Element, Page
 
 # Words that sites use in class names, ids and roles, by the part of the page that they suggest.
 HINTS = {
@@ -30,6 +31,10 @@ _HINT_OF_TAG = {
 }
 _TELLING_TAGS = frozenset([*_HINT_OF_TAG, "section", "ul", "ol", "table", "blockquote", "figure", "small"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Hints that are unmistakable even when run together with another word.
+_WITHIN_WORD = re.compile(r"comment(?!ary)|sidebar|footer|advert|cookie|newsletter|breadcrumb|menu|content|article")
+# Names like these describe an element's state or subject, not its part.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
 # Stock phrases of short blocks, by the part of the page that they suggest.
 _CUES = re.compile(
@@ -41,6 +46,9 @@ _CUES = re.compile(
 )
 _CUE_WORDS = 30
 
+# More than a byline has.
+_OPENING_CHARS = 60
+
 
 class Ancestry(NamedTuple):
     """The telling tags and the hints of an element and its ancestors, and the innermost of those hints."""
@@ -65,64 +73,107 @@ def ancestries(page: Page) -> list[Ancestry]:
         found[element] = above = found[element.parent]
         if element.tag in ("html", "body") or not (element.names or element.tag in _TELLING_TAGS):
             continue
-        hints = {_HINT_OF.get(word.lower()) for word in _NAME_WORD.findall(element.names)}
+        names = _MODIFIER.sub("", element.names)
+        hints = {_HINT_OF.get(word.lower()) for word in _NAME_WORD.findall(names) + _WITHIN_WORD.findall(names)}
         hints.add("comments" if element.tag == "article" and "article" in above.tags else _HINT_OF_TAG.get(element.tag))
         # What wraps the headline and most of the text is no sidebar or form, whatever it is called.
         holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
         if holds_most and headlines[element.end] > headlines[element.first]:
             hints &= {"content", "header"}
         nearest = next((hint for hint in HINTS if hint in hints), above.nearest)
-        found[element] = Ancestry(above.tags | _TELLING_TAGS & {element.tag}, above.hints | hints - {None}, nearest)
+        found[element] = Ancestry(above.tags | (_TELLING_TAGS & {element.tag}), above.hints | (hints - {None}), nearest)
     return [found[block.inner] for block in page.blocks]
 
 
 def describe(page: Page) -> list[tuple[str, ...]]:
-    """The names of the features of each block."""
-    blocks, lineage = page.blocks, ancestries(page)
+    """The names of the features of each block. Most are told apart by zone, since they matter most without markup."""
+    lineage = ancestries(page)
     zones = [ancestry.zone for ancestry in lineage]
-    prose = [len(block.text) * (1 - block.link_share) * (zone != "furniture") for block, zone in zip(blocks, zones)]
-    containers = [_container(block.element) for block in blocks]
-    prose_in = Counter()
-    for container, chars in zip(containers, prose):
-        prose_in[container] += chars
-    richest = max(prose_in, key=prose_in.get, default=None)
-    alike = Counter((container.parent, container.tag, container.names) for container in prose_in)
-    headline, story = _story(page, zones, prose)
-    page_kind = "article" if any("article" in ancestry.tags for ancestry in lineage) else str("content" in zones)
-
+    marked_by = "article" if any("article" in ancestry.tags for ancestry in lineage) else str("content" in zones)
     described = []
-    for place, (block, ancestry, zone, container) in enumerate(zip(blocks, lineage, zones, containers)):
+    for block, ancestry, zone, placement in zip(page.blocks, lineage, zones, _placements(page, zones)):
         n_words = block.text.count(" ") + 1
         cue = _CUES.search(block.text.lower()) if n_words <= _CUE_WORDS else None
-        of_block = (
+        anywhere = (
             f"tag={block.element.tag}",
             f"links={bisect((0.01, 0.4, 0.75), block.link_share)}",
             f"cue={cue and cue.lastgroup}",
-            f"headline={None if story is None else (place > headline) - (place < headline)}",
         )
         in_zone = (
-            f"page={page_kind},{'article' in ancestry.tags}",
+            f"page={marked_by},{'article' in ancestry.tags}",
             f"words={bisect((2, 4, 8, 16, 32), n_words)}",
             f"sentence={block.text[-1] in '.!?'}",
-            f"richest={richest.first <= place < richest.end},{container is richest}",
-            f"prose={bisect((0.1, 0.3, 0.6), prose_in[container] / (prose_in[richest] + 1))}",
-            f"alike={min(alike[container.parent, container.tag, container.names], 3)},{container.tag}",
-            f"story={None if story is None else story.first <= place < story.end},{container is story}",
-            f"continues={place > 0 and container is containers[place - 1]}",
         )
         described.append(
             (
-                *of_block,
-                *(f"{zone}: {feature}" for feature in of_block + in_zone),
+                *anywhere,
+                *(f"{zone}: {feature}" for feature in anywhere + in_zone + placement),
                 *(f"in={tag}" for tag in sorted(ancestry.tags)),
                 *(f"hint={hint}" for hint in sorted(ancestry.hints)),
                 f"nearest={ancestry.nearest}",
-                f"zone={zone}",
             )
         )
     return described
 
 
+def _placements(page: Page, zones: list[str]) -> Iterator[tuple[str, ...]]:
+    """How each block lies to the headline, to the text that follows that, and to the container with the most prose."""
+    blocks = page.blocks
+    prose = [_prose(block) if zone in ("content", "unmarked") else 0 for block, zone in zip(blocks, zones)]
+    containers = [_container(block.element) for block in blocks]
+    prose_in, prose_as, links_in = Counter(), Counter(), Counter()
+    for block, container, chars in zip(blocks, containers, prose):
+        prose_in[container] += chars
+        prose_as[block.element.tag, block.element.names] += chars
+        links_in[container] += block.link_share > 0.5
+    richest, usual = (max(chars, key=chars.get, default=None) for chars in (prose_in, prose_as))
+    # Comments and teasers are records: siblings of one size that begin alike.
+    shapes = {one: (*_kind(one), one.end - one.first, blocks[one.first].inner.tag) for one in prose_in}
+    alike = Counter(shapes.values())
+    headline, story = _story(page, zones, prose)
+    following = (containers[place] for place in range(headline + 1, len(blocks)) if prose[place] > _OPENING_CHARS)
+    opening = next(following, richest) if story else richest
+
+    for place, (block, container) in enumerate(zip(blocks, containers)):
+        to_richest, to_story, to_opening = (_relation(place, container, one) for one in (richest, story, opening))
+        is_wrapped = container not in (block.element, block.element.parent)
+        yield (
+            f"headline={story and (place > headline) - (place < headline)}",
+            f"story={to_story}",
+            f"richest={to_richest},{to_story}",
+            f"opening={to_opening},{to_story}",
+            f"wrapped={is_wrapped},{block.element.tag}",
+            f"usual={(block.element.tag, block.element.names) == usual},{container is richest}",
+            f"prose={bisect((0.1, 0.3, 0.6), prose_in[container] / (prose_in[richest] + 1))}",
+            f"alike={min(alike[shapes[container]], 3)}",
+            f"begins={blocks[container.first].inner.tag},{container is opening}",
+            f"container={container.tag if container is not opening else None}",
+            f"peers={links_in[container] > 0},{blocks[container.first].text.count(' ') < 3}",
+            f"continues={place > 0 and container is containers[place - 1]}",
+        )
+
+
+def _prose(block: Block) -> float:
+    """The characters outside links, and a bonus for being marked as a paragraph."""
+    return (len(block.text) + _OPENING_CHARS * (block.element.tag == "p")) * (1 - block.link_share)
+
+
+def _kind(element: Element) -> tuple:
+    """Equal for siblings that are written alike."""
+    return element.parent, element.tag, element.names
+
+
+def _relation(place: int, container: Element, element: Element | None) -> str:
+    """Where the block at ``place``, with that ``container``, lies with respect to ``element``."""
+    if element is None:
+        return "none"
+    if container is element:
+        return "child"
+    if element.first <= place < element.end:
+        return "inside"
+    return "twin" if _kind(container) == _kind(element) else "outside"
+
+
 def _container(element: Element) -> Element:
     """The element in which a block has its peers, looking past lists, quotations and single wrappers."""
     while element.parent and (element.end - element.first <= 1 or element.tag in ("ul", "ol", "blockquote")):
@@ -131,7 +182,7 @@ def _container(element: Element) -> Element:
 
 
 def _story(page: Page, zones: list[str], prose: list[float]) -> tuple[int, Element | None]:
-    """The place of the headline, and the innermost element around it with a fair part of the prose."""
+    """The place of the headline, and the innermost element around it that holds the beginning of an article."""
 
     def promise(place: int) -> tuple[bool, bool, bool]:
         block = page.blocks[place]
@@ -142,7 +193,7 @@ def _story(page: Page, zones: list[str], prose: list[float]) -> tuple[int, Eleme
     if headline is None or not any(promise(headline)[1:]):
         return 0, None
     before = [0, *accumulate(chars * (place != headline) for place, chars in enumerate(prose))]
-    story = page.blocks[headline].element
-    while story.parent and 10 * (before[story.end] - before[story.first]) <= before[-1]:
+    story, enough = page.blocks[headline].element, min(before[-1] / 10, _OPENING_CHARS)
+    while story.parent and before[story.end] - before[story.first] <= enough:
         story = story.parent
     return headline, story

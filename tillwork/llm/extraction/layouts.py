@@ -1,14 +1,20 @@
 """Labelled pages in many common layouts, filled with made-up words.
 
 They let the model start without hand-labelled pages. A page marks its parts with semantic tags, with
-telling class names, or not at all, so that the model learns to use each kind of evidence.
+telling class names, or not at all, and may lack English stock phrases. The model thus learns to use
+each kind of evidence without depending on any.
 """
 
+from collections.abc import Callable
 from random import Random
+from typing import TypeVar
 
 from tillwork.llm.extraction.features import HINTS
 
+Option = TypeVar("Option")
+
 _SYLLABLES = "ka lo mi ren tu sa vel or an de pri gu".split()
+_WORDS = [head + tail for head in _SYLLABLES for tail in _SYLLABLES]
 _SEMANTIC_TAGS = {
     **{"content": "article", "menu": "nav", "header": "header", "footer": "footer"},
     **{"sidebar": "aside", "related": "aside", "form": "form"},
@@ -24,37 +30,39 @@ def practice_page(seed: int) -> tuple[str, str]:
 class _PageWriter:
     def __init__(self, seed: int) -> None:
         self._random = Random(seed)
-        self._markup = self._pick("semantic", "named", "bare")
+        self._markup = self._pick("semantic", "named", "bare", "bare")
+        self._is_english = self._chance(0.4)
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        article = self._article()
-        column = article + self._some(0.3, self._share, self._advert, self._related, self._form)
+        column = self._article() + self._some(0.2, self._share, self._advert, self._related, self._form, self._aside)
         column += self._some(0.5, self._comments)
         if self._chance(0.5):
-            column = f"<main>{column}</main>" if self._markup == "semantic" else self._part("content", column)
+            column = self._pick(f"<main>{column}</main>", f"<div>{column}</div>", self._named("content", column))
         columns = [column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
         frame = self._pick("{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>")
-        above = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu)
-        above += self._some(0.4, self._advert)
-        below = self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        above = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert, self._aside)
+        below = self._some(0.25, self._aside, self._notice) + self._some(0.8, self._footer)
         return f"<html><head><title>{self.main_text[0]}</title></head><body>{above}{frame.format(*columns)}{below}"
 
     def _article(self) -> str:
-        head = self._main(self._pick("h1", "h1", "h1", "h2"), self._line(2, 10)) if self._chance(0.85) else ""
-        head += self._some(0.3, self._byline)
-        if self._chance(0.25):
+        head = self._main(self._pick("h1", "h1", "h1", "h2"), self._line(2, 10)) if self._chance(0.8) else ""
+        head += self._some(0.3, self._byline) + self._some(0.1, lambda: self._main("p", self._line(8, 30)))
+        if self._chance(0.2):
             head = self._part("header", head)
-        section = self._pick("{}", "{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>")
+        section = self._pick("{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>", '<div class="c">{}</div>')
         paragraph = self._pick("p", "p", "p", "p", "p", "div", "br")
         sections = [
-            section.format("".join(self._passage(paragraph) for _ in range(self._random.randint(1, 6))))
-            + self._some(0.1, self._advert, self._related, self._form, self._share)
+            section.format("".join(self._passage(paragraph) for _ in range(self._random.randint(1, 5))))
+            + self._some(0.08, self._advert, self._related, self._form, self._share)
             for _ in range(self._random.randint(1, 3))
         ]
-        body = self._pick("{}", "{}", "<div>{}</div>").format("".join(sections))
-        return self._part("content", head + body + self._some(0.12, self._footer, self._comments))
+        whole = head + self._pick("{}", "{}", "<div>{}</div>").format("".join(sections))
+        whole += self._some(0.06, lambda: self._part("footer", self._remark(2, 25, "©")))
+        if self._chance(0.15):
+            return self._pick(whole, f"<main>{whole}</main>")
+        return self._part("content", whole + self._some(0.03 if self._markup == "bare" else 0.2, self._comments))
 
     def _passage(self, paragraph: str) -> str:
         if self._chance(0.8):
@@ -73,33 +81,35 @@ class _PageWriter:
         return f"{marked}<br><br>" if tag == "br" else f"<{tag}>{marked}</{tag}>"
 
     def _comments(self) -> str:
-        heading = self._pick("", "<h2>Comments</h2>", "<h3>3 responses</h3>", f"<h3>{self._words(1, 3)}</h3>")
         layout = self._pick(
-            "<div><b>{} says:</b><p>{}</p></div>",
-            "<div><div><a>{}</a></div><p>{}</p><a>Reply</a></div>",
+            f"<div><b>{{}} {self._phrase('says:', 'wrote:')}</b><p>{{}}</p></div>",
+            f"<div><div><a>{{}}</a></div><p>{{}}</p><a>{self._phrase('Reply')}</a></div>",
+            f"<li><div>{{}} {self._phrase('2 days ago')}</div><div>{{}}</div></li>",
             "<div><span>{}</span><p>{}</p></div>",
-            "<li><div>{} 2 days ago</div><div>{}</div></li>",
             "<article><h4>{}</h4><p>{}</p></article>",
-            "<div><p>{} {}</p></div>" if heading or self._markup != "bare" else "<div>{} wrote:<p>{}</p></div>",
+            *("<div><p>{} {}</p></div>", "<p>{} {}</p>", "<li>{} {}</li>"),
         )
-        entries = (layout.format(self._words(1, 2), self._line(3, 70)) for _ in range(self._random.randint(1, 6)))
-        return self._part("comments", heading + "".join(entries))
+        entries = (layout.format(self._words(1, 2), self._line(3, 90)) for _ in range(self._random.randint(1, 5)))
+        return self._part("comments", self._heading("Comments", "3 responses") + "".join(entries))
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._line(8, 60)}</p>"
-        return self._part("sidebar", self._pick(about, "") + self._links() + self._some(0.3, self._advert, self._form))
+        about = self._some(0.5, lambda: self._heading("About") + self._remark(8, 70))
+        return self._part("sidebar", about + self._some(0.7, self._links) + self._some(0.2, self._advert, self._form))
+
+    def _aside(self) -> str:
+        return self._part(self._pick("advert", "notice", "sidebar", "footer"), self._remark(4, 30))
 
     def _header(self) -> str:
         name = self._pick("<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>").format(self._words(1, 3))
-        return self._part("header", name + self._pick("", f"<p>{self._line(3, 12)}</p>") + self._some(0.5, self._menu))
+        return self._part("header", name + self._pick("", self._remark(3, 12)) + self._some(0.5, self._menu))
 
     def _footer(self) -> str:
-        note = self._pick("© {}", "<p>© {}</p>", "<p>{}</p>", "<p>{} All rights reserved.</p>")
-        return self._part("footer", self._some(0.4, self._links) + note.format(self._line(2, 30)))
+        note = self._remark(2, 30, self._pick("©", self._phrase("All rights reserved.")))
+        return self._part("footer", self._some(0.4, self._links) + note)
 
     def _notice(self) -> str:
-        layout = self._pick("<p>We use cookies. {}</p><button>OK</button>", "{} <a>OK</a>", "<p>{}</p>")
-        return self._part("notice", layout.format(self._line(5, 28)))
+        answer = self._pick("<div><button>OK</button></div>", " <a>OK</a>", "")
+        return self._part("notice", self._remark(5, 26, self._phrase("We use cookies.")) + answer)
 
     def _advert(self) -> str:
         layouts = ["<a>{}</a>", "Sponsored: {}", "<p>Advertisement</p><p><a>{}</a></p>"]
@@ -107,16 +117,15 @@ class _PageWriter:
         return self._part("advert", self._pick(*layouts, *plain).format(self._line(3, 28)))
 
     def _form(self) -> str:
-        fields = f"<label>{self._words(1, 2)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._part("form", f"<form><p>{self._pick('Subscribe ', '')}{self._line(3, 20)}</p>{fields}</form>")
+        fields = f"<div><label>{self._words(1, 2)}</label><input><button>{self._words(1, 2)}</button></div>"
+        return self._part("form", f"<form>{self._remark(3, 20, self._phrase('Subscribe'))}{fields}</form>")
 
     def _related(self) -> str:
-        heading = self._pick("", "<h2>Related</h2>", "<h3>You may also like</h3>", f"<h3>{self._words(1, 3)}</h3>")
-        return self._part("related", heading + self._links(10))
+        return self._part("related", self._heading("Related", "You may also like") + self._links(10))
 
     def _byline(self) -> str:
         layouts = ["<a>{}</a>, 1 May", "<time>{}</time>", *([] if self._markup == "bare" else ["By {}"])]
-        return self._part("meta", self._pick(*layouts).format(self._words(2, 3)))
+        return self._part(self._pick("meta", "meta", "footer"), self._pick(*layouts).format(self._words(2, 3)))
 
     def _share(self) -> str:
         return self._part("meta", self._pick("Share: ", "") + self._links())
@@ -125,30 +134,46 @@ class _PageWriter:
         return self._part("menu", self._links())
 
     def _links(self, most_words: int = 2) -> str:
-        around, item = self._pick(("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<p>{}</p>"))
-        links = (f"<a>{self._line(1, most_words)}</a>" for _ in range(self._random.randint(2, 6)))
+        around, item = self._pick(("<ul>{}</ul>", "<li>{}</li>"), ("<div>{}</div>", "{} | "), ("{}", "<p>{}</p>"))
+        links = (f"<a>{self._line(1, most_words)}</a>" for _ in range(self._random.randint(2, 4)))
         return around.format("".join(map(item.format, links)))
 
     def _part(self, hint: str, inside: str) -> str:
         if self._markup == "semantic" and hint in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[hint]}>{inside}</{_SEMANTIC_TAGS[hint]}>"
-        name = f"c{self._random.randrange(99)}" if self._markup == "bare" else self._pick(*HINTS[hint].split())
+        return self._named(hint, inside)
+
+    def _named(self, hint: str, inside: str) -> str:
+        name = self._pick(*HINTS[hint].split())
+        if self._markup == "bare" or self._chance(0.1):
+            name = self._pick("", f"c{self._random.randrange(99)}")
+        if self._chance(0.15):
+            return f'<table><tr><td class="{name}">{inside}</table>'
         tag = self._pick("div", "div", "div", "section")
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
+    def _heading(self, *phrases: str) -> str:
+        return self._pick("", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>").format(self._phrase(*phrases))
+
+    def _remark(self, fewest: int, most: int, opening: str = "") -> str:
+        layout = self._pick("{}", "{}", "<p>{}</p>", "<p>{}</p>", "<small>{}</small>", "<blockquote>{}</blockquote>")
+        return layout.format(f"{opening} {self._line(fewest, most)}")
+
+    def _phrase(self, *in_english: str) -> str:
+        return self._pick(*in_english) if self._is_english else self._words(1, 3)
+
     def _line(self, fewest: int, most: int) -> str:
         text = self._words(fewest, most)
         return text + "." * self._chance(0.85 if len(text) > 60 else 0.5)
 
     def _words(self, fewest: int, most: int) -> str:
-        heads, tails = (self._random.choices(_SYLLABLES, k=n) for n in [self._random.randint(fewest, most)] * 2)
-        return " ".join(map(str.__add__, heads, tails)).capitalize()
+        return " ".join(self._random.choices(_WORDS, k=self._random.randint(fewest, most))).capitalize()
 
-    def _some(self, chance: float, *parts) -> str:
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
 
-    def _pick(self, *options):
+    def _pick(self, *options: Option) -> Option:
         return self._random.choice(options)

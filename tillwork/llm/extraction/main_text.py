@@ -32,7 +32,7 @@ def train_extractor(
     label_column: str | None = None,
     max_pages: int = 200,
     max_page_bytes: int = 200_000,
-    practice_pages: int = 600,
+    practice_pages: int = 800,
 ) -> RandomField:
     """Fit the model on a sample of ``pages`` and on ``practice_pages`` in built-in layouts.
 
