@@ -99,7 +99,7 @@ def test_search_conditions_reach_the_files(spark, small_dir):
 
 def test_a_long_chain_is_joined_in_few_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(None) or materialize(rows))
+    monkeypatch.setattr(components, "materialize", lambda rows, **how: passes.append(None) or materialize(rows, **how))
     chain = random.Random(1).sample(range(1, 501), 500)
     links = [*zip(chain, chain[1:]), (900, 901), (901, 900), (950, 950), (960, None)]
     roots = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
