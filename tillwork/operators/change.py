@@ -90,7 +90,9 @@ def run_change(
     """
     name = operator.__name__
     delivered = {feed: read_table(spark, data_dir, feed) for feed in feeds}
-    step = f"{name} {settings} {batch or content_version(*delivered.values())}"
+    if batch is None and output_dir is not None:
+        batch = content_version(*delivered.values())
+    step = f"{name} {settings} {batch}"
     warehouse = Warehouse(spark, output_dir)
     latest = warehouse.latest()
     base = warehouse.release(latest.marks[step] - 1) if step in latest.marks else latest

@@ -1,14 +1,14 @@
 """Primary and foreign keys, enforced on rows that are about to be added."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.keys import with_orphan_flag
 from tillwork.operators.outcomes import BAD_TYPE, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
-from tillwork.plans.joins import splittable, with_match
+from tillwork.plans.joins import splittable, union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import GENERATIONS, Table
@@ -24,8 +24,7 @@ class Admission:
 
     @property
     def loaded(self) -> DataFrame:
-        keyed = F.col("well_typed") & F.col("id").isNotNull()
-        return self.incoming.where(keyed).join(self.refused.where(keyed).select("id"), "id", "left_anti")
+        return self.incoming.where(_has_id()).join(self.refused.where(_has_id()).select("id"), "id", "left_anti")
 
 
 def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admission]:
@@ -34,8 +33,7 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admiss
     An id must be new and occur once. Foreign keys must name stored or loaded rows, so a refused
     parent takes its children along.
     """
-    taken = side_by_side(shop.spark, lambda table: materialize(_taken_ids(shop[table], incoming[table])), incoming)
-    decided = {}
+    taken, decided = _taken_ids(shop, incoming), {}
     for generation in GENERATIONS:
         grown = shop.with_rows({table: splittable(decided[table].loaded.select(table.columns)) for table in decided})
         tables = [table for table in generation if table in incoming]
@@ -43,11 +41,21 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admiss
     return decided
 
 
-def _taken_ids(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def _taken_ids(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """The incoming ids that are repeated or stored. They are few as a rule, so joining them back shuffles nothing."""
-    counts = rows.where(F.col("well_typed") & F.col("id").isNotNull()).groupBy("id").count()
-    repeated = counts.where(F.col("count") > 1).select("id")
-    return repeated.union(stored.select("id").join(counts.where(F.col("count") == 1), "id", "left_semi"))
+
+    def ids(tables: Iterable[DataFrame]) -> DataFrame:
+        return union_all(rows.select(F.lit(number).alias("table"), "id") for number, rows in enumerate(tables))
+
+    key = ["table", "id"]
+    counts = ids(rows.where(_has_id()) for rows in incoming.values()).groupBy(key).count()
+    stored = ids(shop[table] for table in incoming).join(counts.where(F.col("count") == 1), key, "left_semi")
+    taken = materialize(counts.where(F.col("count") > 1).select(key).union(stored))
+    return {table: taken.where(F.col("table") == number).select("id") for number, table in enumerate(incoming)}
+
+
+def _has_id() -> Column:
+    return F.col("well_typed") & F.col("id").isNotNull()
 
 
 def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> Admission:

@@ -9,6 +9,7 @@ from tillwork.operators.change import Change, refusals
 from tillwork.operators.loading.admission import admit
 from tillwork.operators.outcomes import BAD_TYPE, LOADED
 from tillwork.plans.joins import union_all
+from tillwork.plans.parallel import on_all_cores
 from tillwork.plans.scratch import materialize
 from tillwork.schema import SHOP_TABLES, Table, shop_table
 from tillwork.sources.dump import conformed, per_table, read_raw_rows, typed_records
@@ -20,10 +21,10 @@ def bulk_load(shop: Shop, records: DataFrame) -> Change:
 
     The dump is read and parsed once. The report has each record's parsed ``id`` and ``outcome``.
     """
-    known_table = per_table(lambda table: F.lit(table.name))
-    typed = materialize(typed_records(records).withColumn("target", known_table), partition_by="target")
+    # Sorted by table, the records of the other tables are skipped by the Parquet reader.
+    typed = materialize(typed_records(on_all_cores(records).sortWithinPartitions("table_name")))
     incoming = {
-        table: typed.where(F.col("target") == table.name).select("record_id", "well_typed", f"{table.name}.*")
+        table: typed.where(F.col("table_name") == table.name).select("record_id", "well_typed", f"{table.name}.*")
         for table in SHOP_TABLES
     }
     return _load(shop, typed.withColumn("id", per_table(lambda table: F.col(table.name).id)), incoming)

@@ -98,7 +98,8 @@ def cascade(shop: Shop, requests: Requests) -> Change:
 
     The report has one row per affected row, whose ``effect`` is ``requested``, ``cascaded`` or ``retotalled``.
     """
-    requested, gone = {table: ids.toDF("id").distinct() for table, ids in requests.items()}, {}
+    wanted = materialize(union_all(_labelled(ids.toDF("id"), table) for table, ids in requests.items()).distinct())
+    requested, gone = {table: wanted.where(F.col("table_name") == table.name).select("id") for table in requests}, {}
     for generation in GENERATIONS:
         reached = [table for table in generation if table in requested or _lost_parents(table, gone)]
         gone |= side_by_side(shop.spark, lambda table: _going(shop, table, requested.get(table), gone), reached)
@@ -113,9 +114,9 @@ def cascade(shop: Shop, requests: Requests) -> Change:
         retotalled = orders.where("retotalled").select("id", F.lit("retotalled").alias("effect"), "total_amount")
         effects.append(_labelled(retotalled, ORDERS))
     outcome = F.when(F.col("id").isNull(), NULL_KEY).otherwise(UNKNOWN_ID)
-    unmet = {table: ids.join(gone[table], "id", "left_anti") for table, ids in requested.items()}
-    refused = [refusals(ids.withColumn("outcome", outcome), table, "id", ["id"]) for table, ids in unmet.items()]
-    return Change(union_all(effects), replaced=replaced, refused=refused)
+    found = union_all(_labelled(rows.select("id"), table) for table, rows in gone.items())
+    unmet = wanted.join(found, wanted.columns, "left_anti").withColumn("outcome", outcome)
+    return Change(union_all(effects), replaced=replaced, refused=[refusals(unmet, F.col("table_name"), "id", ["id"])])
 
 
 def _look_up(shop: Shop, table: Table, ids: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Independent Spark actions, submitted side by side."""
+"""Keeping all cores busy when the work comes in few pieces."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,3 +23,9 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Rows with costly work ahead, dealt out anew only if they are so few that cores would stand idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

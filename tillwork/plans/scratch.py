@@ -36,13 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillwork-{label}-{uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame,
-    spark: SparkSession | None = None,
-    *,
-    replacing: DataFrame | None = None,
-    partition_by: str | None = None,
-) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into an intermediate table and read that, in ``spark`` if given.
 
     This cuts the lineage and survives lost executors. Spark also learns the true size, so a later
@@ -52,7 +46,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     own_folder = new_folder(spark, "scratch")
-    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(own_folder, mode="errorifexists")
     system, made = files.locate(spark, own_folder)
     system.deleteOnExit(made)
     _made_in_scope.get([]).append((system, made))
