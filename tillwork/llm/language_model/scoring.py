@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.llm.batches import in_chunks, share
 from tillwork.llm.chains import Chains, Weights
 from tillwork.llm.language_model.training import train, unpack
-from tillwork.llm.language_model.vocabulary import ENCODED, Vocabulary, count_tokens, summarize
+from tillwork.llm.language_model.vocabulary import CHUNK_BYTES, ENCODED, Vocabulary, count_tokens, summarize
 from tillwork.llm.text import or_empty
 from tillwork.plans.scratch import materialize
 
@@ -64,7 +64,7 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(rows.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
+        for batch in in_chunks(batches, "text", 2 * CHUNK_BYTES):
             carried = {"doc_id": batch["doc_id"], "held_out": batch["held_out"]}
             yield pa.record_batch(carried | shared.value.encode(batch["text"]))
 
@@ -74,7 +74,7 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _likelihoods(encoded: DataFrame, model: Weights) -> DataFrame:
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "symbols"):
+        for batch in in_chunks(batches, "symbols", CHUNK_BYTES):
             log_symbols = Chains(*unpack(batch["symbols"])).log_totals(model) / math.log(10)
             yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(log_symbols))
 

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillwork.llm.batches import expand, offsets_of, portions
+from tillwork.llm.batches import expand, in_chunks, offsets_of, portions
 from tillwork.llm.chains import Chains, Weights
-from tillwork.llm.language_model.vocabulary import SYMBOL_TYPE
+from tillwork.llm.language_model.vocabulary import CHUNK_BYTES, SYMBOL_TYPE
 
 _STRETCH_TOKENS = 1024
-_TOKENS_AT_ONCE = 400_000
+_TOKENS_AT_ONCE = 250_000
 
 _NEIGHBOUR_KINDS = 24
 _CLUSTERING_STEPS = 20
@@ -57,7 +57,7 @@ def _summed(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
+        for batch in in_chunks(batches, "symbols", CHUNK_BYTES):
             add(total, *unpack(batch["symbols"]))
         used = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch([used, *total[used].T], names=["event", *columns])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwork.llm.batches import Words, as_binary, in_chunks, offsets_of, split_words
 from tillwork.plans.scratch import materialize
 
+CHUNK_BYTES = 2 << 20
 SYMBOL_TYPE = np.dtype("<u2")
 ENCODED = "symbols binary, n_tokens long, log_counts double, log_within_class double, unlisted array<string>"
 
@@ -71,7 +72,7 @@ def count_tokens(training: DataFrame) -> DataFrame:
     """``(token, count)`` over all of the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
+        for batch in in_chunks(batches, "text", 2 * CHUNK_BYTES):
             tokens = _tokens(batch["text"])
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
