@@ -97,6 +97,8 @@ def frequent_products(shop: Shop, one_in: int = 500) -> DataFrame:
         lines.withColumn("group", group)
         .groupBy("group")
         .agg(F.count("*").alias("lines"), sketch)
+        # Without a key, an empty partition would yield an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(F.sum("lines").alias("lines"), leaders.alias("leaders"))
         .select("lines", F.inline("leaders"))
         .where(F.col("count") * (4 * one_in) >= F.col("lines") * 3)
