@@ -34,14 +34,15 @@ NOTHING_IS_SMALL = {
 
 
 @pytest.mark.usefixtures("split_groups")
-def test_scans_carry_values_over_slices_that_have_none(spark):
+@pytest.mark.parametrize("hot", [1, None])
+def test_scans_carry_values_over_slices_that_have_none(spark, hot):
     values = [5 if step in (3, 4, 310) else None for step in range(400)]
-    rows = [(key, step, value) for key, length in [(1, 400), (2, 6)] for step, value in enumerate(values[:length])]
+    rows = [(key, step, value) for key, length in [(hot, 400), (2, 6)] for step, value in enumerate(values[:length])]
     sequences = Sequences.of(spark.createDataFrame(rows, "key int, step int, value int"), "key", "step")
     assert max(size for *_, size in rows_of(sequences.frame.groupBy("key", "_slice").count())) < 100
 
     scanned = sequences.scan(total=Total(F.col("value")), before=Previous(F.col("value")), after=Next(F.col("step")))
-    totals, last = list(accumulate(value or 0 for value in values)), {1: 399, 2: 5}
+    totals, last = list(accumulate(value or 0 for value in values)), {hot: 399, 2: 5}
     expected = [
         (key, step, value, totals[step], 5 if step > 3 else None, step + 1 if step < last[key] else None)
         for key, step, value in rows

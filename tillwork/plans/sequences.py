@@ -96,7 +96,7 @@ class Next:
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each non-null ``key``, ascending by ``order`` (nulls first), which must not tie."""
+    """The rows of each ``key``, null included, ascending by ``order`` (nulls first), which must not tie."""
 
     frame: DataFrame
     key: str
@@ -126,7 +126,7 @@ class Sequences:
         return replace(self, frame=self.frame.where(condition))
 
     def join(self, per_key: DataFrame) -> Sequences:
-        """Keep the keys in ``per_key`` and add its columns."""
+        """Keep the non-null keys in ``per_key`` and add its columns."""
         joined = self.frame.join(per_key, self.key)
         # A later scan would otherwise settle for the join's partitioning, with a heavy key in one piece.
         return replace(self, frame=joined.repartition(self.key, _SLICE) if _SLICE in joined.columns else joined)
@@ -140,9 +140,10 @@ class Sequences:
         part = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         results = {name: s.combined(s.inside(part), F.col("_carried")[name]) for name, s in scans.items()}
         # At most two rows per cut, and there are fewer cuts than shuffle partitions.
-        carried = F.broadcast(self._carried(scans))
-        scanned = self.frame.join(carried, [self.key, _SLICE], "left").withColumns(results)
-        return replace(self, frame=scanned.drop("_carried"))
+        carried = F.broadcast(self._carried(scans).toDF("_for_key", "_for_slice", "_carried"))
+        same_slice = F.col(self.key).eqNullSafe(F.col("_for_key")) & (F.col(_SLICE) == F.col("_for_slice"))
+        scanned = self.frame.join(carried, same_slice, "left").withColumns(results)
+        return replace(self, frame=scanned.drop(*carried.columns))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row for each slice of a key that has several."""
