@@ -32,6 +32,7 @@ SPOILED = {
     Rule.MANY_ELLIPSES: GOOD.replace(".\n", "... \n"),
     Rule.UNDECODABLE: GOOD.replace("é", "�"),
     Rule.ABUSIVE: GOOD + " You stupid, worthless IDIOT!",
+    Rule.TOXIC_TERMS: GOOD + " Zorg, zorg and ZORG!",
 }
 
 
@@ -53,7 +54,7 @@ def test_each_rule_sets_its_bit_and_a_limit_itself_passes(spark):
     at_limits = [GOOD, prose(0, 50), GOOD.replace(" ", "# ", 24), GOOD + " Take out the trash."]
     rows = [(rule.value, text, None) for rule, text in SPOILED.items()] + [(0, text, None) for text in at_limits]
     assert set(SPOILED) == set(FAILS) == set(Rule)
-    for meant, failures in rows_of(build_ledger(frame(spark, rows, DOCUMENTS)), "doc_id", "failures"):
+    for meant, failures in rows_of(build_ledger(frame(spark, rows, DOCUMENTS), ["zorg"]), "doc_id", "failures"):
         assert failures & meant if meant else failures == 0, (Rule(meant), Rule(failures))
 
 
@@ -74,13 +75,15 @@ def stored(spark):
         Rule.MOSTLY_BULLETS,
         Rule.MOSTLY_BULLETS | Rule.FEW_STOP_WORDS,
         Rule.TOO_SHORT | Rule.MANY_SYMBOLS,
+        Rule.TOXIC_TERMS,
     ]
     return frame(spark, [(10**i, bits.value) for i, bits in enumerate(failures)], "n_words long, failures long")
 
 
 def test_policies_decide_from_the_bits_alone(stored):
-    assert [kept for _, kept in rows_of(apply_policy(stored), "n_words", "kept")] == [1, 0, 0, 1, 0, 0]
-    assert_rows(compare_policies(stored, POLICIES.values()), [(1, 4, 11_101), (2, 3, 1_101), (3, 2, 1_001)])
+    assert [kept for _, kept in rows_of(apply_policy(stored), "n_words", "kept")] == [1, 0, 0, 1, 0, 0, 0]
+    kept_by_version = [(1, 5, 1_011_101), (2, 4, 1_001_101), (3, 3, 1_001_001), (4, 2, 1_001)]
+    assert_rows(compare_policies(stored, POLICIES.values()), kept_by_version)
 
 
 def test_ablation(stored):
@@ -90,6 +93,7 @@ def test_ablation(stored):
         ("many_symbols", 1, 0, 0, "too_short"),
         ("mostly_bullets", 2, 1, 10_000, ""),
         ("too_short", 2, 1, 10, ""),
+        ("toxic_terms", 1, 1, 1_000_000, ""),
     ]
 
 

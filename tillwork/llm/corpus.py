@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork import files
 from tillwork.llm.text import or_empty
+from tillwork.sources.warehouse import no_rows
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, toxic)`` from the table ``labels``; no rows for a corpus that has none."""
+    if not files.exists(spark, f"{data_dir}/labels.parquet"):
+        return no_rows(spark, "doc_id long, toxic int")
+    return read_corpus(spark, data_dir, "labels").select("doc_id", "toxic")
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """``(doc_id, text)`` alone, with a null text as an empty one."""
     return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

@@ -1,4 +1,4 @@
-"""Jobs over a folder with the tables ``documents``, ``pages`` and ``conversations``."""
+"""Jobs over a folder with the tables ``documents``, ``pages`` and ``conversations``, and perhaps ``labels``."""
 
 import os
 from pathlib import Path
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillwork.llm import mixing, near_duplicates, packing
 from tillwork.llm.chat.schemas import canonical_turns, records_of
 from tillwork.llm.chat.template import format_chats
-from tillwork.llm.corpus import read_corpus
+from tillwork.llm.corpus import read_corpus, read_labels
 from tillwork.llm.extraction.main_text import extract_main_text, train_extractor
 from tillwork.llm.fingerprints import fingerprint, neighbour_counts
 from tillwork.llm.language_model.scoring import score_documents
 from tillwork.llm.licenses.scan import scan_licenses
 from tillwork.llm.quality import ledger
 from tillwork.llm.quality.rules import CURRENT, MINIMAL, POLICIES
+from tillwork.llm.quality.toxic_terms import learn_toxic_terms
 from tillwork.llm.secrets.scan import SHAPES, scan_secrets
 from tillwork.llm.simhash import as_hex
 from tillwork.plans.joins import splittable
@@ -96,7 +97,7 @@ def judge_quality(spark: SparkSession, data_dir: str, policy_version: int = CURR
 
     ``base_failed`` marks the documents that even the most lenient policy rejects.
     """
-    stored = materialize(ledger.build_ledger(read_corpus(spark, data_dir)))
+    stored = materialize(_quality_ledger(spark, data_dir))
     return ledger.apply_policy(stored, POLICIES[policy_version]).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~MINIMAL.keeps(F.col("failures"))).alias("base_failed"),
@@ -106,7 +107,12 @@ def judge_quality(spark: SparkSession, data_dir: str, policy_version: int = CURR
 
 def ablate_quality_rules(spark: SparkSession, data_dir: str, policy_version: int = CURRENT.version) -> DataFrame:
     """Tell for each quality rule how many documents fail it, and what dropping it would bring back."""
-    return ledger.ablate(ledger.build_ledger(read_corpus(spark, data_dir)), POLICIES[policy_version])
+    return ledger.ablate(_quality_ledger(spark, data_dir), POLICIES[policy_version])
+
+
+def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = read_corpus(spark, data_dir)
+    return ledger.build_ledger(documents, learn_toxic_terms(documents, read_labels(spark, data_dir)))
 
 
 def pack_documents(

@@ -4,7 +4,7 @@ Measuring texts is the only costly step. Once the ledger is stored, trying anoth
 a rule is worth reads one integer per document. Everything runs in built-in Spark functions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,17 @@ from tillwork.llm.quality.rules import CURRENT, FAILS, Policy, Rule
 from tillwork.llm.text import evaluated_once, or_empty
 
 
-def build_ledger(documents: DataFrame) -> DataFrame:
+def build_ledger(documents: DataFrame, toxic_terms: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, all measurements and ``failures``, the bits of the failed rules, for each row of ``(doc_id, text)``.
 
+    ``toxic_terms`` are lower-case words, listed by hand or learned from labels. With none, their rule always passes.
+
     A null, empty or blank text measures zero throughout and is too short. A measurement exactly at a
     rule's limit passes. Every row is judged alone and whole, also if it is very long, repeats or has a
     null id. Other columns are ignored.
     """
-    return _evaluated(documents, F.col("doc_id").cast("long")).select("doc_id", "measurements.*", "failures")
+    judged = _evaluated(documents, F.col("doc_id").cast("long"), toxic_terms)
+    return judged.select("doc_id", "measurements.*", "failures")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -32,9 +35,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
 
 
-def keep_good(documents: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+def keep_good(documents: DataFrame, policy: Policy = CURRENT, toxic_terms: Sequence[str] = ()) -> DataFrame:
     """The rows that ``policy`` keeps, with all their columns. They are judged as in :func:`build_ledger`."""
-    judged = _evaluated(documents, F.struct("*").alias("document"))
+    judged = _evaluated(documents, F.struct("*").alias("document"), toxic_terms)
     return judged.where(policy.keeps(F.col("failures"))).select("document.*")
 
 
@@ -66,8 +69,8 @@ def compare_policies(ledger: DataFrame, policies: Iterable[Policy]) -> DataFrame
     return _histogram(ledger).select("*", F.inline(F.array(*verdicts))).groupBy("policy_version").agg(*totals)
 
 
-def _evaluated(documents: DataFrame, carried: Column) -> DataFrame:
-    measured = documents.select(carried, evaluated_once(measure(or_empty("text"))).alias("measurements"))
+def _evaluated(documents: DataFrame, carried: Column, toxic_terms: Sequence[str]) -> DataFrame:
+    measured = documents.select(carried, evaluated_once(measure(or_empty("text"), toxic_terms)).alias("measurements"))
     bits = (fails(F.col("measurements")).cast("long") * rule.value for rule, fails in FAILS.items())
     return measured.withColumn("failures", sum(bits))
 

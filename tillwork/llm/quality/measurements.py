@@ -1,6 +1,6 @@
 """The counts that quality rules look at, computed within each row by built-in Spark functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,25 +26,30 @@ _WINDOW_WORDS = 3
 _PLACE_BITS = 31
 
 
-def measure(text: Column) -> Column:
+def terms_of(text: Column) -> Column:
+    """The runs of letters in lower case, which is how word lists spell their entries."""
+    return words(F.lower(text), r"\p{L}+")
+
+
+def measure(text: Column, toxic_terms: Sequence[str] = ()) -> Column:
     """A struct of counts over the whole of ``text``, which is not null."""
     parts = F.struct(
         words(text).alias("words"),
-        words(F.lower(text), r"\p{L}+").alias("terms"),
+        terms_of(text).alias("terms"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
-    return let(parts, lambda split: _counts(text, split["words"], split["terms"], split["lines"]))
+    return let(parts, lambda split: _counts(text, split["words"], split["terms"], split["lines"], toxic_terms))
 
 
-def _counts(text: Column, all_words: Column, terms: Column, lines: Column) -> Column:
+def _counts(text: Column, all_words: Column, terms: Column, lines: Column, toxic_terms: Sequence[str]) -> Column:
     def chars(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
     def trails_off(line: Column) -> Column:
         return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)).rlike(r"(\.\.\.|…)\z")
 
-    def terms_among(listed: list[str]) -> Column:
-        return F.size(F.filter(terms, lambda term: term.isin(listed)))
+    def terms_among(listed: Sequence[str]) -> Column:
+        return F.size(F.filter(terms, lambda term: term.isin(list(listed))))
 
     counts = {
         "n_words": F.size(all_words),
@@ -60,6 +65,7 @@ def _counts(text: Column, all_words: Column, terms: Column, lines: Column) -> Co
         "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_stop_words": terms_among(STOP_WORDS),
         "n_abusive_words": terms_among(ABUSIVE_WORDS),
+        "n_toxic_terms": terms_among(toxic_terms),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*[-*•‣◦▪]\s"))),
         "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
         "n_undecodable": F.length(text) - F.length(F.replace(text, F.lit("�"))),

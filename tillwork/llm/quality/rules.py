@@ -25,6 +25,7 @@ class Rule(IntFlag):
     MANY_ELLIPSES = 1 << 11
     UNDECODABLE = 1 << 12
     ABUSIVE = 1 << 13
+    TOXIC_TERMS = 1 << 14
 
 
 # When each rule fails, given a text's measurements. Most limits follow Rae et al., "Scaling Language Models" (2021).
@@ -43,6 +44,7 @@ FAILS: dict[Rule, Callable[[Column], Column]] = {
     Rule.MANY_ELLIPSES: lambda m: m.n_ellipsis_lines > 0.3 * m.n_lines,
     Rule.UNDECODABLE: lambda m: m.n_undecodable > 0.01 * m.word_chars,
     Rule.ABUSIVE: lambda m: m.n_abusive_words > F.greatest(0.005 * m.n_words, F.lit(1)),
+    Rule.TOXIC_TERMS: lambda m: m.n_toxic_terms > F.greatest(0.01 * m.n_words, F.lit(1)),
 }
 
 
@@ -74,6 +76,7 @@ _MALFORMED = (
 
 MINIMAL = Policy(1, hard=Rule.TOO_SHORT | Rule.REPEATED_PHRASES)
 WELL_FORMED = Policy(2, hard=MINIMAL.hard | _MALFORMED, soft=_MATTERS_OF_STYLE, tolerated=1)
-CURRENT = Policy(3, hard=WELL_FORMED.hard | Rule.ABUSIVE, soft=_MATTERS_OF_STYLE, tolerated=1)
+CIVIL = Policy(3, hard=WELL_FORMED.hard | Rule.ABUSIVE, soft=_MATTERS_OF_STYLE, tolerated=1)
+CURRENT = Policy(4, hard=CIVIL.hard | Rule.TOXIC_TERMS, soft=_MATTERS_OF_STYLE, tolerated=1)
 
-POLICIES = {policy.version: policy for policy in (MINIMAL, WELL_FORMED, CURRENT)}
+POLICIES = {policy.version: policy for policy in (MINIMAL, WELL_FORMED, CIVIL, CURRENT)}
