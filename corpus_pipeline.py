@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.cli import main
-from tillwork.llm.corpus import read_corpus
+from tillwork.llm.corpus import read_corpus, read_labels
 from tillwork.llm.jobs import END_ID, SOURCE_WEIGHTS, default_tokenizer
 from tillwork.llm.mixing import cycled_weights, mix
 from tillwork.llm.near_duplicates import drop_near_duplicates
 from tillwork.llm.packing import pack
 from tillwork.llm.quality.ledger import keep_good
+from tillwork.llm.quality.toxic_terms import learn_toxic_terms
 from tillwork.llm.secrets.scan import redact_secrets
 from tillwork.plans.scratch import scratch_scope
 from tillwork.sources.versions import file_version
@@ -21,8 +22,11 @@ from tillwork.sources.warehouse import Warehouse, Write
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty texts among them."""
-    return keep_good(docs)
+    """Drop the documents that the current quality policy rejects, null and empty texts among them.
+
+    If ``sf_dir`` has ``labels``, they teach the rules which terms are toxic.
+    """
+    return keep_good(docs, toxic_terms=learn_toxic_terms(docs, read_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """
     warehouse = Warehouse(spark, work_dir)
     docs = read_corpus(spark, sf_dir)
-    version = file_version(docs)
+    version = file_version(docs, read_labels(spark, sf_dir))
     for name, stage in STAGES:
         with scratch_scope():
             release = warehouse.publish_once(f"{name} {version}", lambda _: {name: Write(stage(spark, docs, sf_dir))})
