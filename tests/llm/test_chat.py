@@ -3,6 +3,7 @@
 import json
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose
@@ -105,9 +106,10 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     ]
 
 
-def test_a_huge_conversation_comes_in_bounded_parts(spark, split_groups):
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_huge_conversation_comes_in_bounded_parts(spark, split_groups, conv_id):
     chat = [(("user", "assistant")[turn % 2], f"é{turn}") for turn in range(2000)]
-    parts = formatted(spark, [(1, turn, *said) for turn, said in enumerate(chat)], part_chars=1000)
+    parts = formatted(spark, [(conv_id, turn, *said) for turn, said in enumerate(chat)], part_chars=1000)
     assert max(len(row[2]) for row in parts) < 1050
     assert [turn for row in parts for turn in row[3]] == chat
     assert "".join(row[4] for row in parts) == "".join(text for _, text in chat[1::2])
@@ -118,5 +120,11 @@ def test_job_loses_no_turn(spark, sample_dir):
     assert rows_of(read) == rows_of(read_corpus(spark, sample_dir, "conversations"), "conv_id", "role", "text")
 
 
+def test_grouping_the_result_by_conversation_moves_no_text_again(spark):
+    turns = frame(spark, [(1, 0, *EXCHANGE[0]), (1, 1, *EXCHANGE[1])], TURNS).withColumn("position", F.lit(0))
+    whole = format_chats(turns).groupBy("conv_id").agg(F.collect_list("text"))
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert formatted(spark, []) == []

@@ -33,20 +33,19 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_chars:
     head = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     written = turns.where(F.col("position").isNotNull()).select(
         "conv_id",
-        F.to_json(F.array("conv_id")).alias("conversation"),
         F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "position").alias("place"),
         head.alias("head"),
         escape(or_empty("text")).alias("body"),
         (or_empty("role") == trained_role).alias("trained"),
     )
     whole = F.concat("head", "body", F.lit(TURN_END))
-    placed = Sequences.of(written, "conversation", "place", "head", "body").scan(end=Total(F.length(whole))).rows
+    placed = Sequences.of(written, "conv_id", "place", "head", "body").scan(end=Total(F.length(whole))).rows
 
     body_end = F.col("end") - len(TURN_END)
     span = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
     parts = (
         placed.withColumn("start", F.col("end") - F.length(whole))
-        .groupBy("conversation", "conv_id", F.floor(F.col("start") / part_chars).alias("part"))
+        .groupBy("conv_id", F.floor(F.col("start") / part_chars).alias("part"))
         .agg(
             F.min("start").alias("origin"),
             F.sort_array(F.collect_list(F.struct("start", whole.alias("text")))).alias("turns"),
