@@ -1,6 +1,9 @@
 """The slang in this file is made up for the tests."""
 
 import re
+from itertools import islice, product
+from random import Random
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ def learned(spark, examples, **options):
     return learn_toxic_terms(documents.withColumn("toxic", F.lit(1)), labels, **options)
 
 
+def rare_words(count):
+    return ["qx" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), count)]
+
+
 def test_a_term_needs_several_different_toxic_texts(spark):
     toxic = [f"{i} the Grümph zorg" for i in range(4)] + ["snerk " * 9] * 9 + ["zorg"]
     examples = [*CLEAN, *((text, 1) for text in toxic)]
@@ -30,9 +37,35 @@ def test_a_term_needs_several_different_toxic_texts(spark):
 
 
 def test_near_copies_of_a_toxic_text_do_not_list_its_everyday_words(spark):
-    terms = learned(spark, [*CLEAN, *((f"{prose(99)} zorg {i}", 1) for i in range(500))])
+    others = [(f"zorg {i}", 1) for i in range(3)]
+    terms = learned(spark, [*CLEAN, *others, *((f"{prose(99)} zorg {i}", 1) for i in range(500))])
     clean_uses = [term for text, _ in CLEAN for term in re.findall(r"\w+", text) if term in terms]
     assert "zorg" in terms and len(clean_uses) <= 1
+    assert terms == ["zorg"]
+
+
+def test_near_copies_of_a_long_toxic_text_leave_other_toxic_texts_caught(spark):
+    random, long = Random(0), rare_words(2_500)
+    copies = [" ".join(word for word in long if random.random() > 0.01) for _ in range(20)]
+    others = [f"{prose(seed, 60)} zorg zorg" for seed in range(100, 106)]
+    terms = learned(spark, [*CLEAN, *((text, 1) for text in [*copies, *others])])
+    unseen = frame(spark, [(0, prose(200, 60), None), (1, f"{prose(200, 60)} zorg zorg", None)], DOCUMENTS)
+    assert rows_of(keep_good(unseen, toxic_terms=terms), "doc_id") == [(0,)]
+    assert terms == ["zorg"]
+
+
+def test_every_telling_term_is_kept(spark):
+    slang = rare_words(2_500)
+    toxic = [(" ".join(Random(seed).sample(slang, len(slang))), 1) for seed in range(4)]
+    assert learned(spark, [*CLEAN, *toxic]) == slang
+
+
+def test_a_long_list_of_terms_judges_like_a_short_one(spark):
+    toxic = prose(0, 60) + " Zorg, zorg!"
+    rows = [(1, toxic, "a"), (1, toxic, "a"), (1, prose(1, 60) + " zorg", "b"), (None, prose(2), None), (2, None, "a")]
+    documents, many = frame(spark, rows, DOCUMENTS, clashing=True), [*rare_words(12_000), "zorg"]
+    for judge in (build_ledger, keep_good):
+        assert rows_of(judge(documents, toxic_terms=many)) == rows_of(judge(documents, toxic_terms=["zorg"]))
 
 
 def test_odd_labels_and_empty_tables(spark, odd, nothing):

@@ -6,12 +6,17 @@ a rule is worth reads one integer per document. Everything runs in built-in Spar
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.quality.measurements import measure
+from tillwork.llm.quality.measurements import measure, terms_of
 from tillwork.llm.quality.rules import CURRENT, FAILS, Policy, Rule
 from tillwork.llm.text import evaluated_once, or_empty
+from tillwork.plans.joins import splittable
+
+# A longer list of terms would bloat the plan, and is joined as a table. The results are the same.
+_MAX_LITERAL_TERMS = 10_000
 
 
 def build_ledger(documents: DataFrame, toxic_terms: Sequence[str] = ()) -> DataFrame:
@@ -70,9 +75,23 @@ def compare_policies(ledger: DataFrame, policies: Iterable[Policy]) -> DataFrame
 
 
 def _evaluated(documents: DataFrame, carried: Column, toxic_terms: Sequence[str]) -> DataFrame:
-    measured = documents.select(carried, evaluated_once(measure(or_empty("text"), toxic_terms)).alias("measurements"))
     bits = (fails(F.col("measurements")).cast("long") * rule.value for rule, fails in FAILS.items())
-    return measured.withColumn("failures", sum(bits))
+    return _measured(documents, carried, toxic_terms).withColumn("failures", sum(bits))
+
+
+def _measured(documents: DataFrame, carried: Column, toxic_terms: Sequence[str]) -> DataFrame:
+    text = or_empty("text")
+    if len(toxic_terms) <= _MAX_LITERAL_TERMS:
+        return documents.select(carried, evaluated_once(measure(text, toxic_terms)).alias("measurements"))
+
+    digest = F.sha2(text, 256)
+    listed = documents.sparkSession.createDataFrame(pa.table({"term": list(toxic_terms)}))
+    split = documents.select(evaluated_once(digest).alias("digest"), terms_of(text).alias("terms"))
+    uses = split.select("digest", F.posexplode_outer("terms").alias("place", "term")).join(listed, "term", "left_semi")
+    found = uses.groupBy("digest").agg(F.count_distinct("place").alias("found"))
+    measured = documents.select(carried, digest.alias("digest"), evaluated_once(measure(text)).alias("measurements"))
+    completed = F.col("measurements").withField("n_toxic_terms", F.coalesce("found", F.lit(0)))
+    return measured.join(splittable(found), "digest", "left").withColumn("measurements", completed)
 
 
 def _histogram(ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.corpus import texts
+from tillwork.llm.quality.copies import with_copy_groups
 from tillwork.llm.quality.measurements import terms_of
+from tillwork.llm.text import evaluated_once
 from tillwork.plans.scratch import materialize, scratch_scope
 
 _STANDARD_ERRORS = 2
@@ -16,18 +18,19 @@ def learn_toxic_terms(
     documents: DataFrame,
     labels: DataFrame,
     max_labels: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int | None = None,
     max_clean_share: float = 2e-4,
 ) -> list[str]:
     """The terms whose texts are more often toxic than not, by two standard errors, given ``(doc_id, toxic)`` labels.
 
-    They are learned from at most ``max_labels`` ids, drawn by hash. Up to ``max_terms`` are taken, those
-    rarest in clean text first, while together they make up at most ``max_clean_share`` of it. So
-    thousands of near copies of one toxic text cannot get its everyday words listed.
+    They are learned from at most ``max_labels`` ids, drawn by hash. Terms are taken, those rarest in clean
+    text first, while together they make up at most ``max_clean_share`` of it, which keeps everyday words
+    off the list. Their number has no limit unless the caller sets ``max_terms``.
 
-    Equal texts count once, and ties go by spelling. Labels with a null are ignored. An id that is labelled
-    both ways is toxic, and rows that share an id share its label. Null texts are empty and long ones
-    are read whole. Without both toxic and clean text, nothing is learned. Other columns are ignored.
+    Equal texts and near copies count once, so copying a toxic text cannot get its rare words listed.
+    Ties go by spelling. Labels with a null are ignored. An id that is labelled both ways is toxic, and
+    rows that share an id share its label. Null texts are empty and long ones are read whole. Without
+    both toxic and clean text, nothing is learned. Other columns are ignored.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
@@ -35,30 +38,39 @@ def learn_toxic_terms(
 
     toxic, clean = F.col("toxic_texts"), F.col("clean_texts")
     with scratch_scope():
-        counts = materialize(_term_counts(examples))
+        counts = materialize(_term_counts(with_copy_groups(materialize(examples))))
         (clean_size,) = counts.agg(F.sum("clean_uses")).first()
         if not clean_size:
             return []
         telling = counts.where(toxic - clean >= _STANDARD_ERRORS * F.sqrt(toxic + clean))
-        ranked = telling.orderBy("clean_uses", toxic.desc(), "term").limit(max_terms).collect()
+        ranked = sorted(telling.collect(), key=lambda row: (row.clean_uses, -row.toxic_texts, row.term))[:max_terms]
     spent = accumulate(row.clean_uses for row in ranked)
     return sorted(row.term for row, uses in zip(ranked, spent) if uses <= max_clean_share * clean_size)
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """``(term, toxic_texts, clean_texts, clean_uses)`` from ``(text, toxic)``."""
-    ordered = examples.select("toxic", F.sort_array(terms_of(F.col("text"))).alias("terms"))
+    """``(term, toxic_texts, clean_texts, clean_uses)`` from ``(text, toxic, group)``.
 
-    def use(term: Column, place: Column) -> Column:
-        return F.struct(term.alias("term"), (~term.eqNullSafe(F.get("terms", place - 1))).alias("first"))
+    The texts of one group and label count as one, which uses each term as often as any of them does.
+    """
+    terms = F.col("terms")
+    ordered = examples.select("group", "toxic", evaluated_once(F.sort_array(terms_of(F.col("text")))).alias("terms"))
+    ends = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place + 1))
+    runs = ordered.withColumn("ends", evaluated_once(F.array_compact(ends)))
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("ends", number - 1), F.lit(0))
+        return F.struct(F.get(terms, start).alias("term"), (end - start).alias("uses"))
 
-    toxic, first = F.col("toxic"), F.col("first")
+    toxic = F.col("toxic")
     return (
-        ordered.select("toxic", F.inline(F.transform("terms", use)))
+        runs.select("group", "toxic", F.inline(F.transform("ends", run)))
+        .groupBy("term", "group", "toxic")
+        .agg(F.max("uses").alias("uses"))
         .groupBy("term")
         .agg(
-            F.count_if(toxic & first).alias("toxic_texts"),
-            F.count_if(~toxic & first).alias("clean_texts"),
-            F.count_if(~toxic).alias("clean_uses"),
+            F.count_if(toxic).alias("toxic_texts"),
+            F.count_if(~toxic).alias("clean_texts"),
+            F.sum(F.when(toxic, 0).otherwise(F.col("uses"))).alias("clean_uses"),
         )
     )
