@@ -7,6 +7,7 @@ references are resolved against the constants bound earlier in the text.
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from heapq import merge
 from typing import NamedTuple
 
@@ -49,36 +50,48 @@ _OPENING = re.compile(r"\(\s*+")
 _INTERPOLATION = re.compile(r"[$#]?\{\{? ?(?P<braced>[\w.]+) ?\}\}?|\$(?P<plain>[A-Za-z_]\w*)")
 _OWNER = re.compile(r"^(?:self\.|this\.|[$@])")
 
-# A name that gathers more pieces than this is a growing buffer, not a constant.
-_MAX_CONSTANT_PIECES = 64
 
+@dataclass(frozen=True, eq=False)
+class Value:
+    """``parts`` are places of literals and references to earlier values, so a growing buffer is never copied."""
 
-class Binding(NamedTuple):
-    """``pieces`` are the places, anywhere in the text, of the literals that make up the value."""
+    parts: "tuple[Span | Value, ...]"
+    quoted: bool
+
+    def unseen(self, seen: "set[Value]") -> "Iterator[Value]":
+        """This value and all that it refers to, each after its parts. Skips those ``seen``, and adds the others."""
+        stack = [(self, False)]
+        while stack:
+            value, opened = stack.pop()
+            if opened:
+                yield value
+            elif value not in seen:
+                seen.add(value)
+                stack += [(value, True), *((part, False) for part in value.parts if isinstance(part, Value))]
 
+
+class Binding(NamedTuple):
     name: str
-    pieces: tuple[Span, ...]
-    quoted: bool
+    value: Value
 
 
 def bindings(text: str) -> Iterator[Binding]:
     """Each binding of a name to a value that is at least partly known, and each password inside an address."""
-    constants: dict[str, Binding] = {}
+    constants: dict[str, Value] = {}
     searches = (form.finditer(text) for signs, form in _FORMS if any(sign in text for sign in signs))
     for head in merge(*searches, key=re.Match.end):
         name = _OWNER.sub("", head["name"])
-        binding = Binding(name, *_value(text, head.end(), constants))
+        value = _value(text, head.end(), constants)
         constants.pop(name, None)
-        if binding.pieces:
-            yield binding
-            if len(binding.pieces) <= _MAX_CONSTANT_PIECES:
-                constants[name] = binding
+        if value.parts:
+            yield Binding(name, value)
+            constants[name] = value
     if "@" in text:
-        yield from (Binding("url_password", (match.span(1),), True) for match in _IN_ADDRESS.finditer(text))
+        yield from (Binding("url_password", Value((match.span(1),), True)) for match in _IN_ADDRESS.finditer(text))
 
 
-def _value(text: str, at: int, constants: dict[str, Binding]) -> tuple[tuple[Span, ...], bool]:
-    """The pieces of the expression that starts ``at``, and whether any stood in quotes."""
+def _value(text: str, at: int, constants: dict[str, Value]) -> Value:
+    """The parts of the expression that starts ``at``, and whether any stood in quotes."""
     pieces, quoted = [], False
     opening = _OPENING.match(text, at)
     at, joiner = (opening.end(), _JOINER_IN_BRACKETS) if opening else (at, _JOINER)
@@ -89,29 +102,29 @@ def _value(text: str, at: int, constants: dict[str, Binding]) -> tuple[tuple[Spa
             pieces += _interpolated(text, term.span(term.lastindex), constants)
             quoted = True
         elif known := _known(term[0], constants):
-            pieces += (piece for constant in known for piece in constant.pieces)
+            pieces += known
             quoted |= any(constant.quoted for constant in known)
         elif may_be_literal and not (joined and joined[0].strip()):
             # An unquoted value stands alone. Within an expression, such a word is a variable.
-            return tuple(_interpolated(text, term.span(), constants)), False
+            return Value(tuple(_interpolated(text, term.span(), constants)), False)
         if not joined:
             break
         at, may_be_literal = joined.end(), False
-    return tuple(dict.fromkeys(pieces)), quoted
+    return Value(tuple(dict.fromkeys(pieces)), quoted)
 
 
-def _known(expression: str, constants: dict[str, Binding]) -> list[Binding]:
+def _known(expression: str, constants: dict[str, Value]) -> list[Value]:
     """The constants in ``name`` or ``name+name``, if all are known."""
     found = [constants.get(_OWNER.sub("", name)) for name in expression.split("+") if name]
     return found if all(found) else []
 
 
-def _interpolated(text: str, literal: Span, constants: dict[str, Binding]) -> list[Span]:
+def _interpolated(text: str, literal: Span, constants: dict[str, Value]) -> list[Span | Value]:
     """A literal with the constants that it mentions filled in, and without placeholders for unknown values."""
     (start, end), pieces = literal, []
     for mention in _INTERPOLATION.finditer(text, start, end):
         constant = constants.get(mention["braced"] or mention["plain"])
         if constant or mention["braced"] or mention.span() == literal:
-            pieces += [(start, mention.start()), *(constant.pieces if constant else ())]
+            pieces += [(start, mention.start()), *([constant] if constant else [])]
             start = mention.end()
-    return [(first, last) for first, last in (*pieces, (start, end)) if first < last]
+    return [piece for piece in (*pieces, (start, end)) if isinstance(piece, Value) or piece[0] < piece[1]]

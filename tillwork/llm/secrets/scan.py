@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwork.llm.batches import in_chunks
 from tillwork.llm.corpus import texts
-from tillwork.llm.secrets.bindings import bindings
-from tillwork.llm.secrets.scoring import literal_score, name_score
+from tillwork.llm.secrets.bindings import Span, Value, bindings
+from tillwork.llm.secrets.scoring import Traits, concatenated, literal_score, name_score, traits_of
 
 # Shapes that count as secrets wherever they stand: the pattern, and the fewest characters of its group.
 SHAPES = {
@@ -47,14 +48,25 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Finding]:
         for match in re.finditer(pattern, text)
         if len(match[1]) >= fewest
     ]
-    literals: dict[tuple[int, int], Finding] = {}
-    for name, pieces, quoted in bindings(text):
+    return sorted([*found, *_literals(text, min_score)], key=lambda one: (one.start, _KINDS.index(one.kind), one.end))
+
+
+def _literals(text: str, min_score: float) -> list[Finding]:
+    """A value of any number of parts is read once, when it first reaches a sensitive name, and reported once."""
+    literals: dict[Span, Finding] = {}
+    traits: dict[Value, Traits] = {}
+    read, reported = set(), set()
+    for name, value in bindings(text):
         if (sensitivity := name_score(name)) < min_score:
             continue
-        score = sensitivity * literal_score("".join(text[start:end] for start, end in pieces), quoted)
-        for start, end in pieces if score >= min_score else ():
-            literals.setdefault((start, end), Finding(LITERAL, start, end, start, name, score))
-    return sorted([*found, *literals.values()], key=lambda one: (one.start, _KINDS.index(one.kind), one.end))
+        for inner in value.unseen(read):
+            parts = (traits[part] if isinstance(part, Value) else traits_of(text[slice(*part)]) for part in inner.parts)
+            traits[inner] = reduce(concatenated, parts)
+        score = sensitivity * literal_score(traits[value], value.quoted)
+        for inner in value.unseen(reported) if score >= min_score else ():
+            for start, end in (part for part in inner.parts if not isinstance(part, Value)):
+                literals.setdefault((start, end), Finding(LITERAL, start, end, start, name, score))
+    return list(literals.values())
 
 
 def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 # Words in names, by how surely they announce a secret.
 _SENSITIVE = {
@@ -23,15 +24,33 @@ _DESCRIBING = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLACEHOLDER = re.compile(
     r"""^(?:none|null|true|false|undefined|required|optional|string|password|secret|(?:bearer|basic)\ ?)$
-    | your[_ -]|example|placeholder|change[_ -]?me|redacted|dummy|xxxx|\*{4}|\.{3}
     | ^<.*>$ | ^\[.*\]$ | ^%.*[%s]$ | ^(?:https?:/|[.~]?)/[a-z0-9_./-]*$""",
     re.IGNORECASE | re.VERBOSE,
 )
+_PLACEHOLDER_MARK = re.compile(r"(?i)your[_ -]|example|placeholder|change[_ -]?me|redacted|dummy|xxxx|\*{4}|\.{3}")
 _VARIABLE_OR_WORD = re.compile(r"(?:[^\W\d]|[.-])+[!?]?|[\d.-]+")
 
 _MIN_CHARS = 6
 _CERTAIN_BITS = 72
 
+# More than the longest run of characters whose order matters to any test of a literal.
+_EDGE_CHARS = 16
+
+
+class Traits(NamedTuple):
+    """All that the score of a string depends on, in a size that does not grow with its length.
+
+    ``outline`` is both ends with each character between them once, and ``lead`` the start after any white space.
+    ``marked`` says whether it holds a placeholder's mark. ``counts`` of characters stop growing once more
+    could not raise the score.
+    """
+
+    outline: str
+    lead: str
+    marked: bool
+    spaces: int
+    counts: Counter
+
 
 def name_score(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
@@ -42,12 +61,41 @@ def name_score(name: str) -> float:
     return max(_SENSITIVE.get(word, 0.9 * bool(_RUN_TOGETHER.search(word))) for word in words)
 
 
-def literal_score(value: str, quoted: bool) -> float:
+def traits_of(value: str) -> Traits:
+    marked = bool(_PLACEHOLDER_MARK.search(value))
+    return Traits(_outline(value), value.lstrip()[:_EDGE_CHARS], marked, min(value.count(" "), 2), Counter(value))
+
+
+def concatenated(left: Traits, right: Traits) -> Traits:
+    """The traits of one string followed by another."""
+    head, counts = right.outline[:_EDGE_CHARS], left.counts
+    if _bits(counts) < _CERTAIN_BITS:
+        counts = Counter({char: min(count, 1 << _CERTAIN_BITS) for char, count in (counts + right.counts).items()})
+    return Traits(
+        outline=_outline(left.outline + right.outline),
+        lead=(left.lead + head)[:_EDGE_CHARS] if left.lead else right.lead,
+        marked=left.marked or right.marked or bool(_PLACEHOLDER_MARK.search(left.outline[-_EDGE_CHARS:] + head)),
+        spaces=min(left.spaces + right.spaces, 2),
+        counts=counts,
+    )
+
+
+def literal_score(value: Traits, quoted: bool) -> float:
     """Zero for placeholders, sentences and what may be a variable; otherwise higher the more random ``value`` is."""
-    is_sentence = value.count(" ") > 1 and not value.lstrip().startswith("-----BEGIN")
-    if len(value) < _MIN_CHARS or is_sentence or _PLACEHOLDER.search(value):
+    is_sentence = value.spaces > 1 and not value.lead.startswith("-----BEGIN")
+    if len(value.outline) < _MIN_CHARS or is_sentence or value.marked or _PLACEHOLDER.search(value.outline):
         return 0.0
-    if not quoted and _VARIABLE_OR_WORD.fullmatch(value):
+    if not quoted and _VARIABLE_OR_WORD.fullmatch(value.outline):
         return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    return 0.5 + 0.5 * min(bits / _CERTAIN_BITS, 1)
+    return 0.5 + 0.5 * min(_bits(value.counts) / _CERTAIN_BITS, 1)
+
+
+def _outline(value: str) -> str:
+    if len(value) <= 2 * _EDGE_CHARS:
+        return value
+    return "".join([value[:_EDGE_CHARS], *dict.fromkeys(value[_EDGE_CHARS:-_EDGE_CHARS]), value[-_EDGE_CHARS:]])
+
+
+def _bits(counts: Counter) -> float:
+    length = counts.total()
+    return sum(count * math.log2(length / count) for count in counts.values())
