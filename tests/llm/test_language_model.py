@@ -65,6 +65,15 @@ def test_counts_summed_over_partitions_equal_those_of_one_machine(spark):
     assert summed == pytest.approx(np.vstack(chains().expected_counts(WEIGHTS)))
 
 
+def test_long_texts_are_counted_as_wholes(spark):
+    lengths = np.array([3, 1024, 1025, 0, 2048, 700, *[5_000] * 52])
+    random = np.random.default_rng(0)
+    texts = [random.integers(4, size=length).astype(SYMBOL_TYPE) for length in lengths]
+    summed = expected_counts(frame(spark, [(text.tobytes(),) for text in texts], "symbols binary").coalesce(1), WEIGHTS)
+    assert summed[0].sum() == pytest.approx(np.count_nonzero(lengths))
+    assert summed == pytest.approx(np.vstack(Chains(np.concatenate(texts), lengths).expected_counts(WEIGHTS)), rel=1e-9)
+
+
 def test_the_tokens_of_a_class_leave_room_for_an_unseen_one(spark):
     counts = count_tokens(frame(spark, [(0, prose(0, 3000), None)], DOCUMENTS))
     vocabulary = summarize(counts, max_symbols=300, max_listed=10_000)

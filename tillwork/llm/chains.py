@@ -21,6 +21,17 @@ class Weights(NamedTuple):
     emissions: np.ndarray
 
 
+class Surroundings(NamedTuple):
+    """By (sequence, state), for sequences that are cut from longer ones.
+
+    ``before`` is the scaled forward vector of the preceding symbol, or zeros if there is none.
+    ``after`` is the backward vector of the last symbol at any scale, and so constant if none follows.
+    """
+
+    before: np.ndarray
+    after: np.ndarray
+
+
 class Chains:
     """Sequences of ``symbols`` with the given ``lengths``, rearranged so that each step is one matrix operation."""
 
@@ -40,22 +51,50 @@ class Chains:
             scales[step] = scale
         return np.bincount(self._chain, np.log(scales), self._count)
 
-    def expected_counts(self, weights: Weights) -> Weights:
-        """How often the sequences together use each weight, averaged over their paths."""
+    def expected_counts(self, weights: Weights, around: Surroundings | None = None) -> Weights:
+        """How often the sequences together use each weight, averaged over their paths.
+
+        Given what lies ``around`` them, one that continues another counts a transition in place of a start.
+        Only the longest may be continued.
+        """
         n_symbols, n_states = weights.emissions.shape
+        first = self._steps[0] if self._steps else slice(0)
+        opening, entering = first, None
+        if around:
+            before, after = (vectors[self._chain[first]] for vectors in around)
+            opening, entering = np.flatnonzero(~before.any(axis=1)), before @ weights.transitions
+            entering[opening] = weights.start
         posteriors = np.empty((n_states, len(self._symbols)))
         moves, ahead = np.zeros((n_states, n_states)), np.empty((0, n_states))
-        for step, alpha, scale in reversed(list(self._forward(weights))):
+        for step, alpha, scale in reversed(list(self._forward(weights, entering))):
             going_on, beta = len(ahead), ahead @ weights.transitions.T
             moves += alpha[:going_on].T @ ahead
+            if around and not going_on:
+                going_on = len(alpha)
+                beta = after[:going_on] / (alpha * after[:going_on]).sum(axis=1, keepdims=True)
             alpha[:going_on] *= beta
             posteriors[:, step] = alpha.T
             ahead = weights.emissions.take(self._symbols[step], axis=0)
             ahead[:going_on] *= beta
             ahead /= scale[:, None]
-        first = self._steps[0] if self._steps else slice(0)
+        if around:
+            moves += before.T @ ahead
         emitted = np.stack([np.bincount(self._symbols, state, n_symbols) for state in posteriors], axis=1)
-        return Weights(posteriors[:, first].sum(axis=1), moves * weights.transitions, emitted)
+        return Weights(posteriors[:, opening].sum(axis=1), moves * weights.transitions, emitted)
+
+    def transfers(self, weights: Weights) -> np.ndarray:
+        """The weight of all paths by (sequence, first state, last state), up to a factor per sequence."""
+        n_states, ones = len(weights.start), np.ones(len(weights.start))
+        transfers = np.zeros((self._count, n_states, n_states))
+        paths = np.repeat(np.eye(n_states)[:, None], self._count, axis=1)
+        for step, following in pairwise([*self._steps, slice(0, 0)]):
+            emitted, going_on = weights.emissions.take(self._symbols[step], axis=0), following.stop - following.start
+            paths = paths[:, : len(emitted)]
+            paths *= emitted / (paths.sum(axis=0) @ ones)[:, None]
+            if going_on < len(emitted):
+                transfers[self._chain[step][going_on:]] = paths[:, going_on:].swapaxes(0, 1)
+            paths = paths[:, :going_on] @ weights.transitions
+        return transfers
 
     def best_paths(self, weights: Weights) -> np.ndarray:
         """The state of each symbol on the heaviest path of its sequence. The lower state wins a tie."""
@@ -70,9 +109,11 @@ class Chains:
             states[self._source[step]] = following = scores.argmax(axis=1)
         return states
 
-    def _forward(self, weights: Weights) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _forward(
+        self, weights: Weights, entering: np.ndarray | None = None
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each step with the forward weights, scaled to sum to one, and the scales."""
-        predicted, ones = weights.start[None], np.ones(len(weights.start))
+        predicted, ones = weights.start[None] if entering is None else entering, np.ones(len(weights.start))
         for step in self._steps:
             alpha = weights.emissions.take(self._symbols[step], axis=0)
             alpha *= predicted[: len(alpha)]
