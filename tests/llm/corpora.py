@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 _CLASHING = """
     row _row key count size start end length offset group words _words _text fingerprint root keeper document digest
     failures measurements kept n_words findings labels score scan found priority origin weight target block ids
-    symbols token held_out n_tokens draw part head body layout
+    symbols token held_out n_tokens draw part head body layout leaf route path prefix digit children proof request
+    chat rows place fault state rest spans window item_ids prompt response messages instruction output slot
 """.split()
 
 
