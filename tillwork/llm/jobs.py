@@ -1,4 +1,4 @@
-"""Jobs over a folder with the tables ``documents``, ``pages`` and ``conversations``, and perhaps ``labels``."""
+"""Jobs over a folder with ``documents``, ``pages``, ``conversations`` and ``benchmark``, and perhaps ``labels``."""
 
 import os
 from pathlib import Path
@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.llm import mixing, near_duplicates, packing
+from tillwork.llm import decontamination, mixing, near_duplicates, packing
 from tillwork.llm.chat.schemas import canonical_turns, records_of
 from tillwork.llm.chat.template import format_chats
 from tillwork.llm.corpus import read_corpus, read_labels
@@ -14,13 +14,16 @@ from tillwork.llm.extraction.main_text import extract_main_text, train_extractor
 from tillwork.llm.fingerprints import fingerprint, neighbour_counts
 from tillwork.llm.language_model.scoring import score_documents
 from tillwork.llm.licenses.scan import scan_licenses
+from tillwork.llm.manifest import Manifest, build_manifest
 from tillwork.llm.quality import ledger
 from tillwork.llm.quality.rules import CURRENT, MINIMAL, POLICIES
 from tillwork.llm.quality.toxic_terms import learn_toxic_terms
+from tillwork.llm.repair.conversations import repair_conversations
 from tillwork.llm.secrets.scan import SHAPES, scan_secrets
 from tillwork.llm.simhash import as_hex
 from tillwork.plans.joins import splittable
 from tillwork.plans.scratch import materialize
+from tillwork.sources.warehouse import Warehouse
 
 SOURCE_WEIGHTS = (3, 1, 2)
 END_ID = 2
@@ -144,3 +147,52 @@ def score_likelihood(spark: SparkSession, data_dir: str, folds: int = 7, held_ou
     """Train a language model on all but one fold of the documents, and score each document with it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
     return score_documents(read_corpus(spark, data_dir), held_out)
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str, fanout: int = 16) -> DataFrame:
+    """Save a Merkle manifest of the documents, and list each source's subroot beside the root."""
+    manifest = build_manifest(read_corpus(spark, data_dir), fanout)
+    manifest.save(Warehouse(spark, manifest_dir))
+    return manifest.sources.select("source", "subroot", F.lit(manifest.root).cast("string").alias("root"))
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Give each document its proof from a saved manifest, and tell whether it is still as it was then."""
+    return Manifest.open(Warehouse(spark, manifest_dir)).verify(read_corpus(spark, data_dir))
+
+
+def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the roles of each conversation alternate with the cheapest edits, and list its faults and those edits."""
+    return repair_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def find_benchmark_passages(
+    spark: SparkSession, data_dir: str, fields: list[str] | None = None, window_words: int = 10
+) -> DataFrame:
+    """Tell how much of each document is quoted from the benchmark, from which items, and where.
+
+    ``fields`` are the benchmark's columns with questions and answers, by default ``text``.
+    """
+    documents, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark, fields or ["text"], window_words).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.concat_ws(",", F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))).alias("spans"),
+    )
+
+
+def remove_benchmark_passages(
+    spark: SparkSession,
+    data_dir: str,
+    fields: list[str] | None = None,
+    window_words: int = 10,
+    max_hit_share: float = 0.5,
+) -> DataFrame:
+    """Cut the benchmark's passages out of the documents, and drop those that consist mostly of them."""
+    documents, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    cleaned = decontamination.decontaminate(
+        documents, benchmark, fields or ["text"], window_words, max_hit_share=max_hit_share
+    )
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
