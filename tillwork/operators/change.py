@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import files
+from tillwork.operators import row_versions
 from tillwork.operators.outcomes import REASONS
 from tillwork.plans.joins import union_all
 from tillwork.schema import Table
 from tillwork.sources import layouts
 from tillwork.sources.shop import Shop, read_table, released_shop
 from tillwork.sources.versions import content_version
-from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
+from tillwork.sources.warehouse import Check, Release, Warehouse, Write, Writes
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +29,21 @@ class Change:
     """The effect of one batch on a shop. Nothing is published until a job does so.
 
     ``report`` tells what happened to each row. ``refused`` holds frames made by :func:`refusals`.
-    ``consumed`` pairs a feed with entries that later batches of the job must pass over: a frame of ``seq``
-    alone names those entries, and one with key columns too names all up to that ``seq`` for that key.
+    ``versions`` holds the entries that rows have taken, as made by :func:`row_versions.versions_of`.
+    ``consumed`` pairs a feed with the ``seq`` of entries that add to a figure, which the job must book only once.
     ``waiting`` holds the entries to offer again with the next batch, for operators with one feed.
+    ``other_tables`` are published along with the shop's, if the ``check`` of all written tables passes.
     """
 
     report: DataFrame
     replaced: Mapping[Table, DataFrame] = field(default_factory=dict)
     appended: Mapping[Table, DataFrame] = field(default_factory=dict)
     refused: Sequence[DataFrame] = ()
+    versions: Sequence[DataFrame] = ()
     consumed: Sequence[tuple[Table, DataFrame]] = ()
     waiting: DataFrame | None = None
+    other_tables: Writes = field(default_factory=dict)
+    check: Check | None = None
 
     @property
     def rejects(self) -> DataFrame | None:
@@ -79,6 +84,7 @@ def run_change(
     operator: Callable[..., Change],
     *feeds: Table,
     batch: str | None = None,
+    versioned: bool = True,
     **settings: object,
 ) -> DataFrame:
     """Publish ``operator(shop, *feeds, **settings)`` to the warehouse in ``output_dir`` and return its report.
@@ -86,7 +92,8 @@ def run_change(
     Feeds come from ``data_dir``. Tables come from the warehouse if it has them, so jobs build on one
     another, and from ``data_dir`` otherwise. A batch is known by its operator, settings and feed
     rows, or by the ``batch`` name in place of the rows. One that is already published is not
-    applied again; its report is worked out from the release before it.
+    applied again; its report is worked out from the release before it. If ``versioned``, the operator
+    gets no entry that any job has applied or superseded.
     """
     name = operator.__name__
     delivered = {feed: read_table(spark, data_dir, feed) for feed in feeds}
@@ -99,37 +106,36 @@ def run_change(
     base = replace(base, source=latest.source or files.absolute(spark, data_dir))
 
     batches = [_outstanding(rows, feed, base, name) for feed, rows in delivered.items()]
+    if versioned:
+        batches = [row_versions.not_superseded(rows, feed, base, name) for feed, rows in zip(feeds, batches)]
     shop = released_shop(base)
     change = operator(shop, *batches, **settings)
     if step in latest.marks:
         log.info("skipped %r, which is in release %d", step, latest.marks[step])
+        latest.register()
     else:
-        warehouse.publish(_writes(change, shop, base, name), base, {step: base.number + 1})
+        warehouse.publish(writes_of(change, shop, base, name), base, {step: base.number + 1}, change.check)
     return change.report
 
 
 def _outstanding(rows: DataFrame, feed: Table, base: Release, job: str) -> DataFrame:
     """A feed's rows without the entries that the job has consumed, and with those that it left waiting."""
-    columns, seq, consumed_seq = rows.columns, F.col("seq"), F.col("consumed_seq")
-    for name in base.tables:
-        if name.startswith(_consumed_table(job, feed)):
-            consumed = base.read(name)
-            same_key = [F.col(key) == F.col(f"consumed_{key}") for key in consumed.drop("seq").columns]
-            covered = [*same_key, seq <= consumed_seq] if same_key else seq == consumed_seq
-            rows = rows.join(consumed.toDF(*(f"consumed_{name}" for name in consumed.columns)), covered, "left_anti")
+    columns = rows.columns
+    if _consumed_table(job, feed) in base.tables:
+        rows = rows.join(base.read(_consumed_table(job, feed)), "seq", "left_anti")
     if f"{job}_waiting" in base.tables:
         rows = union_all([rows, base.read(f"{job}_waiting")])
     return rows.select(columns)
 
 
-def _consumed_table(job: str, feed: Table, *columns: str) -> str:
-    return "_".join([job, "consumed", feed.name, *columns])
+def _consumed_table(job: str, feed: Table) -> str:
+    return f"{job}_consumed_{feed.name}_seq"
 
 
-def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
+def writes_of(change: Change, shop: Shop, base: Release, job: str) -> Writes:
     """A table is written whole unless the warehouse holds it already and it only gains rows."""
     after = change.applied_to(shop)
-    writes = {}
+    writes = dict(change.other_tables)
     for table in (*change.replaced, *change.appended):
         stored = base.tables.get(table.name)
         append = stored is not None and table in change.appended
@@ -138,8 +144,10 @@ def _writes(change: Change, shop: Shop, base: Release, job: str) -> Writes:
         writes[table.name] = replace(layouts.like(stored, rows.select(table.columns)), append=append)
     if change.refused:
         writes |= log_rejects(change.rejects, job)
+    if change.versions:
+        writes |= row_versions.log_versions(change.versions, job)
     for feed, entries in change.consumed:
-        writes[_consumed_table(job, feed, *entries.columns)] = Write(entries, append=True)
+        writes[_consumed_table(job, feed)] = Write(entries, append=True)
     if change.waiting is not None:
         writes[f"{job}_waiting"] = Write(change.waiting)
     return writes

@@ -17,7 +17,7 @@ def adjust_stock(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def allocate_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve new order lines from stock in log order, and set aside those that must wait."""
-    return run_change(spark, data_dir, output_dir, allocation.allocate_stock, LINE_FEED)
+    return run_change(spark, data_dir, output_dir, allocation.allocate_stock, LINE_FEED, versioned=False)
 
 
 def stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

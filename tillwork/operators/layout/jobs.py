@@ -37,10 +37,8 @@ def maintain_order_months(spark: SparkSession, data_dir: str, output_dir: str |
     shop, feed = open_shop(spark, data_dir), read_table(spark, data_dir, ORDER_FEED)
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish_once("store orders", lambda _: {months.ORDERS_BY_MONTH: by_month(shop.orders)})
-    maintained = warehouse.publish_once(
-        f"move orders {content_version(feed)}",
-        lambda stored: months.move_orders(stored.read(months.ORDERS_BY_MONTH), feed),
-    )
+    step = f"move orders {content_version(feed)}"
+    maintained = warehouse.publish_once(step, lambda stored: months.move_orders(stored, feed))
     return months.month_summary(maintained)
 
 

@@ -12,12 +12,13 @@ from tillwork.operators.reports.orders import order_totals
 from tillwork.plans.scratch import materialize
 from tillwork.plans.skew import is_among
 from tillwork.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
-from tillwork.sources.feeds import entries
+from tillwork.sources.feeds import entries, latest
 from tillwork.sources.layouts import by_month
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Write, Writes
 
 ORDERS_BY_MONTH = "orders_by_month"
+APPLIED_MOVES = "orders_by_month_moves"
 REWRITTEN_MONTHS = "rewritten_months"
 SALES_FACT = "sales_fact"
 
@@ -29,23 +30,29 @@ def orders_in_period(store: DataFrame, start: Moment, end: Moment) -> DataFrame:
     return store.where(months & in_period("ordered_at", start, end))
 
 
-def move_orders(store: DataFrame, order_feed: DataFrame) -> Writes:
+def move_orders(stored: Release, order_feed: DataFrame) -> Writes:
     """The writes that apply cancellations and date corrections, replacing only the months they affect.
 
     Any ``delete`` removes an order. Otherwise it takes the time of its latest ``update`` that has one.
+    That entry's ``seq`` is kept, so that an older one in a later delivery does not move the order back.
     """
-    dated_update = (F.col("op") == "update") & F.col("ordered_at").isNotNull()
+    store = stored.read(ORDERS_BY_MONTH)
+    dated_seq = F.when((F.col("op") == "update") & F.col("ordered_at").isNotNull(), F.col("seq"))
     requests = (
         entries(order_feed, "update", "delete")
         .groupBy(F.col("order_id").alias("id"))
         .agg(
             F.bool_or(F.col("op") == "delete").alias("cancelled"),
-            F.max_by("ordered_at", F.when(dated_update, F.col("seq"))).alias("moved_to"),
+            F.max_by("ordered_at", dated_seq).alias("moved_to"),
+            F.max(dated_seq).alias("seq"),
         )
     )
-    moves = F.col("moved_to").isNotNull() & ~F.col("moved_to").eqNullSafe(F.col("ordered_at"))
-    changed = store.join(requests, "id").where(F.col("cancelled") | moves)
-    changes = materialize(changed.select("id", "order_month", "cancelled", "moved_to"))
+    applied = latest(stored.read(APPLIED_MOVES, default=requests.select("id", "seq").limit(0)), "id")
+    is_newer = F.coalesce(F.col("seq") > F.col("applied_seq"), F.col("seq").isNotNull())
+    judged = requests.join(applied.toDF("id", "applied_seq"), "id", "left").withColumn("is_newer", is_newer)
+    named = materialize(store.select("id", "order_month", "ordered_at").join(judged, "id"))
+    moves = F.col("is_newer") & ~F.col("moved_to").eqNullSafe(F.col("ordered_at"))
+    changes = named.where(F.col("cancelled") | moves).select("id", "order_month", "cancelled", "moved_to")
     entered = changes.where(~F.col("cancelled")).select(month_of("moved_to"))
     affected = changes.select("order_month").union(entered).distinct()
     # One value per calendar month, however many orders there are.
@@ -57,7 +64,11 @@ def move_orders(store: DataFrame, order_feed: DataFrame) -> Writes:
         .withColumn("ordered_at", F.coalesce("moved_to", "ordered_at"))
         .select(ORDERS.columns)
     )
-    return {ORDERS_BY_MONTH: replace(by_month(rewritten), partitions=months), REWRITTEN_MONTHS: Write(affected)}
+    return {
+        ORDERS_BY_MONTH: replace(by_month(rewritten), partitions=months),
+        REWRITTEN_MONTHS: Write(affected),
+        APPLIED_MOVES: Write(named.where("is_newer").select("id", "seq"), append=True),
+    }
 
 
 def month_summary(release: Release) -> DataFrame:

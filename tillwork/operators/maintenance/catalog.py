@@ -9,14 +9,15 @@ from tillwork.functions.amounts import narrowed
 from tillwork.operators.browsing.filters import ids_named
 from tillwork.operators.browsing.relations import with_parent_names
 from tillwork.operators.change import Change, refusals
-from tillwork.operators.maintenance.deletes import requested_ids, restrict
+from tillwork.operators.maintenance.deletes import restrict_entries
 from tillwork.operators.maintenance.merge import Merge, MergeRule
 from tillwork.operators.outcomes import APPLIED, HAS_CHILDREN, MISSING_PARENT, NULL_KEY, UNKNOWN_ID
+from tillwork.operators.row_versions import newest, versions_of
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Previous, Sequences
-from tillwork.schema import CATALOG_FEED, CATEGORIES, MONEY, PRODUCTS, SELLERS
+from tillwork.schema import CATEGORIES, MONEY, PRODUCTS, SELLERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -92,12 +93,12 @@ def apply_catalog_feed(shop: Shop, catalog_feed: DataFrame) -> Change:
         shop = change.applied_to(shop)
     edits = _edit_products(shop, catalog_feed)
     shop = edits.applied_to(shop)
-    deletes = restrict(shop, {table: requested_ids(catalog_feed, table) for table in (CATEGORIES, SELLERS)})
+    deletes = restrict_entries(shop, dict.fromkeys((CATEGORIES, SELLERS), catalog_feed))
     return Change(
         with_parent_names(shop.products, shop),
         replaced={**edits.replaced, **deletes.replaced},
         refused=[change.rejects for change in (*upserts.values(), edits, deletes)],
-        consumed=[consumed for change in (*upserts.values(), edits) for consumed in change.consumed],
+        versions=[rows for change in (*upserts.values(), edits, deletes) for rows in change.versions],
     )
 
 
@@ -128,15 +129,8 @@ def _edit_products(shop: Shop, catalog_feed: DataFrame) -> Change:
         .select("id", *map(resulting, _SETTERS))
     )
     refused = refusals(union_all([keyless, decided]), PRODUCTS, "product_id", edits.columns)
-    consumed = CATALOG_FEED, _superseded(decided.where(F.col("outcome") == APPLIED))
-    return Change(decided, replaced={PRODUCTS: materialize(products)}, refused=[refused], consumed=[consumed])
-
-
-def _superseded(applied: DataFrame) -> DataFrame:
-    """Per product and kind of entry, the ``seq`` up to which a late one would overwrite something newer."""
-    op, whole = F.col("op"), ["upsert_product", "delete_product"]
-    clashing = F.when(op.isin(whole), F.lit([*_PRODUCT_OPS])).otherwise(F.array_append(F.lit(whole), op))
-    return applied.withColumn("op", F.explode(clashing)).groupBy("product_id", "op").agg(F.max("seq").alias("seq"))
+    versions = newest(versions_of(PRODUCTS, decided.where(F.col("outcome") == APPLIED)))
+    return Change(decided, replaced={PRODUCTS: materialize(products)}, refused=[refused], versions=[versions])
 
 
 def _decide_edits(shop: Shop, edits: DataFrame) -> DataFrame:

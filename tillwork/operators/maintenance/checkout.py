@@ -10,10 +10,11 @@ from tillwork.operators.keys import stored_among, with_orphan_flag
 from tillwork.operators.maintenance.customers import upsert_customers
 from tillwork.operators.maintenance.orders import HEADER_COLUMNS, priced
 from tillwork.operators.outcomes import DUPLICATE_KEY, MISSING_PARENT, NULL_KEY, PLACED
+from tillwork.operators.row_versions import versions_of
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import LINE_FEED, MONEY, ORDER_FEED, ORDER_LINES, ORDERS
+from tillwork.schema import MONEY, ORDER_LINES, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.shop import Shop
 
@@ -35,21 +36,21 @@ def place_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
     report = materialize(_decide(shop, headers, lines))
 
     placed = report.where(F.col("outcome") == PLACED)
-    new_headers = headers.join(placed, "order_id", "left_semi")
-    new_lines = lines.join(placed, "order_id", "left_semi").withColumnRenamed("line_id", "id")
+    new_headers = headers.join(placed, "order_id", "left_semi").withColumn("op", F.lit("place"))
+    new_lines = lines.join(placed, "order_id", "left_semi").withColumn("op", F.lit("place"))
     refused = report.where(F.col("outcome") != PLACED).select(F.col("order_id").alias("refused_id"), "outcome")
     of_refused_order = F.col("order_id").eqNullSafe(F.col("refused_id"))
     return Change(
         report,
         appended={
             ORDERS: placed.withColumnRenamed("order_id", "id").select(ORDERS.columns),
-            ORDER_LINES: new_lines.select(ORDER_LINES.columns),
+            ORDER_LINES: new_lines.withColumnRenamed("line_id", "id").select(ORDER_LINES.columns),
         },
         refused=[
             refusals(headers.join(refused, of_refused_order), ORDERS, "order_id", _HEADER),
             refusals(lines.join(refused, of_refused_order), ORDER_LINES, "line_id", _LINE),
         ],
-        consumed=[(ORDER_FEED, new_headers.select("seq")), (LINE_FEED, new_lines.select("seq"))],
+        versions=[versions_of(ORDERS, new_headers), versions_of(ORDER_LINES, new_lines)],
     )
 
 
@@ -113,5 +114,5 @@ def checkout_with_stock(shop: Shop, customer_feed: DataFrame, order_feed: DataFr
         replaced={**customers.replaced, **stock.replaced},
         appended=orders.appended,
         refused=[customers.rejects, orders.rejects, stock.rejects],
-        consumed=[*customers.consumed, *orders.consumed],
+        versions=[*customers.versions, *orders.versions],
     )

@@ -1,6 +1,7 @@
 """Deleting rows without leaving children behind."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,58 +11,61 @@ from tillwork.operators.change import Change, refusals
 from tillwork.operators.keys import stored_among
 from tillwork.operators.maintenance.totals import taken_back, totals_after, with_totals
 from tillwork.operators.outcomes import DELETED, HAS_CHILDREN, NULL_KEY, UNKNOWN_ID
+from tillwork.operators.row_versions import newest, versions_of
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.schema import (
-    CATEGORIES,
-    CUSTOMERS,
+    DELETING_OP,
     GENERATIONS,
     KEY_NAMES,
     MONEY,
     ORDER_LINES,
     ORDERS,
-    PRODUCTS,
-    SELLERS,
     Table,
     child_keys,
     parent_keys,
 )
-from tillwork.sources.feeds import entries
+from tillwork.sources.feeds import entries, feeds_by_table
 from tillwork.sources.shop import Shop
 
 # Per table, one column of ids to delete. Repeats and nulls are allowed.
 Requests = Mapping[Table, DataFrame]
 
-_CATALOG_DELETES = {CATEGORIES: "delete_category", SELLERS: "delete_seller", PRODUCTS: "delete_product"}
-
-
-def requested_ids(feed: DataFrame, table: Table) -> DataFrame:
-    """The ids of ``table`` that its feed asks to delete."""
-    return entries(feed, _CATALOG_DELETES.get(table, "delete")).select(KEY_NAMES[table])
-
-
-def delete_requests(
-    customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
-) -> Requests:
-    """The requests of all four feeds."""
-    feeds = {CUSTOMERS: customer_feed, ORDERS: order_feed, ORDER_LINES: line_feed}
-    feeds |= dict.fromkeys(_CATALOG_DELETES, catalog_feed)
-    return {table: requested_ids(feed, table) for table, feed in feeds.items()}
-
 
 def delete_restrict(
     shop: Shop, customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
 ) -> Change:
     """:func:`restrict` for the requests in the feeds."""
-    return restrict(shop, delete_requests(customer_feed, catalog_feed, order_feed, line_feed))
+    return restrict_entries(shop, feeds_by_table(customer_feed, catalog_feed, order_feed, line_feed))
 
 
 def delete_cascade(
     shop: Shop, customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
 ) -> Change:
-    """:func:`cascade` for the requests in the feeds."""
-    return cascade(shop, delete_requests(customer_feed, catalog_feed, order_feed, line_feed))
+    """:func:`cascade` for the requests in the feeds. Each leaves a tombstone, also one for an unknown id."""
+    sent = _delete_entries(feeds_by_table(customer_feed, catalog_feed, order_feed, line_feed))
+    return replace(cascade(shop, _requests(sent)), versions=[_tombstones(sent)])
+
+
+def restrict_entries(shop: Shop, feeds: Mapping[Table, DataFrame]) -> Change:
+    """:func:`restrict` for the requests in each table's feed. All but the blocked ones leave a tombstone."""
+    sent = _delete_entries(feeds)
+    change = restrict(shop, _requests(sent))
+    blocked = change.report.where(F.col("outcome") == HAS_CHILDREN)
+    return replace(change, versions=[_tombstones(sent).join(blocked, ["table_name", "id"], "left_anti")])
+
+
+def _delete_entries(feeds: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    return {table: entries(feed, DELETING_OP[table]) for table, feed in feeds.items()}
+
+
+def _requests(sent: Mapping[Table, DataFrame]) -> Requests:
+    return {table: rows.select(KEY_NAMES[table]) for table, rows in sent.items()}
+
+
+def _tombstones(sent: Mapping[Table, DataFrame]) -> DataFrame:
+    return newest(union_all(versions_of(table, rows) for table, rows in sent.items()))
 
 
 def restrict(shop: Shop, requests: Requests) -> Change:

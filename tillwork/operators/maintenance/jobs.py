@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.operators.change import run_change
 from tillwork.operators.maintenance import catalog, checkout, customers, deletes, orders, totals
-from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, LINE_FEED, ORDER_FEED
-
-_ALL_FEEDS = (CUSTOMER_FEED, CATALOG_FEED, ORDER_FEED, LINE_FEED)
+from tillwork.schema import CATALOG_FEED, CHANGE_FEEDS, CUSTOMER_FEED, LINE_FEED, ORDER_FEED
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,9 +113,9 @@ def recompute_order_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests for rows that nothing refers to."""
-    return run_change(spark, data_dir, output_dir, deletes.delete_restrict, *_ALL_FEEDS)
+    return run_change(spark, data_dir, output_dir, deletes.delete_restrict, *CHANGE_FEEDS)
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests together with every row that depends on them."""
-    return run_change(spark, data_dir, output_dir, deletes.delete_cascade, *_ALL_FEEDS)
+    return run_change(spark, data_dir, output_dir, deletes.delete_cascade, *CHANGE_FEEDS)

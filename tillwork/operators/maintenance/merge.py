@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillwork.operators.change import Change, refusals
 from tillwork.operators.keys import stored_among, with_orphan_flag
 from tillwork.operators.outcomes import DELETED, INSERTED, KEPT, MISSING_PARENT, NULL_KEY, UNKNOWN_ID, UPDATED
+from tillwork.operators.row_versions import versions_of
 from tillwork.plans.joins import union_all
 from tillwork.plans.scratch import materialize
-from tillwork.schema import FEED_OF, KEY_NAMES, Table
+from tillwork.schema import KEY_NAMES, Table
 from tillwork.sources.feeds import latest
 from tillwork.sources.shop import Shop
 
@@ -97,12 +98,13 @@ class Merge:
         return refusals(decided, self._rule.table, self._key, self._entries.columns)
 
     @property
-    def consumed(self) -> tuple[Table, DataFrame]:
-        """The deciding ``seq`` per id, so that an older entry in a later batch overwrites nothing."""
-        return FEED_OF[self._rule.table], self.decisions.select(self._key, "seq")
+    def versions(self) -> DataFrame:
+        """The deciding entry per id. A delete counts also if it comes before the row that it is meant for."""
+        applied = F.col("outcome").isin(INSERTED, UPDATED) | (F.col("op") == "delete")
+        return versions_of(self._rule.table, self.decisions, applied)
 
     def change(self, *reported: str) -> Change:
         """The merge as a change that reports the given columns, by default the table's, and ``outcome``."""
         table = self._rule.table
         report = self.outcomes.select(*(reported or table.columns), "outcome")
-        return Change(report, replaced={table: self.rows}, refused=[self.rejects], consumed=[self.consumed])
+        return Change(report, replaced={table: self.rows}, refused=[self.rejects], versions=[self.versions])

@@ -57,7 +57,7 @@ def amend_orders(shop: Shop, order_feed: DataFrame, line_feed: DataFrame) -> Cha
         edits.report.select("order_id", *HEADER_COLUMNS, "line_count", "total_amount"),
         replaced={**edits.replaced, ORDER_LINES: lines},
         refused=[headers.rejects, edits.rejects],
-        consumed=[headers.consumed, *edits.consumed],
+        versions=[headers.versions, *edits.versions],
     )
 
 
@@ -87,5 +87,5 @@ def _edit_lines(shop: Shop, edits: DataFrame) -> Change:
         orders.withColumnRenamed("id", "order_id").fillna(0, ["line_count", "units"]),
         replaced={ORDERS: with_totals(shop.orders, refreshed, "refreshed").drop("refreshed"), ORDER_LINES: lines},
         refused=[merge.rejects],
-        consumed=[merge.consumed],
+        versions=[merge.versions],
     )

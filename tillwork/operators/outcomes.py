@@ -14,9 +14,13 @@ UPDATED = "updated"
 BAD_TYPE = "bad_type"
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
+STALE = "stale"
 UNKNOWN_ID = "unknown_id"
 MISSING_PARENT = "missing_parent"
 HAS_CHILDREN = "has_children"
 NEGATIVE_STOCK = "negative_stock"
 PLACEHOLDER = "placeholder"
-REASONS = (BAD_TYPE, NULL_KEY, DUPLICATE_KEY, UNKNOWN_ID, MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK, PLACEHOLDER)
+REASONS = (
+    *(BAD_TYPE, NULL_KEY, DUPLICATE_KEY, STALE, UNKNOWN_ID),
+    *(MISSING_PARENT, HAS_CHILDREN, NEGATIVE_STOCK, PLACEHOLDER),
+)

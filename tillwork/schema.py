@@ -1,4 +1,4 @@
-"""The declared tables: six stored ones with their keys, five change feeds and a raw dump."""
+"""The declared tables: six stored ones with their keys, five change feeds, a report script and a raw dump."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -100,6 +100,7 @@ CATALOG_FEED = _feed(
 ORDER_FEED = _feed("order_feed", op=TEXT, order_id=LONG, customer_id=LONG, ordered_at=TIME, payment_type=TEXT)
 LINE_FEED = _feed("line_feed", op=TEXT, line_id=LONG, order_id=LONG, product_id=LONG, quantity=INT, unit_price=MONEY)
 STOCK_MOVEMENTS = _feed("stock_movements", product_id=LONG, moved_at=TIME, delta=INT)
+CHANGE_FEEDS = (CUSTOMER_FEED, CATALOG_FEED, ORDER_FEED, LINE_FEED)
 
 # The feed whose entries change each table.
 FEED_OF = {
@@ -109,6 +110,24 @@ FEED_OF = {
     ORDER_LINES: LINE_FEED,
 }
 
+# The kinds of entry that write a whole row, that set some of its columns, and that remove it.
+WRITING_OPS = {
+    CUSTOMERS: ("upsert",),
+    CATEGORIES: ("upsert_category",),
+    SELLERS: ("upsert_seller",),
+    PRODUCTS: ("upsert_product",),
+    ORDERS: ("place",),
+    ORDER_LINES: ("place", "upsert"),
+}
+EDITING_OPS = {PRODUCTS: ("set_price", "set_category", "set_seller"), ORDERS: ("update",)}
+DELETING_OP = {
+    **dict.fromkeys((CUSTOMERS, ORDERS, ORDER_LINES), "delete"),
+    CATEGORIES: "delete_category",
+    SELLERS: "delete_seller",
+    PRODUCTS: "delete_product",
+}
+
+REPORT_STATEMENTS = _table("report_statements", statement_id=LONG, statement=TEXT)
 IMPORT_RECORDS = _table("import_records", record_id=LONG, table_name=TEXT, file_format=TEXT, payload=TEXT)
 
 

@@ -1,8 +1,14 @@
 """Names in Spark's catalog for finished Parquet folders, which a later session can register again."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwork import files
+from tillwork.sources.versions import short_name
+
 
 def register(spark: SparkSession, name: str, schema: StructType, home: str, folder: str, layout: str = "") -> DataFrame:
     """Make ``name`` an external table over ``folder``, whose buckets the SQL clause ``layout`` describes.
@@ -20,5 +26,31 @@ def register(spark: SparkSession, name: str, schema: StructType, home: str, fold
     return spark.table(name)
 
 
+def check_view_name(spark: SparkSession, name: str, home: str) -> None:
+    """Fail unless ``name`` has the form ``database.table`` and is free or belongs to ``home``."""
+    if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a database and a table name of letters, digits and underscores")
+    if spark.catalog.tableExists(name):
+        owner = spark.sql(f"SHOW TBLPROPERTIES {name} ('tillwork.home')").first()["value"]
+        if owner != short_name(home):
+            raise FileExistsError(f"the catalog has a table {name} that does not belong to {home}")
+
+
+def register_view(spark: SparkSession, name: str, schema: StructType, home: str, folders: Sequence[str]) -> None:
+    """Make ``name`` stand for the rows in some ``folders`` under ``home``, creating its database if need be.
+
+    Unlike an external table, a view spans many folders, is replaced in one step, and cannot be written through.
+    """
+    check_view_name(spark, name, home)
+    if folders:
+        pattern = f"{files.literal_pattern(home)}/{{{','.join(folders)}}}".replace("`", "``")
+        rows = f"SELECT {', '.join(schema.names)} FROM parquet.`{pattern}`"
+    else:
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+        rows = f"SELECT {', '.join(nulls)} WHERE false"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('tillwork.home' = '{short_name(home)}') AS {rows}")
+
+
 def _plain(location: str) -> str:
     return location.replace(":///", ":/")

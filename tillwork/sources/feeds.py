@@ -3,6 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.schema import CHANGE_FEEDS, FEED_OF, Table
+
+
+def feeds_by_table(
+    customer_feed: DataFrame, catalog_feed: DataFrame, order_feed: DataFrame, line_feed: DataFrame
+) -> dict[Table, DataFrame]:
+    """For each of the six tables, the feed whose entries change it."""
+    given = dict(zip(CHANGE_FEEDS, (customer_feed, catalog_feed, order_feed, line_feed)))
+    return {table: given[feed] for table, feed in FEED_OF.items()}
+
 
 def entries(feed: DataFrame, *ops: str) -> DataFrame:
     """The entries of the given kinds, repeats included."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tillwork import files
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import new_folder
+from tillwork.sources.catalog import register_view
 from tillwork.sources.versions import file_version
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,7 @@ class Release:
 
     ``marks`` records the work that it contains, so that a restarted job can skip that work.
     ``source`` is the folder with the shop tables that no job has changed yet.
+    ``names`` gives some tables a name in Spark's catalog, which follows them from release to release.
     """
 
     warehouse: Warehouse
@@ -82,6 +84,7 @@ class Release:
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
     source: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str, default: DataFrame | None = None, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its ``partitions``, as it was written; ``default`` if it has not been."""
@@ -96,6 +99,19 @@ class Release:
         reader = spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
+    def register(self, tables: Collection[str] | None = None) -> None:
+        """Point the catalog names of all tables, or of the given ones, at this release."""
+
+        def point(name: str) -> None:
+            stored, home = self.tables[name], self.warehouse.table_folder(name)
+            columns = [each for each in StructType.fromJson(stored.schema) if each.name != stored.partition_by]
+            register_view(self.warehouse.spark, self.names[name], StructType(columns), home, stored.folders)
+
+        side_by_side(self.warehouse.spark, point, (name for name in self.names if tables is None or name in tables))
+
+
+Check = Callable[[Release], None]
+
 
 class Warehouse:
     """The releases under ``root``. Without a ``root``, a new folder in the shared folder is used."""
@@ -123,31 +139,44 @@ class Warehouse:
             return Release(self)
         saved = json.loads(files.read_text(self.spark, self._release_file(number)))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
-        return Release(self, number, tables, saved["marks"], saved["source"])
-
-    def publish(self, writes: Writes, base: Release | None = None, marks: Mapping[str, int] | None = None) -> Release:
-        """Write all tables, then make them visible at once as the release after ``base``."""
+        return Release(self, number, tables, saved["marks"], saved["source"], saved.get("names", {}))
+
+    def publish(
+        self,
+        writes: Writes,
+        base: Release | None = None,
+        marks: Mapping[str, int] | None = None,
+        check: Check | None = None,
+    ) -> Release:
+        """Write all tables, then make them visible at once as the release after ``base``.
+
+        ``check`` gets to read the written tables first. If it raises, nothing is published.
+        """
         base = base or self.latest()
         written = side_by_side(self.spark, lambda name: self._store(name, writes[name], base), writes)
-        release = Release(
-            self, base.number + 1, {**base.tables, **written}, {**base.marks, **(marks or {})}, base.source
+        release = replace(
+            base, number=base.number + 1, tables={**base.tables, **written}, marks={**base.marks, **(marks or {})}
         )
+        if check:
+            check(release)
         saved = {
             "tables": {name: asdict(table) for name, table in release.tables.items()},
             "marks": release.marks,
             "source": release.source,
+            "names": release.names,
         }
         files.create_text(self.spark, self._release_file(release.number), json.dumps(saved))
         log.info("published %s as release %d of %s", ", ".join(writes), release.number, self.root)
+        release.register(writes)
         return release
 
-    def publish_once(self, step: str, writes: Callable[[Release], Writes]) -> Release:
+    def publish_once(self, step: str, writes: Callable[[Release], Writes], check: Check | None = None) -> Release:
         """The release that ``step`` produced, publishing ``writes(latest)`` first if it has not run yet."""
         base = self.latest()
         if step in base.marks:
             log.info("skipped %r, which is in release %d", step, base.marks[step])
             return self.release(base.marks[step])
-        return self.publish(writes(base), base, {step: base.number + 1})
+        return self.publish(writes(base), base, {step: base.number + 1}, check)
 
     def save(self, name: str, write: Write) -> DataFrame:
         """Publish one table and read it back."""
