@@ -9,13 +9,14 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, dropwhile
 
 import numpy as np
 
 from tests.support.inputs import read_rows
 from tillwork import schema
-from tillwork.schema import IMPORT_RECORDS, LINE_FEED, ORDER_LINES, PRODUCTS, SHOP_TABLES
+from tillwork.schema import CUSTOMERS, IMPORT_RECORDS, LINE_FEED, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES
 
 _TABLES = {table.name: table for table in SHOP_TABLES}
 _UNFIT = object()
@@ -167,3 +168,148 @@ def product_centrality(data_dir: str) -> list[tuple]:
         weights[index[a], index[b]] = weights[index[b], index[a]] = weight
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(axis=0), np.full(len(index), 0.15))
     return [(product, np.count_nonzero(weights[row]), float(scores[row])) for product, row in index.items()]
+
+
+class Replay:
+    """A database that takes upserts and placed orders one entry at a time."""
+
+    def __init__(self, data_dir: str):
+        self.tables = {table: {row["id"]: row for row in read_rows(data_dir, table)} for table in SHOP_TABLES}
+        self.journal, self._applied = {}, {}
+
+    def take(self, data_dir: str) -> "Replay":
+        sent = [
+            (entry["logged_at"].date().replace(day=1), place, entry["seq"], entry)
+            for place, table in enumerate(SHOP_TABLES)
+            for entry in read_rows(data_dir, schema.FEED_OF[table])
+            if entry["op"] in schema.WRITING_OPS[table]
+        ]
+        retotalled = set()
+        for month, place, seq, entry in sorted(sent, key=lambda item: item[:3]):
+            table = SHOP_TABLES[place]
+            if (table, seq) not in self.journal:
+                key = entry[schema.KEY_NAMES[table]]
+                self.journal[table, seq] = table.name, seq, key, month, self._apply(table, key, entry, retotalled)
+        totals = Counter()
+        for line in self.tables[ORDER_LINES].values():
+            totals[line["order_id"]] += (line["quantity"] or 0) * (line["unit_price"] or 0)
+        for order_id in retotalled & self.tables[ORDERS].keys():
+            self.tables[ORDERS][order_id]["total_amount"] = totals[order_id]
+        return self
+
+    def rows(self, table: schema.Table) -> list[tuple]:
+        return [tuple(row[column] for column in table.columns) for row in self.tables[table].values()]
+
+    def _apply(self, table: schema.Table, key: int | None, entry: dict, retotalled: set) -> str:
+        old = self.tables[table].get(key)
+        if key is None:
+            return "null_key"
+        if old and entry["op"] == "place":
+            return "duplicate_key"
+        if self._applied.get((table, key), entry["seq"]) > entry["seq"]:
+            return "stale"
+        if any(entry[link.column] not in self.tables[link.parent] for link in schema.parent_keys(table)):
+            return "missing_parent"
+        row = self.tables[table][key] = {**entry, "id": key}
+        self._applied[table, key] = entry["seq"]
+        if table is CUSTOMERS and old:
+            row["registered_at"] = old["registered_at"] or row["registered_at"]
+        if table is ORDER_LINES and row["unit_price"] is None:
+            row["unit_price"] = self.tables[PRODUCTS][row["product_id"]]["price"]
+        if table in (ORDERS, ORDER_LINES):
+            retotalled |= {row["order_id"], old and old["order_id"]}
+        return "updated" if old else "inserted"
+
+
+def advance_shop_database(data_dir: str) -> list[tuple]:
+    return list(Replay(data_dir).take(data_dir).journal.values())
+
+
+def backup_and_restore_shop(data_dir: str) -> list[tuple]:
+    def field(value: object) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        return "" if value is None else str(value)
+
+    rows = ((table, row) for table in SHOP_TABLES for row in read_rows(data_dir, table))
+    return [(table.name, row["id"], ",".join(map(field, row.values()))) for table, row in rows]
+
+
+def edit_distance(one: str, other: str, most: int) -> int:
+    """The fewest edits, or anything above ``most``."""
+    while one and other and one[0] == other[0]:
+        one, other = one[1:], other[1:]
+    if not one or not other:
+        return len(one + other)
+    if most == 0 or abs(len(one) - len(other)) > most:
+        return most + 1
+    return 1 + min(edit_distance(one[a:], other[b:], most - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
+
+
+def search_customers_with_typos(data_dir: str) -> list[tuple]:
+    def name(row: dict) -> str:
+        typed = unicodedata.normalize("NFC", f"{row['first_name'] or ''} {row['last_name'] or ''}")
+        dotted = " ".join(filter(None, typed.split(" "))).replace("I", "ı").replace("İ", "i")
+        return re.sub("[A-ZÇĞÖŞÜ]", lambda capital: capital[0].lower(), dotted)
+
+    def alphabetical(text: str) -> list[tuple]:
+        return [("abcçdefgğhıijklmnoöpqrsştuüvwxyz".find(character), character) for character in text]
+
+    ids, found = defaultdict(list), []
+    for row in read_rows(data_dir, CUSTOMERS):
+        ids[name(row)].append(row["id"])
+    for sought in {name(row) for row in read_rows(data_dir, schema.CUSTOMER_FEED) if row["op"] == "upsert"} - {""}:
+        distances = {known: edit_distance(sought, known, 2) for known in ids if known}
+        near = sorted((distance, alphabetical(known), known) for known, distance in distances.items() if distance <= 2)
+        for place, (distance, _, known) in enumerate(near, 1):
+            found.append((sought, known, distance, len(ids[known]), min(ids[known]), place))
+    return found
+
+
+def frequent_purchase_sequences(data_dir: str, min_customers: int = 30) -> list[tuple]:
+    orders, baskets = {row["id"]: row for row in read_rows(data_dir, ORDERS)}, defaultdict(lambda: defaultdict(set))
+    for line in read_rows(data_dir, ORDER_LINES):
+        order = orders.get(line["order_id"])
+        if order and None not in (line["product_id"], order["customer_id"], order["ordered_at"]):
+            baskets[order["customer_id"]][order["ordered_at"]].add(line["product_id"])
+    support, found = max(min_customers, len(baskets) / 200), []
+
+    def grow(done: list[list[int]], step: list[int], rests: list[list[set]], base: int) -> None:
+        """``rests`` are the followers' baskets after the steps ``done``, and ``step`` is the one being filled."""
+        holding = ([basket for basket in rest if basket.issuperset(step)] for rest in rests)
+        for product, count in Counter(product for each in holding for product in set().union(*each)).items():
+            if count >= support and product > max(step, default=product - 1):
+                steps = [*done, [*step, product]]
+                if done:
+                    found.append((">".join(",".join(map(str, ids)) for ids in steps), len(steps), count, count / base))
+                tails = (list(dropwhile(lambda basket: not basket.issuperset(steps[-1]), rest)) for rest in rests)
+                following = list(filter(None, tails))
+                grow(done, steps[-1], following, base)
+                grow(steps, [], [rest[1:] for rest in following], count)
+
+    grow([], [], [[own[time] for time in sorted(own)] for own in baskets.values()], len(baskets))
+    return found
+
+
+def settle_seller_accounts(data_dir: str) -> list[tuple]:
+    sellers = {row["id"] for row in read_rows(data_dir, schema.SELLERS)}
+    owners = {row["id"]: row["seller_id"] for row in read_rows(data_dir, PRODUCTS) if row["seller_id"] in sellers}
+    goods, statements = defaultdict(Counter), defaultdict(Counter)
+    for line in read_rows(data_dir, ORDER_LINES):
+        if (weight := (line["quantity"] or 0) * int((line["unit_price"] or 0) * 100)) > 0:
+            goods[line["order_id"]][owners.get(line["product_id"])] += weight
+    for order in read_rows(data_dir, ORDERS):
+        cents, weights = int((order["total_amount"] or 0) * 100), goods[order["id"]]
+        exact = {seller: Fraction(abs(cents) * weight, weights.total()) for seller, weight in weights.items()}
+        exact = exact or {None: abs(cents)}
+        spare = abs(cents) - sum(map(int, exact.values()))
+        month = order["ordered_at"] and order["ordered_at"].date().replace(day=1)
+        for place, seller in enumerate(sorted(exact, key=lambda one: (-(exact[one] % 1), one is None, one))):
+            share = (int(exact[seller]) + (place < spare)) * (-1 if cents < 0 else 1)
+            statements[seller, month].update(orders=1, goods=weights[seller], settled=share)
+    return [
+        (*key, sums["orders"], Decimal(f"{sums['goods']}e-2"), Decimal(f"{sums['settled']}e-2"))
+        for key, sums in statements.items()
+    ]

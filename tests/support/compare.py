@@ -83,6 +83,15 @@ def scan_metric(frame: DataFrame, name: str) -> int:
     return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
 
 
+def files_read(frame: DataFrame) -> int:
+    """The files that the leftmost scan under a frame opens in one run, after any pruning by joins."""
+    frame.collect()
+    node = frame._jdf.queryExecution().executedPlan().executedPlan()
+    while not node.nodeName().startswith("Scan"):
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("numFiles").value()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold inside the block."""

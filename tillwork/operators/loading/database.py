@@ -1,35 +1,77 @@
-"""The six tables in Spark's catalog, for tools that know tables by name rather than by folder."""
+"""The six tables as a database in Spark's catalog, for tools that know tables by name rather than by folder.
+
+A database is a warehouse whose releases carry the names. Every job that publishes there moves the names
+on to its tables, and any session can make them known again from the folder alone.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwork.plans.joins import union_all
 from tillwork.schema import SHOP_TABLES, Table
-from tillwork.sources.catalog import register
-from tillwork.sources.shop import Shop
-from tillwork.sources.warehouse import Warehouse, Write
+from tillwork.sources.catalog import check_view_name
+from tillwork.sources.shop import Shop, open_shop, released_shop
+from tillwork.sources.versions import content_version, short_name
+from tillwork.sources.warehouse import Release, Warehouse, Write
+
+_CREATED = "store database"
 
 
-def create_tables(shop: Shop, database: str, location: str) -> Shop:
+def create_tables(shop: Shop, database: str | None, location: str) -> Shop:
     """Create a database with the six typed tables, holding the rows of ``shop``, which may be empty.
 
-    Tables that an earlier run, in any session, has finished under ``location`` are registered as they are.
+    A ``location`` that holds a shop already keeps its rows. It is refused unless they are, or began as, those
+    of ``shop``.
     """
-    spark, warehouse = shop.spark, Warehouse(shop.spark, location)
-    copies = {f"catalog_{table.name}": table for table in SHOP_TABLES}
-    created = warehouse.publish_once("create database", lambda _: {name: Write(shop[copies[name]]) for name in copies})
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for name, table in copies.items():
-        (folder,) = created.tables[name].folders
-        schema = StructType.fromJson(created.tables[name].schema)
-        register(spark, f"{database}.{table.name}", schema, warehouse.root, f"{warehouse.table_folder(name)}/{folder}")
-    return open_database(spark, database)
+    found = Warehouse(shop.spark, location).latest()
+    if _holds_shop(found) and not _stems_from(shop, found):
+        raise FileExistsError(f"{found.warehouse.root} holds a shop from other input")
+    return _by_name(open_or_create(shop, location, database))
+
+
+def open_or_create(shop: Shop, location: str, database: str | None = None) -> Release:
+    """The latest release of the database at ``location``. ``shop`` is read only if no shop is stored there yet.
+
+    Without a ``database`` name, it keeps the one that it has or gets one that follows from its location.
+    """
+    warehouse = Warehouse(shop.spark, location)
+    found = warehouse.latest()
+    prefix = database or f"shop_{short_name(warehouse.root)}"
+    names = {table.name: f"{prefix}.{table.name}" for table in SHOP_TABLES}
+    if found.names and (database is None or names == found.names):
+        return reopen(shop.spark, location)
+    for table, name in names.items():
+        check_view_name(shop.spark, name, warehouse.table_folder(table))
+    rows = released_shop(found) if _holds_shop(found) else shop
+    missing = {table.name: Write(rows[table]) for table in SHOP_TABLES if table.name not in found.tables}
+    first = found.marks.get(_CREATED, found.number + 1)
+    created = warehouse.publish(missing, replace(found, names=names), {_CREATED: first})
+    created.register(found.tables)
+    return created
+
+
+def reopen(spark: SparkSession, location: str) -> Release:
+    """The latest release of the database at ``location``, with its names made known to this session."""
+    release = Warehouse(spark, location).latest()
+    if not release.names:
+        raise FileNotFoundError(f"{release.warehouse.root} holds no database")
+    release.register()
+    return release
 
 
-def open_database(spark: SparkSession, database: str) -> Shop:
-    """The shop whose tables are in ``database``."""
-    return Shop(spark, lambda table: spark.table(f"{database}.{table.name}"))
+def open_database(spark: SparkSession, location: str) -> Shop:
+    """The current tables of the database at ``location``, which ``spark.sql`` then knows by name too."""
+    return _by_name(reopen(spark, location))
+
+
+def ensure_only_copies(warehouse: Warehouse, step: str) -> Release:
+    """The latest release, if it holds no shop or only a copy that ``step`` has made and may replace."""
+    found = warehouse.latest()
+    if _holds_shop(found) and found.marks.get(step) != found.number:
+        raise FileExistsError(f"{warehouse.root} already holds a shop")
+    return found
 
 
 def describe(shop: Shop) -> DataFrame:
@@ -43,3 +85,22 @@ def describe(shop: Shop) -> DataFrame:
     return union_all(
         columns_of(table).toDF("table_name", "column_name", "data_type", "value_count") for table in SHOP_TABLES
     )
+
+
+def _holds_shop(release: Release) -> bool:
+    return release.source is not None or any(table.name in release.tables for table in SHOP_TABLES)
+
+
+def _by_name(release: Release) -> Shop:
+    spark = release.warehouse.spark
+    return Shop(spark, lambda table: spark.table(release.names[table.name]))
+
+
+def _stems_from(shop: Shop, release: Release) -> bool:
+    def version(state: Shop) -> str:
+        return content_version(*(state[table] for table in SHOP_TABLES))
+
+    numbers = sorted({release.marks.get(_CREATED, release.number), release.number})
+    states = [released_shop(release.warehouse.release(number)) for number in numbers]
+    origin = [open_shop(shop.spark, release.source)] if release.source else []
+    return version(shop) in map(version, states + origin)

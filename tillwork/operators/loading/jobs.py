@@ -1,14 +1,16 @@
-"""Create and load the tables."""
+"""Create, load, back up and sample the tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork import files
 from tillwork.operators.change import run_change
-from tillwork.operators.loading import bulk, database, setup
+from tillwork.operators.loading import backup, bulk, database, sample, setup
 from tillwork.schema import IMPORT_RECORDS, shop_table
 from tillwork.sources.dump import read_raw_rows
 from tillwork.sources.shop import open_shop
-from tillwork.sources.versions import content_version, short_name
+from tillwork.sources.text_dump import write_dump
+from tillwork.sources.versions import content_version
 from tillwork.sources.warehouse import Warehouse
 
 
@@ -43,8 +45,45 @@ def create_tables(
 ) -> DataFrame:
     """Copy the six tables into a database in Spark's catalog, and list its columns.
 
-    The default ``name`` follows from ``output_dir``. Another run with that folder makes the tables known again.
+    The default ``name`` follows from ``output_dir``. Another run with that folder makes the tables known again,
+    as later jobs have left them, and one with other input is refused.
     """
     location = Warehouse(spark, output_dir).root
-    created = database.create_tables(open_shop(spark, data_dir), name or f"shop_{short_name(location)}", location)
-    return database.describe(created)
+    return database.describe(database.create_tables(open_shop(spark, data_dir), name, location))
+
+
+def backup_and_restore_shop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Dump the six tables as text, restore them from the dump alone, and prove that the copy equals the original.
+
+    Each state of the input gets one dump, under ``dumps`` in ``output_dir``.
+    """
+    return backup.records(backup.rehearse(open_shop(spark, data_dir), Warehouse(spark, output_dir)))
+
+
+def backup_shop(spark: SparkSession, data_dir: str, *, dump_dir: str) -> DataFrame:
+    """Dump the six tables as CSV text with a manifest, and list how many rows each has."""
+    manifest = write_dump(open_shop(spark, data_dir), dump_dir)
+    counts = [F.struct(F.lit(name), F.lit(table["rows"]).cast("bigint")) for name, table in manifest["tables"].items()]
+    return spark.range(1).select(F.inline(F.array(counts))).toDF("table_name", "row_count")
+
+
+def restore_shop(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+    """Restore the six tables from the dump in the input folder, and list their columns."""
+    return database.describe(backup.restore(data_dir, Warehouse(spark, output_dir)))
+
+
+def extract_sample_shop(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = "shop_customers",
+    share: float = 0.1,
+    seed: int = 0,
+) -> DataFrame:
+    """Cut out a small shop of its own: a random share of the customers with all that their orders refer to.
+
+    Another ``table`` to draw from gives, for example, some sellers with their products and who bought them.
+    """
+    drawn = sample.sample_shop(open_shop(spark, data_dir), shop_table(table), share, seed)
+    return sample.row_ids(sample.publish_sample(drawn, Warehouse(spark, output_dir)))

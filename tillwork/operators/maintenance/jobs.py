@@ -10,8 +10,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.operators.change import run_change
-from tillwork.operators.maintenance import catalog, checkout, customers, deletes, orders, totals
+from tillwork.operators.loading.database import open_or_create
+from tillwork.operators.maintenance import advance, catalog, checkout, customers, deletes, erasure, orders, totals
 from tillwork.schema import CATALOG_FEED, CHANGE_FEEDS, CUSTOMER_FEED, LINE_FEED, ORDER_FEED
+from tillwork.sources.feeds import feeds_by_table
+from tillwork.sources.shop import open_shop, read_table
+from tillwork.sources.warehouse import Warehouse
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,3 +123,28 @@ def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None =
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests together with every row that depends on them."""
     return run_change(spark, data_dir, output_dir, deletes.delete_cascade, *CHANGE_FEEDS)
+
+
+def advance_shop_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    name: str | None = None,
+    max_runs: int | None = None,
+) -> DataFrame:
+    """Keep a named database current, with one run for each month's upserts and new orders, and list all outcomes.
+
+    The first call stores the input tables; later ones need only feeds. ``max_runs`` leaves later months to later calls.
+    """
+    location = Warehouse(spark, output_dir).root
+    release = open_or_create(open_shop(spark, data_dir), location, name)
+    feeds = feeds_by_table(*(read_table(spark, data_dir, feed) for feed in CHANGE_FEEDS))
+    for month in advance.months_due(release, feeds)[:max_runs]:
+        release = advance.run_month(spark, location, feeds, month)
+    return advance.journal(release)
+
+
+def erase_customer_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the personal data of closed accounts from the customer table and the whole feed. Their orders stay."""
+    return run_change(spark, data_dir, output_dir, erasure.erase_customer_data, CUSTOMER_FEED, versioned=False)

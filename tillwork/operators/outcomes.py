@@ -3,11 +3,13 @@
 ACCEPTED = "accepted"
 ADJUSTED = "adjusted"
 APPLIED = "applied"
+BLANKED = "blanked"
 DELETED = "deleted"
 INSERTED = "inserted"
 KEPT = "kept"
 LOADED = "loaded"
 PLACED = "placed"
+REMOVED = "removed"
 UPDATED = "updated"
 
 # Why a row is refused, in order of precedence.
