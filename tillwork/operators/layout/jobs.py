@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.operators.layout import category_report, lookup, months
 from tillwork.operators.layout.buckets import OrderBuckets
+from tillwork.operators.layout.order_index import OrderIndex, answer_by_month, requested_lookups
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, CUSTOMERS, LINE_FEED, ORDER_FEED
 from tillwork.sources.layouts import by_month
@@ -75,6 +76,16 @@ def lookup_by_key(
     return lookup.lookup_by_key(store, "email", emails)
 
 
+def serve_order_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int | None = None
+) -> DataFrame:
+    """Index orders and lines by order, customer and product, and tell month by month what each request would touch."""
+    location = f"{Warehouse(spark, output_dir).root}/order_index"
+    OrderIndex.create(spark, data_dir, location, shards)
+    feeds = (read_table(spark, data_dir, feed) for feed in (ORDER_FEED, CUSTOMER_FEED, CATALOG_FEED))
+    return answer_by_month(location, requested_lookups(*feeds))
+
+
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join all six tables into one wide table of order lines, stored by month. A rerun replaces it."""
     fact = by_month(months.sales_fact(open_shop(spark, data_dir)))
