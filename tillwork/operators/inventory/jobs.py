@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.operators.change import run_change
 from tillwork.operators.inventory import allocation, levels, stock
-from tillwork.schema import LINE_FEED, STOCK_MOVEMENTS
+from tillwork.schema import CATALOG_FEED, LINE_FEED, STOCK_MOVEMENTS
 from tillwork.sources.shop import open_shop, read_table
 
 
@@ -42,3 +42,9 @@ def stock_cover(
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when each product was out of stock and how far."""
     return levels.stockout_periods(open_shop(spark, data_dir), read_table(spark, data_dir, STOCK_MOVEMENTS))
+
+
+def prices_during_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which catalogue prices were in force, and when, while each product was out of stock."""
+    feeds = [read_table(spark, data_dir, feed) for feed in (STOCK_MOVEMENTS, CATALOG_FEED)]
+    return levels.prices_during_stockouts(open_shop(spark, data_dir), *feeds)

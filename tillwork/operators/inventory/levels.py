@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import money_sum, or_zero, ratio, unit_sum
 from tillwork.functions.dates import Moment, in_period
+from tillwork.operators.catalog.prices import product_price_history
+from tillwork.plans.intervals import overlap_join
 from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
@@ -92,3 +94,17 @@ def stockout_periods(shop: Shop, stock_movements: DataFrame) -> DataFrame:
             F.min("balance").alias("lowest_balance"),
         )
     )
+
+
+def prices_during_stockouts(shop: Shop, stock_movements: DataFrame, catalog_feed: DataFrame) -> DataFrame:
+    """Each stock-out with each price period of its product that it overlaps, and the time that they share.
+
+    Both are numbered among all of the product's periods of their kind. An unbounded end is null.
+    """
+    stockouts = stockout_periods(shop, stock_movements).withColumnRenamed("period_number", "stockout_number")
+    prices = product_price_history(shop, catalog_feed).withColumnRenamed("period_number", "price_number")
+    return overlap_join(stockouts, prices, "product_id", ("out_from", "out_until"), ("valid_from", "valid_to")).select(
+        *("product_id", "stockout_number", "price_number", "price"),
+        F.greatest("out_from", "valid_from").alias("overlap_from"),
+        F.least("out_until", "valid_to").alias("overlap_until"),
+    )
