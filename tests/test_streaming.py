@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,7 +25,8 @@ from tillwork.streaming.runner import around, read_stream
 from tillwork.streaming.sessions import SESSIONS
 from tillwork.streaming.stock import stock_levels
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+# The streams that take a backlog in steps have such a test in test_closing_streams.py.
+STREAMS = [name for name in JOBS if name.startswith("stream_") and "steps" not in signature(JOBS[name]).parameters]
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -5,12 +5,15 @@ publishes its tables after every micro-batch, and stops. ``files_per_batch`` spr
 several micro-batches.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.schema import CUSTOMER_FEED, LINE_FEED, ORDER_FEED, STOCK_MOVEMENTS
 from tillwork.sources.shop import open_shop
 from tillwork.sources.warehouse import Warehouse
-from tillwork.streaming import customers, matching, orders, sales, sessions, stock
+from tillwork.streaming import alerts, closing, customers, matching, orders, sales, sessions, stock
+from tillwork.streaming.arrivals import read_in_steps
 from tillwork.streaming.runner import read_stream
 
 
@@ -76,3 +79,42 @@ def stream_stock_levels(
     """Keep every product's stock level and low-stock flag current from its movements."""
     feed = read_stream(spark, data_dir, STOCK_MOVEMENTS, files_per_batch)
     return stock.stock_levels(open_shop(spark, data_dir), feed).catch_up(Warehouse(spark, output_dir))
+
+
+def stream_close_hourly_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    steps: int = 4,
+    grace_minutes: int = 60,
+) -> DataFrame:
+    """Close each hour's sales for good as the stream moves on, and book later lines as corrections.
+
+    Without ``files_per_batch``, a micro-batch takes about one of ``steps`` equal parts of the feed.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    feed = read_in_steps(spark, data_dir, LINE_FEED, f"{warehouse.root}/inbox/lines", files_per_batch, steps)
+    hours = closing.close_hourly_sales(open_shop(spark, data_dir), feed, timedelta(minutes=grace_minutes))
+    return hours.catch_up(warehouse)
+
+
+def stream_reorder_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    steps: int = 4,
+    start: str = "2026-01-01",
+    low_at: int = 5,
+    wait_hours: int = 72,
+) -> DataFrame:
+    """Raise one reorder alert when a product has stayed low on stock for three days, even if it no longer moves.
+
+    Without ``files_per_batch``, a micro-batch takes about one of ``steps`` equal parts of the feed.
+    """
+    warehouse, rule = Warehouse(spark, output_dir), alerts.AlertRule(start, low_at, timedelta(hours=wait_hours))
+    feed = read_in_steps(spark, data_dir, STOCK_MOVEMENTS, f"{warehouse.root}/inbox/movements", files_per_batch, steps)
+    return alerts.reorder_alerts(open_shop(spark, data_dir), feed, rule).catch_up(warehouse)

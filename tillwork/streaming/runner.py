@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwork import files
 from tillwork.plans.scratch import materialize, scratch_scope
-from tillwork.schema import Table
+from tillwork.schema import TIME, Table
 from tillwork.sources.shop import table_path
 from tillwork.sources.warehouse import Release, Warehouse, Writes, no_rows
 
@@ -28,12 +28,21 @@ def read_stream(spark: SparkSession, data_dir: str, feed: Table, files_per_batch
     """A feed as a stream with its declared schema. ``<feed>.parquet`` may be one file or a growing folder."""
     if not files.exists(spark, table_path(data_dir, feed)):
         raise FileNotFoundError(table_path(data_dir, feed))
+    # A stream takes a single file only as a pattern.
+    pattern = f"{files.literal_pattern(data_dir)}/{{{feed.name}.parquet}}"
+    return stream_reader(spark, feed, files_per_batch).parquet(pattern)
+
+
+def stream_reader(spark: SparkSession, feed: Table, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(feed.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a single file only as a pattern.
-    return reader.parquet(f"{files.literal_pattern(data_dir)}/{{{feed.name}.parquet}}")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def latest_time(rows: DataFrame, column: str) -> Column:
+    """The highest time in a column as a literal, which is null if there is none."""
+    (latest,) = rows.agg(F.max(column).cast("string")).first()
+    return F.lit(latest).cast(TIME)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
