@@ -5,15 +5,48 @@ import sys
 import unicodedata
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Turkish alphabet, with q, w and x in their Latin places.
+_TURKISH_LOWER = "abcçdefgğhıijklmnoöpqrsştuüvwxyz"
+_TURKISH_UPPER = "ABCÇDEFGĞHIİJKLMNOÖPQRSŞTUÜVWXYZ"
+
 
 def lower_ascii(text: Column | str) -> Column:
     """Lower A to Z and nothing else; ``lower`` would also turn İ into two characters."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower_turkish(text: Column | str) -> Column:
+    """Lower the letters of the Turkish alphabet and no others: I becomes ı, and İ becomes i."""
+    return F.translate(text, _TURKISH_UPPER, _TURKISH_LOWER)
+
+
+def turkish_order(text: Column | str) -> Column:
+    """A sort key for lower-case text: letters in alphabetical order, after all other characters by code point.
+
+    Spark's ``tr`` collation would instead sort foreign letters among the Turkish ones.
+    """
+
+    def rank(character: Column) -> Column:
+        place = F.instr(F.lit(_TURKISH_LOWER), character)
+        return F.when(place > 0, sys.maxunicode + place).otherwise(F.ascii(character))
+
+    return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), rank)
+
+
+def composed(column: Column | str) -> Column:
+    """The text in Unicode's composed form (NFC), which Spark has no function for."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        return pa.array([text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+
+    return compose(column)
+
+
 @cache
 def _folding_table() -> tuple[str, str]:
     """The two arguments of ``translate`` that reduce characters to their base and delete marks.

@@ -1,8 +1,9 @@
 """Understand and tidy the customer base."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwork.operators.customers import activity, identity
+from tillwork.operators.customers import activity, identity, search
 from tillwork.schema import CUSTOMER_FEED
 from tillwork.sources.shop import open_shop, read_table
 
@@ -43,3 +44,14 @@ def customer_identity_groups(spark: SparkSession, data_dir: str, *, max_sharing:
     """Group the accounts that shared e-mail addresses tie to one person."""
     feed = read_table(spark, data_dir, CUSTOMER_FEED)
     return identity.customer_identity_groups(open_shop(spark, data_dir), feed, max_sharing)
+
+
+def search_customers_with_typos(
+    spark: SparkSession, data_dir: str, *, names: list[str] | None = None, max_distance: int = 2
+) -> DataFrame:
+    """Look up names among the customers despite typing mistakes, by default all names in the customer feed."""
+    if names is None:
+        sought = search.incoming_names(read_table(spark, data_dir, CUSTOMER_FEED))
+    else:
+        sought = spark.range(1).select(F.explode(F.lit(names).cast("array<string>")))
+    return search.search_customers_with_typos(open_shop(spark, data_dir), sought, max_distance)
