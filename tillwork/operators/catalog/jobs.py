@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.operators.catalog import listings, prices
+from tillwork.operators.catalog import listings, prices, shortlist
 from tillwork.schema import CATALOG_FEED, LINE_FEED
 from tillwork.sources.shop import open_shop, read_table
 from tillwork.sources.warehouse import Warehouse, Write
@@ -33,3 +33,8 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_product_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of products with nearly the same name."""
     return listings.similar_product_listings(open_shop(spark, data_dir))
+
+
+def unbeaten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlist each category's products that no other beats on price, sales and stock at once."""
+    return shortlist.unbeaten_products(open_shop(spark, data_dir))
