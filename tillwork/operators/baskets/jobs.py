@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.operators.baskets import centrality, itemsets, pairs
+from tillwork.operators.baskets import centrality, itemsets, pairs, purchase_sequences
 from tillwork.sources.shop import open_shop
 
 
@@ -19,3 +19,10 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, *, min_orders: int
 def product_centrality(spark: SparkSession, data_dir: str, *, min_orders: int = 2) -> DataFrame:
     """Score how central each product is among those bought together, to pick anchors for promotions."""
     return centrality.product_centrality(open_shop(spark, data_dir), min_orders)
+
+
+def frequent_purchase_sequences(
+    spark: SparkSession, data_dir: str, *, min_customers: int = 30, one_in: int = 200
+) -> DataFrame:
+    """List the sequences of purchases, of any length, that many customers follow, to see what they buy next."""
+    return purchase_sequences.frequent_purchase_sequences(open_shop(spark, data_dir), min_customers, one_in)
