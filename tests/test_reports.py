@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, query, rows_of
 from tillwork import Warehouse
 from tillwork.operators.browsing import jobs as browsing
 from tillwork.operators.customers import jobs as customers
@@ -97,7 +97,8 @@ def test_scripts_split_only_at_bare_semicolons():
 def test_adhoc_results_are_written(spark, small_dir, output_dir, tmp_path):
     script = tmp_path / "mine.sql"
     script.write_text("-- name: local\nSELECT id FROM shop_customers WHERE city = 'Çorum' -- one\n", encoding="utf-8")
-    assert_rows(reports.run_adhoc_reports(spark, small_dir, output_dir, sql_file=str(script)), [("local", "id", 1)])
+    listed = reports.run_adhoc_reports(spark, small_dir, output_dir, sql_file=str(script))
+    assert_rows(listed, [("local", "id", 1, None)])
     assert_rows(Warehouse(spark, output_dir).latest().read("report_local"), [(3,)])
 
 
@@ -105,7 +106,7 @@ def test_equally_named_columns_are_numbered(spark, small_dir, tmp_path):
     script = tmp_path / "mine.sql"
     script.write_text("SELECT p.name, c.name, 1 AS NAME FROM shop_products p JOIN shop_categories c USING (id)")
     listed = reports.run_adhoc_reports(spark, small_dir, sql_file=str(script))
-    assert_rows(listed, [("statement_1", "name, name_2, NAME_3", 4)])
+    assert_rows(listed, [("statement_1", "name, name_2, NAME_3", 4, None)])
 
 
 def test_example_script_agrees_with_the_built_in_reports(spark, messy_dir, output_dir):
@@ -116,9 +117,28 @@ def test_example_script_agrees_with_the_built_in_reports(spark, messy_dir, outpu
 
 
 @pytest.mark.parametrize("statement", ["DROP VIEW shop_orders", "SELECT no_such_column FROM shop_orders"])
-def test_a_bad_statement_publishes_nothing(spark, small_dir, output_dir, tmp_path, statement):
+def test_a_bad_statement_in_a_strict_run_publishes_nothing(spark, small_dir, output_dir, tmp_path, statement):
     script = tmp_path / "mine.sql"
     script.write_text(f"SELECT id FROM shop_orders; {statement}")
     with pytest.raises(AnalysisException):
-        reports.run_adhoc_reports(spark, small_dir, output_dir, sql_file=str(script))
+        reports.run_adhoc_reports(spark, small_dir, output_dir, sql_file=str(script), strict=True)
     assert Warehouse(spark, output_dir).latest().number == 0
+
+
+def test_every_statement_of_a_users_script_gets_its_result_or_a_reason(spark, sample_dir, output_dir):
+    reasons = {row.report: row.refused for row in reports.run_adhoc_reports(spark, sample_dir, output_dir).collect()}
+    statements = query(sample_dir, f"FROM '{sample_dir}/report_statements.parquet' ORDER BY statement_id")
+    release = Warehouse(spark, output_dir).latest()
+    for number, (_, statement) in enumerate(statements, 1):
+        is_bad = any(part in statement for part in ("DELETE FROM", "INSERT INTO", "country", "total_amount FROM"))
+        assert bool(reasons.pop(f"statement_{number}")) == is_bad
+        if not is_bad:
+            assert_rows(release.read(f"report_statement_{number}"), query(sample_dir, statement))
+    assert not reasons
+
+
+def test_a_statement_that_fails_on_the_data_holds_up_no_other(spark, small_dir, tmp_path):
+    script = tmp_path / "mine.sql"
+    script.write_text("SELECT price / stock FROM shop_products; SELECT id FROM shop_sellers")
+    failed, written = rows_of(reports.run_adhoc_reports(spark, small_dir, sql_file=str(script)))
+    assert "DIVIDE_BY_ZERO" in failed[3] and written == ("statement_2", "id", 3, None)

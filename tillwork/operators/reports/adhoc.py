@@ -4,17 +4,26 @@ import re
 from collections.abc import Mapping
 from itertools import chain, count
 
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import union_all
+from tillwork.plans.parallel import side_by_side
+from tillwork.plans.scratch import materialize, scratch_scope
 from tillwork.sources.shop import Shop
-from tillwork.sources.warehouse import Warehouse, Write
+from tillwork.sources.warehouse import Warehouse, Write, no_rows
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE | re.ASCII)
+_LISTING = "report string, columns string, row_count bigint, refused string"
+
+
+def script_of(statements: DataFrame) -> str:
+    """The script whose statements a table holds. Like any SQL text, it has to be read where the session runs."""
+    return "\n".join(row.statement for row in statements.dropna().orderBy("statement_id").collect())
 
 
 def named_statements(script: str) -> dict[str, str]:
@@ -30,27 +39,38 @@ def named_statements(script: str) -> dict[str, str]:
     return statements
 
 
-def run_reports(shop: Shop, statements: Mapping[str, str], warehouse: Warehouse) -> DataFrame:
-    """Publish the result of each query as table ``report_<name>``, and list what was written.
+def run_reports(shop: Shop, statements: Mapping[str, str], warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Publish the result of each query as table ``report_<name>``, and list what was written and what ``refused``.
 
-    Statements run as subqueries, so Spark refuses any that would change something. All are analysed
-    before the first is computed, and the results appear together. A column named like an earlier one
-    gets a number, as in ``name_2``.
+    Statements run as subqueries, so Spark refuses any that would change something. One that is refused, or
+    fails on the data, is listed with Spark's reason and holds up no other, unless the run is ``strict``.
+    The results appear together. A column named like an earlier one gets a number, as in ``name_2``.
     """
-    if not statements:
-        raise ValueError("there is no statement to run")
+    spark = warehouse.spark
+
+    def attempt(name: str) -> DataFrame | str:
+        try:
+            rows = spark.sql(f"SELECT * FROM (\n{statements[name]}\n)")
+            return materialize(rows.toDF(*_made_unique(rows.columns)))
+        except PySparkException as error:
+            if strict:
+                raise
+            reason = str(error).strip().partition("\n")[0].partition(" SQLSTATE")[0]
+            return f"not a valid query: {reason}" if isinstance(error, ParseException) else reason
+
     shop.create_views()
-    queries = {name: warehouse.spark.sql(f"SELECT * FROM (\n{text}\n)") for name, text in statements.items()}
-    results = {name: rows.toDF(*_made_unique(rows.columns)) for name, rows in queries.items()}
-    release = warehouse.publish({f"report_{name}": Write(rows) for name, rows in results.items()})
-    return union_all(
-        release.read(f"report_{name}").agg(
-            F.lit(name).alias("report"),
-            F.lit(", ".join(rows.columns)).alias("columns"),
-            F.count("*").alias("row_count"),
-        )
-        for name, rows in results.items()
-    )
+    with scratch_scope():
+        outcomes = side_by_side(spark, attempt, statements)
+        results = {name: rows for name, rows in outcomes.items() if isinstance(rows, DataFrame)}
+        release = warehouse.publish({f"report_{name}": Write(rows) for name, rows in results.items()})
+
+    def listed(name: str) -> DataFrame:
+        if name not in results:
+            return spark.range(1).select(F.lit(name).alias("report"), F.lit(outcomes[name]).alias("refused"))
+        figures = F.lit(name), F.lit(", ".join(results[name].columns)), F.count("*")
+        return release.read(f"report_{name}").agg(*figures).toDF("report", "columns", "row_count")
+
+    return union_all([no_rows(spark, _LISTING), *map(listed, statements)])
 
 
 def _made_unique(columns: list[str]) -> list[str]:

@@ -5,8 +5,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import files
-from tillwork.operators.reports import adhoc, orders, sales, trends
-from tillwork.sources.shop import open_shop
+from tillwork.operators.reports import adhoc, orders, sales, settlement, trends
+from tillwork.schema import REPORT_STATEMENTS
+from tillwork.sources.shop import open_shop, read_table, table_path
 from tillwork.sources.warehouse import Warehouse
 
 
@@ -85,12 +86,29 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.seller_scorecard(open_shop(spark, data_dir))
 
 
+def settle_seller_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split each order's total among its sellers to the cent, and publish a ledger and monthly statements."""
+    return settlement.settle(open_shop(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def run_adhoc_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sql_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sql_file: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run a file of SQL queries over the six tables and write each result."""
-    if sql_file is None:
-        script = resources.files(__package__).joinpath("example_reports.sql").read_text(encoding="utf-8")
-    else:
+    """Run a file of SQL queries over the six tables, and write each result or say why it was refused.
+
+    By default the script is the input's table ``report_statements``, or a few examples if there is none.
+    With ``strict``, a bad statement fails the job and nothing is published.
+    """
+    if sql_file is not None:
         script = files.read_text(spark, sql_file)
-    return adhoc.run_reports(open_shop(spark, data_dir), adhoc.named_statements(script), Warehouse(spark, output_dir))
+    elif files.exists(spark, table_path(data_dir, REPORT_STATEMENTS)):
+        script = adhoc.script_of(read_table(spark, data_dir, REPORT_STATEMENTS))
+    else:
+        script = resources.files(__package__).joinpath("example_reports.sql").read_text(encoding="utf-8")
+    statements = adhoc.named_statements(script)
+    return adhoc.run_reports(open_shop(spark, data_dir), statements, Warehouse(spark, output_dir), strict)
