@@ -2,7 +2,9 @@
 
 import html
 import re
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -49,6 +51,21 @@ LAYOUTS = [
     """<nav>{links}</nav><div role="main"><h1>{h}</h1><div>{a}</div><div>{b}</div><div>{c}</div>
     <form><p>{blurb}</p><button>Send</button></form></div><div role="contentinfo">{blurb}</div>""",
 ]
+MISLEADING = [
+    '<article class="post author-jane"><h2>{h}</h2><p>{a}</p><p>{b}</p><p>{c}</p></article>',
+    '<article><h1>{h}</h1><p>{a}</p><section id="social-policy"><h2>{b}</h2><p>{c}</p></section></article>',
+    '<article><h1>{h}</h1><p>{a}</p><section id="search-and-rescue"><p>{b}</p><p>{c}</p></section></article>',
+    '<article><h1>{h}</h1><section id="legal-history"><p>{a}</p></section><h2 id="side-effects">{b}</h2>'
+    "<p>{c}</p></article>",
+    '<h1>{h}</h1><div class="layout sidebar-right"><article><p>{a}</p><p>{b}</p><p>{c}</p></article></div>',
+    '<div class="content-sidebar-wrap"><article><h1>{h}</h1><p>{a}</p><p>{b}</p><p>{c}</p></article></div>',
+    '<div class="comments-open"><div class="menu-pusher"><h1>{h}</h1><p>{a}</p><p>{b}</p><p>{c}</p></div></div>',
+    '<main class="ad-free"><h1>{h}</h1><div class="story-body paywall"><p>{a}</p><p>{b}</p><p>{c}</p></div></main>',
+    "<article><a name=top><h1>{h}</h1><p>{a}</p><p>{b}</p><p>{c}</p></article>",
+    '<article><h1>{h}</h1><p>{a} <button>Subscribe now</button><p>Not <span class="ad">Buy boats!</span> all agree.'
+    "<p>{c}</p></article>",
+    "<article><h1>{h}</h1><p>{a}<p>{b}<p>{c}</article><div>We use cookies on these pages. {blurb} {blurb}</div>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +113,31 @@ def test_hand_written_layouts(spark, model):
     assert [text.split("\n") for text in extracted(spark, model, pages)] == [STORY] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize("n_comments", [0, 1, 2, 500])
+def test_neither_misleading_markup_nor_any_number_of_comments_changes_an_article(spark, model, n_comments):
+    comment = '<div class="comment"><b>Kim</b><div class="content"><p>{talk}</p></div></div>'
+    around = f'<nav>{{links}}</nav>ARTICLE<div id="comments">{comment * n_comments}</div><footer>{{blurb}}</footer>'
+    pages = [around.replace("ARTICLE", layout).format(**PARTS) for layout in MISLEADING]
+    pages += [f"<title>{STORY[0]} | Coast Post</title>{page}" for page in pages]
+    assert [text.split("\n") for text in extracted(spark, model, pages)] == [STORY] * len(pages)
+
+
+def test_fitted_scores_maximize_the_likelihood_as_summed_over_all_labellings():
+    sequences, labels = [[("a",), ("b",), ("a", "b")], [("b",)], [("a",), ("a",)]], [(0, 1, 1), (1,), (0, 1)]
+    field = RandomField.fit(sequences, sum(labels, ()), n_labels=2, penalty=1.0, steps=600)
+
+    def objective(scores):
+        def weight(items, path):
+            emitted = (scores[3 + field.features[name], label] for item, label in zip(items, path) for name in item)
+            return sum(emitted) + sum(scores[1 + before, label] for before, label in zip((-1, *path), path))
+
+        totals = ([weight(items, path) for path in product((0, 1), repeat=len(items))] for items in sequences)
+        return sum(map(weight, sequences, labels)) - sum(map(np.logaddexp.reduce, totals)) - (scores**2).sum() / 2
+
+    for step in 1e-5 * np.eye(field.scores.size).reshape(-1, *field.scores.shape):
+        assert abs(objective(field.scores + step) - objective(field.scores - step)) / 2e-5 < 0.01
+
+
 def test_accuracy_on_held_out_practice_pages(spark, model):
     pages, truths = zip(*map(practice_page, range(10_000, 10_300)))
     found, wanted = (

@@ -1,11 +1,16 @@
-"""A page as its leaf blocks: the runs of visible text between the borders of block-level elements."""
+"""A page as its leaf blocks: the runs of visible text between the borders of block-level elements.
+
+A control or an advert that stands inside such a run is an *inset*: a leaf of its own, after the text around it.
+"""
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tillwork.llm.extraction.names import naming
+
 # Kinds of elements, from the HTML standard.
 _BLOCK = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -13,6 +18,7 @@ _BLOCK = frozenset(
     table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CONTROLS = frozenset(["button", "label"])
 _UNSEEN = frozenset(
     """audio canvas datalist iframe noframes noscript object script select style svg template textarea title
     video""".split()
@@ -39,7 +45,10 @@ _MARKED_SECTION = "<!["
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``names`` joins its class, id and role. It holds the blocks from ``first`` up to ``end``."""
+    """``names`` joins its class, id and role. It holds the blocks from ``first`` up to ``end``.
+
+    ``insets`` of these stand directly in it. ``inset`` is the one that it is or lies in, if any.
+    """
 
     tag: str
     names: str
@@ -48,6 +57,12 @@ class Element:
     end: int = 0
     hidden: bool = False
     block_depth: int = 0
+    inset: "Element | None" = None
+    insets: int = 0
+    is_link: bool = False
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place < self.end
 
 
 class Block(NamedTuple):
@@ -72,13 +87,24 @@ def parse_page(html: str) -> Page:
     return parser.finish()
 
 
+@dataclass(slots=True)
+class _Run:
+    """The text of a block so far, and the elements that hold some of it."""
+
+    pieces: list[str] = field(default_factory=list)
+    holders: set[Element] = field(default_factory=set)
+    chars: int = 0
+    link_chars: int = 0
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._open = [Element("html", "", None, 0)]
         self._elements, self._blocks, self._title = [*self._open], [], []
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._start_block()
+        self._runs: dict[Element | None, _Run] = {None: _Run()}
+        self._after_break = False
 
     def finish(self) -> Page:
         # Closing would turn a tag or comment that is cut off into text.
@@ -103,6 +129,9 @@ class _BlockParser(HTMLParser):
         hidden = parent.hidden or tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
         block_depth = depth if tag in _BLOCK and not parent.hidden else parent.block_depth
         element = Element(tag, names, parent, len(self._blocks), hidden=bool(hidden), block_depth=block_depth)
+        is_inset = tag in _CONTROLS or (tag not in _BLOCK and names and "advert" in naming(names).plain)
+        element.inset = parent.inset or (element if is_inset else None)
+        element.is_link = parent.is_link or (tag == "a" and "href" in given)
         self._depths[tag].append(depth)
         self._open.append(element)
         self._elements.append(element)
@@ -119,18 +148,19 @@ class _BlockParser(HTMLParser):
             if holder.tag == "title" and not holder.parent.hidden:
                 self._title.append(data)
             return
-        self._pieces.append(data)
+        run = self._runs.get(holder.inset) or self._runs.setdefault(holder.inset, _Run())
+        run.pieces.append(data)
         if chars := len(data.strip()):
-            self._chars += chars
-            self._link_chars += chars if self._depths["a"] else 0
-            self._holders.add(holder)
+            run.chars += chars
+            run.link_chars += chars if holder.is_link else 0
+            run.holders.add(holder)
             self._after_break = False
 
     def _break_line(self) -> None:
         """One line break is white space; two in a row end the block."""
         if self._after_break:
             self._end_block()
-        self._pieces.append(" ")
+        self.handle_data(" ")
         self._after_break = True
 
     def _end_implied(self, tag: str) -> None:
@@ -156,13 +186,13 @@ class _BlockParser(HTMLParser):
             element.end = len(self._blocks)
             self._depths[element.tag].pop()
 
-    def _start_block(self) -> None:
-        self._pieces, self._holders, self._chars, self._link_chars, self._after_break = [], set(), 0, 0, False
-
     def _end_block(self) -> None:
-        if self._chars:
-            element = self._open[self._open[-1].block_depth]
-            inner = self._holders.pop() if len(self._holders) == 1 else element
-            text = " ".join("".join(self._pieces).split())
-            self._blocks.append(Block(text, self._link_chars / self._chars, element, inner))
-            self._start_block()
+        element = self._open[self._open[-1].block_depth]
+        filled = [(inset, run) for inset, run in self._runs.items() if run.chars]
+        for inset, run in filled:
+            inner = run.holders.pop() if len(run.holders) == 1 else inset or element
+            text = " ".join("".join(run.pieces).split())
+            self._blocks.append(Block(text, run.link_chars / run.chars, element, inner))
+            element.insets += inset is not None
+        if filled or len(self._runs) > 1:
+            self._runs, self._after_break = {None: _Run()}, False

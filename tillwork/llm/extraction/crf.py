@@ -21,13 +21,25 @@ class RandomField:
 
     @classmethod
     def fit(
-        cls, sequences: Described, labels: Sequence[int], n_labels: int, penalty: float = 2.0, steps: int = 120
+        cls,
+        sequences: Described,
+        labels: Sequence[int],
+        n_labels: int,
+        penalty: float = 2.0,
+        steps: int = 120,
+        margins: np.ndarray | None = None,
     ) -> "RandomField":
-        """Maximize the likelihood of the ``labels`` of all items, less a squared ``penalty``, with Adam."""
+        """Maximize the likelihood of the ``labels`` of all items, less a squared ``penalty``, with Adam.
+
+        ``margins[right, wrong]`` is a head start that a wrong label gets on every item during training (Gimpel and
+        Smith, 2010). Each item must then speak for its own label, so that a long run of them cannot tip over.
+        """
         names = sorted({name for items in sequences for item in items for name in item})
         field = cls({name: row for row, name in enumerate(names)}, np.zeros((1 + n_labels + len(names), n_labels)))
         kinds, lengths, has_feature = field._encode(sequences)
-        chains = Chains(kinds, lengths)
+        labelled, kinds = np.unique(kinds * n_labels + labels, return_inverse=True)
+        has_feature, chains = has_feature[labelled // n_labels], Chains(kinds, lengths)
+        head_start = 0 if margins is None else margins[labelled % n_labels]
 
         observed = np.zeros((1 + n_labels + len(has_feature), n_labels))
         previous = np.roll(labels, 1)
@@ -37,7 +49,7 @@ class RandomField:
 
         mean, square = np.zeros_like(field.scores), np.zeros_like(field.scores)
         for step in range(1, steps + 1):
-            lacking = observed - np.vstack(chains.expected_counts(field._weights(has_feature)))
+            lacking = observed - np.vstack(chains.expected_counts(field._weights(has_feature, head_start)))
             moves, emitted = np.split(lacking, [1 + n_labels])
             gradient = np.vstack([moves, has_feature.T @ emitted.astype(np.float32)]) - penalty * field.scores
             mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
@@ -58,7 +70,7 @@ class RandomField:
             row[[self.features[name] for name in item if name in self.features]] = 1
         return np.array(kinds, np.intp), np.array([len(items) for items in sequences], np.intp), has_feature
 
-    def _weights(self, has_feature: np.ndarray) -> Weights:
+    def _weights(self, has_feature: np.ndarray, head_start: np.ndarray | float = 0) -> Weights:
         moves, by_feature = np.split(self.scores, [1 + self.scores.shape[1]])
-        emissions = (has_feature @ by_feature.astype(np.float32)).astype(float)
+        emissions = (has_feature @ by_feature.astype(np.float32)).astype(float) + head_start
         return Weights(np.exp(moves[0]), np.exp(moves[1:]), np.exp(emissions - emissions.max(axis=1, keepdims=True)))

@@ -5,84 +5,22 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
-from typing import NamedTuple
-
-from tillwork.llm.extraction.blocks import Block, Element, Page
-
-# Words that sites use in class names, ids and roles, by the part of the page that they suggest.
-HINTS = {
-    "comments": "comment comments reply replies respond responses discussion thread reactions feedback reviews",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
-    "notice": "cookie cookies consent gdpr notice alert modal popup overlay dialog disclaimer paywall",
-    "form": "form newsletter subscribe subscription signup login search cta",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toc topbar toolbar skip",
-    "related": "related recommended recommendations popular trending teaser teasers",
-    "meta": "share sharing social byline author bio meta date tags",
-    "sidebar": "sidebar side aside widget widgets rail complementary",
-    "footer": "footer foot contentinfo copyright legal colophon",
-    "header": "header masthead banner logo brand",
-    "content": "article content main post entry story prose body text",
-}
-_HINT_OF = {word: hint for hint, listed in HINTS.items() for word in listed.split()}
-_HINT_OF_TAG = {
-    **{"article": "content", "main": "content", "nav": "menu", "menu": "menu", "aside": "sidebar"},
-    **{"header": "header", "footer": "footer", "address": "footer", "dialog": "notice", "time": "meta"},
-    **{"form": "form", "search": "form", "button": "form", "label": "form"},
-}
-_TELLING_TAGS = frozenset([*_HINT_OF_TAG, "section", "ul", "ol", "table", "blockquote", "figure", "small"])
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Hints that are unmistakable even when run together with another word.
-_WITHIN_WORD = re.compile(r"comment(?!ary)|sidebar|footer|advert|cookie|newsletter|breadcrumb|menu|content|article")
-# Names like these describe an element's state or subject, not its part.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-
-# Stock phrases of short blocks, by the part of the page that they suggest.
-_CUES = re.compile(
-    r"""(?P<legal>©|\ball\ rights\ reserved|\bprivacy\ policy|\bcookies\b)
-    | (?P<talk>^(?:\d+\ |reader\ )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)\b
-        |^reply\b|^leave\ a\ |\b(?:says|said|wrote):|\ ago\b)
-    | (?P<lure>^(?:advertisement|sponsored|related|share|subscribe|sign\ up|read\ more|you\ may\ also|follow\ us)\b)""",
+
+from tillwork.llm.extraction.ancestry import OPENING_CHARS, Ancestry, ancestries, prose_chars
+from tillwork.llm.extraction.blocks import Element, Page
+
+# Stock phrases, by the part of the page that they suggest: at the start of a block, and anywhere in it.
+_OPENING_CUES = re.compile(
+    r"""(?P<talk>(?:\d+\ |reader\ )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)\b
+        |reply\b|leave\ a\ )
+    | (?P<lure>(?:advertisement|sponsored|related|share|subscribe|sign\ up|read\ more|you\ may\ also|follow\ us)\b)""",
     re.VERBOSE,
 )
-_CUE_WORDS = 30
-
-# More than a byline has.
-_OPENING_CHARS = 60
-
-
-class Ancestry(NamedTuple):
-    """The telling tags and the hints of an element and its ancestors, and the innermost of those hints."""
-
-    tags: frozenset[str] = frozenset()
-    hints: frozenset[str] = frozenset()
-    nearest: str = "none"
-
-    @property
-    def zone(self) -> str:
-        if self.hints <= {"content"}:
-            return "content" if self.hints else "unmarked"
-        return "content header" if self.hints == {"content", "header"} else "furniture"
-
-
-def ancestries(page: Page) -> list[Ancestry]:
-    """The :class:`Ancestry` of each block."""
-    chars = [0, *accumulate(len(block.text) for block in page.blocks)]
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
-    found: dict[Element | None, Ancestry] = {None: Ancestry()}
-    for element in page.elements:
-        found[element] = above = found[element.parent]
-        if element.tag in ("html", "body") or not (element.names or element.tag in _TELLING_TAGS):
-            continue
-        names = _MODIFIER.sub("", element.names)
-        hints = {_HINT_OF.get(word.lower()) for word in _NAME_WORD.findall(names) + _WITHIN_WORD.findall(names)}
-        hints.add("comments" if element.tag == "article" and "article" in above.tags else _HINT_OF_TAG.get(element.tag))
-        # What wraps the headline and most of the text is no sidebar or form, whatever it is called.
-        holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        if holds_most and headlines[element.end] > headlines[element.first]:
-            hints &= {"content", "header"}
-        nearest = next((hint for hint in HINTS if hint in hints), above.nearest)
-        found[element] = Ancestry(above.tags | (_TELLING_TAGS & {element.tag}), above.hints | (hints - {None}), nearest)
-    return [found[block.inner] for block in page.blocks]
+_INNER_CUES = {
+    **dict.fromkeys(["©", "all rights reserved", "privacy policy", "cookies"], "legal"),
+    **dict.fromkeys(["says:", "said:", "wrote:", " ago ", " ago.", " ago,"], "talk"),
+}
+_SEEN_THROUGH = ("ul", "ol", "blockquote")
 
 
 def describe(page: Page) -> list[tuple[str, ...]]:
@@ -91,13 +29,14 @@ def describe(page: Page) -> list[tuple[str, ...]]:
     zones = [ancestry.zone for ancestry in lineage]
     marked_by = "article" if any("article" in ancestry.tags for ancestry in lineage) else str("content" in zones)
     described = []
-    for block, ancestry, zone, placement in zip(page.blocks, lineage, zones, _placements(page, zones)):
+    for block, ancestry, zone, placement in zip(page.blocks, lineage, zones, _placements(page, lineage)):
         n_words = block.text.count(" ") + 1
-        cue = _CUES.search(block.text.lower()) if n_words <= _CUE_WORDS else None
+        cue = _cue(block.text)
         anywhere = (
             f"tag={block.element.tag}",
             f"links={bisect((0.01, 0.4, 0.75), block.link_share)}",
-            f"cue={cue and cue.lastgroup}",
+            f"cue={cue and (cue, bisect((8, 32, 64), n_words))}",
+            f"doubt={ancestry.doubt}",
         )
         in_zone = (
             f"page={marked_by},{'article' in ancestry.tags}",
@@ -111,15 +50,22 @@ def describe(page: Page) -> list[tuple[str, ...]]:
                 *(f"in={tag}" for tag in sorted(ancestry.tags)),
                 *(f"hint={hint}" for hint in sorted(ancestry.hints)),
                 f"nearest={ancestry.nearest}",
+                f"inset={block.inner.inset is not None}",
             )
         )
     return described
 
 
-def _placements(page: Page, zones: list[str]) -> Iterator[tuple[str, ...]]:
+def _cue(text: str) -> str | None:
+    lowered = f"{text.lower()} "
+    opening = _OPENING_CUES.match(lowered)
+    return opening.lastgroup if opening else next((cue for said, cue in _INNER_CUES.items() if said in lowered), None)
+
+
+def _placements(page: Page, lineage: list[Ancestry]) -> Iterator[tuple[str, ...]]:
     """How each block lies to the headline, to the text that follows that, and to the container with the most prose."""
-    blocks = page.blocks
-    prose = [_prose(block) if zone in ("content", "unmarked") else 0 for block, zone in zip(blocks, zones)]
+    blocks, zones = page.blocks, [ancestry.zone for ancestry in lineage]
+    prose = [prose_chars(block) if zone in ("content", "unmarked") else 0 for block, zone in zip(blocks, zones)]
     containers = [_container(block.element) for block in blocks]
     prose_in, prose_as, links_in = Counter(), Counter(), Counter()
     for block, container, chars in zip(blocks, containers, prose):
@@ -131,7 +77,7 @@ def _placements(page: Page, zones: list[str]) -> Iterator[tuple[str, ...]]:
     shapes = {one: (*_kind(one), one.end - one.first, blocks[one.first].inner.tag) for one in prose_in}
     alike = Counter(shapes.values())
     headline, story = _story(page, zones, prose)
-    following = (containers[place] for place in range(headline + 1, len(blocks)) if prose[place] > _OPENING_CHARS)
+    following = (containers[place] for place in range(headline + 1, len(blocks)) if prose[place] > OPENING_CHARS)
     opening = next(following, richest) if story else richest
 
     for place, (block, container) in enumerate(zip(blocks, containers)):
@@ -140,6 +86,7 @@ def _placements(page: Page, zones: list[str]) -> Iterator[tuple[str, ...]]:
         yield (
             f"headline={story and (place > headline) - (place < headline)}",
             f"story={to_story}",
+            f"doubted={lineage[place].doubt},{to_story}",
             f"richest={to_richest},{to_story}",
             f"opening={to_opening},{to_story}",
             f"wrapped={is_wrapped},{block.element.tag}",
@@ -153,11 +100,6 @@ def _placements(page: Page, zones: list[str]) -> Iterator[tuple[str, ...]]:
         )
 
 
-def _prose(block: Block) -> float:
-    """The characters outside links, and a bonus for being marked as a paragraph."""
-    return (len(block.text) + _OPENING_CHARS * (block.element.tag == "p")) * (1 - block.link_share)
-
-
 def _kind(element: Element) -> tuple:
     """Equal for siblings that are written alike."""
     return element.parent, element.tag, element.names
@@ -176,7 +118,7 @@ def _relation(place: int, container: Element, element: Element | None) -> str:
 
 def _container(element: Element) -> Element:
     """The element in which a block has its peers, looking past lists, quotations and single wrappers."""
-    while element.parent and (element.end - element.first <= 1 or element.tag in ("ul", "ol", "blockquote")):
+    while element.parent and (element.end - element.first - element.insets <= 1 or element.tag in _SEEN_THROUGH):
         element = element.parent
     return element
 
@@ -193,7 +135,7 @@ def _story(page: Page, zones: list[str], prose: list[float]) -> tuple[int, Eleme
     if headline is None or not any(promise(headline)[1:]):
         return 0, None
     before = [0, *accumulate(chars * (place != headline) for place, chars in enumerate(prose))]
-    story, enough = page.blocks[headline].element, min(before[-1] / 10, _OPENING_CHARS)
+    story, enough = page.blocks[headline].element, min(before[-1] / 10, OPENING_CHARS)
     while story.parent and before[story.end] - before[story.first] <= enough:
         story = story.parent
     return headline, story

@@ -1,20 +1,22 @@
 """Labelled pages in many common layouts, filled with made-up words.
 
 They let the model start without hand-labelled pages. A page marks its parts with semantic tags, with
-telling class names, or not at all, and may lack English stock phrases. The model thus learns to use
-each kind of evidence without depending on any.
+telling class names, or not at all, and may lack English stock phrases. Some names and phrases mislead,
+and comments may outweigh the article. The model thus learns to use each kind of evidence without
+depending on any.
 """
 
 from collections.abc import Callable
 from random import Random
 from typing import TypeVar
 
-from tillwork.llm.extraction.features import HINTS
+from tillwork.llm.extraction.names import HINTS, LAYOUT_WORDS
 
 Option = TypeVar("Option")
 
 _SYLLABLES = "ka lo mi ren tu sa vel or an de pri gu".split()
 _WORDS = [head + tail for head in _SYLLABLES for tail in _SYLLABLES]
+_UNSIGNED_COMMENTS = ("<div><p>{} {}</p></div>", "<p>{} {}</p>", "<li>{} {}</li>")
 _SEMANTIC_TAGS = {
     **{"content": "article", "menu": "nav", "header": "header", "footer": "footer"},
     **{"sidebar": "aside", "related": "aside", "form": "form"},
@@ -39,6 +41,9 @@ class _PageWriter:
         column += self._some(0.5, self._comments)
         if self._chance(0.5):
             column = self._pick(f"<main>{column}</main>", f"<div>{column}</div>", self._named("content", column))
+        if self._chance(0.15):
+            name = self._misleading([*LAYOUT_WORDS, "content"])
+            column = f'<div class="{name}">{column}</div>'
         columns = [column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
         frame = self._pick("{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>")
@@ -54,7 +59,7 @@ class _PageWriter:
         section = self._pick("{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>", '<div class="c">{}</div>')
         paragraph = self._pick("p", "p", "p", "p", "p", "div", "br")
         sections = [
-            section.format("".join(self._passage(paragraph) for _ in range(self._random.randint(1, 5))))
+            (self._titled_section(paragraph) if self._chance(0.1) else section.format(self._passages(paragraph)))
             + self._some(0.08, self._advert, self._related, self._form, self._share)
             for _ in range(self._random.randint(1, 3))
         ]
@@ -64,9 +69,23 @@ class _PageWriter:
             return self._pick(whole, f"<main>{whole}</main>")
         return self._part("content", whole + self._some(0.03 if self._markup == "bare" else 0.2, self._comments))
 
+    def _titled_section(self, paragraph: str) -> str:
+        """A section that is named after its subject, which happens to sound like furniture."""
+        name = self._misleading(_WORDS, "comments")
+        tag, title = self._pick(("section", name), ("section", self._words(1, 4)), ("div", name), ("h2", name))
+        is_titled = tag != "section" or self._chance(0.7)
+        heading = self._main("h2", title.replace("-", " ").capitalize()) if is_titled else ""
+        if tag == "h2":
+            return heading.replace("<h2>", f'<h2 id="{name}">') + self._passages(paragraph)
+        return f'<{tag} id="{name}">{heading}{self._passages(paragraph)}</{tag}>'
+
+    def _passages(self, paragraph: str) -> str:
+        return "".join(self._passage(paragraph) for _ in range(self._random.randint(1, 5)))
+
     def _passage(self, paragraph: str) -> str:
         if self._chance(0.8):
-            return self._main(paragraph, self._line(1, self._pick(8, 40, 90)))
+            quoted = self._some(0.15, lambda: f"{self._words(5, 40)} {self._phrase('cookies', 'said:', 'long ago')} ")
+            return self._main(paragraph, quoted + self._line(1, self._pick(8, 40, 90)))
         tag = self._pick("h2", "h2", "h3", "h4", "blockquote", "pre", "li", "li", "td", "dd", "figcaption")
         around = {"li": self._pick("ul", "ol"), "td": "table", "dd": "dl", "figcaption": "figure"}.get(tag)
         if around is None:
@@ -77,19 +96,25 @@ class _PageWriter:
     def _main(self, tag: str, text: str) -> str:
         self.main_text.append(text)
         first, _, rest = text.partition(" ")
-        marked = f"<a>{first}</a> {rest}" if rest and self._chance(0.2) else text
+        marked = f"<a href=/>{first}</a> {rest}" if rest and self._chance(0.2) else text
+        marked += self._some(0.03, self._inset)
         return f"{marked}<br><br>" if tag == "br" else f"<{tag}>{marked}</{tag}>"
 
+    def _inset(self) -> str:
+        name = self._pick(*HINTS["advert"].split())
+        return self._pick("<button>{}</button>", f'<span class="{name}">{{}}</span>').format(self._line(1, 12))
+
     def _comments(self) -> str:
         layout = self._pick(
             f"<div><b>{{}} {self._phrase('says:', 'wrote:')}</b><p>{{}}</p></div>",
-            f"<div><div><a>{{}}</a></div><p>{{}}</p><a>{self._phrase('Reply')}</a></div>",
+            f"<div><div><a href=/>{{}}</a></div><p>{{}}</p><a href=/>{self._phrase('Reply')}</a></div>",
             f"<li><div>{{}} {self._phrase('2 days ago')}</div><div>{{}}</div></li>",
             "<div><span>{}</span><p>{}</p></div>",
             "<article><h4>{}</h4><p>{}</p></article>",
-            *("<div><p>{} {}</p></div>", "<p>{} {}</p>", "<li>{} {}</li>"),
+            *_UNSIGNED_COMMENTS,
         )
-        entries = (layout.format(self._words(1, 2), self._line(3, 90)) for _ in range(self._random.randint(1, 5)))
+        count = self._random.randint(1, 5 if layout in _UNSIGNED_COMMENTS else self._pick(5, 30))
+        entries = (layout.format(self._words(1, 2), self._line(3, 90)) for _ in range(count))
         return self._part("comments", self._heading("Comments", "3 responses") + "".join(entries))
 
     def _sidebar(self) -> str:
@@ -100,7 +125,8 @@ class _PageWriter:
         return self._part(self._pick("advert", "notice", "sidebar", "footer"), self._remark(4, 30))
 
     def _header(self) -> str:
-        name = self._pick("<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>").format(self._words(1, 3))
+        layout = self._pick("<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>")
+        name = layout.format(self._words(1, 3))
         return self._part("header", name + self._pick("", self._remark(3, 12)) + self._some(0.5, self._menu))
 
     def _footer(self) -> str:
@@ -108,11 +134,11 @@ class _PageWriter:
         return self._part("footer", self._some(0.4, self._links) + note)
 
     def _notice(self) -> str:
-        answer = self._pick("<div><button>OK</button></div>", " <a>OK</a>", "")
-        return self._part("notice", self._remark(5, 26, self._phrase("We use cookies.")) + answer)
+        answer = self._pick("<div><button>OK</button></div>", " <a href=/>OK</a>", "")
+        return self._part("notice", self._remark(5, self._pick(26, 90), self._phrase("We use cookies.")) + answer)
 
     def _advert(self) -> str:
-        layouts = ["<a>{}</a>", "Sponsored: {}", "<p>Advertisement</p><p><a>{}</a></p>"]
+        layouts = ["<a href=/>{}</a>", "Sponsored: {}", "<p>Advertisement</p><p><a href=/>{}</a></p>"]
         plain = [] if self._markup == "bare" else ["{}", "{}", "<p>{}</p>"]
         return self._part("advert", self._pick(*layouts, *plain).format(self._line(3, 28)))
 
@@ -124,7 +150,7 @@ class _PageWriter:
         return self._part("related", self._heading("Related", "You may also like") + self._links(10))
 
     def _byline(self) -> str:
-        layouts = ["<a>{}</a>, 1 May", "<time>{}</time>", *([] if self._markup == "bare" else ["By {}"])]
+        layouts = ["<a href=/>{}</a>, 1 May", "<time>{}</time>", *([] if self._markup == "bare" else ["By {}"])]
         return self._part(self._pick("meta", "meta", "footer"), self._pick(*layouts).format(self._words(2, 3)))
 
     def _share(self) -> str:
@@ -135,7 +161,7 @@ class _PageWriter:
 
     def _links(self, most_words: int = 2) -> str:
         around, item = self._pick(("<ul>{}</ul>", "<li>{}</li>"), ("<div>{}</div>", "{} | "), ("{}", "<p>{}</p>"))
-        links = (f"<a>{self._line(1, most_words)}</a>" for _ in range(self._random.randint(2, 4)))
+        links = (f"<a href=/>{self._line(1, most_words)}</a>" for _ in range(self._random.randint(2, 4)))
         return around.format("".join(map(item.format, links)))
 
     def _part(self, hint: str, inside: str) -> str:
@@ -144,7 +170,7 @@ class _PageWriter:
         return self._named(hint, inside)
 
     def _named(self, hint: str, inside: str) -> str:
-        name = self._pick(*HINTS[hint].split())
+        name = self._pick(*HINTS[hint].split()) + self._some(0.3, lambda: f"-{self._pick(*LAYOUT_WORDS, *_WORDS)}")
         if self._markup == "bare" or self._chance(0.1):
             name = self._pick("", f"c{self._random.randrange(99)}")
         if self._chance(0.15):
@@ -152,6 +178,10 @@ class _PageWriter:
         tag = self._pick("div", "div", "div", "section")
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
+    def _misleading(self, other_words: list[str], *never: str) -> str:
+        hint = self._pick(*(hint for hint in HINTS if hint not in ("content", *never)))
+        return "-".join(self._random.sample([self._pick(*HINTS[hint].split()), self._pick(*other_words)], 2))
+
     def _heading(self, *phrases: str) -> str:
         return self._pick("", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>").format(self._phrase(*phrases))
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from enum import IntEnum
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillwork.llm.extraction.layouts import practice_page
 from tillwork.llm.text import or_empty
 
 _PARSED_BYTES = 1 << 20
+_MARGIN = 3.0
 
 
 class Label(IntEnum):
@@ -32,7 +34,7 @@ def train_extractor(
     label_column: str | None = None,
     max_pages: int = 200,
     max_page_bytes: int = 200_000,
-    practice_pages: int = 800,
+    practice_pages: int = 1600,
 ) -> RandomField:
     """Fit the model on a sample of ``pages`` and on ``practice_pages`` in built-in layouts.
 
@@ -56,7 +58,8 @@ def train_extractor(
             labels += _labels(main, len(page.blocks))
     if not labels:
         raise ValueError("there are no labelled pages to learn from")
-    return RandomField.fit(described, labels, len(Label))
+    is_main = np.array(Label) == Label.MAIN
+    return RandomField.fit(described, labels, len(Label), margins=_MARGIN * (is_main[:, None] != is_main))
 
 
 def extract_main_text(pages: DataFrame, model: RandomField) -> DataFrame:
@@ -64,7 +67,8 @@ def extract_main_text(pages: DataFrame, model: RandomField) -> DataFrame:
 
     ``text`` is the blocks that the model labels as main text, in page order, one per line. It is empty if
     there are none, as for null or empty HTML. Every page is read alone and whole, also if it is very
-    long, cut off, repeated or has null keys. Other columns are ignored.
+    long, cut off, repeated or has null keys. Of equally likely labellings, that with the lower labels wins.
+    An empty table gives no rows. Other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
