@@ -1,7 +1,9 @@
-"""Slow, plain versions of the manifest, the repair of conversations and the search for benchmark passages."""
+"""Slow, plain versions of operators whose results SQL cannot state."""
 
 import hashlib
 import re
+import string
+from collections.abc import Iterator
 from functools import cache
 from itertools import groupby, pairwise
 
@@ -107,3 +109,35 @@ def contamination(text: str | None, items: list[tuple], size: int = 10) -> tuple
     runs = zip(sorted(at for at in hit if at - 1 not in hit), sorted(at for at in hit if at + 1 not in hit))
     spans = [(first, last + 1, found[first].start(), found[last].end()) for first, last in runs]
     return len(words), len(hit), sorted(map(str, item_ids - {None})), spans
+
+
+def secret_shapes(text: str) -> Iterator[tuple]:
+    """``(start, rank of the kind, kind:start:end)`` for each secret that its shape gives away, without patterns."""
+
+    def past(start: int, allowed: str, most: int = len(text)) -> int:
+        ahead = text[start : start + most]
+        return start + len(ahead) - len(ahead.lstrip(allowed))
+
+    def assigned(start: int) -> tuple | None:
+        names = "password passwd secret token apikey api_key".split()
+        name = "".join(filter(lowered(text[start : start + 8]).startswith, names))
+        sign = past(past(start + len(name), "\"'", 1), " ")
+        value = past(past(sign + 1, " "), "\"'", 1)
+        end = past(value, string.ascii_letters + string.digits + "+/_.=-")
+        return (end, end - value >= 12) if name and past(sign, ":=") > sign and end > value else None
+
+    def access_key(start: int) -> tuple | None:
+        end = past(start, string.ascii_uppercase + string.digits)
+        return (end, end - start >= 18) if text.startswith("AKIA", start) else None
+
+    def digits(start: int) -> tuple | None:
+        end = past(start, "0123456789abcdef")
+        return (end, end - start >= 16) if end > start else None
+
+    for rank, (kind, match) in enumerate({"assign": assigned, "access": access_key, "hex": digits}.items()):
+        start = 0
+        while start < len(text):
+            end, is_long_enough = match(start) or (start + 1, False)
+            if is_long_enough:
+                yield start, rank, f"{kind}:{start}:{end}"
+            start = end

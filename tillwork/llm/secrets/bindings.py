@@ -8,6 +8,7 @@ references are resolved against the constants bound earlier in the text.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import merge
 from typing import NamedTuple
 
@@ -16,13 +17,16 @@ Span = tuple[int, int]
 _NAME = r"(?P<name>[A-Za-z_][\w.-]*+)"
 _TYPE = r"""(?:(?:\ *+:\ *+[\w&\[\]<>?]++|\ string|\[\d*\])(?=\ *+=\ *+\w?["'`]))"""
 _OPERATOR = r"(?::=|=>|<-|\+=|\?=|=(?!=)|:(?![:/]))"
+_NEXT_LINE = r"""(?:\r?\n\s*+(?=(?:"[^"\n]*+"|'[^'\n]*+')(?!\ *:)))"""
 
 # Each way to give a name a value, up to where the value starts, with the characters that it cannot do without.
 _FORMS = [
     (signs, re.compile(pattern, re.VERBOSE | re.ASCII | re.MULTILINE))
     for signs, pattern in [
+        # one, other = value, value. A list without a value matches too, so that it is read only once.
+        (("= ",), r"""(?<![\w.]) (?P<names>[\w.]++(?:,\ ?[\w.]++)++) (?P<assigned>[)\]]?\ :?=\ [(\[]?)?"""),
         # name = value, "name": value, name: Type = value, settings["name"] = value, --name=value
-        ("=:<", rf"""(?<![\w.-])[.-]{{0,2}} {_NAME} ["']?\]? {_TYPE}? [ \t]*+{_OPERATOR}[ \t]*+"""),
+        ("=:<", rf"""(?<![\w.-])[.-]{{0,2}} {_NAME} ["']?\]? {_TYPE}? [ \t]*+{_OPERATOR}[ \t]*+ {_NEXT_LINE}?"""),
         # name="name" value="value", and the same as two YAML or JSON keys
         ("=:", rf"""\b(?:name|key)["']?\ ?[=:]\ ?["']? {_NAME} ["']?,?\s++["']?value["']?\ ?[=:]\ ?"""),
         # define("name", value), getenv("name", value)
@@ -43,7 +47,14 @@ _QUOTED = re.compile(
     r"""[rbfuRBFU@]{0,2}(?:"{3}((?s:.*?))"{3}|'{3}((?s:.*?))'{3}"""
     r"""|"((?:[^"\\\n]++|\\.)*+)"|'((?:[^'\\\n]++|\\.)*+)'|`([^`]*+)`)"""
 )
-_BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;:=&()<>{}\[\]])++=*+(?![(\[])""")
+_BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;:=&()<>{}\[\]]|&(?![\w.-]++=|[&\s]|amp;))++=*+(?![(\[])""")
+# In a line that holds one setting and no code, an unquoted value may have any punctuation.
+_SETTING = re.compile(
+    r"""^[ \t]*+(?:export |- )?[\w.-]++[ \t]*+[=:][ \t]*+([^\s"'`(\[{<=>][^\s"'`]*+)(?<![)\]},;])[ \t\r]*+$""", re.M
+)
+# A YAML block scalar: the lines that are indented further than their key.
+_BLOCK = re.compile(r"^( *+)(?:- )?[\w.-]++: ++([|>])[+-]?\d?[ \r]*+\n(?=\1 ++(\S.*+(?:\n(?:\r?\n)*+\1 .*+)*+))", re.M)
+_COMMA = re.compile(r" *+,\s*+")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\||\\\n)\s*+|[ \t]*+(?=["'])""")
 _JOINER_IN_BRACKETS = re.compile(r"""\s*+\+\s*+|\s*+(?=["'])""")
 _OPENING = re.compile(r"\(\s*+")
@@ -77,40 +88,91 @@ class Binding(NamedTuple):
 
 def bindings(text: str) -> Iterator[Binding]:
     """Each binding of a name to a value that is at least partly known, and each password inside an address."""
-    constants: dict[str, Value] = {}
+    lexer, listed_at = _Lexer(text), None
     searches = (form.finditer(text) for signs, form in _FORMS if any(sign in text for sign in signs))
     for head in merge(*searches, key=re.Match.end):
-        name = _OWNER.sub("", head["name"])
-        value = _value(text, head.end(), constants)
-        constants.pop(name, None)
-        if value.parts:
-            yield Binding(name, value)
-            constants[name] = value
+        if "name" in head.re.groupindex:
+            bound = [] if head.end() == listed_at else [(head["name"], lexer.value(head.end()))]
+        elif bound := lexer.paired(head["names"].replace(" ", "").split(","), head.end()) if head["assigned"] else []:
+            listed_at = head.end()
+        for owned_name, value in bound:
+            name = _OWNER.sub("", owned_name)
+            lexer.constants.pop(name, None)
+            if value.parts:
+                yield Binding(name, value)
+                lexer.constants[name] = value
     if "@" in text:
         yield from (Binding("url_password", Value((match.span(1),), True)) for match in _IN_ADDRESS.finditer(text))
 
 
-def _value(text: str, at: int, constants: dict[str, Value]) -> Value:
-    """The parts of the expression that starts ``at``, and whether any stood in quotes."""
-    pieces, quoted = [], False
-    opening = _OPENING.match(text, at)
-    at, joiner = (opening.end(), _JOINER_IN_BRACKETS) if opening else (at, _JOINER)
-    may_be_literal = not opening
-    while term := _QUOTED.match(text, at) or _BARE.match(text, at):
-        joined = joiner.match(text, term.end())
-        if term.lastindex:
-            pieces += _interpolated(text, term.span(term.lastindex), constants)
-            quoted = True
-        elif known := _known(term[0], constants):
-            pieces += known
-            quoted |= any(constant.quoted for constant in known)
-        elif may_be_literal and not (joined and joined[0].strip()):
-            # An unquoted value stands alone. Within an expression, such a word is a variable.
-            return Value(tuple(_interpolated(text, term.span(), constants)), False)
-        if not joined:
-            break
-        at, may_be_literal = joined.end(), False
-    return Value(tuple(dict.fromkeys(pieces)), quoted)
+class _Lexer:
+    """Reads values with the ``constants`` bound so far.
+
+    A name may also be found inside a literal of another value. The rest of an expression is therefore remembered
+    for the place of each term, so that no term is lexed again and the time stays linear.
+    """
+
+    def __init__(self, text: str) -> None:
+        self.constants: dict[str, Value] = {}
+        self._text = text
+        self._rests: dict[tuple[int, re.Pattern], tuple[Value, int]] = {}
+
+    def value(self, at: int) -> Value:
+        if at in self._blocks:
+            return Value((self._blocks[at],), True)
+        value, end = self._expression(at)
+        if not value.quoted and end < self._settings.get(at, end):
+            return Value(tuple(_interpolated(self._text, (at, self._settings[at]), self.constants)), False)
+        return value
+
+    def paired(self, names: list[str], at: int) -> list[tuple[str, Value]]:
+        """The last ``names`` with as many strings and numbers as are listed from ``at`` on, if those are several."""
+        values = []
+        for _ in names:
+            value, end = self._expression(at)
+            if not (value.quoted or self._text[at : at + 1].isdigit()):
+                break
+            values.append(value)
+            if not (comma := _COMMA.match(self._text, end)):
+                break
+            at = comma.end()
+        return list(zip(names[-len(values) :], values)) if len(values) > 1 else []
+
+    @cached_property
+    def _settings(self) -> dict[int, int]:
+        return dict(line.span(1) for line in _SETTING.finditer(self._text))
+
+    @cached_property
+    def _blocks(self) -> dict[int, Span]:
+        return {block.start(2): block.span(3) for block in _BLOCK.finditer(self._text)}
+
+    def _expression(self, at: int) -> tuple[Value, int]:
+        """The expression that starts ``at``, and where it ends."""
+        text, terms = self._text, []
+        opening = _OPENING.match(text, at)
+        at, joiner = (opening.end(), _JOINER_IN_BRACKETS) if opening else (at, _JOINER)
+        rest, end = Value((), False), at
+        while term := _QUOTED.match(text, at) or _BARE.match(text, at):
+            joined, end = joiner.match(text, term.end()), term.end()
+            if term.lastindex:
+                pieces, quoted = _interpolated(text, term.span(term.lastindex), self.constants), True
+            else:
+                pieces = _known(term[0], self.constants)
+                quoted = any(constant.quoted for constant in pieces)
+                if not (pieces or terms or opening or (joined and joined[0].strip())):
+                    # An unquoted value stands alone. Within an expression, such a word is a variable.
+                    return Value(tuple(_interpolated(text, term.span(), self.constants)), False), end
+            terms.append((at, pieces, quoted))
+            if not joined:
+                break
+            at = joined.end()
+            if (at, joiner) in self._rests:
+                rest, end = self._rests[at, joiner]
+                break
+        for start, pieces, quoted in reversed(terms):
+            rest = Value(tuple(dict.fromkeys([*pieces, rest] if rest.parts else pieces)), quoted or rest.quoted)
+            self._rests[start, joiner] = rest, end
+        return rest, end
 
 
 def _known(expression: str, constants: dict[str, Value]) -> list[Value]:

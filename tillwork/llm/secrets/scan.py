@@ -62,7 +62,7 @@ def _literals(text: str, min_score: float) -> list[Finding]:
         for inner in value.unseen(read):
             parts = (traits[part] if isinstance(part, Value) else traits_of(text[slice(*part)]) for part in inner.parts)
             traits[inner] = reduce(concatenated, parts)
-        score = sensitivity * literal_score(traits[value], value.quoted)
+        score = sensitivity * literal_score(traits[value], value.quoted, name)
         for inner in value.unseen(reported) if score >= min_score else ():
             for start, end in (part for part in inner.parts if not isinstance(part, Value)):
                 literals.setdefault((start, end), Finding(LITERAL, start, end, start, name, score))
@@ -74,7 +74,7 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     Findings may overlap, and are ordered as by :func:`find_secrets`. They hold no secret, only its place.
     A null or empty text has none. Every row is scanned alone and whole, also if it is very long, repeats
-    or has a null id. Other columns are ignored.
+    or has a null id. An empty table gives no rows. Other columns are ignored.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,8 @@ def scan_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 def redact_secrets(documents: DataFrame, min_score: float = 0.5, marker: str = "[REDACTED]") -> DataFrame:
     """``documents`` with each secret in ``text`` replaced by ``marker``, once where findings overlap.
 
-    Null texts stay null, and all rows and other columns stay as they are.
+    Null and empty texts stay so, and a very long one is redacted whole. All rows, repeated ones too, and all
+    other columns stay as they are. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -30,7 +30,10 @@ _PLACEHOLDER = re.compile(
 _PLACEHOLDER_MARK = re.compile(r"(?i)your[_ -]|example|placeholder|change[_ -]?me|redacted|dummy|xxxx|\*{4}|\.{3}")
 _VARIABLE_OR_WORD = re.compile(r"(?:[^\W\d]|[.-])+[!?]?|[\d.-]+")
 
-_MIN_CHARS = 6
+# Names whose value may be several words, unless those speak of a password, as a prompt or a message does.
+_PHRASE_NAME = re.compile(r"(?i)passw|passphrase|pwd")
+
+_CONVINCING_CHARS = 4
 _CERTAIN_BITS = 72
 
 # More than the longest run of characters whose order matters to any test of a literal.
@@ -80,14 +83,15 @@ def concatenated(left: Traits, right: Traits) -> Traits:
     )
 
 
-def literal_score(value: Traits, quoted: bool) -> float:
-    """Zero for placeholders, sentences and what may be a variable; otherwise higher the more random ``value`` is."""
-    is_sentence = value.spaces > 1 and not value.lead.startswith("-----BEGIN")
-    if len(value.outline) < _MIN_CHARS or is_sentence or value.marked or _PLACEHOLDER.search(value.outline):
+def literal_score(value: Traits, quoted: bool, name: str = "") -> float:
+    """Zero for placeholders, sentences and what may be a variable; otherwise rising with length and randomness."""
+    is_passphrase = _PHRASE_NAME.search(name) and not _PHRASE_NAME.search(value.outline)
+    is_sentence = value.spaces > 1 and not is_passphrase and not value.lead.startswith("-----BEGIN")
+    if not value.lead or is_sentence or value.marked or _PLACEHOLDER.search(value.outline):
         return 0.0
     if not quoted and _VARIABLE_OR_WORD.fullmatch(value.outline):
         return 0.0
-    return 0.5 + 0.5 * min(_bits(value.counts) / _CERTAIN_BITS, 1)
+    return 0.5 * min(len(value.outline) / _CONVINCING_CHARS, 1) + 0.5 * min(_bits(value.counts) / _CERTAIN_BITS, 1)
 
 
 def _outline(value: str) -> str:
