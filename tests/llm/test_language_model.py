@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter
 from itertools import product
 from random import Random
@@ -13,8 +14,10 @@ from tests.llm.corpora import DOCUMENTS, frame, lowered, prose, split
 from tests.support.compare import assert_rows, rows_of
 from tillwork.llm import jobs
 from tillwork.llm.chains import Chains, Weights
+from tillwork.llm.language_model import scoring
 from tillwork.llm.language_model.scoring import score_documents
-from tillwork.llm.language_model.training import expected_counts
+from tillwork.llm.language_model.stretches import counts_of, log_likelihoods
+from tillwork.llm.language_model.training import expected_counts, train
 from tillwork.llm.language_model.vocabulary import SYMBOL_TYPE, count_tokens, summarize
 
 SEQUENCES = [[0, 3, 1], [], [2], [1, 1, 0, 2, 3], [3, 0, 0]]
@@ -26,14 +29,10 @@ def chains():
     return Chains(np.array(sum(SEQUENCES, [])), np.array([len(symbols) for symbols in SEQUENCES]))
 
 
-def paths(symbols):
+def paths(symbols, model=WEIGHTS):
     """Every state path with its weight."""
-    for path in product(range(3), repeat=len(symbols)):
-        used = [
-            *WEIGHTS.start[[*path[:1]]],
-            *WEIGHTS.transitions[path[:-1], path[1:]],
-            *WEIGHTS.emissions[symbols, path],
-        ]
+    for path in product(range(len(model.start)), repeat=len(symbols)):
+        used = [*model.start[[*path[:1]]], *model.transitions[path[:-1], path[1:]], *model.emissions[symbols, path]]
         yield math.prod(used), path
 
 
@@ -74,6 +73,66 @@ def test_long_texts_are_counted_as_wholes(spark):
     assert summed == pytest.approx(np.vstack(Chains(np.concatenate(texts), lengths).expected_counts(WEIGHTS)), rel=1e-9)
 
 
+@pytest.mark.parametrize("switching", [0.3, 1e-6])
+def test_stretches_give_the_figures_of_whole_texts_however_long_the_chain_remembers(switching):
+    model = Weights(WEIGHTS.start, np.eye(3) + switching, 1 + WEIGHTS.emissions / 50)
+    lengths = np.array([1030, 0, 5, 3072, 2500])
+    symbols = np.random.default_rng(0).integers(4, size=lengths.sum())
+    whole = Chains(symbols, lengths)
+    assert log_likelihoods(symbols, lengths, model) * math.log(10) == pytest.approx(whole.log_totals(model), rel=1e-10)
+    assert counts_of(symbols, lengths, model) == pytest.approx(np.vstack(whole.expected_counts(model)), rel=1e-9)
+
+
+def test_one_long_text_costs_about_as_much_as_many_short_ones():
+    def seconds(lengths):
+        started = time.thread_time()
+        log_likelihoods(np.arange(500_000) % 4, np.array(lengths), WEIGHTS)
+        return time.thread_time() - started
+
+    assert min(seconds([500_000]) for _ in range(3)) < 5 * seconds([500] * 1000)
+
+
+def test_a_frequent_word_has_its_own_symbol_however_long_it_is(spark):
+    one, other = "a" * 500 + "yz", "b" * 500 + "yz"
+    text = f"{one} {other} " * 900 + prose(0, 3000)
+    vocabulary = summarize(count_tokens(frame(spark, [(0, text, None)], DOCUMENTS)), max_symbols=300, max_listed=300)
+    assert sorted(np.frombuffer(vocabulary.encode(pa.array([text]))["symbols"][0].as_py(), SYMBOL_TYPE)[:2]) == [0, 1]
+
+
+def test_scores_are_sums_over_all_paths_and_the_same_with_emissions_in_a_table(spark, monkeypatch):
+    models = []
+    monkeypatch.setattr(scoring, "train", lambda *given: models.append(train(*given)) or models[-1])
+    texts = {0: "a b a c", 1: "B a a", 2: None, 3: "c a b", 4: "a"}
+    documents = frame(spark, [(*row, None) for row in texts.items()], DOCUMENTS)
+    scored = score_documents(documents, F.col("doc_id") == 3, n_states=2, passes=2)
+    unbounded = score_documents(documents, F.col("doc_id") == 3, n_states=2, passes=2, max_symbols=None)
+    # Commonest first, with the end of a text as the dot.
+    sequences = {key: ["a.bc".index(word) for word in [*split(lowered(text)), "."]] for key, text in texts.items()}
+
+    def log_totals(model):
+        return [(key, math.log10(sum(w for w, _ in paths(symbols, model)))) for key, symbols in sequences.items()]
+
+    trained, model = models
+    assert_rows(scored.select("doc_id", "score"), log_totals(trained))
+    for _ in range(2):
+        start, moves, emitted = Weights(np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2)))
+        for symbols in (sequences[key] for key in texts if key != 3):
+            total = sum(weight for weight, _ in paths(symbols, model))
+            for weight, path in paths(symbols, model):
+                for counts, used in zip((start, moves, emitted), (path[0], (path[:-1], path[1:]), (symbols, path))):
+                    np.add.at(counts, used, weight / total)
+        overall = emitted.sum(axis=1, keepdims=True) + 1
+        start, moves, emitted = start + 0.5, moves + 0.5, emitted + overall / overall.mean()
+        model = Weights(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+    assert_rows(unbounded.select("doc_id", "score"), log_totals(model))
+
+
+def test_odd_rows_and_none_with_emissions_for_all_words(odd, odd_rows, nothing):
+    scored = score_documents(odd, F.col("doc_id") == 4, max_symbols=None, **BRIEFLY)
+    assert_rows(scored.where("score < 0").drop("score"), plain_counts(odd_rows, lambda doc_id: doc_id == 4))
+    assert score_documents(nothing, F.lit(False), max_symbols=None, **BRIEFLY).isEmpty()
+
+
 def test_the_tokens_of_a_class_leave_room_for_an_unseen_one(spark):
     counts = count_tokens(frame(spark, [(0, prose(0, 3000), None)], DOCUMENTS))
     vocabulary = summarize(counts, max_symbols=300, max_listed=10_000)

@@ -44,10 +44,13 @@ class Chains:
         self._symbols = symbols[self._source].astype(np.intp)
         self._steps = [slice(*ends) for ends in pairwise(offsets_of(still_going).tolist())]
 
-    def log_totals(self, weights: Weights) -> np.ndarray:
-        """For each sequence, the natural logarithm of the weight of all its paths."""
-        scales = np.empty(len(self._symbols))
-        for step, _, scale in self._forward(weights):
+    def log_totals(self, weights: Weights, around: Surroundings | None = None) -> np.ndarray:
+        """For each sequence, the natural logarithm of the weight of all its paths, given what comes before it."""
+        scales, entering = np.empty(len(self._symbols)), None
+        if around:
+            before = around.before[self._chain[self._steps[0]]]
+            entering = np.where(before.any(axis=1, keepdims=True), before @ weights.transitions, weights.start)
+        for step, _, scale in self._forward(weights, entering):
             scales[step] = scale
         return np.bincount(self._chain, np.log(scales), self._count)
 

@@ -12,7 +12,7 @@ from tillwork.llm.chat.template import format_chats
 from tillwork.llm.corpus import read_corpus, read_labels
 from tillwork.llm.extraction.main_text import extract_main_text, train_extractor
 from tillwork.llm.fingerprints import fingerprint, neighbour_counts
-from tillwork.llm.language_model.scoring import score_documents
+from tillwork.llm.language_model.scoring import USUAL_SYMBOLS, score_documents
 from tillwork.llm.licenses.scan import scan_licenses
 from tillwork.llm.manifest import Manifest, build_manifest
 from tillwork.llm.quality import ledger
@@ -143,10 +143,15 @@ def fingerprint_documents(spark: SparkSession, data_dir: str, radius: int = 3) -
     return counted.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "n_near")
 
 
-def score_likelihood(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
-    """Train a language model on all but one fold of the documents, and score each document with it."""
+def score_likelihood(
+    spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2, max_symbols: int | None = USUAL_SYMBOLS
+) -> DataFrame:
+    """Train a language model on all but one fold of the documents, and score each document with it.
+
+    Words beyond ``max_symbols`` share the emissions of their class. Without it, none do, which costs much more.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
-    return score_documents(read_corpus(spark, data_dir), held_out)
+    return score_documents(read_corpus(spark, data_dir), held_out, max_symbols=max_symbols)
 
 
 def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str, fanout: int = 16) -> DataFrame:

@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import in_chunks, share
-from tillwork.llm.chains import Chains, Weights
+from tillwork.llm.chains import Weights
+from tillwork.llm.language_model.all_words import score_with_all_words
+from tillwork.llm.language_model.stretches import log_likelihoods
 from tillwork.llm.language_model.training import train, unpack
 from tillwork.llm.language_model.vocabulary import CHUNK_BYTES, ENCODED, Vocabulary, count_tokens, summarize
 from tillwork.llm.text import or_empty
 from tillwork.plans.scratch import materialize
 
+USUAL_SYMBOLS = 1 << 14
+
 
 def score_documents(
     documents: DataFrame,
     held_out: Column,
     n_states: int = 12,
-    max_symbols: int = 1 << 14,
+    max_symbols: int | None = USUAL_SYMBOLS,
     max_listed: int = 1 << 18,
     passes: int = 4,
 ) -> DataFrame:
@@ -30,19 +34,32 @@ def score_documents(
     model, summed exactly over all state paths, and under add-one word frequencies, for comparison.
 
     ``max_symbols`` bounds the model; rarer tokens are emitted as a class and then by their exact counts.
+    With ``None``, every token has emissions of its own, at the price of several large shuffles per pass.
     ``max_listed`` bounds the tokens that are broadcast, and at ``max_symbols`` or more changes no result.
 
     A null or blank text is one end token. With nothing to train on, ``base_score`` is zero and all
     classes are equally likely. A row whose ``held_out`` is null is trained on. Every row counts and is
-    scored whole, also if it is very long, repeats or has a null id. Other columns are ignored.
+    scored whole, also if it is very long, repeats or has a null id. An empty table gives no rows.
+    Other columns are ignored.
     """
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = documents.select(F.col("doc_id").cast("long"), flag, or_empty("text").alias("text"))
     counts = count_tokens(rows.where(~F.col("held_out")))
-    vocabulary = summarize(counts, max_symbols, max_listed)
+    vocabulary = summarize(counts, USUAL_SYMBOLS if max_symbols is None else max_symbols, max_listed)
     encoded = materialize(_encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    model = train(encoded.where(~F.col("held_out")), vocabulary.n_symbols, n_states, passes)
+    model = train(encoded.where(~F.col("held_out")), vocabulary.n_symbols, n_states, passes if max_symbols else 0)
+    scored = _scored(encoded, counts, model) if max_symbols else score_with_all_words(rows, vocabulary, model, passes)
+    log_all = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
+    return scored.select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * log_all).alias("base_score"),
+        "score",
+    )
 
+
+def _scored(encoded: DataFrame, counts: DataFrame, model: Weights) -> DataFrame:
+    """Add ``score``, ``n_known`` and, for all tokens, ``log_counts``, by joining in the counts of the unlisted ones."""
     looked_up = (
         encoded.select("row", F.explode("unlisted").alias("token"))
         .join(counts, "token")
@@ -50,13 +67,12 @@ def score_documents(
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found"))
     )
     scored = _likelihoods(encoded, model).join(looked_up, "row", "left").fillna(0, ["n_found", "log_found"])
-    log_all = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
-    return scored.select(
-        *("doc_id", "held_out", "n_tokens"),
-        (F.col("n_tokens") - F.col("n_unlisted") + F.col("n_found")).alias("n_known"),
-        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.col("log_found") - F.col("n_tokens") * log_all).alias("base_score"),
-        (F.col("log_symbols") + F.col("log_within_class") + F.col("log_found")).alias("score"),
+    return scored.withColumns(
+        {
+            "n_known": F.col("n_tokens") - F.col("n_unlisted") + F.col("n_found"),
+            "log_counts": F.col("log_counts") + F.col("log_found"),
+            "score": F.col("log_symbols") + F.col("log_within_class") + F.col("log_found"),
+        }
     )
 
 
@@ -75,7 +91,7 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _likelihoods(encoded: DataFrame, model: Weights) -> DataFrame:
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "symbols", CHUNK_BYTES):
-            log_symbols = Chains(*unpack(batch["symbols"])).log_totals(model) / math.log(10)
+            log_symbols = log_likelihoods(*unpack(batch["symbols"]), model)
             yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(log_symbols))
 
     needed = encoded.drop("unlisted")

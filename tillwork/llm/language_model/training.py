@@ -7,23 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillwork.llm.batches import expand, in_chunks, offsets_of, portions
-from tillwork.llm.chains import Chains, Surroundings, Weights
+from tillwork.llm.batches import in_chunks
+from tillwork.llm.chains import Weights
+from tillwork.llm.language_model.stretches import counts_of
 from tillwork.llm.language_model.vocabulary import CHUNK_BYTES, SYMBOL_TYPE
 
-_STRETCH_TOKENS = 1024
-_TOKENS_AT_ONCE = 250_000
-
 _NEIGHBOUR_KINDS = 24
 _CLUSTERING_STEPS = 20
 
 
 def train(encoded: DataFrame, n_symbols: int, n_states: int, passes: int) -> Weights:
-    """A hidden Markov model of the column ``symbols``, after ``passes`` updates that each read all of it.
-
-    To bound memory, long texts are worked through in stretches. The forward and backward vectors are
-    carried over the cuts, so the counts are those of the whole texts.
-    """
+    """A hidden Markov model of the column ``symbols``, after ``passes`` updates that each read all of it."""
     model = _first_model(_neighbour_counts(encoded, n_symbols), n_states)
     for _ in range(passes):
         model = _estimate(expected_counts(encoded, model))
@@ -34,40 +28,24 @@ def expected_counts(encoded: DataFrame, model: Weights) -> np.ndarray:
     """The counts of starts, transitions and emissions, stacked in one matrix with a column per state."""
 
     def add(total: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        owners, numbers = expand((lengths + _STRETCH_TOKENS - 1) // _STRETCH_TOKENS)
-        stretches = np.minimum(lengths[owners] - numbers * _STRETCH_TOKENS, _STRETCH_TOKENS)
-        offsets = offsets_of(stretches)
-        before, after = _surroundings(symbols, stretches, numbers > 0, model)
-        for part in portions(stretches, _TOKENS_AT_ONCE):
-            chains = Chains(symbols[offsets[part.start] : offsets[part.stop]], stretches[part])
-            total += np.vstack(chains.expected_counts(model, Surroundings(before[part], after[part])))
+        total += counts_of(symbols, lengths, model)
 
     return _summed(encoded, np.vstack(model).shape, add)
 
 
-def _surroundings(symbols: np.ndarray, stretches: np.ndarray, continues: np.ndarray, model: Weights) -> Surroundings:
-    """What the rest of its text says about each stretch. ``continues`` marks all but the first stretch of a text."""
-    shape = len(stretches), len(model.start)
-    before, after = np.zeros(shape), np.ones(shape)
-    is_cut = continues | np.roll(continues, -1)
-    chains = Chains(symbols[np.repeat(is_cut, stretches)], stretches[is_cut])
-    transfers = dict(zip(np.flatnonzero(is_cut), chains.transfers(model)))
-    for later in np.flatnonzero(continues):
-        entering = before[later - 1] @ model.transitions if continues[later - 1] else model.start
-        alpha = entering @ transfers[later - 1]
-        before[later] = alpha / alpha.sum()
-    for later in np.flatnonzero(continues)[::-1]:
-        beta = model.transitions @ (transfers[later] @ after[later])
-        after[later - 1] = beta / beta.sum()
-    return Surroundings(before, after)
-
-
 def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts in a row, and how many each text has."""
     lengths = pc.binary_length(column).to_numpy() // SYMBOL_TYPE.itemsize
     return np.frombuffer(b"".join(column.to_pylist()), SYMBOL_TYPE), lengths
 
 
+def estimate_moves(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities of starts and transitions from their stacked counts, with one more count in each row."""
+    moves = counts + 1 / counts.shape[1]
+    moves /= moves.sum(axis=1, keepdims=True)
+    return moves[0], moves[1:]
+
+
 def _summed(
     encoded: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]
 ) -> np.ndarray:
@@ -119,9 +97,7 @@ def _first_model(neighbours: np.ndarray, n_states: int) -> Weights:
 
 def _estimate(counts: np.ndarray) -> Weights:
     """Against overfitting, each state gets one more count per symbol, spread like those of all states together."""
-    n_states = counts.shape[1]
-    moves, emitted = counts[: n_states + 1] + 1 / n_states, counts[n_states + 1 :]
-    moves /= moves.sum(axis=1, keepdims=True)
+    moves, emitted = np.split(counts, [counts.shape[1] + 1])
     overall = emitted.sum(axis=1, keepdims=True) + 1
     emissions = emitted + overall / overall.mean()
-    return Weights(moves[0], moves[1:], emissions / emissions.sum(axis=0))
+    return Weights(*estimate_moves(moves), emissions / emissions.sum(axis=0))

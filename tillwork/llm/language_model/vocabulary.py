@@ -2,11 +2,12 @@
 
 The tokens of a text are its words, with A-Z in lower case, and then an end token, written as the empty
 word. The counts of all tokens stay in a Spark table. Tasks get only a bounded number of the commonest,
-and the counts of all others are joined in.
+and the counts of all others are joined in. A long word goes by a digest, so its length makes no difference.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +25,7 @@ ENCODED = "symbols binary, n_tokens long, log_counts double, log_within_class do
 
 _CLASSES = 256
 _ENDING_CHARS = 2
-_MAX_LISTED_BYTES = 64
+_MAX_SPELLED_BYTES = 64
 _LEVELS_PER_DOUBLING = 16
 
 
@@ -50,14 +51,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         """The columns of :data:`ENCODED`. Both sums of logarithms treat the ``unlisted`` tokens as unseen."""
-        distinct, codes, offsets = _tokens(texts)
-        ranks = pc.index_in(distinct, value_set=self.listed).fill_null(len(self.listed)).to_numpy()
+        distinct, codes, offsets = tokens_of(texts)
+        ranks, classes, symbols = self._look_up(distinct)
         log_counts = np.log10(np.append(self.counts, 0)[ranks] + 1)
-        endings = pc.utf8_slice_codeunits(distinct, -_ENDING_CHARS).dictionary_encode()
-        of_ending = np.array([crc32(ending.encode()) % _CLASSES for ending in endings.dictionary.to_pylist()])
-        classes, is_own = of_ending[endings.indices.to_numpy()], ranks < self.n_own
-        symbols = np.where(is_own, ranks, self.n_own + classes).astype(SYMBOL_TYPE)
-        within_class = np.where(is_own, 0, log_counts - np.log10(self.class_mass)[classes])
+        within_class = np.where(ranks < self.n_own, 0, log_counts - np.log10(self.class_mass)[classes])
         unlisted = (ranks == len(self.listed))[codes]
         return {
             "symbols": as_binary(symbols[codes], offsets),
@@ -67,13 +64,24 @@ class Vocabulary:
             "unlisted": pa.ListArray.from_arrays(offsets_of(unlisted)[offsets], distinct.take(codes[unlisted])),
         }
 
+    def symbols_of(self, tokens: pa.Array) -> np.ndarray:
+        return self._look_up(tokens)[-1]
+
+    def _look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's place among the listed ones or just past them, its class and its symbol."""
+        ranks = pc.index_in(tokens, value_set=self.listed).fill_null(len(self.listed)).to_numpy()
+        endings = pc.utf8_slice_codeunits(tokens, -_ENDING_CHARS).dictionary_encode()
+        of_ending = np.array([crc32(ending.encode()) % _CLASSES for ending in endings.dictionary.to_pylist()])
+        classes = of_ending[endings.indices.to_numpy()]
+        return ranks, classes, np.where(ranks < self.n_own, ranks, self.n_own + classes).astype(SYMBOL_TYPE)
+
 
 def count_tokens(training: DataFrame) -> DataFrame:
     """``(token, count)`` over all of the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", 2 * CHUNK_BYTES):
-            tokens = _tokens(batch["text"])
+            tokens = tokens_of(batch["text"])
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
     partial = training.select("text").mapInArrow(count, "token string, count long")
@@ -84,14 +92,14 @@ def summarize(counts: DataFrame, max_symbols: int, max_listed: int) -> Vocabular
     """The :class:`Vocabulary` of the :func:`count_tokens` table. Tokens with the same count are treated alike."""
     if not _CLASSES <= max_symbols <= np.iinfo(SYMBOL_TYPE).max + 1:
         raise ValueError(f"max_symbols must be from {_CLASSES} to {np.iinfo(SYMBOL_TYPE).max + 1}")
-    level = F.when(F.octet_length("token") <= _MAX_LISTED_BYTES, F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     token_class = F.crc32(F.right("token", F.lit(_ENDING_CHARS))) % _CLASSES
-    graded = counts.withColumns({"level": level.otherwise(-1), "class": token_class})
+    graded = counts.withColumns({"level": level, "class": token_class})
     histogram = graded.groupBy("level", "class").agg(F.count("*"), F.sum("count")).toArrow()
     levels, classes, distinct, tokens = (column.to_numpy() for column in histogram.columns)
 
     def lowest_level(room: int) -> int:
-        from_level_up = np.cumsum(np.bincount(levels[levels >= 0], distinct[levels >= 0])[::-1])
+        from_level_up = np.cumsum(np.bincount(levels, distinct)[::-1])
         return int((from_level_up > room).sum())
 
     listed = graded.where(F.col("level") >= lowest_level(max_listed)).select("token", "count").toArrow()
@@ -107,7 +115,12 @@ def summarize(counts: DataFrame, max_symbols: int, max_listed: int) -> Vocabular
     )
 
 
-def _tokens(texts: pa.Array) -> Words:
+def tokens_of(texts: pa.Array) -> Words:
     # With white space after it and none before, a text splits into its words and one empty word.
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
-    return split_words(pc.ascii_ltrim_whitespace(spaced))
+    words = split_words(pc.ascii_ltrim_whitespace(spaced))
+    is_long = pc.greater(pc.binary_length(words.distinct), _MAX_SPELLED_BYTES)
+    # No word has a space, and the ending keeps the class.
+    long_words = words.distinct.filter(is_long).to_pylist()
+    keys = [f"{blake2b(word.encode(), digest_size=20).hexdigest()} {word[-_ENDING_CHARS:]}" for word in long_words]
+    return words._replace(distinct=pc.replace_with_mask(words.distinct, is_long, pa.array(keys))) if keys else words
