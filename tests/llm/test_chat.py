@@ -115,6 +115,14 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, split_groups, conv_id
     assert "".join(row[4] for row in parts) == "".join(text for _, text in chat[1::2])
 
 
+def test_extra_columns_change_no_turn(spark):
+    rows = frame(spark, [(1, turn, *said) for turn, said in enumerate(EXCHANGE)], TURNS, clashing=True)
+    counts = F.create_map(F.lit(1), F.lit(2))
+    extra = {"question": F.lit(None).cast("string"), "answer": F.lit(None), "votes": counts, "context": counts}
+    turns = canonical_turns(records_of(rows.withColumns(extra)))
+    assert rows_of(turns, "turn", "role", "text") == [(turn, *said) for turn, said in enumerate(EXCHANGE)]
+
+
 def test_job_loses_no_turn(spark, sample_dir):
     read = jobs.format_conversations(spark, sample_dir).select("conv_id", F.inline(read_turns(F.col("text"))))
     assert rows_of(read) == rows_of(read_corpus(spark, sample_dir, "conversations"), "conv_id", "role", "text")

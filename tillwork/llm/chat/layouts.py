@@ -1,6 +1,6 @@
 """Declarations of where each layout of chat records keeps its turns. A path is field names joined by dots."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -62,6 +62,12 @@ class Layout:
     def required(self) -> list[str]:
         return [path for source in self.sources for path in source.required]
 
+    def fields_among(self, names: Collection[str]) -> set[str]:
+        """Those of a record's top-level fields that this layout would read; none if a required one is missing."""
+        needed = {path.partition(".")[0] for path in self.required}
+        optional = {path.partition(".")[0] for one in self.sources if isinstance(one, Said) for path in one.optional}
+        return (needed | optional).intersection(names) if needed.issubset(names) else set()
+
     def turns(self, record: Column) -> Column:
         return F.concat(*(source.turns(record) for source in self.sources))
 
@@ -76,6 +82,8 @@ def _exchange(prompt: str, answer: str, *context: str) -> Layout:
 
 # The first layout whose required paths a record has is its layout.
 LAYOUTS = (
+    Layout("turn_row", (Messages("role", "text"),)),
+    Layout("message_row", (Messages("role", "content"),)),
     Layout("message_parts", (_SYSTEM, Messages("role", "content", within="messages", part="text"))),
     Layout("messages", (_SYSTEM, Messages("role", "content", within="messages"))),
     Layout("content_parts", (_SYSTEM, Messages("role", "parts", within="contents", part="text", aliases=_SPEAKERS))),
@@ -85,8 +93,6 @@ LAYOUTS = (
     _exchange("prompt", "completion"),
     _exchange("prompt", "response"),
     _exchange("question", "answer", "context"),
-    Layout("turn_row", (Messages("role", "text"),)),
-    Layout("message_row", (Messages("role", "content"),)),
 )
 
 

@@ -3,6 +3,7 @@
 Records are variants: ``try_parse_json`` makes one from JSON text, and :func:`records_of` from typed columns.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,18 @@ from pyspark.sql import functions as F
 from tillwork.llm.chat.layouts import LAYOUTS, Layout, elements
 from tillwork.plans.scratch import materialize
 
+_NO_VARIANT = re.compile(r"\bmap<(?!string)|\bvoid\b(?!:)")
 
-def records_of(rows: DataFrame) -> DataFrame:
-    """``(conv_id, turn, record)``, where the record is all other columns of ``rows``."""
-    content = F.struct("*").dropFields("conv_id", "turn")
-    return rows.select("conv_id", "turn", F.to_variant_object(content).alias("record"))
+
+def records_of(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """``(conv_id, turn, record)``, where the record is the columns of ``rows`` that some layout could read.
+
+    Other columns are ignored, as is any without a type or with a map not keyed by text. If the columns fit
+    several layouts, the first wins, so extra columns never take the place of ``role`` and ``text``.
+    """
+    usable = [name for name, kind in rows.dtypes if not _NO_VARIANT.search(kind)]
+    read = set().union(*(layout.fields_among(usable) for layout in layouts))
+    return rows.select("conv_id", "turn", F.to_variant_object(F.struct(*sorted(read))).alias("record"))
 
 
 def schemas_of(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -34,7 +42,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     ``turn`` orders the records of a conversation, and ``position`` the turns of a record. A null role or
     text is empty. A record without turns, such as a null one or one that fits no layout, gives one row
-    with a null ``position``. Repeated records repeat their turns. Other columns are ignored.
+    with a null ``position``. Repeated records repeat their turns. An empty table gives no rows.
+    Other columns are ignored.
     """
     chosen = materialize(schemas_of(records, layouts).select("fingerprint", "layout"))
     printed = records.select("conv_id", "turn", "record", F.xxhash64(_paths(layouts)).alias("fingerprint"))

@@ -28,7 +28,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", part_chars:
 
     Turns go by ``turn``, null last, then by position, role and text. Repeated rows are repeated turns.
     A null role or text is empty, rows with a null id form one conversation, and rows without a position
-    are no turns. A turn is never cut, however long. Other columns are ignored.
+    are no turns. A turn is never cut, however long. An empty table gives no rows. Other columns are ignored.
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     written = turns.where(F.col("position").isNotNull()).select(
