@@ -127,7 +127,8 @@ class Manifest:
         forks = materialize(steps.groupBy(so_far).agg(F.collect_set("digit").alias("fork")))
         (depth,) = forks.agg(F.max(F.size("prefix") + 1)).first()
         above_root = F.array().cast(_ROUTE), F.array(F.lit(self.root).cast("string")), F.array().cast(_PATH)
-        levels = [goals.sparkSession.range(1, numPartitions=1).select(*above_root).toDF("prefix", "children", "path")]
+        start = goals.sparkSession.range(1, numPartitions=1).select(*above_root).toDF("prefix", "children", "path")
+        levels = [materialize(start)]
         for _ in range(depth or 0):
             entered = levels[-1].join(forks, "prefix").withColumn("digit", F.explode("fork"))
             reached = entered.select(
