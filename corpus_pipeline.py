@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py run DATA_DIR --work-dir DIR``.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were
-given, and an empty table gives an empty table.
+given, and an empty table gives an empty table. Every stage reads each text whole, however long it is,
+and none is misled by extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,16 @@ from tillwork.sources.warehouse import Warehouse, Write
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects, null and empty texts among them.
 
-    If ``sf_dir`` has ``labels``, they teach the rules which terms are toxic.
+    Repeated rows stay or go together. If ``sf_dir`` has ``labels``, they teach the rules which terms are toxic.
     """
     return keep_good(docs, toxic_terms=learn_toxic_terms(docs, read_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, repeated rows and near duplicates: the one with the lowest id."""
+    """Keep one row of each group of copies, repeated rows and near duplicates: the one with the lowest id.
+
+    Null, empty and blank texts are one group. A row with a null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -40,12 +44,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source, null included, has its share. A repeat keeps its id."""
+    """Leave out or repeat whole documents until each source, null included, has its share. A repeat keeps its id.
+
+    Rows come in the order of the schedule, and so do the written files. Texts without words, null too, are left out.
+    """
     return mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).whole_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats included, with their token ids and their places in the sequences."""
+    """The pieces of every row, repeats included, with their token ids and their places in the sequences.
+
+    A null or empty text is the end id alone, and a row with a null id is packed like any other.
+    """
     return pack(docs, default_tokenizer(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -86,6 +86,24 @@ def test_whole_documents_come_within_half_a_document_of_the_targets(mixed):
     assert all(abs(taken[source] - target) <= 21 for source, target in plain_targets(ROWS, GIVEN)[1].items())
 
 
+def test_slots_go_to_the_sources_that_van_der_corput_points_fall_into(pieces):
+    schedule = {slot: source for slot, _, _, source, *_ in pieces}
+    blocks = {source: -(-int(target + 0.5) // 16) for source, target in plain_targets(ROWS, GIVEN)[1].items()}
+    unit_interval, expected = [source for source in sorted(blocks) for _ in range(blocks[source])], {}
+    for slot in range(2 * len(unit_interval)):
+        point = sum(int(bit) / 2 ** (place + 1) for place, bit in enumerate(reversed(f"{slot:b}")))
+        source = unit_interval[int(point * len(unit_interval))]
+        if blocks[source]:
+            expected[slot], blocks[source] = source, blocks[source] - 1
+    assert schedule == expected
+
+
+def test_whole_documents_come_in_the_order_of_the_schedule(mixed, pieces):
+    middles = {doc_id: (len(split(text)) - 1) // 2 for doc_id, text, _ in ROWS}
+    expected = [doc_id for _, _, length, _, doc_id, _, start in pieces if start <= middles[doc_id] < start + length]
+    assert [row.doc_id for row in mixed.whole_documents().collect()] == expected
+
+
 def test_odd_rows_with_cycled_weights(odd, odd_rows):
     expected = {"Z": 3, "a": 1, "b": 2, "empty": 3, "é": 1, None: 2}
     weights = cycled_weights(odd, (3, 1, 2))

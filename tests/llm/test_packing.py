@@ -95,6 +95,22 @@ def test_sequences_are_joined_and_padded(spark):
     ]
 
 
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    pieces = pack(frame(spark, [(1, "a a a", None), (2, "a a a a", None)], DOCUMENTS), path_of(WORD_LEVEL), 2, 8)
+    joined = sequences(pieces, pad_id=9, sequence_length=8)
+    assert [(n_tokens, len(ids) // 4) for n_tokens, ids in rows_of(joined, "n_tokens", "ids")] == [(4, 4), (5, 8)]
+
+
+def test_a_group_is_placed_as_plain_first_fit_decreasing_places_it(spark):
+    used, expected = [0] * 2 * len(ROWS), []
+    for doc_id, start, length, *_ in sorted(plain_pieces(ROWS, 256), key=lambda piece: (-piece[2], *piece)):
+        first = next(number for number, taken in enumerate(used) if taken + length <= 256)
+        expected.append((doc_id, start, first, used[first]))
+        used[first] += length
+    pieces = pack(frame(spark, ROWS, DOCUMENTS), path_of(WORD_LEVEL), 2, 256)
+    assert_rows(pieces.select("doc_id", "start", "sequence_id", "offset"), expected)
+
+
 def test_job_gives_checksums(spark, corpus_dir):
     expected = [(*piece[:-1], zlib.crc32(piece[-1])) for piece in plain_pieces(ROWS, 4096)]
     pieces = jobs.pack_documents(spark, corpus_dir(ROWS))

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,5 +48,19 @@ def test_odd_rows_keep_their_columns_through_the_stages(spark, odd):
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == {None, 1, 3, 4, (1 << 63) - 1}
 
 
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        (corpus_pipeline.remove_near_duplicates, {2, 7, 8}),
+        (corpus_pipeline.remove_secrets, set()),
+        (corpus_pipeline.mix_sources, {6, 7, 8}),
+        (corpus_pipeline.pack_sequences, set()),
+    ],
+)
+def test_each_later_stage_takes_the_odd_rows_directly(spark, odd, odd_rows, stage, lost):
+    result = stage(spark, odd, "")
+    assert {row[0] for row in rows_of(result)} == {row[0] for row in odd_rows} - lost
+
+
 def test_empty_corpus(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([])).isEmpty()

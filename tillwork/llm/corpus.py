@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork import files
 from tillwork.llm.text import or_empty
+from tillwork.plans.scratch import materialize
 from tillwork.sources.warehouse import no_rows
 
 
@@ -34,11 +35,15 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("digest"))
 
 
-def select_documents(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """A whole row of ``documents`` for each row of ``chosen``, whose column ``key`` says which.
+def select_documents(documents: DataFrame, key: Column, chosen: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """Add to each row of ``chosen``, as the struct ``document``, the row of ``documents`` that its ``key`` names.
 
-    Of several rows with the same key, any one stands for all.
+    Of several rows with the same key, any one stands for all. ``all_keys`` has the ``key`` of every row and tells
+    which repeat, so only those are shuffled for that. The others stay where they are while ``chosen`` is small.
     """
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
-    wanted = keyed.join(chosen.groupBy("key").count(), "key")
-    return wanted.select("document", F.explode(F.sequence(F.lit(1), "count"))).select("document.*")
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    repeated = materialize(all_keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if not repeated.isEmpty():
+        one_of_each = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        keyed = keyed.join(repeated, "key", "left_anti").union(one_of_each)
+    return keyed.join(materialize(chosen), "key")

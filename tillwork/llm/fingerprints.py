@@ -26,7 +26,8 @@ def fingerprint(
     little say, while a fingerprint depends on its text alone and can be compared across corpora.
 
     Null, empty and blank texts get zero, and so does a bit whose votes tie. Every row gets a result,
-    also if it repeats or has null keys. Texts of any length are read whole. Other columns are ignored.
+    also if it repeats or has null keys. Texts of any length are read whole. An empty table gives no rows.
+    Other columns are ignored.
     """
     return simhash(documents, keys, term_words, lambda term: F.least(F.octet_length(term), F.lit(max_weight)))
 

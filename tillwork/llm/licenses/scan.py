@@ -28,7 +28,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     is the confidence in the surest of them.
 
     A text without detections, such as a null or empty one, has no labels and scores zero. Every row is
-    scanned alone and whole, also if it is very long, repeats or has a null id. Other columns are ignored.
+    scanned alone and whole, also if it is very long, repeats or has a null id. An empty table gives no rows.
+    Other columns are ignored.
     """
 
     def summary(all_words: Column) -> Column:

@@ -42,13 +42,15 @@ class Mix:
         return rows.select("key.doc_id", "size", "source_size", "target", "taken", "origin.source", "first_slot")
 
     def whole_documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it.
+        """The input rows, each as often as the mix takes it, in the order of the slots that hold their middles.
 
         A source's target may fall inside a document, which then counts if at least half of it is taken.
         """
         middle = F.floor((F.col("size") - 1) / 2) - F.col("start")
         taken = self.pieces.where(middle.between(0, F.col("length") - 1))
-        return select_documents(self.documents, document_key("source", "text"), taken)
+        chosen = taken.select("key", "slot", "offset")
+        placed = select_documents(self.documents, document_key("source", "text"), chosen, self.sizes)
+        return placed.orderBy("slot", "offset").select("document.*")
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -76,7 +78,7 @@ def mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, nor does a null or
     blank text. Every row is a document, also if it repeats or has a null id. A long text spans many
-    blocks. Other columns play no part.
+    blocks. An empty table gives an empty mix. Other columns play no part.
     """
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget may not be negative, and max_epochs and block_words must be positive")

@@ -38,10 +38,25 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
     Null, empty and blank texts have the fingerprint zero and so form one group. Repeated rows each get
     a result, and rows that share an id are judged by their own texts. A null id names a group only if
-    it has no other. Texts of any length are read whole. Other columns are ignored.
+    it has no other. Texts of any length are read whole. An empty table gives no rows. Other columns are ignored.
     """
+    return _groups(_fingerprints(documents, shingle_words), max_distance)
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """One row of each of the :func:`near_duplicate_groups`, the one with the lowest id, with all its columns."""
+    prints = _fingerprints(documents, shingle_words)
+    keepers = _groups(prints, max_distance).select(F.col("keeper").alias("key")).distinct()
+    all_keys = prints.select(F.struct("doc_id", "digest").alias("key"))
+    return select_documents(documents, document_key("text"), keepers, all_keys).select("document.*")
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     keyed = documents.select(document_key("text").alias("key"), "text").select("key.*", "text")
-    prints = materialize(simhash(keyed, ["doc_id", "digest"], shingle_words))
+    return materialize(simhash(keyed, ["doc_id", "digest"], shingle_words))
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct("doc_id", "digest").alias("key"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
@@ -54,12 +69,6 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row of each of the :func:`near_duplicate_groups`, the one with the lowest id, with all its columns."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return select_documents(documents, document_key("text"), groups.select(F.col("keeper").alias("key")).distinct())
-
-
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, anchor_bytes: int | None = None) -> DataFrame:
     """Pairs that connect the same groups of distinct fingerprints as all pairs within ``max_distance`` do.
 

@@ -18,10 +18,12 @@ from tillwork import files
 from tillwork.llm.batches import as_binary, expand, in_chunks, offsets_of, share
 from tillwork.llm.corpus import numbered, texts
 from tillwork.llm.tokens import TextEncoder
+from tillwork.plans.skew import shuffle_partitions
 
 ID_TYPE = np.dtype("<u4")
 
 _ROW_BYTES = 32
+_GROUPS_PER_TASK = 16
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -64,7 +66,7 @@ def pack(
 
     A null or empty text is just ``end_id``. Pieces of equal length go in order of id. Every row is packed,
     also if it repeats or has a null id; only with such rows does the deal depend on how the input is
-    partitioned. Other columns are ignored.
+    partitioned. An empty table gives no rows. Other columns are ignored.
     """
     if sequence_length < 1 or group_bytes < 1:
         raise ValueError("sequence_length and group_bytes must be positive")
@@ -87,20 +89,24 @@ def pack(
     named = rows.withColumn("row", F.col("doc_id")) if ids_are_unique else numbered(rows)
     pieces = named.mapInArrow(cut, f"{_PIECE}, row long")
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "row", "start"), F.lit(n_groups))).drop("row")
-    return dealt.groupBy("group").applyInArrow(fill, f"{_PIECE}, sequence_id long, offset long")
+    n_tasks = max(math.ceil(n_groups / _GROUPS_PER_TASK), min(n_groups, shuffle_partitions(spark)))
+    groups = dealt.repartition(n_tasks, "group").groupBy("group")
+    return groups.applyInArrow(fill, f"{_PIECE}, sequence_id long, offset long")
 
 
 def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> DataFrame:
     """Join the pieces from :func:`pack` into ``(sequence_id, ids, n_tokens, doc_ids, offsets)``.
 
-    ``ids`` is padded to the full length. ``offsets`` are the borders that attention should not cross.
+    ``ids`` is padded to the full length, unless its length is a power of two. ``offsets`` are the borders that
+    attention should not cross.
     """
     grouped = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
         F.sum("length").alias("n_tokens"),
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padded = F.rpad(joined, sequence_length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens").cast("int")).otherwise(sequence_length)
+    padded = F.rpad(joined, length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     borders = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", *borders)
 

@@ -26,7 +26,7 @@ def build_ledger(documents: DataFrame, toxic_terms: Sequence[str] = ()) -> DataF
 
     A null, empty or blank text measures zero throughout and is too short. A measurement exactly at a
     rule's limit passes. Every row is judged alone and whole, also if it is very long, repeats or has a
-    null id. Other columns are ignored.
+    null id. An empty table gives no rows. Other columns are ignored.
     """
     judged = _evaluated(documents, F.col("doc_id").cast("long"), toxic_terms)
     return judged.select("doc_id", "measurements.*", "failures")
