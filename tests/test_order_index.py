@@ -23,7 +23,7 @@ def test_a_table_of_keys_opens_only_its_shards_and_a_hot_product_has_many_files(
     def stored_files(kind, shard="*"):
         return len(list(Path(output_dir, "tables", f"by_{kind}").glob(f"*/shard={shard}/*.parquet")))
 
-    assert stored_files("product", 0) > stored_files("product", 1)
+    assert stored_files("product", 0) > min(stored_files("product", shard) for shard in range(12)) == 1
     # Without any broadcast of the keys, as for a batch of any size.
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         for kind, n_lines in zip(KEYS, (6, 60, 20)):
