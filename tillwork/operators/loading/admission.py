@@ -1,19 +1,25 @@
-"""Primary and foreign keys, enforced on rows that are about to be added."""
+"""Primary and foreign keys, enforced on rows that are about to be added.
 
-from collections.abc import Iterable, Mapping
+One aggregate over all ids and references finds the faulty ones, and only those are joined back to the rows. They
+are few as a rule, so the rows are not shuffled, and a parent that a third of them name is one entry per task.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.keys import with_orphan_flag
 from tillwork.operators.outcomes import BAD_TYPE, DUPLICATE_KEY, MISSING_PARENT, NULL_KEY
-from tillwork.plans.joins import splittable, union_all, with_match
+from tillwork.plans.joins import union_all, with_match
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.schema import GENERATIONS, Table
+from tillwork.schema import GENERATIONS, SHOP_TABLES, Table, parent_keys
 from tillwork.sources.shop import Shop
 
+# The first generation loses no row for want of a parent, so the second need not wait for it.
+_ROUNDS = ((*GENERATIONS[0], *GENERATIONS[1]), *GENERATIONS[2:])
+
 
 @dataclass(frozen=True)
 class Admission:
@@ -33,38 +39,62 @@ def admit(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, Admiss
     An id must be new and occur once. Foreign keys must name stored or loaded rows, so a refused
     parent takes its children along.
     """
-    taken, decided = _taken_ids(shop, incoming), {}
-    for generation in GENERATIONS:
-        grown = shop.with_rows({table: splittable(decided[table].loaded.select(table.columns)) for table in decided})
-        tables = [table for table in generation if table in incoming]
-        decided |= side_by_side(shop.spark, lambda table: _decide(grown, table, incoming[table], taken[table]), tables)
+    faulty, decided = _faulty_ids(shop, incoming), {}
+    for due in _ROUNDS:
+        tables = [table for table in due if table in incoming]
+        decided |= side_by_side(shop.spark, lambda table: _decide(table, incoming[table], faulty, decided), tables)
     return decided
 
 
-def _taken_ids(shop: Shop, incoming: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """The incoming ids that are repeated or stored. They are few as a rule, so joining them back shuffles nothing."""
+def _faulty_ids(shop: Shop, incoming: Mapping[Table, DataFrame]) -> DataFrame:
+    """``(table, id, taken, absent)`` for the ids that the incoming rows have or name, if either flag is set.
+
+    An id is ``taken`` if two rows claim it, and ``absent`` if it is not stored and not sent exactly once.
+    """
 
-    def ids(tables: Iterable[DataFrame]) -> DataFrame:
-        return union_all(rows.select(F.lit(number).alias("table"), "id") for number, rows in enumerate(tables))
+    def mentions(table: Table) -> DataFrame:
+        named = [(table, "id"), *((key.parent, key.column) for key in parent_keys(table))]
+        ids = (
+            F.struct(_number(owner), F.col(column).alias("id"), F.lit(column == "id").alias("own"))
+            for owner, column in named
+        )
+        return incoming[table].where(_has_id()).select(F.inline(F.array(*ids))).where(F.col("id").isNotNull())
 
-    key = ["table", "id"]
-    counts = ids(rows.where(_has_id()) for rows in incoming.values()).groupBy(key).count()
-    stored = ids(shop[table] for table in incoming).join(counts.where(F.col("count") == 1), key, "left_semi")
-    taken = materialize(counts.where(F.col("count") > 1).select(key).union(stored))
-    return {table: taken.where(F.col("table") == number).select("id") for number, table in enumerate(incoming)}
+    row, sent, stored = ["table", "id"], F.col("sent"), F.col("stored")
+    counts = union_all(map(mentions, incoming)).groupBy(row).agg(F.count_if("own").alias("sent"))
+    involved = dict.fromkeys([*incoming, *(key.parent for table in incoming for key in parent_keys(table))])
+    # A small batch is broadcast for this join, and the stored tables are then only scanned.
+    found = union_all(shop[table].select(_number(table), "id") for table in involved).join(counts, row)
+    unusual = union_all([counts.where(sent != 1), found.withColumn("found", F.lit(True))])
+    known = unusual.groupBy(*row, "sent").agg((F.count("found") > 0).alias("stored"))
+    flags = {"taken": sent + stored.cast("int") > 1, "absent": ~stored}
+    return materialize(known.withColumns(flags).where("taken OR absent").select(*row, *flags))
+
+
+def _number(table: Table) -> Column:
+    return F.lit(SHOP_TABLES.index(table)).alias("table")
 
 
 def _has_id() -> Column:
     return F.col("well_typed") & F.col("id").isNotNull()
 
 
-def _decide(shop: Shop, table: Table, rows: DataFrame, taken: DataFrame) -> Admission:
+def _decide(table: Table, rows: DataFrame, faulty: DataFrame, decided: Mapping[Table, Admission]) -> Admission:
+    def flagged(owner: Table, flag: str) -> DataFrame:
+        return faulty.where((F.col("table") == _number(owner)) & F.col(flag)).select("id")
+
+    checked, orphan = with_match(rows, flagged(table, "taken"), "taken"), F.lit(False)
+    for key in parent_keys(table):
+        missing = flagged(key.parent, "absent")
+        if key.parent in decided:
+            missing = missing.union(decided[key.parent].refused.where(F.col("outcome") == MISSING_PARENT).select("id"))
+        checked = with_match(checked, missing.toDF(key.column), f"unknown_{key.column}")
+        orphan |= F.col(key.column).isNull() | F.col(f"unknown_{key.column}")
     outcome = (
         F.when(~F.col("well_typed"), BAD_TYPE)
         .when(F.col("id").isNull(), NULL_KEY)
         .when(F.col("taken"), DUPLICATE_KEY)
-        .when(F.col("orphan"), MISSING_PARENT)
+        .when(orphan, MISSING_PARENT)
     )
-    checked = with_orphan_flag(with_match(rows, taken, "taken"), shop, table)
     refused = checked.where(outcome.isNotNull()).select(*rows.columns, outcome.alias("outcome"))
     return Admission(rows, materialize(refused))
