@@ -1,7 +1,5 @@
 """Learning from labelled documents which terms mark toxic text, in languages and slang that no word list covers."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from tillwork.llm.quality.copies import with_copy_groups
 from tillwork.llm.quality.measurements import terms_of
 from tillwork.llm.text import evaluated_once
 from tillwork.plans.scratch import materialize, scratch_scope
+from tillwork.plans.sequences import Total, scan_all
 
 _STANDARD_ERRORS = 2
 
@@ -43,9 +42,12 @@ def learn_toxic_terms(
         if not clean_size:
             return []
         telling = counts.where(toxic - clean >= _STANDARD_ERRORS * F.sqrt(toxic + clean))
-        ranked = sorted(telling.collect(), key=lambda row: (row.clean_uses, -row.toxic_texts, row.term))[:max_terms]
-    spent = accumulate(row.clean_uses for row in ranked)
-    return sorted(row.term for row, uses in zip(ranked, spent) if uses <= max_clean_share * clean_size)
+        candidates = materialize(telling.select("clean_uses", (-toxic).alias("rarity"), "term"))
+        ranked = scan_all(candidates, *candidates.columns, place=Total(F.lit(1)), spent=Total(F.col("clean_uses")))
+        taken = ranked.where(F.col("spent") <= max_clean_share * clean_size)
+        if max_terms is not None:
+            taken = taken.where(F.col("place") <= max_terms)
+        return sorted(term for (term,) in taken.select("term").collect())
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
