@@ -1,8 +1,11 @@
+import math
 import re
 from collections import Counter
+from random import Random
 
 import duckdb
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, frame, prose, split
@@ -10,6 +13,7 @@ from tests.support.compare import assert_rows, executed_plan, rows_of
 from tillwork.llm import jobs
 from tillwork.llm.corpus import read_corpus
 from tillwork.llm.quality.ledger import ablate, apply_policy, build_ledger, compare_policies, keep_good
+from tillwork.llm.quality.measurements import ABUSIVE_WORDS, STOP_WORDS
 from tillwork.llm.quality.rules import FAILS, POLICIES, Rule
 from tillwork.statements import result_sql
 
@@ -45,6 +49,50 @@ def plain_measurements(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_verdict(text, toxic_terms):
+    """The bits of the failed rules, and whether the current policy keeps the text."""
+    text = text or ""
+    n_words, word_chars, symbols, dup_lines, repeat_words = plain_measurements(text)
+    terms, lines = regex.findall(r"\p{L}+", text.lower()), [line for line in text.split("\n") if split(line)]
+    letters, line_chars = len("".join(terms)), len("".join(lines))
+    of_style = {
+        Rule.REPEATED_LINES: dup_lines > 0.3 * len(lines),
+        Rule.FEW_STOP_WORDS: sum(term in STOP_WORDS for term in terms) < 2,
+        Rule.MOSTLY_BULLETS: sum(bool(re.match(r"\s*[-*•‣◦▪]\s", line, re.ASCII)) for line in lines) > 0.9 * len(lines),
+        Rule.MANY_ELLIPSES: sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines) > 0.3 * len(lines),
+    }
+    decisive = {
+        Rule.TOO_SHORT: n_words < 50,
+        Rule.REPEATED_PHRASES: 100 * repeat_words > 50 * n_words,
+        Rule.ODD_WORD_LENGTH: not 3 * n_words <= word_chars <= 10 * n_words,
+        Rule.MANY_SYMBOLS: symbols > 0.1 * n_words,
+        Rule.REPEATED_LINE_TEXT: line_chars - len("".join(set(lines))) > 0.2 * line_chars,
+        Rule.FEW_DIFFERENT_WORDS: len(set(split(text))) < 2 * math.sqrt(n_words),
+        Rule.FEW_LETTERS: letters < 0.6 * word_chars,
+        Rule.MANY_CAPITALS: len(regex.findall(r"\p{Lu}", text)) > 0.5 * letters,
+        Rule.UNDECODABLE: text.count("�") > 0.01 * word_chars,
+        Rule.ABUSIVE: sum(term in ABUSIVE_WORDS for term in terms) > max(0.005 * n_words, 1),
+        Rule.TOXIC_TERMS: sum(term in toxic_terms for term in terms) > max(0.01 * n_words, 1),
+    }
+    failures = sum(rule.value for rule, failed in (of_style | decisive).items() if failed)
+    return failures, not any(decisive.values()) and sum(of_style.values()) <= 1
+
+
+def test_verdicts_match_brute_force_on_odd_rows_and_partly_spoiled_texts(spark, odd_rows):
+    random, sources = Random(0), [GOOD, *SPOILED.values()]
+
+    def spliced():
+        head, tail, cut = random.choice(sources), random.choice(sources), random.random()
+        return head[: int(cut * len(head))] + tail[int(cut * len(tail)) :]
+
+    texts = [*sources, *(spliced() for _ in range(300))]
+    rows = [*odd_rows, *((100 + number, text, None) for number, text in enumerate(texts))]
+    expected = [(doc_id, *plain_verdict(text, ["zorg"])) for doc_id, text, _ in rows]
+    judged = apply_policy(build_ledger(frame(spark, rows, DOCUMENTS, clashing=True), ["zorg"]))
+    assert_rows(judged.select("doc_id", "failures", "kept"), expected)
+    assert 20 < sum(kept for *_, kept in expected) < len(rows) - 20
+
+
 def test_measurements_of_odd_rows(odd, odd_rows):
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert_rows(build_ledger(odd).select(*columns), [(i, *plain_measurements(text)) for i, text, _ in odd_rows])
