@@ -3,7 +3,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, bit_distance, clustered_fingerprints, frame, plain_simhash, prose, signed
-from tests.support.compare import assert_rows, rows_of, settings
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tillwork.llm import jobs
 from tillwork.llm.near_duplicates import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tillwork.plans.blocks import BLOCK_SIZE
@@ -66,5 +66,14 @@ def test_one_whole_row_of_each_group_stays(odd, odd_rows):
     assert_rows(kept.select("doc_id", "text", "source"), [row for i, row in enumerate(odd_rows) if i not in dropped])
 
 
+def test_texts_are_not_shuffled_when_few_documents_go(spark):
+    rows = [(doc_id, prose(doc_id, 30), None) for doc_id in range(3000)]
+    documents = frame(spark, [*rows, (3000, rows[0][1], None)], DOCUMENTS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        kept = drop_near_duplicates(documents)
+        assert_rows(kept, rows)
+        assert "Exchange hashpartitioning" not in executed_plan(kept)
+
+
 def test_empty_corpus(spark):
     assert drop_near_duplicates(frame(spark, [], DOCUMENTS)).isEmpty()

@@ -35,6 +35,20 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("digest"))
 
 
+def keep_documents(documents: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``key`` that is kept. ``verdicts`` has ``(key, kept)`` for every row.
+
+    Only the exceptions are joined to the texts: the keys that go, and those that repeat. Where they are few,
+    Spark broadcasts them after a check of their size, and the other texts are not shuffled.
+    """
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    exceptions = materialize(verdicts.groupBy("key", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    kept, repeated = keyed.join(exceptions, "key", "left_anti"), exceptions.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("document.*")
+
+
 def select_documents(documents: DataFrame, key: Column, chosen: DataFrame, all_keys: DataFrame) -> DataFrame:
     """Add to each row of ``chosen``, as the struct ``document``, the row of ``documents`` that its ``key`` names.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import expand, portions
-from tillwork.llm.corpus import document_key, select_documents
+from tillwork.llm.corpus import document_key, keep_documents
 from tillwork.llm.simhash import bucket_tiles, simhash
 from tillwork.plans.components import connected_components
 from tillwork.plans.joins import splittable
@@ -40,15 +40,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     a result, and rows that share an id are judged by their own texts. A null id names a group only if
     it has no other. Texts of any length are read whole. An empty table gives no rows. Other columns are ignored.
     """
-    return _groups(_fingerprints(documents, shingle_words), max_distance)
+    return _groups(_fingerprints(documents, shingle_words), max_distance).drop("key")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, the one with the lowest id, with all its columns."""
-    prints = _fingerprints(documents, shingle_words)
-    keepers = _groups(prints, max_distance).select(F.col("keeper").alias("key")).distinct()
-    all_keys = prints.select(F.struct("doc_id", "digest").alias("key"))
-    return select_documents(documents, document_key("text"), keepers, all_keys).select("document.*")
+    groups = _groups(_fingerprints(documents, shingle_words), max_distance)
+    verdicts = groups.select("key", (F.col("key") == F.col("keeper")).alias("kept"))
+    return keep_documents(documents, document_key("text"), verdicts)
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -57,7 +56,8 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.struct("doc_id", "digest").alias("key"))
+    key = F.struct("doc_id", "digest").alias("key")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), key)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
@@ -65,7 +65,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     keepers = splittable(rooted.groupBy("root").agg(F.min("first")["key"].alias("keeper")))
     return prints.join(rooted.join(keepers, "root"), "fingerprint").select(
-        "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper"
+        "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper", key
     )
 
 
