@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpora import DOCUMENTS, frame, prose
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, executed_plan, rows_of
 from tillwork.llm import jobs, tokens
 from tillwork.llm.packing import Bins, pack, sequences
 
@@ -71,6 +72,23 @@ def test_every_id_of_every_odd_row_lies_in_one_piece(odd, odd_rows):
     assert max(filled(pieces).values()) == 512
 
 
+@pytest.mark.parametrize(("word_id", "end_id"), [(255, 2), (256, 2), (65_536, 2), (7, (1 << 32) - 1)])
+def test_ids_of_any_size_come_through_the_deal(spark, tmp_path, word_id, end_id):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "top": word_id}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "two_words.json"))
+    pieces = pack(frame(spark, [(1, "top other top", None)], DOCUMENTS), str(tmp_path / "two_words.json"), end_id)
+    assert rows_of(pieces, "ids") == [(np.array([word_id, 0, word_id, end_id], "<u4").tobytes(),)]
+
+
+def test_one_shuffle_gives_every_task_equally_many_groups(spark):
+    pieces = pack(frame(spark, ROWS, DOCUMENTS), path_of(WORD_LEVEL), end_id=2, sequence_length=64, group_bytes=6000)
+    placed = set(rows_of(pieces.select(F.spark_partition_id(), F.shiftright("sequence_id", 32))))
+    groups_per_task = Counter(task for task, _ in placed).values()
+    assert len(groups_per_task) == 8 and max(groups_per_task) - min(groups_per_task) <= 1
+    assert executed_plan(pieces).count("Exchange") == 1
+
+
 def test_groups_leave_little_padding_whatever_the_partitioning(spark):
     documents = frame(spark, ROWS, DOCUMENTS)
     one, other = (pack(rows, path_of(WORD_LEVEL), 2, 512, 80_000) for rows in (documents, documents.repartition(3)))

@@ -2,7 +2,7 @@
 
 Documents are dealt at random into groups of bounded size, and each group is packed on its own. A group
 has the same mixture of lengths as the corpus, so little is lost against packing all at once, and the
-deal also shuffles the data for training.
+deal also shuffles the data for training. On their way to a group, ids take no more bytes than the vocabulary needs.
 """
 
 import math
@@ -75,22 +75,26 @@ def pack(
         F.sum(F.octet_length("text") + _ROW_BYTES), F.count_distinct("doc_id") == F.count("*")
     ).first()
     n_groups = math.ceil((total_bytes or 1) / group_bytes)
-    encoder = share(spark, TextEncoder(files.read_text(spark, tokenizer_file)))
+    encoder = TextEncoder(files.read_text(spark, tokenizer_file))
+    narrow = np.min_scalar_type(max(encoder.largest_id(), end_id)).newbyteorder("<")
+    shared = share(spark, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in in_chunks(batches, "text"):
-            yield _pieces(batch, encoder.value, end_id, sequence_length)
+            yield _pieces(batch, shared.value, end_id, sequence_length, narrow)
 
     def fill(group: pa.Table) -> pa.Table:
-        return _first_fit_decreasing(group, sequence_length)
+        return _widened(_first_fit_decreasing(group, sequence_length), narrow)
 
     named = rows.withColumn("row", F.col("doc_id")) if ids_are_unique else numbered(rows)
     pieces = named.mapInArrow(cut, f"{_PIECE}, row long")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "row", "start"), F.lit(n_groups))).drop("row")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "row", "start"), F.lit(n_groups)).cast("int")
+    dealt = pieces.withColumn("group", drawn).drop("row")
     n_tasks = max(math.ceil(n_groups / _GROUPS_PER_TASK), min(n_groups, shuffle_partitions(spark)))
-    groups = dealt.repartition(n_tasks, "group").groupBy("group")
+    # Tasks take the groups in turn. Hashing so few keys would give some of them several times their share.
+    groups = dealt.repartitionById(n_tasks, "group").groupBy("group")
     return groups.applyInArrow(fill, f"{_PIECE}, sequence_id long, offset long")
 
 
@@ -111,9 +115,11 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> Da
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", *borders)
 
 
-def _pieces(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, sequence_length: int) -> pa.RecordBatch:
+def _pieces(
+    batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, sequence_length: int, id_type: np.dtype
+) -> pa.RecordBatch:
     ids, offsets = encoder.encode(batch["text"])
-    ended = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
+    ended = np.insert(ids, offsets[1:], end_id).astype(id_type, copy=False)
     doc_tokens = np.diff(offsets) + 1
     owners, numbers = expand((doc_tokens + sequence_length - 1) // sequence_length)
     starts = numbers * sequence_length
@@ -130,10 +136,16 @@ def _pieces(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, sequence_l
     )
 
 
+def _widened(pieces: pa.Table, id_type: np.dtype) -> pa.Table:
+    ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), id_type).astype(ID_TYPE)
+    wide = as_binary(ids, offsets_of(pieces["length"].to_numpy()))
+    return pieces.set_column(pieces.column_names.index("ids"), "ids", wide)
+
+
 def _first_fit_decreasing(group: pa.Table, capacity: int) -> pa.Table:
     ties = [(column, "ascending") for column in ("doc_id", "start", "doc_tokens", "ids")]
     pieces = group.sort_by([("length", "descending"), *ties])
     bins = Bins(len(pieces), capacity)
     numbers, offsets = np.array([bins.put(length) for length in pieces["length"].to_pylist()]).T
-    placed = pieces.append_column("sequence_id", pa.array(pieces["group"].to_numpy() << 32 | numbers))
+    placed = pieces.append_column("sequence_id", pa.array(pieces["group"].to_numpy().astype(np.int64) << 32 | numbers))
     return placed.append_column("offset", pa.array(offsets)).drop_columns("group")

@@ -31,6 +31,10 @@ class TextEncoder:
         self._definition = definition
         self._forget()
 
+    def largest_id(self) -> int:
+        """No text gets a higher id than this."""
+        return max(Tokenizer.from_str(self._definition).get_vocab(with_added_tokens=True).values(), default=0)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
         if not self._drops_white_space:
