@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_rows, files_read, rows_of, settings
-from tests.support.inputs import deliver
+from tests.support.inputs import deliver, write_rows
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import files
-from tillwork.operators.layout.order_index import KEYS, OrderIndex
-from tillwork.schema import ORDER_LINES
+from tillwork.operators.layout import order_index
+from tillwork.operators.layout.order_index import KEYS, REVISED, OrderIndex
+from tillwork.schema import ORDER_LINES, ORDERS
 
 
 def test_a_table_of_keys_opens_only_its_shards_and_a_hot_product_has_many_files(spark, inputs, output_dir):
@@ -55,3 +56,48 @@ def test_indexes_last_until_the_tables_change_and_a_stopped_build_is_not_used(sp
     assert lines_of_product(first) == [(1,), (7,)] and lines_of_product(rebuilt) == [(1,), (7,), (8,)]
     for kind in KEYS:
         assert_rows(rebuilt.release.read(f"by_{kind}").select("line_id"), [(each,) for each in range(1, 11)])
+
+
+def test_changed_orders_alone_are_written_again_until_a_new_build_is_due(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(order_index, "MAX_GENERATIONS", 3)
+    customer_of = {order: order % 7 for order in range(80)}
+    lines = {line: (line // 2, line % 11, 1) for line in range(150)} | {150: (90, 3, 1), 151: (None, 3, 1)}
+
+    def updated_index():
+        write_rows(tmp_path / "shop/shop_orders.parquet", ORDERS, customer_of.items())
+        write_rows(tmp_path / "shop/shop_order_lines.parquet", ORDER_LINES, [(key, *lines[key]) for key in lines])
+        return OrderIndex.create(spark, str(tmp_path / "shop"), output_dir, shards=3)
+
+    def check_lookups(index, kinds=KEYS):
+        expected = [
+            (order, customer, *line)
+            for order, customer in customer_of.items()
+            for line in [(key, *row[1:]) for key, row in lines.items() if row[0] == order] or [(None,) * 3]
+        ]
+        columns = ["order_id", "customer_id", "line_id", "product_id", "quantity"]
+        for kind in kinds:
+            named = [row for row in expected if row[columns.index(KEYS[kind])] is not None]
+            assert_rows(index.find(kind, spark.range(100)).select(columns), named)
+
+    built = updated_index().release
+    # A new customer, none, a header that arrives after its line, a cancellation, and lines that move, change and go.
+    customer_of |= {1: 6, 2: None, 90: 1}
+    lines |= {8: (79, 8, 1), 10: (5, 10, None)}
+    del customer_of[3], lines[12], lines[13]
+    first = updated_index()
+    check_lookups(first)
+    assert rows_of(first.release.read(REVISED), "order_id") == [(order,) for order in (1, 2, 3, 4, 5, 6, 79, 90)]
+    assert all(set(stored.folders) < set(first.release.tables[name].folders) for name, stored in built.tables.items())
+    assert first.release.read("by_product").where("generation = 1").count() == 12
+    assert updated_index().release.tables == first.release.tables
+
+    customer_of |= {1: 1, 3: 2}
+    del customer_of[6]
+    second = updated_index()
+    check_lookups(second)
+    assert rows_of(second.release.read(REVISED).where("generation = 2"), "order_id") == [(1,), (3,), (6,)]
+
+    customer_of[1] = 5
+    rebuilt = updated_index()
+    check_lookups(rebuilt, ["customer"])
+    assert REVISED not in rebuilt.release.tables and len(rebuilt.release.tables["by_order"].folders) <= 4

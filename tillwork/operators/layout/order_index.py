@@ -3,6 +3,9 @@
 Each index is a copy of the orders joined with their lines, so a lookup never goes back to the tables. The copy
 is divided into folders by ranges of its key. A batch of keys is a table of any size: Spark works out the folders
 that it names while the query runs, and reads no others. A key with very many rows has many files in its folder.
+
+When the tables change, only the orders that differ are written again, as a new *generation* of rows beside the old
+ones. Lookups pass over the earlier generations of those orders, until there are so many that all is built anew.
 """
 
 from __future__ import annotations
@@ -23,12 +26,16 @@ from tillwork.schema import ORDER_LINES, ORDERS
 from tillwork.sources.feeds import entries
 from tillwork.sources.layouts import in_folders
 from tillwork.sources.shop import Shop, open_shop
-from tillwork.sources.versions import file_version
-from tillwork.sources.warehouse import Release, Warehouse, Write
+from tillwork.sources.versions import file_version, row_hash
+from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
 
 # The kinds of lookup, and the column that each goes by.
 KEYS = {"order": "order_id", "customer": "customer_id", "product": "product_id"}
 MAX_SHARDS = 1 << 14
+MAX_GENERATIONS = 8
+MAX_REVISED_SHARE = 0.25
+
+REVISED = "revised_orders"
 
 _SHARD = "shard"
 
@@ -41,7 +48,7 @@ class OrderIndex:
 
     @classmethod
     def create(cls, spark: SparkSession, data_dir: str, location: str, shards: int | None = None) -> OrderIndex:
-        """The indexes at ``location`` for the shop in ``data_dir``, built unless they match its present files.
+        """The indexes at ``location`` for the shop in ``data_dir``, built or brought up to date if need be.
 
         By default the number of ``shards`` grows with the root of the rows, which balances listing and reading.
         """
@@ -53,11 +60,13 @@ class OrderIndex:
         if found.source == source and wanted.items() <= found.marks.items():
             return cls(found)
         with scratch_scope():
-            return cls(_build(shop, replace(found, source=source, marks=wanted)))
+            is_alike = found.source == source and found.marks.get("chosen shards") == wanted["chosen shards"]
+            revised = is_alike and _revise(shop, replace(found, marks={**found.marks, **wanted}))
+            return cls(revised or _build(shop, replace(found, source=source, marks=wanted)))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> OrderIndex:
-        """The indexes that any session has left at ``location``, rebuilt first if their tables have changed."""
+        """The indexes that any session has left at ``location``, updated first if their tables have changed."""
         source = Warehouse(spark, location).latest().source
         if source is None:
             raise FileNotFoundError(f"{location} holds no index")
@@ -74,7 +83,8 @@ class OrderIndex:
         shards = wanted.select(_shard_of(key, self.release)).where(F.col(_SHARD) >= 0).distinct()
         # There are at most MAX_SHARDS of these, however many ids there are.
         nearby = self.release.read(f"by_{kind}").join(F.broadcast(shards), _SHARD, "left_semi")
-        return nearby.where("order_stored").join(wanted, key, "left_semi").drop(_SHARD, "order_stored")
+        found = nearby.where("order_stored").join(wanted, key, "left_semi")
+        return _current(found, self.release).drop(_SHARD, "order_stored", "generation")
 
     def answer(self, lookups: DataFrame) -> DataFrame:
         """Add ``order_count``, ``line_count``, ``amount`` and ``last_ordered_at`` to rows with ``kind`` and ``id``."""
@@ -121,22 +131,70 @@ def answer_by_month(location: str, lookups: DataFrame) -> DataFrame:
 
 
 def _build(shop: Shop, base: Release) -> Release:
-    rows = materialize(_orders_with_lines(shop))
+    rows = materialize(_orders_with_lines(*_orders_and_lines(shop)))
     size, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, KEYS.values())).first()
     shards = base.marks["chosen shards"] or min(math.isqrt(size) // 16 + 1, MAX_SHARDS)
     ranges = {f"{key} range": count // shards + 1 for key, count in zip(KEYS.values(), distinct)}
-    base = replace(base, marks={**base.marks, "shards": shards, **ranges})
+    upkeep = {"generation": 0, "revisions left": int(distinct[0] * MAX_REVISED_SHARE)}
+    tables = {name: stored for name, stored in base.tables.items() if name != REVISED}
+    base = replace(base, tables=tables, marks={**base.marks, "shards": shards, **ranges, **upkeep})
+    return base.warehouse.publish(_copies(rows, base, append=False), base)
+
+
+def _revise(shop: Shop, base: Release) -> Release | None:
+    """Publish the orders that differ from the indexed ones as the next generation; ``None`` if a new build is due."""
+    generation = base.marks.get("generation", MAX_GENERATIONS) + 1
+    if generation >= MAX_GENERATIONS:
+        return None
+    stored = _orders_and_lines(shop)
+    digests = _digests(_current(base.read("by_order"), base)).union(_digests(union_all(stored)))
+    changed = materialize(digests.groupBy(digests.columns).count().where("count = 1").select("order_id").distinct())
+    n_changed = changed.count()
+    if n_changed > base.marks["revisions left"]:
+        return None
+    if not n_changed:
+        return base.warehouse.publish({}, base)
+
+    upkeep = {"generation": generation, "revisions left": base.marks["revisions left"] - n_changed}
+    base = replace(base, marks={**base.marks, **upkeep})
+    rows = materialize(_orders_with_lines(*(table.join(changed, "order_id", "left_semi") for table in stored)))
+    revised = Write(changed.withColumn("generation", F.lit(generation)), append=True)
+    return base.warehouse.publish({**_copies(rows, base, append=True), REVISED: revised}, base)
+
+
+def _copies(rows: DataFrame, release: Release, append: bool) -> Writes:
+    """The rows as the release's generation of each index."""
+    stamped = rows.withColumn("generation", F.lit(release.marks["generation"]))
+    return {
+        f"by_{kind}": replace(in_folders(stamped.select("*", _shard_of(key, release)), _SHARD, key), append=append)
+        for kind, key in KEYS.items()
+    }
 
-    def arranged(key: str) -> Write:
-        return in_folders(rows.select("*", _shard_of(key, base)), _SHARD, key)
 
-    return base.warehouse.publish({f"by_{kind}": arranged(key) for kind, key in KEYS.items()}, base)
+def _current(rows: DataFrame, release: Release) -> DataFrame:
+    """Rows of an index, without those whose order a later generation has changed or removed."""
+    if REVISED not in release.tables:
+        return rows
+    revised = release.read(REVISED).toDF("revised_id", "revised_in")
+    is_outdated = (F.col("order_id") == F.col("revised_id")) & (F.col("generation") < F.col("revised_in"))
+    return rows.join(revised, is_outdated, "left_anti")
 
 
-def _orders_with_lines(shop: Shop) -> DataFrame:
-    """A full outer join, in two parts that both let Spark split an order with very many lines."""
+def _digests(rows: DataFrame) -> DataFrame:
+    """Two numbers per order that are the same whether its header and lines come joined or in rows of their own."""
+    header = F.when(F.col("order_stored"), row_hash(ORDERS.columns[1:]))
+    line = F.when(F.col("line_id").isNotNull(), row_hash(["line_id", *ORDER_LINES.columns[1:]]))
+    per_order = rows.dropna(subset="order_id").groupBy("order_id")
+    return per_order.agg(F.max(header).alias("header"), F.sum(line).alias("lines"))
+
+
+def _orders_and_lines(shop: Shop) -> tuple[DataFrame, DataFrame]:
     orders = shop.keyed(ORDERS, *ORDERS.columns[1:], F.lit(True).alias("order_stored"))
-    lines = shop.keyed(ORDER_LINES, *ORDER_LINES.columns[1:])
+    return orders, shop.keyed(ORDER_LINES, *ORDER_LINES.columns[1:])
+
+
+def _orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """A full outer join, in two parts that both let Spark split an order with very many lines."""
     empty_orders = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
     return union_all([empty_orders, lines.join(orders, "order_id", "left").fillna(False, ["order_stored"])])
 

@@ -1,9 +1,10 @@
 """Short names for the state of tables, by which a job recognises work that it has done before."""
 
 import hashlib
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork import files
@@ -14,15 +15,16 @@ def short_name(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def content_version(*tables: DataFrame) -> str:
-    """Depends on the rows alone, not on their order or on the names and dates of their files. Reads them once."""
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A hash of the columns, in a type whose sums do not overflow."""
+    # Hashing skips nulls, so which values are null is hashed too.
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)).cast("decimal(20,0)")
 
-    def hashed(number: int, rows: DataFrame) -> DataFrame:
-        # Hashing skips nulls, so which values are null is hashed too.
-        return rows.select(F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
 
-    hashes = union_all(hashed(number, rows) for number, rows in enumerate(tables))
-    return short_name(str(tuple(hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)"))).first())))
+def content_version(*tables: DataFrame) -> str:
+    """Depends on the rows alone, not on their order or on the names and dates of their files. Reads them once."""
+    hashes = union_all(rows.select(row_hash(rows.columns, number).alias("hash")) for number, rows in enumerate(tables))
+    return short_name(str(tuple(hashes.agg(F.count("*"), F.sum("hash")).first())))
 
 
 def file_version(*tables: DataFrame) -> str:
