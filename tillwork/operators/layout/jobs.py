@@ -6,7 +6,7 @@ and again only once the files of its source have changed.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.operators.layout import category_report, lookup, months
+from tillwork.operators.layout import category_report, compaction, lookup, months
 from tillwork.operators.layout.buckets import OrderBuckets
 from tillwork.operators.layout.order_index import OrderIndex, answer_by_month, requested_lookups
 from tillwork.plans.skew import shuffle_partitions
@@ -86,6 +86,15 @@ def serve_order_lookups(
     return answer_by_month(location, requested_lookups(*feeds))
 
 
+def compact_tables(spark: SparkSession, data_dir: str, *, max_pieces: int = 8) -> DataFrame:
+    """Merge the pieces that appends have left in the warehouse in the input folder, and list its tables.
+
+    Run it while no other job writes there. The old folders stay, for readers of earlier releases.
+    """
+    before = Warehouse(spark, data_dir).latest()
+    return compaction.summary(before, compaction.merge_pieces(before, max_pieces))
+
+
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join all six tables into one wide table of order lines, stored by month. A rerun replaces it."""
     fact = by_month(months.sales_fact(open_shop(spark, data_dir)))
