@@ -107,19 +107,26 @@ def decontaminate(
 ) -> DataFrame:
     """``documents`` with the spans of :func:`find_contamination` cut out of their ``text``.
 
-    A document goes altogether if more than ``max_hit_share`` of its words are hit. All other rows and columns
-    stay as they are, null texts too. The words on both sides of a cut are not searched again.
+    A document goes altogether if more than ``max_hit_share`` of its words are hit, or if the words that meet at
+    its cuts form a window. No window is thus left in the result. All other rows and columns stay as they are,
+    null texts and repeated rows too.
     """
-    found = _findings(documents, benchmark, fields, window_words, max_pattern_bytes).where(F.size("spans") > 0)
+
+    def hits(rows: DataFrame) -> DataFrame:
+        return _findings(rows, benchmark, fields, window_words, max_pattern_bytes).where(F.size("spans") > 0)
+
     is_spoilt = _n_hit() > F.col("n_words") * max_hit_share
-    cuts = materialize(found.select("key", "spans", is_spoilt.alias("is_spoilt")).distinct())
+    cuts = materialize(hits(documents).select("key", "spans", is_spoilt.alias("is_spoilt")).distinct())
     keyed = documents.select(_key().alias("key"), F.struct("*").alias("document"))
     text = F.col("document.text")
     kept_from, kept_to = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text))
     kept = F.zip_with(kept_from, kept_to, lambda start, end: F.substr(text, start + 1, end - start))
-    cleaned = F.col("document").withField("text", F.coalesce(F.array_join(kept, ""), text))
-    remaining = keyed.join(cuts, "key", "left").where(~F.col("is_spoilt").eqNullSafe(True))
-    return remaining.select(cleaned.alias("document")).select("document.*")
+    cleaned = F.col("document").withField("text", F.array_join(kept, "")).alias("document")
+    shortened = materialize(keyed.join(cuts.where(~F.col("is_spoilt")), "key").select(cleaned))
+
+    rejoined = materialize(hits(shortened.select("document.*")).select("key").distinct())
+    clean = shortened.select("document", text).withColumn("key", _key()).join(rejoined, "key", "left_anti")
+    return keyed.join(cuts, "key", "left_anti").select("document.*").union(clean.select("document.*"))
 
 
 def _findings(
