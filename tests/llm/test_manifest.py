@@ -66,6 +66,14 @@ def test_a_change_to_any_field_leads_to_another_root(spark, uneven, uneven_rows)
     assert_rows(uneven.verify(shown).select("doc_id", "folded_root", "verified"), expected)
 
 
+def test_lost_copied_and_changed_rows_are_listed(spark, uneven, uneven_rows):
+    lost, copied, changed, *others = uneven_rows
+    rows = [*[copied] * 3, (*changed[:4], None), *others, *[(None, None, None, None, None)] * 2]
+    expected = [(lost[0], "missing", 1, 0), (copied[0], "surplus", 0, 2), (changed[0], "changed", 1, 1)]
+    assert_rows(uneven.differences(frame(spark, rows, RECORDS, clashing=True)), [*expected, (None, "surplus", 0, 2)])
+    assert_rows(uneven.differences(frame(spark, [], RECORDS)), [(row[0], "missing", 1, 0) for row in uneven_rows])
+
+
 def test_odd_rows(spark, odd_rows):
     rows = [(doc_id, source, None, text and len(text) or None, text) for doc_id, text, source in odd_rows]
     documents = frame(spark, rows, RECORDS, clashing=True)
@@ -73,6 +81,7 @@ def test_odd_rows(spark, odd_rows):
     check_every_proof(manifest, rows)
     expected = [(row[0], merkle_leaf(row), True) for row in rows]
     assert_rows(manifest.verify(documents).select("doc_id", "leaf", "verified"), expected)
+    assert manifest.differences(documents).isEmpty()
 
 
 def test_copies_of_one_row_are_spread_over_tasks_and_share_their_nodes(spark):
@@ -89,8 +98,11 @@ def test_a_saved_manifest_verifies_a_later_corpus(spark, corpus_dir, output_dir)
         Manifest.open(Warehouse(spark, output_dir))
     rows = [(1, "One", "a"), (2, "Two", "a"), (3, "Three", None)]
     assert rows_of(jobs.write_manifest(spark, corpus_dir(rows), output_dir), "source") == [(None,), ("a",)]
-    verified = jobs.verify_documents(spark, corpus_dir([(2, "two", "a"), rows[2]]), output_dir)
+    later = corpus_dir([(2, "two", "a"), rows[2]])
+    verified = jobs.verify_documents(spark, later, output_dir)
     assert rows_of(verified, "doc_id", "verified") == [(2, False), (3, True)]
+    differences = jobs.compare_with_manifest(spark, later, output_dir)
+    assert rows_of(differences, "doc_id", "status") == [(1, "missing"), (2, "changed")]
 
 
 def test_empty_corpus(spark):

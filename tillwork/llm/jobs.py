@@ -166,6 +166,11 @@ def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> D
     return Manifest.open(Warehouse(spark, manifest_dir)).verify(read_corpus(spark, data_dir))
 
 
+def compare_with_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """List the documents that were lost, added, copied or changed since a manifest was saved."""
+    return Manifest.open(Warehouse(spark, manifest_dir)).differences(read_corpus(spark, data_dir))
+
+
 def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the roles of each conversation alternate with the cheapest edits, and list its faults and those edits."""
     return repair_conversations(read_corpus(spark, data_dir, "conversations"))

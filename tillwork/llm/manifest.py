@@ -117,6 +117,21 @@ class Manifest:
             .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
         )
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """``(doc_id, status, n_missing, n_surplus)`` for each id whose rows in ``documents`` are not the manifest's.
+
+        A proof vouches only for a row that is there; this also finds those that were lost or copied. An id is
+        ``missing`` if it has leaves without a row, ``surplus`` if it has rows without a leaf, and ``changed`` if
+        both. Repeats count, and null is an id like any other. No rows come back for a faithful copy.
+        """
+        held = self.leaves.select("doc_id", "leaf", F.lit(-1).alias("excess"))
+        shown = documents.select(_doc_id(), leaf_digest(), F.lit(1))
+        uneven = held.union(shown).groupBy("doc_id", "leaf").agg(F.sum("excess").alias("excess")).where("excess != 0")
+        n_missing, n_surplus = (F.sum(F.greatest(F.col("excess") * sign, F.lit(0))) for sign in (-1, 1))
+        status = F.when(n_surplus == 0, "missing").when(n_missing == 0, "surplus").otherwise("changed")
+        figures = status.alias("status"), n_missing.alias("n_missing"), n_surplus.alias("n_surplus")
+        return uneven.groupBy("doc_id").agg(*figures)
+
     def _descend(self, goals: DataFrame) -> DataFrame:
         """``(prefix, children, path)`` for each node on the way to the ``goals``, which are routes.
 
