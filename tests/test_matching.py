@@ -15,6 +15,7 @@ from tillwork.operators.baskets.jobs import frequent_purchase_sequences
 from tillwork.operators.customers.jobs import search_customers_with_typos
 from tillwork.plans.edit_distance import edit_distance_join
 from tillwork.plans.intervals import overlap_join
+from tillwork.plans.scratch import materialize
 from tillwork.plans.skyline import skyline
 
 
@@ -67,6 +68,13 @@ def test_no_pair_of_short_or_long_texts_is_missed(spark, max_distance):
     assert_rows(edit_distance_join(*sides, max_distance), [row for row in distances if row[2] <= max_distance])
 
 
+def test_the_many_signatures_of_a_small_table_are_not_broadcast(spark):
+    sides = (materialize(spark.range(10).select(F.format_string("text %d", "id").alias(name))) for name in "ab")
+    pairs = edit_distance_join(*sides, 2)
+    assert "Broadcast" not in executed_plan(pairs)
+    assert len(pairs.collect()) == 100
+
+
 def test_names_are_normalised_and_ranked_the_turkish_way(spark, inputs):
     # Made-up names, one of them with a decomposed dotted capital.
     names = ["Zak", "ÇAK", "Dak", "Iak", "éak", "-ak", "Cak", "Ak", "İak", " I\u0307AK  ", ""]

@@ -34,7 +34,9 @@ def search_customers_with_typos(shop: Shop, names: DataFrame, max_distance: int
     # Only different names are ranked, and no more of them than a few edits of one name can spell.
     closest_first = Window.partitionBy("search_name").orderBy("distance", turkish_order("matched_name"))
     place = F.row_number().over(closest_first).alias("place")
-    return pairs.join(stored, "matched_name").select(*pairs.columns, "customer_count", "first_customer_id", place)
+    # Names are alike, so a small file of them can be far too many to broadcast.
+    matches = pairs.join(stored.hint("merge"), "matched_name")
+    return matches.select(*pairs.columns, "customer_count", "first_customer_id", place)
 
 
 def _full_name() -> Column:

@@ -53,13 +53,15 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     Adaptive execution goes by the bytes that enter a join, and would leave millions of pairs from a few
     thousand rows to one task. Here the rows of such a key are cut into blocks on both sides, and each
     two blocks meet in a task of their own.
+
+    Neither side is ever broadcast: Spark takes exploded rows, such as signatures, to be as few as their source.
     """
     size, sides = block_size(left), {"_left": left, "_right": right}
     marked = left.select(*keys, F.lit("_left").alias("_side")).union(right.select(*keys, F.lit("_right")))
     blocks = marked.groupBy(*keys).agg(*((F.count_if(F.col("_side") == side) / size).alias(side) for side in sides))
     crowded = materialize(blocks.where(F.col("_left") * F.col("_right") > 1))
     if crowded.isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right.hint("merge"), list(keys))
 
     def cut(own: str, other: str) -> DataFrame:
         own_blocks, other_blocks = (F.coalesce(F.ceil(side), F.lit(1)) for side in (own, other))
@@ -71,4 +73,4 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
             .repartition(shuffle_partitions(left.sparkSession), *keys, *sides)
         )
 
-    return cut("_left", "_right").join(cut("_right", "_left"), [*keys, *sides]).drop(*sides)
+    return cut("_left", "_right").join(cut("_right", "_left").hint("merge"), [*keys, *sides]).drop(*sides)
