@@ -18,6 +18,7 @@ from tillwork.operators.reports import jobs as reports
 from tillwork.operators.reports.sales import seller_scorecard
 from tillwork.plans import components
 from tillwork.plans.blocks import BLOCK_SIZE, spread_join
+from tillwork.plans.joins import with_children
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize, scratch_scope, shared_folder
 from tillwork.plans.sequences import Next, Previous, Sequences, Total
@@ -86,6 +87,26 @@ def test_joins_split_a_key_with_a_third_of_the_rows(spark, operator):
         assert "skew=true" in executed_plan(operator(Shop(spark, table_with_hot_keys)))
 
 
+@pytest.mark.usefixtures("split_groups")
+def test_the_items_of_a_popular_product_are_spread_and_never_sorted(spark, inputs):
+    lines = [(line, line % 3, 7 if line % 10 else [None, 8, 9][line % 3]) for line in range(600)]
+    names = {7: "bag", 8: "box"}
+    data_dir = inputs(shop_orders=zip(range(4)), shop_order_lines=lines, shop_products=names.items())
+    unmerged = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, unmerged):
+        items = browsing.order_items(spark, data_dir).select("line_id", "order_id", "product_id", "product_name")
+        assert largest_task_share(items) < 0.5 and "Sort [product_id" not in executed_plan(items)
+        assert_rows(items, [*((*line, names.get(line[2])) for line in lines), (None, 3, None, None)])
+
+
+def test_the_search_for_childless_parents_is_not_merged_into_one_task(spark):
+    parents, children = spark.range(4000).toDF("key"), spark.range(0, 4000, 2).selectExpr("id AS key", "id AS child")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        childless = with_children(parents, children, "key").where("child IS NULL")
+        assert "coalesced" not in executed_plan(childless) and largest_task_share(childless) < 0.25
+        assert_rows(childless, [(key, None) for key in range(1, 4000, 2)])
+
+
 def test_top_lists_read_few_columns_and_never_sort_everything(spark, small_dir):
     plan = executed_plan(reports.best_selling_products(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

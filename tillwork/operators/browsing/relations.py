@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillwork.functions.amounts import line_amount
-from tillwork.plans.joins import with_children
+from tillwork.plans.joins import with_children, with_parent
+from tillwork.plans.skew import heavy_keys
 from tillwork.schema import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SELLERS
 from tillwork.sources.shop import Shop
 
@@ -17,9 +18,9 @@ def customer_orders(shop: Shop) -> DataFrame:
 def order_items(shop: Shop) -> DataFrame:
     """One row per line of a stored order, even if its product is unknown, and one per empty order."""
     lines = shop.keyed(ORDER_LINES, "order_id", "product_id", "quantity", "unit_price")
+    items = with_children(shop.keyed(ORDERS), lines, "order_id")
     return (
-        with_children(shop.keyed(ORDERS), lines, "order_id")
-        .join(shop.keyed(PRODUCTS, product_name="name"), "product_id", "left")
+        with_parent(items, shop.keyed(PRODUCTS, product_name="name"), "product_id", heavy_keys(lines, "product_id"))
         .select("order_id", "line_id", "product_id", "product_name", "quantity", "unit_price")
         .withColumn("amount", line_amount())
     )

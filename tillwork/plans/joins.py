@@ -5,12 +5,16 @@ anti join, or on either side of an inner join, and both sides come straight from
 helpers keep to those shapes. None of them forces a broadcast: Spark checks the size.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.plans.skew import is_among, shuffle_partitions
+
+_PIECE = "_piece"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -27,13 +31,30 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     """``parents LEFT JOIN children``, for parents that may have any number of children.
 
     The many side of a left join cannot be split, so the pairs come from an inner join, and the
-    childless parents from an anti join against the different keys.
+    childless parents from a join against the different keys.
     """
     pairs = children.join(parents, key)
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    # Bare keys take few bytes in a shuffle, so tasks merged by those bytes would each sort many millions of them.
+    dealt = parents.repartition(shuffle_partitions(parents.sparkSession), key)
+    # Spark would move an anti join ahead of that repartition.
+    childless = with_match(dealt, children.select(key).distinct(), "_has_child").where(~F.col("_has_child"))
     return union_all([pairs, childless]).select(*parents.columns, *children.drop(key).columns)
 
 
+def with_parent(children: DataFrame, parents: DataFrame, key: str, heavy: Collection) -> DataFrame:
+    """``children LEFT JOIN parents``, for a catalogue of parents of which some are very popular.
+
+    A task holds only its part of the parents, and the children stream past unsorted. Those of the ``heavy`` keys
+    are dealt over all tasks, which adaptive execution would do only from hundreds of compressed megabytes on.
+    """
+    if not heavy:
+        return children.join(parents.hint("shuffle_hash"), key, "left")
+    pieces = F.when(is_among(key, heavy), shuffle_partitions(children.sparkSession)).otherwise(1)
+    dealt = children.withColumn(_PIECE, F.pmod(F.xxhash64(*children.columns), pieces).cast("int"))
+    copies = parents.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copies.hint("shuffle_hash"), [key, _PIECE], "left").drop(_PIECE)
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """An aggregate, ready to be joined back on its own key to rows among which that key may be hot.
 
