@@ -10,10 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, query, rows_of
+from tests.support.compare import assert_rows, executed_plan, query, rows_of, settings
 from tests.support.messy_shop import messy_shop
 from tillwork import open_shop
 from tillwork.operators.models import anomalies, jobs, recommendations
+from tillwork.plans.scratch import materialize
+from tillwork.plans.skew import MIN_HEAVY_ROWS, heavy_keys
 from tillwork.schema import ORDER_LINES, ORDERS
 
 PURCHASES = """
@@ -263,3 +265,13 @@ def test_planted_bulk_orders_lead_the_list_of_a_realistic_shop(spark, sample_dir
     flagged = anomalies.flag_unusual_orders(shop.with_tables({ORDERS: orders, ORDER_LINES: lines}))
     assert flagged.where(F.col("order_id").isin(planted) & (F.col("place") <= 40)).count() >= 18
     assert flagged.count() < 0.03 * shop.orders.count()
+
+
+def test_all_habits_share_one_shuffle_and_are_the_same_for_a_split_customer(spark, messy_dir):
+    orders = materialize(anomalies._traits(open_shop(spark, messy_dir)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        whole = anomalies._with_surprises(orders)
+        assert executed_plan(whole).count("Exchange hashpartitioning(customer_id") == 1
+    with settings(spark, {MIN_HEAVY_ROWS: 3}):
+        assert heavy_keys(orders, "customer_id")
+        assert_rows(anomalies._with_surprises(orders), whole.collect())

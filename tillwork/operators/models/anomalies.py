@@ -8,13 +8,15 @@ the whole shop's while those are few.
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.text import lower_ascii
+from tillwork.plans.joins import with_parent
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Total, scan_all
+from tillwork.plans.skew import heavy_keys, partitions_for, split_heavy
 from tillwork.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -50,20 +52,23 @@ def flag_unusual_orders(shop: Shop, min_score: float = 8.0) -> DataFrame:
 
 
 def _with_surprises(orders: DataFrame) -> DataFrame:
-    habits = side_by_side(orders.sparkSession, lambda choice: materialize(_habits(orders, choice)), _CHOICES)
-    scored = orders.join(materialize(_moments(orders)), "customer_id")
-    scored = scored.withColumns({f"{size}_surprise": _size_surprise(size) for size in _SIZES})
-    for choice, habit in habits.items():
-        scored = scored.join(habit, ["customer_id", choice])
-        scored = scored.withColumn(f"{choice}_surprise", _choice_surprise()).drop(*habit.columns[1:])
+    means = [F.avg(term).alias(name) for name, term in _powers().items()]
+    shop = orders.agg(F.count("*").alias("orders"), *means).first()
+    shares = side_by_side(orders.sparkSession, lambda choice: _shares(orders, choice, shop.orders), _CHOICES)
+    scored = _with_habits(orders, partitions_for(orders.sparkSession, shop.orders))
+    scored = scored.withColumns({f"{size}_surprise": _size_surprise(size, shop) for size in _SIZES})
+    for choice, share in shares.items():
+        scored = scored.join(share, choice)
+        scored = scored.withColumn(f"{choice}_surprise", _choice_surprise(choice)).drop(*share.columns)
     return scored
 
 
 def _traits(shop: Shop) -> DataFrame:
     """One row per order. Its category is that of its dearest line, and an unknown choice is one of its own."""
     amount = F.col("quantity") * F.coalesce("unit_price", "price").cast("double")
+    lines = shop.order_lines.select("order_id", "product_id", "quantity", "unit_price")
     baskets = (
-        shop.order_lines.join(shop.keyed(PRODUCTS, "price", "category_id"), "product_id", "left")
+        with_parent(lines, shop.keyed(PRODUCTS, "price", "category_id"), "product_id", heavy_keys(lines, "product_id"))
         .groupBy("order_id")
         .agg(
             F.sum(amount).alias("amount"),
@@ -87,35 +92,53 @@ def _traits(shop: Shop) -> DataFrame:
     )
 
 
-def _moments(orders: DataFrame) -> DataFrame:
-    """Per customer: their number of orders, each size's sum and sum of squares, and the ``shop``'s means of both."""
-    terms = {f"{size}_{power}": F.pow(size, power) for size in _SIZES for power in (1, 2)}
-    shop = orders.agg(F.struct([F.avg(term).alias(name) for name, term in terms.items()])).scalar()
-    sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    return orders.groupBy("customer_id").agg(F.count("*").alias("orders"), *sums).withColumn("shop", shop)
+def _powers() -> dict[str, Column]:
+    return {f"{size}_{power}": F.pow(size, power) for size in _SIZES for power in (1, 2)}
 
 
-def _size_surprise(size: str) -> Column:
+def _with_habits(orders: DataFrame, partitions: int) -> DataFrame:
+    """Add how many times the customer made each of the order's choices, their ``orders`` and their sums of powers.
+
+    One shuffle serves all of these. Only customers who are too large for a task are summed up apart and joined.
+    """
+    habits = {("customer_id", choice): {f"{choice}_times": F.count("*")} for choice in _CHOICES}
+    habits[("customer_id",)] = {"orders": F.count("*"), **{name: F.sum(term) for name, term in _powers().items()}}
+    light, heavy = split_heavy(orders, "customer_id")
+    light = light.repartition(partitions, "customer_id")
+    for keys, sums in habits.items():
+        light = light.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in sums.items()})
+    if heavy is None:
+        return light
+
+    def summed(keys: tuple[str, ...]) -> DataFrame:
+        return materialize(heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in habits[keys].items())))
+
+    joined = heavy
+    for keys, sums in side_by_side(orders.sparkSession, summed, habits).items():
+        joined = joined.join(sums, list(keys))
+    return light.unionByName(joined)
+
+
+def _size_surprise(size: str, shop: Row) -> Column:
     """Half the squared z-score, as under a normal distribution."""
 
     def mean(power: int) -> Column:
         others = F.col(f"{size}_{power}") - F.pow(size, power)
-        return (others + PRIOR_ORDERS * F.col("shop")[f"{size}_{power}"]) / (F.col("orders") - 1 + PRIOR_ORDERS)
+        usual = F.lit(shop[f"{size}_{power}"]).cast("double")
+        return (others + PRIOR_ORDERS * usual) / (F.col("orders") - 1 + PRIOR_ORDERS)
 
     excess, variance = F.col(size) - mean(1), F.greatest(mean(2) - F.pow(mean(1), 2), F.lit(_MIN_VARIANCE))
     return F.when(excess < 0, SMALL_ORDER_WEIGHT).otherwise(1.0) * F.pow(excess, 2) / variance / 2
 
 
-def _habits(orders: DataFrame, choice: str) -> DataFrame:
-    """Per customer and value of a choice: how many ``times`` they made it, and how common it is in the shop."""
-    share = F.col("count") / orders.agg(F.count("*")).scalar()
-    shares = materialize(orders.groupBy(choice).count().select(choice, share.alias("share")))
-    entropy = shares.agg(-F.sum(F.col("share") * F.log("share"))).scalar()
-    times = orders.groupBy("customer_id", choice).agg(F.count("*").alias("times"))
-    return times.join(shares, choice).select(*times.columns, "share", entropy.alias("entropy"))
+def _shares(orders: DataFrame, choice: str, n_orders: int) -> DataFrame:
+    """Per value of a choice: its ``share`` of the shop's orders, and the ``entropy`` of all those shares."""
+    shares = materialize(orders.groupBy(choice).agg((F.count("*") / n_orders).alias("share")))
+    (entropy,) = shares.agg(-F.sum(F.col("share") * F.log("share"))).first()
+    return shares.withColumn("entropy", F.lit(entropy).cast("double"))
 
 
-def _choice_surprise() -> Column:
+def _choice_surprise(choice: str) -> Column:
     """How far the choice's improbability for the customer exceeds that of the shop's average order."""
-    chance = (F.col("times") - 1 + PRIOR_ORDERS * F.col("share")) / (F.col("orders") - 1 + PRIOR_ORDERS)
+    chance = (F.col(f"{choice}_times") - 1 + PRIOR_ORDERS * F.col("share")) / (F.col("orders") - 1 + PRIOR_ORDERS)
     return F.greatest(-F.log(chance) - F.col("entropy"), F.lit(0.0))

@@ -9,12 +9,18 @@ MIN_HEAVY_ROWS = "spark.tillwork.minHeavyRows"
 DEFAULT_MIN_HEAVY_ROWS = 15_000
 
 _SAMPLED_PER_HEAVY_KEY = 300
+_ROWS_PER_TASK = 500_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle partitions, or more if a task could not otherwise sort its rows in memory."""
+    return max(shuffle_partitions(spark), n_rows // _ROWS_PER_TASK + 1)
+
+
 def heavy_keys(rows: DataFrame, key: str) -> list:
     """The keys that alone would fill more than an average shuffle partition, going by a sample.
 
