@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tests.support.inputs import entry
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse, open_shop
@@ -14,6 +14,7 @@ from tillwork.operators.maintenance import erasure
 from tillwork.operators.maintenance.jobs import erase_customer_data, upsert_customers
 from tillwork.operators.reports import settlement
 from tillwork.operators.reports.jobs import settle_seller_accounts
+from tillwork.plans.scratch import materialize
 
 # Made-up entries: accounts 1, 4 and 9 end closed, and 2 is opened again.
 CLOSINGS = [
@@ -33,6 +34,28 @@ def test_spare_cents_go_to_the_lower_sellers_and_huge_amounts_stay_exact(spark,
     assert rows_of(ledger, "seller_id", "share") == [(None, Decimal("-0.33")), *((n, Decimal("-0.34")) for n in (1, 2))]
 
 
+def test_lines_are_not_sorted_by_product_and_meet_their_order_once(spark, small_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(settlement, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        steps.append(settlement.seller_shares(open_shop(spark, small_dir)))
+        plans = "".join(map(executed_plan, steps))
+    assert "Sort [product_id" not in plans and plans.count("Exchange hashpartitioning(order_id") == 2
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_huge_orders_are_settled_like_the_others(spark, inputs, output_dir):
+    sizes = [(1, 1, 60), (2, -1, 60), (3, 1, 3), (9, 1, 60)]
+    items = [(order, each % 9, quantity, 1 + each % 2) for order, quantity, size in sizes for each in range(size)]
+    data_dir = inputs(
+        shop_sellers=zip(range(7)),
+        shop_products=[{"id": each, "seller_id": each} for each in range(8)],
+        shop_orders=[(order, 1, f"2025-0{order}-01", "10.01") for order in range(1, 5)],
+        shop_order_lines=[(number, *item) for number, item in enumerate(items)],
+    )
+    assert_rows(settle_seller_accounts(spark, data_dir, output_dir), brute_force.settle_seller_accounts(data_dir))
+
+
 def test_shares_that_do_not_add_up_are_not_published(spark, small_dir, output_dir, monkeypatch):
     shares = settlement.seller_shares
     monkeypatch.setattr(settlement, "seller_shares", lambda shop: shares(shop).where("order_id != 3 OR seller_id = 1"))

@@ -2,14 +2,15 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.amounts import line_amount, money_sum, narrowed, or_zero
 from tillwork.functions.dates import month_of
-from tillwork.plans.joins import splittable
+from tillwork.plans.joins import splittable, with_parent
 from tillwork.plans.scratch import materialize, scratch_scope
 from tillwork.plans.sequences import Sequences, Total
+from tillwork.plans.skew import heavy_keys, is_among, partitions_for
 from tillwork.schema import MONEY, ORDERS, PRODUCTS, SELLERS, WIDE_MONEY
 from tillwork.sources.shop import Shop
 from tillwork.sources.warehouse import Release, Warehouse, Write
@@ -19,6 +20,8 @@ STATEMENTS = "seller_statements"
 
 # A weight of 31 digits times six digits of a total is the most that Spark's decimals can hold twice over.
 _WEIGHT, _LIMB, _LIMBS = "decimal(31,0)", 10**6, 3
+# Who is first in line for a spare cent.
+_QUEUE = ("shortfall", "unowned", "seller_id")
 
 
 def settle(shop: Shop, warehouse: Warehouse) -> DataFrame:
@@ -37,25 +40,14 @@ def seller_shares(shop: Shop) -> DataFrame:
     comes last; it has the lines without a stored product or seller, and the orders without a line that counts.
     """
     owners = shop.keyed(PRODUCTS, "seller_id").join(shop.keyed(SELLERS), "seller_id", "left_semi")
-    lines = shop.order_lines.where(line_amount() > 0).join(owners, "product_id", "left")
-    goods = materialize(lines.groupBy("order_id", "seller_id").agg(money_sum(line_amount()).alias("goods_amount")))
-    weights = goods.withColumn("weight", _cents(F.col("goods_amount")))
     orders = shop.keyed(ORDERS, month_of("ordered_at").alias("order_month"), or_zero("total_amount").alias("total"))
-    whole = weights.groupBy("order_id").agg(narrowed(F.sum("weight"), _WEIGHT).alias("whole"))
-    orders = materialize(orders.join(whole, "order_id", "left"))
-
-    floors = materialize(_rounded_down(weights.join(orders, "order_id")))
-    spare = floors.groupBy("order_id").agg((F.max("cents") - F.sum("floor")).alias("spare"))
-    queue = floors.withColumns({"shortfall": F.col("whole") - F.col("remainder"), "unowned": F.isnull("seller_id")})
-    ranked = Sequences.of(queue, "order_id", "shortfall", "unowned", "seller_id").join(splittable(spare))
-    cents = F.col("floor") + (F.col("place") <= F.col("spare")).cast("int")
-    share = (F.when(F.col("total") < 0, -cents).otherwise(cents) * Decimal("0.01")).cast(MONEY)
-    split = ranked.scan(place=Total(F.lit(1))).rows.withColumn("share", share)
-
-    whole_total = {"seller_id": F.lit(None), "goods_amount": F.lit(0).cast(WIDE_MONEY), "share": F.col("total")}
-    unsplit = orders.where(F.col("whole").isNull()).withColumns(whole_total)
-    columns = ["order_id", "order_month", *whole_total]
-    return split.select(columns).union(unsplit.select(columns))
+    lines = shop.order_lines.select("order_id", "product_id", "quantity", "unit_price")
+    lines = lines.where(F.col("order_id").isNotNull() & (line_amount() > 0))
+    sold = with_parent(lines, owners, "product_id", heavy_keys(shop.order_lines, "product_id"))
+    huge = heavy_keys(shop.order_lines.dropna(subset="order_id"), "order_id")
+    is_huge, partitions = is_among("order_id", huge), partitions_for(shop.spark, shop.order_lines.count())
+    shares = _split_within_tasks(orders.where(~is_huge), sold.where(~is_huge), partitions)
+    return shares.union(_split_across_tasks(orders.where(is_huge), sold.where(is_huge))) if huge else shares
 
 
 def monthly_statements(shares: DataFrame) -> DataFrame:
@@ -66,6 +58,49 @@ def monthly_statements(shares: DataFrame) -> DataFrame:
     )
 
 
+def _split_within_tasks(orders: DataFrame, sold: DataFrame, partitions: int) -> DataFrame:
+    """The shares of orders whose lines fit a task. All steps use the same shuffle."""
+    order = Window.partitionBy("order_id")
+    weights = _with_weight(_goods(sold.repartition(partitions, "order_id")))
+    weights = weights.withColumn("whole", F.sum("weight").over(order))
+    weights = weights.withColumn("whole", narrowed(F.col("whole"), _WEIGHT))
+    queue = _queued(_rounded_down(orders.repartition(partitions, "order_id").join(weights, "order_id", "left")))
+    queue = queue.withColumn("spare", F.col("cents") - F.sum("floor").over(order))
+    return _shares(queue.withColumn("place", F.row_number().over(order.orderBy(*_QUEUE))))
+
+
+def _split_across_tasks(orders: DataFrame, sold: DataFrame) -> DataFrame:
+    """The shares of orders with any number of lines and sellers."""
+    weights = _with_weight(materialize(_goods(sold)))
+    whole = weights.groupBy("order_id").agg(narrowed(F.sum("weight"), _WEIGHT).alias("whole"))
+    orders = materialize(orders.join(whole, "order_id", "left"))
+    floors = materialize(_rounded_down(weights.join(orders, "order_id")))
+    spare = floors.groupBy("order_id").agg((F.max("cents") - F.sum("floor")).alias("spare"))
+    ranked = Sequences.of(_queued(floors), "order_id", *_QUEUE).join(splittable(spare)).scan(place=Total(F.lit(1)))
+    return _shares(ranked.rows.unionByName(orders.where(F.col("whole").isNull()), allowMissingColumns=True))
+
+
+def _goods(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("order_id", "seller_id").agg(money_sum(line_amount()).alias("goods_amount"))
+
+
+def _with_weight(goods: DataFrame) -> DataFrame:
+    return goods.withColumn("weight", _cents(F.col("goods_amount")))
+
+
+def _queued(floors: DataFrame) -> DataFrame:
+    return floors.withColumns({"shortfall": F.col("whole") - F.col("remainder"), "unowned": F.isnull("seller_id")})
+
+
+def _shares(ranked: DataFrame) -> DataFrame:
+    """The ledger's rows. An order without a ``whole`` weight is not split."""
+    cents = F.col("floor") + (F.col("place") <= F.col("spare")).cast("int")
+    part = (F.when(F.col("total") < 0, -cents).otherwise(cents) * Decimal("0.01")).cast(MONEY)
+    share = F.when(F.col("whole").isNull(), F.col("total")).otherwise(part).alias("share")
+    goods_amount = or_zero("goods_amount").cast(WIDE_MONEY).alias("goods_amount")
+    return ranked.select("order_id", "order_month", "seller_id", goods_amount, share)
+
+
 def _cents(amount: Column) -> Column:
     return narrowed(narrowed(amount, "decimal(31,2)") * 100, _WEIGHT)
 
