@@ -9,6 +9,7 @@ from tests.support.compare import assert_rows
 from tests.support.inputs import entry
 from tillwork import open_shop
 from tillwork.operators.baskets import jobs as baskets
+from tillwork.operators.baskets import purchase_sequences
 from tillwork.operators.baskets.pairs import basket_items, pair_counts
 from tillwork.operators.inventory.jobs import allocate_stock
 
@@ -48,6 +49,26 @@ def test_sets_grow_to_any_size(spark, inputs):
     assert_rows(baskets.frequent_product_sets(spark, data_dir), expected)
 
 
+def test_only_customers_with_long_histories_are_joined_again_for_each_step(spark, inputs, monkeypatch):
+    histories = {0: [[1, 2, 3], [1, 3]], 1: [[1, 2], [1]], 2: [[1], [3]], 3: [[2], [1], [2]]}
+    visits = [(customer, day, basket) for customer, own in histories.items() for day, basket in enumerate(own, 1)]
+    data_dir = inputs(
+        shop_orders=[(order, customer, f"2025-01-0{day}") for order, (customer, day, _) in enumerate(visits)],
+        shop_order_lines=lines_of(basket for *_, basket in visits),
+    )
+    projection, joined = purchase_sequences._projection, set()
+
+    def watched(ends):
+        joined.update(row.customer_id for row in ends.collect())
+        return projection(ends)
+
+    monkeypatch.setattr(purchase_sequences, "_projection", watched)
+    monkeypatch.setitem(vars(purchase_sequences), "_BRIEF_PRODUCTS", 2)
+    found = baskets.frequent_purchase_sequences(spark, data_dir, min_customers=2)
+    assert_rows(found, [("1>1", 2, 2, 0.5), ("1>3", 2, 2, 0.5), ("2>1", 2, 3, 1.0), ("1,2>1", 2, 2, 1.0)])
+    assert joined == {0}
+
+
 def test_centrality_settles_on_a_hub_and_a_long_path(spark, inputs):
     star, path = [[0, leaf] for leaf in range(1, 1500)], [[-node, -node - 1] for node in range(1, 60)]
     data_dir = inputs(shop_order_lines=lines_of((star + path) * 2 + [[-1, -2]] * 300))

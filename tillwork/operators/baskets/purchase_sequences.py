@@ -5,12 +5,16 @@ al., "Sequential Pattern Mining using a Bitmap Representation" (2002). The proje
 which it can end. Joined with the pages, it gives all patterns that have one more product in the last step or in a
 new one. Rows have a fixed size and meet page by page, so an account with a third of all orders is spread over the
 tasks like so many small ones.
+
+Nearly all customers are *brief*: they have one page with few products. Their rows carry that ``history`` with them
+instead, so their patterns grow where they lie, and only the counts are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import splittable, union_all
+from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
 from tillwork.plans.skew import shuffle_partitions
@@ -18,6 +22,7 @@ from tillwork.schema import ORDERS
 from tillwork.sources.shop import Shop
 
 _PAGE_BASKETS = 63
+_BRIEF_PRODUCTS = 64
 _PAGE = ["customer_id", "page"]
 # A pattern is its ``parent`` and one more product, which either ``opens`` a step or joins the last one.
 _PATTERN = ["parent", "opens", "product_id"]
@@ -37,13 +42,19 @@ def frequent_purchase_sequences(shop: Shop, min_customers: int = 30, one_in: int
     named = {"pattern": F.col("product_id").cast("string"), "step_count": F.lit(1), "base": F.col("customer_count")}
     levels = [_numbered(buyers.where(F.col("customer_count") >= support).withColumns(first_step | named))]
     pages = _pages(bought.join(levels[0], "product_id", "left_semi"))
+    histories = _histories(pages.where("is_brief"))
+    pages = materialize(pages.where(~F.col("is_brief")).drop("is_brief"))
 
-    extended, projection = pages.withColumns(first_step), None
+    brief, paged, projections = histories.withColumns(first_step), pages.withColumns(first_step), (None, None)
     while not levels[-1].isEmpty():
-        frequent = extended.join(levels[-1].select("id", *_PATTERN), _PATTERN)
-        projection = materialize(_projection(frequent), replacing=projection)
-        extended = _extended(projection, pages, levels[-1])
-        levels.append(_numbered(_named(_followers(extended).where(F.col("customer_count") >= support), levels[-1])))
+        known = levels[-1].select("id", *_PATTERN)
+        steps = zip((brief.join(known, _PATTERN), _projection(paged.join(known, _PATTERN))), projections)
+        written = side_by_side(shop.spark, lambda step: materialize(step[0], replacing=step[1]), steps)
+        projections = tuple(written.values())
+        brief = _extended_in_place(projections[0], levels[-1])
+        paged = _extended(projections[1], pages, levels[-1])
+        children = _followers(brief, paged).where(F.col("customer_count") >= support)
+        levels.append(_numbered(_named(children, levels[-1])))
     confidence = (F.col("customer_count") / F.col("base")).alias("confidence")
     sequences = union_all(levels).where(F.col("step_count") > 1)
     return sequences.select("pattern", "step_count", "customer_count", confidence)
@@ -54,7 +65,10 @@ def _numbered(patterns: DataFrame) -> DataFrame:
 
 
 def _pages(bought: DataFrame) -> DataFrame:
-    """Per customer, page and product: the ``baskets``, whether the product ``is_last`` there, and the ``last_page``."""
+    """Per customer, page and product: the ``baskets``, whether the product ``is_last`` there, and the ``last_page``.
+
+    ``is_brief`` tells the kind of customer.
+    """
     instant = ["customer_id", "ordered_at"]
     baskets = Sequences.of(materialize(bought.select(instant).distinct()), *instant).scan(number=Total(F.lit(1))).rows
     page = F.call_function("div", F.col("number"), F.lit(_PAGE_BASKETS)).alias("page")
@@ -62,14 +76,35 @@ def _pages(bought: DataFrame) -> DataFrame:
     bits = bought.join(baskets, instant).groupBy("customer_id", page, "product_id").agg(F.bit_or(bit).alias("baskets"))
     bits = materialize(bits)
 
-    def last(*keys: str, name: str) -> DataFrame:
-        return splittable(bits.groupBy(*keys).agg(F.max("page").alias(name)))
-
-    ended = bits.join(last("customer_id", "product_id", name="is_last"), ["customer_id", "product_id"])
-    ended = ended.join(last("customer_id", name="last_page"), "customer_id")
+    last = F.max("page")
+    is_brief = (last == 0) & (F.count("*") <= _BRIEF_PRODUCTS)
+    products = bits.groupBy("customer_id", "product_id").agg(last.alias("is_last"))
+    customers = bits.groupBy("customer_id").agg(last.alias("last_page"), is_brief.alias("is_brief"))
+    ended = bits.join(splittable(products), ["customer_id", "product_id"]).join(splittable(customers), "customer_id")
     return materialize(ended.withColumn("is_last", F.col("is_last") == F.col("page")), replacing=bits)
 
 
+def _histories(pages: DataFrame) -> DataFrame:
+    """Per brief customer and product: its ``baskets``, and the customer's whole ``history``."""
+    # No later step deals these rows out again, and they take few bytes for the work that they bring.
+    dealt = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "customer_id")
+    customers = dealt.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "baskets")).alias("history"))
+    return customers.select("history", F.inline("history"))
+
+
+def _extended_in_place(ends: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Where each pattern with one more product ends, in one row per brief customer who follows it."""
+    reached = ends.select(
+        "history",
+        F.col("id").alias("parent"),
+        F.struct(_PATTERN).alias("before"),
+        F.col("baskets").alias("ends"),
+        F.explode(F.lit([True, False])).alias("opens"),
+    )
+    allowed = F.when(F.col("opens"), F.col("ends").bitwiseXOR(-F.col("ends"))).otherwise(F.col("ends"))
+    return _grown(reached.select("*", F.inline("history")), allowed, frequent).select(*_PATTERN, "baskets", "history")
+
+
 def _projection(ends: DataFrame) -> DataFrame:
     """Per pattern, customer and page: the baskets in which it ``ends``, and those ``after`` the first of them.
 
@@ -82,7 +117,7 @@ def _projection(ends: DataFrame) -> DataFrame:
 
 
 def _extended(projection: DataFrame, pages: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Where each pattern with one more product ends. It is tried only if it is ``frequent`` without the one before."""
+    """Where each pattern with one more product ends, page by page."""
     reached = projection.select(
         "customer_id",
         F.posexplode(F.sequence("page", F.coalesce("last_page", "page"))).alias("turned", "page"),
@@ -92,12 +127,16 @@ def _extended(projection: DataFrame, pages: DataFrame, frequent: DataFrame) -> D
         F.struct(_PATTERN).alias("before"),
     )
     allowed = F.when(F.col("turned") == 0, F.col("allowed")).otherwise(-1)
+    # The join puts out far more than it takes in, so its tasks must not be merged by their input.
+    dealt = reached.repartition(shuffle_partitions(pages.sparkSession), *_PAGE)
+    return _grown(dealt.join(pages.join(frequent, "product_id", "left_semi"), _PAGE), allowed, frequent)
+
+
+def _grown(tried: DataFrame, allowed: Column, frequent: DataFrame) -> DataFrame:
+    """The products in ``allowed`` baskets whose pattern is ``frequent`` without the product before."""
     sibling = (F.col("before.parent"), F.col("opens") | F.col("before.opens"), F.col("product_id"))
     return (
-        # The join puts out far more than it takes in, so its tasks must not be merged by their input.
-        reached.repartition(shuffle_partitions(pages.sparkSession), *_PAGE)
-        .join(pages.join(frequent, "product_id", "left_semi"), _PAGE)
-        .withColumn("baskets", F.col("baskets").bitwiseAND(allowed))
+        tried.withColumn("baskets", F.col("baskets").bitwiseAND(allowed))
         .where((F.col("baskets") != 0) & (F.col("opens") | (F.col("product_id") > F.col("before.product_id"))))
         .join(frequent.select(F.struct(_PATTERN).alias("known")), _is_known(sibling), "left_semi")
     )
@@ -107,12 +146,13 @@ def _is_known(pattern: tuple[Column, ...]) -> list[Column]:
     return [value == F.col("known")[name] for name, value in zip(_PATTERN, pattern)]
 
 
-def _followers(extended: DataFrame) -> DataFrame:
+def _followers(brief: DataFrame, paged: DataFrame) -> DataFrame:
     """A new step is possible at all if it is at the product's last purchase, which counts each customer once."""
-    counted = extended.where(F.col("is_last") | ~F.col("opens"))
+    counted = paged.where(F.col("is_last") | ~F.col("opens"))
     merged = counted.groupBy(*_PATTERN, F.when(~F.col("opens"), F.col("customer_id"))).count()
-    customers = F.when(F.col("opens"), F.col("count")).otherwise(1)
-    return merged.groupBy(_PATTERN).agg(F.sum(customers).alias("customer_count"))
+    customers = F.when(F.col("opens"), F.col("count")).otherwise(1).alias("customers")
+    both = merged.select(*_PATTERN, customers).union(brief.groupBy(_PATTERN).count())
+    return both.groupBy(_PATTERN).agg(F.sum("customers").alias("customer_count"))
 
 
 def _named(children: DataFrame, parents: DataFrame) -> DataFrame:
