@@ -18,6 +18,7 @@ from tillwork.plans.joins import splittable
 from tillwork.plans.ranking import top_per_group
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
+from tillwork.plans.skew import partitions_for
 from tillwork.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillwork.sources.shop import Shop
 
@@ -36,12 +37,16 @@ def recommend_products(shop: Shop, as_of: Moment | None = None, k: int = 10) ->
     bought = materialize(lines.select("customer_id", "product_id").distinct())
     shelves = materialize(_shelves(shop, bought))
     owned = materialize(bought.join(shelves, "product_id").select("customer_id", "shelf", "rank"))
+    tastes = materialize(_first_free_ranks(_tastes(owned), owned, k))
+    # Customers mostly reach for the same few leaders. Only those are joined, so candidates need not be shuffled.
+    reached = tastes.select("shelf", F.explode("ranks").alias("rank")).distinct()
+    leaders = materialize(shelves.join(reached, ["shelf", "rank"], "left_semi"))
 
     chance = F.col("affinity") * F.col("shelf_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
     scored = (
-        _first_free_ranks(_tastes(owned), owned, k)
-        .join(shelves, ["shelf", "rank"])
-        .repartition("customer_id")
+        tastes.repartition(partitions_for(shop.spark, tastes.count() * min(k, leaders.count())), "customer_id")
+        .withColumn("rank", F.explode("ranks"))
+        .join(leaders, ["shelf", "rank"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(chance / F.col("total_weight")).alias("score"))
     )
@@ -85,12 +90,12 @@ def _tastes(owned: DataFrame) -> DataFrame:
 
 
 def _first_free_ranks(tastes: DataFrame, owned: DataFrame, k: int) -> DataFrame:
-    """Per taste, rows whose ``rank`` includes the first ``k`` not owned. Those lie within the first ``own + k``."""
+    """Per taste, rows whose ``ranks`` include the first ``k`` not owned. Those lie within the first ``own + k``."""
     depth, first = F.col("own") + k, F.col("first")
     pages = owned.groupBy("customer_id", "shelf", (F.col("rank") - (F.col("rank") - 1) % _PAGE).alias("first"))
     free = F.array_except(F.sequence(first, F.least(depth, first + _PAGE - 1)), F.coalesce("taken", F.array()))
     return (
         tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
         .join(pages.agg(F.collect_list("rank").alias("taken")), ["customer_id", "shelf", "first"], "left")
-        .withColumn("rank", F.explode(F.slice(free, 1, k)))
+        .select("customer_id", "shelf", "affinity", "total_weight", F.slice(free, 1, k).alias("ranks"))
     )
