@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan, rows_of, scan_metric
 from tests.support.inputs import deliver, entry
@@ -103,6 +104,15 @@ def test_a_rerun_replaces_the_sales_table(spark, small_dir, output_dir):
     assert [jobs.build_sales_fact(spark, small_dir, output_dir).count() for _ in range(2)] == [7, 7]
 
 
+def test_wide_sales_rows_reach_their_month_without_a_shuffle(spark, small_dir, output_dir, monkeypatch):
+    save, written = Warehouse.save, []
+    monkeypatch.setattr(Warehouse, "save", lambda self, name, write: written.append(write) or save(self, name, write))
+    fact = jobs.build_sales_fact(spark, small_dir, output_dir)
+    assert "Exchange" not in executed_plan(written[0].rows).split("Join")[0]
+    for month, file in fact.select("order_month", F.input_file_name()).collect():
+        assert f"/order_month={month or '__HIVE_DEFAULT_PARTITION__'}/" in file
+
+
 def test_the_category_report_is_the_same_in_any_batches(spark, inputs, output_dir):
     rows = messy_shop(seed=2)
     for batch in range(3):

@@ -11,7 +11,7 @@ from tillwork.operators.layout.buckets import OrderBuckets
 from tillwork.operators.layout.order_index import OrderIndex, answer_by_month, requested_lookups
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import CATALOG_FEED, CUSTOMER_FEED, CUSTOMERS, LINE_FEED, ORDER_FEED
-from tillwork.sources.layouts import by_month
+from tillwork.sources.layouts import by_month, in_folders_as_dealt
 from tillwork.sources.shop import open_shop, read_table
 from tillwork.sources.versions import content_version
 from tillwork.sources.warehouse import Warehouse
@@ -97,7 +97,7 @@ def compact_tables(spark: SparkSession, data_dir: str, *, max_pieces: int = 8) -
 
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join all six tables into one wide table of order lines, stored by month. A rerun replaces it."""
-    fact = by_month(months.sales_fact(open_shop(spark, data_dir)))
+    fact = in_folders_as_dealt(months.sales_fact(open_shop(spark, data_dir)), "order_month", "product_id")
     return Warehouse(spark, output_dir).save(months.SALES_FACT, fact)
 
 

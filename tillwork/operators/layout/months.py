@@ -9,8 +9,9 @@ from tillwork.functions.amounts import line_amount
 from tillwork.functions.dates import Moment, at, in_period, month_of
 from tillwork.operators.browsing.relations import with_parent_names
 from tillwork.operators.reports.orders import order_totals
+from tillwork.plans.joins import with_parent
 from tillwork.plans.scratch import materialize
-from tillwork.plans.skew import is_among
+from tillwork.plans.skew import heavy_keys, is_among
 from tillwork.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillwork.sources.feeds import entries, latest
 from tillwork.sources.layouts import by_month
@@ -87,13 +88,15 @@ def sales_fact(shop: Shop) -> DataFrame:
     """One wide row per order line. What a null or unknown id would lead to is null.
 
     Parents are joined to their own parents first, so the lines go through two joins rather than five.
+    The long names come last, in a join that leaves the rows spread evenly and so ready to be written.
     """
     orders = shop.keyed(ORDERS, "ordered_at", "payment_type", "customer_id")
     products = shop.keyed(PRODUCTS, "category_id", "seller_id", product_name="name")
+    lines = shop.keyed(ORDER_LINES, "order_id", "product_id", "quantity", "unit_price")
+    sales = lines.join(orders.join(shop.keyed(CUSTOMERS, "city"), "customer_id", "left"), "order_id", "left")
+    catalog = materialize(with_parent_names(products, shop))
     return (
-        shop.keyed(ORDER_LINES, "order_id", "product_id", "quantity", "unit_price")
-        .join(orders.join(shop.keyed(CUSTOMERS, "city"), "customer_id", "left"), "order_id", "left")
-        .join(materialize(with_parent_names(products, shop)), "product_id", "left")
+        with_parent(sales, catalog, "product_id", heavy_keys(lines, "product_id"))
         .select(
             *("line_id", "order_id", "product_id", "quantity", "unit_price", line_amount().alias("amount")),
             *("ordered_at", month_of("ordered_at").alias("order_month"), "payment_type", "customer_id", "city"),

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 from tillwork.functions.dates import month_of
 from tillwork.sources.warehouse import StoredTable, Warehouse, Write
 
+# For tables that repeat their parents' columns on every row.
+DENSE = {"compression": "zstd"}
+
 
 def in_folders(rows: DataFrame, partition_by: str, sorted_by: str | None = None) -> Write:
     """One folder per value of a column. Rebalancing gives a large one many writers and a small one a single file."""
@@ -13,6 +16,12 @@ def in_folders(rows: DataFrame, partition_by: str, sorted_by: str | None = None)
     return Write(arranged, partition_by=partition_by, sorted_by=sorted_by)
 
 
+def in_folders_as_dealt(rows: DataFrame, partition_by: str, sorted_by: str) -> Write:
+    """:func:`in_folders` without its shuffle, for wide rows that are spread evenly: a file per task and folder."""
+    arranged = rows.sortWithinPartitions(partition_by, sorted_by)
+    return Write(arranged, partition_by=partition_by, sorted_by=sorted_by, options=DENSE)
+
+
 def by_month(rows: DataFrame, sorted_by: str | None = None) -> Write:
     """One ``order_month`` folder per month of ``ordered_at``."""
     return in_folders(rows.withColumn("order_month", month_of("ordered_at")), "order_month", sorted_by)
