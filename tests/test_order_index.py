@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_rows, files_read, rows_of, settings
+from tests.support.compare import assert_rows, executed_plan, files_read, rows_of, settings
 from tests.support.inputs import deliver, write_rows
 from tests.support.small_shop import SMALL_SHOP
-from tillwork import files
+from tillwork import Warehouse, files
 from tillwork.operators.layout import order_index
 from tillwork.operators.layout.order_index import KEYS, REVISED, OrderIndex
 from tillwork.schema import ORDER_LINES, ORDERS
@@ -34,6 +34,32 @@ def test_a_table_of_keys_opens_only_its_shards_and_a_hot_product_has_many_files(
             assert found.count() == n_lines
 
 
+def test_a_build_shuffles_once_per_index_and_writes_no_other_copy(spark, small_dir, output_dir, monkeypatch):
+    store, plans = Warehouse._store, []
+
+    def watched(warehouse, name, write, base):
+        plans.append(executed_plan(write.rows))
+        return store(warehouse, name, write, base)
+
+    monkeypatch.setattr(Warehouse, "_store", watched)
+    monkeypatch.setattr(order_index, "materialize", lambda rows: pytest.fail("an intermediate copy was written"))
+    OrderIndex.create(spark, small_dir, output_dir)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("max_shard_rows", [0, 20, 1000])
+def test_crowded_shards_hold_the_same_rows(spark, inputs, output_dir, monkeypatch, max_shard_rows):
+    monkeypatch.setattr(order_index, "_MAX_SHARD_ROWS", max_shard_rows)
+    orders = [(1, 10), (2, None), (3, 30), (3, 31), (4, 40), (None, 50)]
+    lines = [*((line, 1) for line in range(30)), (30, 2), (31, 3), (32, 9), (33, None)]
+    index = OrderIndex.create(spark, inputs(shop_orders=orders, shop_order_lines=lines), output_dir, shards=3)
+    expected = [*((1, 10, line, True) for line in range(30)), (2, None, 30, True), (3, 30, 31, True), (3, 31, 31, True)]
+    expected += [(4, 40, None, True), (None, 50, None, True), (9, None, 32, False), (None, None, 33, False)]
+    columns = ["order_id", "customer_id", "line_id", "order_stored"]
+    for kind in KEYS:
+        assert_rows(index.release.read(f"by_{kind}").select(columns), expected)
+
+
 def test_indexes_last_until_the_tables_change_and_a_stopped_build_is_not_used(spark, inputs, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

@@ -11,9 +11,10 @@ ones. Lookups pass over the earlier generations of those orders, until there are
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork import files
@@ -22,9 +23,10 @@ from tillwork.functions.dates import month_of
 from tillwork.plans.joins import splittable, union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize, scratch_scope
+from tillwork.plans.skew import is_among, partitions_for
 from tillwork.schema import ORDER_LINES, ORDERS
 from tillwork.sources.feeds import entries
-from tillwork.sources.layouts import in_folders
+from tillwork.sources.layouts import DENSE, in_folders
 from tillwork.sources.shop import Shop, open_shop
 from tillwork.sources.versions import file_version, row_hash
 from tillwork.sources.warehouse import Release, Warehouse, Write, Writes
@@ -38,6 +40,9 @@ MAX_REVISED_SHARE = 0.25
 REVISED = "revised_orders"
 
 _SHARD = "shard"
+_MAX_SHARD_ROWS = 1_000_000
+# Parquet's second version stores ascending ids as their differences.
+_STORAGE = {**DENSE, "parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -131,14 +136,60 @@ def answer_by_month(location: str, lookups: DataFrame) -> DataFrame:
 
 
 def _build(shop: Shop, base: Release) -> Release:
-    rows = materialize(_orders_with_lines(*_orders_and_lines(shop)))
-    size, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, KEYS.values())).first()
+    """Write the index by order straight from the tables and the other two from it, and publish all three at once."""
+    stored = _orders_and_lines(shop)
+    larger_table = F.greatest(F.count("order_stored"), F.count("line_id"))
+    size, *distinct = union_all(stored).agg(larger_table, *map(F.approx_count_distinct, KEYS.values())).first()
     shards = base.marks["chosen shards"] or min(math.isqrt(size) // 16 + 1, MAX_SHARDS)
     ranges = {f"{key} range": count // shards + 1 for key, count in zip(KEYS.values(), distinct)}
     upkeep = {"generation": 0, "revisions left": int(distinct[0] * MAX_REVISED_SHARE)}
     tables = {name: stored for name, stored in base.tables.items() if name != REVISED}
     base = replace(base, tables=tables, marks={**base.marks, "shards": shards, **ranges, **upkeep})
-    return base.warehouse.publish(_copies(rows, base, append=False), base)
+    staged = base.warehouse.stage({"by_order": _by_order(*stored, base, size)}, base)
+    rows = staged.read("by_order").drop(_SHARD)
+    return base.warehouse.publish(_copies(rows, staged, ["customer", "product"], append=False), staged)
+
+
+def _by_order(orders: DataFrame, lines: DataFrame, release: Release, size: int) -> Write:
+    """The index by order. Lines meet their headers in the task that writes their shard, which saves a shuffle.
+
+    Shards that are too large for a task are joined first and then dealt out to several writers.
+    """
+    shard = _shard_of("order_id", release)
+    orders, lines = orders.select("*", shard), lines.select("*", shard)
+    sizes = union_all([orders, lines]).groupBy(_SHARD).count()
+    crowded = [row[_SHARD] for row in sizes.where(F.col("count") > _MAX_SHARD_ROWS).collect()]
+    is_crowded = is_among(_SHARD, crowded)
+    rows = _joined_in_shards(orders.where(~is_crowded), lines.where(~is_crowded), size)
+    if crowded:
+        joined = _orders_with_lines(*(table.where(is_crowded).drop(_SHARD) for table in (orders, lines)))
+        rows = rows.unionByName(in_folders(joined.select("*", shard), _SHARD).rows)
+    rows = rows.withColumn("generation", F.lit(release.marks["generation"])).sortWithinPartitions(_SHARD, "order_id")
+    return Write(rows, partition_by=_SHARD, sorted_by="order_id", options=_STORAGE)
+
+
+def _joined_in_shards(orders: DataFrame, lines: DataFrame, size: int) -> DataFrame:
+    """The rows of :func:`_orders_with_lines`, each shard in one task. A join would deal them out by order instead."""
+    fields = orders.drop("order_id", _SHARD).columns
+    has_id, is_line = F.col("order_id").isNotNull(), F.col("order_stored").isNull()
+    order = Window.partitionBy(_SHARD, "order_id")
+    header = F.struct(fields)
+    return (
+        union_all([orders, lines])
+        .repartition(partitions_for(orders.sparkSession, size), _SHARD)
+        .select(
+            "*",
+            F.collect_list(F.when(has_id & ~is_line, header)).over(order).alias("headers"),
+            F.count(F.when(has_id & is_line, 1)).over(order).alias("lines"),
+        )
+        .where(is_line | (F.col("lines") == 0))
+        .select(
+            "order_id",
+            F.inline_outer(F.when(is_line, F.col("headers")).otherwise(F.array(header))),
+            *lines.drop("order_id").columns,
+        )
+        .fillna(False, ["order_stored"])
+    )
 
 
 def _revise(shop: Shop, base: Release) -> Release | None:
@@ -159,16 +210,18 @@ def _revise(shop: Shop, base: Release) -> Release | None:
     base = replace(base, marks={**base.marks, **upkeep})
     rows = materialize(_orders_with_lines(*(table.join(changed, "order_id", "left_semi") for table in stored)))
     revised = Write(changed.withColumn("generation", F.lit(generation)), append=True)
-    return base.warehouse.publish({**_copies(rows, base, append=True), REVISED: revised}, base)
+    return base.warehouse.publish({**_copies(rows, base, KEYS, append=True), REVISED: revised}, base)
 
 
-def _copies(rows: DataFrame, release: Release, append: bool) -> Writes:
-    """The rows as the release's generation of each index."""
+def _copies(rows: DataFrame, release: Release, kinds: Iterable[str], append: bool) -> Writes:
+    """The rows as the release's generation of the indexes of these ``kinds``."""
     stamped = rows.withColumn("generation", F.lit(release.marks["generation"]))
-    return {
-        f"by_{kind}": replace(in_folders(stamped.select("*", _shard_of(key, release)), _SHARD, key), append=append)
-        for kind, key in KEYS.items()
-    }
+
+    def copy(key: str) -> Write:
+        arranged = in_folders(stamped.select("*", _shard_of(key, release)), _SHARD, key)
+        return replace(arranged, append=append, options=_STORAGE)
+
+    return {f"by_{kind}": copy(KEYS[kind]) for kind in kinds}
 
 
 def _current(rows: DataFrame, release: Release) -> DataFrame:

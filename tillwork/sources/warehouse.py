@@ -141,6 +141,11 @@ class Warehouse:
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Release(self, number, tables, saved["marks"], saved["source"], saved.get("names", {}))
 
+    def stage(self, writes: Writes, base: Release) -> Release:
+        """``base`` with these tables written. Nobody else sees them until a release is published on top of it."""
+        written = side_by_side(self.spark, lambda name: self._store(name, writes[name], base), writes)
+        return replace(base, tables={**base.tables, **written})
+
     def publish(
         self,
         writes: Writes,
@@ -153,10 +158,7 @@ class Warehouse:
         ``check`` gets to read the written tables first. If it raises, nothing is published.
         """
         base = base or self.latest()
-        written = side_by_side(self.spark, lambda name: self._store(name, writes[name], base), writes)
-        release = replace(
-            base, number=base.number + 1, tables={**base.tables, **written}, marks={**base.marks, **(marks or {})}
-        )
+        release = replace(self.stage(writes, base), number=base.number + 1, marks={**base.marks, **(marks or {})})
         if check:
             check(release)
         saved = {
