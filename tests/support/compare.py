@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's or with rows worked out in Python."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +94,22 @@ def files_read(frame: DataFrame) -> int:
     return node.metrics().apply("numFiles").value()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the ``stages`` that its jobs ran and the ``rows_read`` from files."""
+    context, group, done = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield done
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {each for job in tracker.getJobIdsForGroup(group) for each in tracker.getJobInfo(job).stageIds}:
+        if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
+            done.update(stages=1, rows_read=store.lastStageAttempt(stage).inputRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold inside the block."""

@@ -1,11 +1,12 @@
 """Jobs whose method changes for a huge order or product, on inputs built to strain that method."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, work_done
 from tests.support.inputs import entry
 from tillwork import open_shop
 from tillwork.operators.baskets import jobs as baskets
@@ -69,6 +70,32 @@ def test_only_customers_with_long_histories_are_joined_again_for_each_step(spark
     assert joined == {0}
 
 
+def test_lines_of_rare_products_are_read_only_until_they_are_known_to_be_rare(spark, inputs):
+    orders = [(order, order % 2, f"2025-01-0{1 + order // 2}") for order in range(4)]
+    lines = lines_of([[1, *range(100, 1100)], [1], [2], [2]])
+    with work_done(spark) as done:
+        found = baskets.frequent_purchase_sequences(
+            spark, inputs(shop_orders=orders, shop_order_lines=lines), min_customers=2
+        )
+    assert_rows(found, [("1>2", 2, 2, 1.0)])
+    # Once as input, once each to count customers and buyers, and once to leave the rare ones out.
+    assert done["rows_read"] < 4.5 * len(lines)
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_sequences_span_pages_without_the_product_and_pass_over_nulls_and_repeats(spark, inputs):
+    def history(customer, visits):
+        return [(customer, datetime(2025, 1, 1) + timedelta(day), basket) for day, basket in enumerate(visits)]
+
+    visits = history(0, [[1], *[[9]] * 140, [1, 2, 2], *[[9]] * 70, [3]]) + history(1, [[1, 2], [3, None]])
+    visits += history(2, [[9]]) + history(None, [[1], [3]]) + [(2, None, [1]), visits[-1]]
+    orders = [(order, customer, time) for order, (customer, time, _) in enumerate(visits)]
+    lines = [*lines_of(basket for *_, basket in visits), (-1, None, 1), (-2, 10_000, 1)]
+    data_dir = inputs(shop_orders=orders + orders[:3], shop_order_lines=lines + lines[:3])
+    found = baskets.frequent_purchase_sequences(spark, data_dir, min_customers=2)
+    assert_rows(found, [("1>3", 2, 2, 1.0), ("2>3", 2, 2, 1.0), ("1,2>3", 2, 2, 1.0)])
+
+
 def test_centrality_settles_on_a_hub_and_a_long_path(spark, inputs):
     star, path = [[0, leaf] for leaf in range(1, 1500)], [[-node, -node - 1] for node in range(1, 60)]
     data_dir = inputs(shop_order_lines=lines_of((star + path) * 2 + [[-1, -2]] * 300))

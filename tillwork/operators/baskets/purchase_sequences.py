@@ -10,13 +10,13 @@ Nearly all customers are *brief*: they have one page with few products. Their ro
 instead, so their patterns grow where they lie, and only the counts are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import splittable, union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
-from tillwork.plans.sequences import Sequences, Total
+from tillwork.plans.sequences import Previous, Sequences, Total
 from tillwork.plans.skew import shuffle_partitions
 from tillwork.schema import ORDERS
 from tillwork.sources.shop import Shop
@@ -43,17 +43,19 @@ def frequent_purchase_sequences(shop: Shop, min_customers: int = 30, one_in: int
     levels = [_numbered(buyers.where(F.col("customer_count") >= support).withColumns(first_step | named))]
     pages = _pages(bought.join(levels[0], "product_id", "left_semi"))
     histories = _histories(pages.where("is_brief"))
-    pages = materialize(pages.where(~F.col("is_brief")).drop("is_brief"))
+    is_last = F.col("page") == F.max("page").over(Window.partitionBy("customer_id", "product_id"))
+    pages = materialize(pages.where(~F.col("is_brief")).drop("is_brief").withColumn("is_last", is_last))
 
     brief, paged, projections = histories.withColumns(first_step), pages.withColumns(first_step), (None, None)
     while not levels[-1].isEmpty():
         known = levels[-1].select("id", *_PATTERN)
-        steps = zip((brief.join(known, _PATTERN), _projection(paged.join(known, _PATTERN))), projections)
+        in_place = brief.join(known, _PATTERN).select("id", *_PATTERN, "baskets", "history")
+        steps = zip((in_place, _projection(paged.join(known, _PATTERN))), projections)
         written = side_by_side(shop.spark, lambda step: materialize(step[0], replacing=step[1]), steps)
         projections = tuple(written.values())
-        brief = _extended_in_place(projections[0], levels[-1])
+        brief = _extended_in_place(projections[0])
         paged = _extended(projections[1], pages, levels[-1])
-        children = _followers(brief, paged).where(F.col("customer_count") >= support)
+        children = _followers(brief, paged, levels[-1]).where(F.col("customer_count") >= support)
         levels.append(_numbered(_named(children, levels[-1])))
     confidence = (F.col("customer_count") / F.col("base")).alias("confidence")
     sequences = union_all(levels).where(F.col("step_count") > 1)
@@ -65,23 +67,24 @@ def _numbered(patterns: DataFrame) -> DataFrame:
 
 
 def _pages(bought: DataFrame) -> DataFrame:
-    """Per customer, page and product: the ``baskets``, whether the product ``is_last`` there, and the ``last_page``.
+    """Per customer, page and product: the ``baskets``, and the customer's ``last_page``.
 
     ``is_brief`` tells the kind of customer.
     """
-    instant = ["customer_id", "ordered_at"]
-    baskets = Sequences.of(materialize(bought.select(instant).distinct()), *instant).scan(number=Total(F.lit(1))).rows
+    item = ["customer_id", "ordered_at", "product_id"]
+    items = materialize(bought.select(item).distinct())
+    opens_basket = ~F.col("ordered_at").eqNullSafe(F.col("previous"))
+    in_time = Sequences.of(items, *item).scan(previous=Previous(F.col("ordered_at")))
+    numbered = in_time.scan(number=Total(opens_basket.cast("int"))).rows
     page = F.call_function("div", F.col("number"), F.lit(_PAGE_BASKETS)).alias("page")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % _PAGE_BASKETS).cast("int"))
-    bits = bought.join(baskets, instant).groupBy("customer_id", page, "product_id").agg(F.bit_or(bit).alias("baskets"))
-    bits = materialize(bits)
+    bits = numbered.groupBy("customer_id", page, "product_id").agg(F.bit_or(bit).alias("baskets"))
+    bits = materialize(bits, replacing=items)
 
     last = F.max("page")
     is_brief = (last == 0) & (F.count("*") <= _BRIEF_PRODUCTS)
-    products = bits.groupBy("customer_id", "product_id").agg(last.alias("is_last"))
     customers = bits.groupBy("customer_id").agg(last.alias("last_page"), is_brief.alias("is_brief"))
-    ended = bits.join(splittable(products), ["customer_id", "product_id"]).join(splittable(customers), "customer_id")
-    return materialize(ended.withColumn("is_last", F.col("is_last") == F.col("page")), replacing=bits)
+    return materialize(bits.join(splittable(customers), "customer_id"), replacing=bits)
 
 
 def _histories(pages: DataFrame) -> DataFrame:
@@ -92,66 +95,85 @@ def _histories(pages: DataFrame) -> DataFrame:
     return customers.select("history", F.inline("history"))
 
 
-def _extended_in_place(ends: DataFrame, frequent: DataFrame) -> DataFrame:
+def _extended_in_place(ends: DataFrame) -> DataFrame:
     """Where each pattern with one more product ends, in one row per brief customer who follows it."""
     reached = ends.select(
         "history",
         F.col("id").alias("parent"),
         F.struct(_PATTERN).alias("before"),
         F.col("baskets").alias("ends"),
-        F.explode(F.lit([True, False])).alias("opens"),
+        _above_lowest_bit("baskets").alias("after"),
     )
-    allowed = F.when(F.col("opens"), F.col("ends").bitwiseXOR(-F.col("ends"))).otherwise(F.col("ends"))
-    return _grown(reached.select("*", F.inline("history")), allowed, frequent).select(*_PATTERN, "baskets", "history")
+    return _grown(_both_ways(reached).select("*", F.inline("history")))
 
 
 def _projection(ends: DataFrame) -> DataFrame:
-    """Per pattern, customer and page: the baskets in which it ``ends``, and those ``after`` the first of them.
+    """Per pattern, customer and page: the baskets in which it ``ends``, and those ``after`` its first end.
 
-    The second kind is one row per pattern and customer, which stands for all pages up to ``last_page``.
+    A row also stands for the following pages on which the pattern does not end, up to the page ``until``.
     """
-    owner = ["id", *_PATTERN, "customer_id"]
-    above_lowest_bit = F.min_by(F.col("baskets").bitwiseXOR(-F.col("baskets")), "page")
-    after = ends.groupBy(*owner, "last_page").agg(F.min("page").alias("page"), above_lowest_bit.alias("after"))
-    return union_all([after, ends.select(*owner, "page", F.col("baskets").alias("ends"))])
+    in_time = Window.partitionBy("id", "customer_id").orderBy("page")
+    is_first = F.lag("page").over(in_time).isNull()
+    return ends.select(
+        "id",
+        *_PATTERN,
+        *_PAGE,
+        F.coalesce(F.lead("page").over(in_time) - 1, "last_page").alias("until"),
+        F.col("baskets").alias("ends"),
+        F.when(is_first, _above_lowest_bit("baskets")).otherwise(-1).alias("after"),
+    )
 
 
 def _extended(projection: DataFrame, pages: DataFrame, frequent: DataFrame) -> DataFrame:
     """Where each pattern with one more product ends, page by page."""
     reached = projection.select(
         "customer_id",
-        F.posexplode(F.sequence("page", F.coalesce("last_page", "page"))).alias("turned", "page"),
+        F.posexplode(F.sequence("page", "until")).alias("turned", "page"),
         F.col("id").alias("parent"),
-        F.col("after").isNotNull().alias("opens"),
-        F.coalesce("after", "ends").alias("allowed"),
         F.struct(_PATTERN).alias("before"),
+        "ends",
+        "after",
     )
-    allowed = F.when(F.col("turned") == 0, F.col("allowed")).otherwise(-1)
+    turned = F.col("turned") > 0
+    masks = {"ends": F.when(turned, 0).otherwise(F.col("ends")), "after": F.when(turned, -1).otherwise(F.col("after"))}
     # The join puts out far more than it takes in, so its tasks must not be merged by their input.
-    dealt = reached.repartition(shuffle_partitions(pages.sparkSession), *_PAGE)
-    return _grown(dealt.join(pages.join(frequent, "product_id", "left_semi"), _PAGE), allowed, frequent)
+    dealt = reached.withColumns(masks).repartition(shuffle_partitions(pages.sparkSession), *_PAGE)
+    return _grown(_both_ways(dealt).join(pages.join(frequent, "product_id", "left_semi"), _PAGE))
+
+
+def _above_lowest_bit(bits: str) -> Column:
+    return F.col(bits).bitwiseXOR(-F.col(bits))
+
 
+def _both_ways(reached: DataFrame) -> DataFrame:
+    """The baskets ``allowed`` for a product that ``opens`` a step, and those for one that joins the last step."""
+    allowed = F.when(F.col("opens"), F.col("after")).otherwise(F.col("ends"))
+    ways = reached.withColumn("opens", F.explode(F.lit([True, False]))).withColumn("allowed", allowed)
+    return ways.where(F.col("allowed") != 0)
 
-def _grown(tried: DataFrame, allowed: Column, frequent: DataFrame) -> DataFrame:
-    """The products in ``allowed`` baskets whose pattern is ``frequent`` without the product before."""
+
+def _grown(tried: DataFrame) -> DataFrame:
+    """The products in ``allowed`` baskets. Those of one step are taken in ascending order."""
+    grown = tried.withColumn("baskets", F.col("baskets").bitwiseAND(F.col("allowed")))
+    return grown.where((F.col("baskets") != 0) & (F.col("opens") | (F.col("product_id") > F.col("before.product_id"))))
+
+
+def _promising(grown: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rows whose pattern is ``frequent`` without the product before. No others are worth counting."""
     sibling = (F.col("before.parent"), F.col("opens") | F.col("before.opens"), F.col("product_id"))
-    return (
-        tried.withColumn("baskets", F.col("baskets").bitwiseAND(allowed))
-        .where((F.col("baskets") != 0) & (F.col("opens") | (F.col("product_id") > F.col("before.product_id"))))
-        .join(frequent.select(F.struct(_PATTERN).alias("known")), _is_known(sibling), "left_semi")
-    )
+    return grown.join(frequent.select(F.struct(_PATTERN).alias("known")), _is_known(sibling), "left_semi")
 
 
 def _is_known(pattern: tuple[Column, ...]) -> list[Column]:
     return [value == F.col("known")[name] for name, value in zip(_PATTERN, pattern)]
 
 
-def _followers(brief: DataFrame, paged: DataFrame) -> DataFrame:
+def _followers(brief: DataFrame, paged: DataFrame, frequent: DataFrame) -> DataFrame:
     """A new step is possible at all if it is at the product's last purchase, which counts each customer once."""
-    counted = paged.where(F.col("is_last") | ~F.col("opens"))
+    counted = _promising(paged, frequent).where(F.col("is_last") | ~F.col("opens"))
     merged = counted.groupBy(*_PATTERN, F.when(~F.col("opens"), F.col("customer_id"))).count()
     customers = F.when(F.col("opens"), F.col("count")).otherwise(1).alias("customers")
-    both = merged.select(*_PATTERN, customers).union(brief.groupBy(_PATTERN).count())
+    both = merged.select(*_PATTERN, customers).union(_promising(brief, frequent).select(*_PATTERN, F.lit(1)))
     return both.groupBy(_PATTERN).agg(F.sum("customers").alias("customer_count"))
 
 
