@@ -78,8 +78,39 @@ def test_lines_of_rare_products_are_read_only_until_they_are_known_to_be_rare(sp
             spark, inputs(shop_orders=orders, shop_order_lines=lines), min_customers=2
         )
     assert_rows(found, [("1>2", 2, 2, 1.0)])
-    # Once as input, once each to count customers and buyers, and once to leave the rare ones out.
-    assert done["rows_read"] < 4.5 * len(lines)
+    # Once as input, once to count both customers and lines, and once to leave the rare ones out.
+    assert done["rows_read"] < 3.5 * len(lines)
+
+
+def test_only_patterns_and_customers_that_can_go_on_are_projected(spark, inputs, monkeypatch):
+    histories = [[[5], [1, 2]], [[5], [1, 2]], [[5], [1]], [[5], [2], [5]], [[5]], [[2]]]
+    visits = [(customer, day, basket) for customer, own in enumerate(histories) for day, basket in enumerate(own, 1)]
+    data_dir = inputs(
+        shop_orders=[(order, customer, f"2025-01-0{day}") for order, (customer, day, _) in enumerate(visits)],
+        shop_order_lines=lines_of(basket for *_, basket in visits),
+    )
+    extended, sizes = purchase_sequences._extended_in_place, []
+
+    def watched(ends):
+        sizes.append(ends.count())
+        return extended(ends)
+
+    monkeypatch.setattr(purchase_sequences, "_extended_in_place", watched)
+    found = baskets.frequent_purchase_sequences(spark, data_dir, min_customers=2)
+    assert_rows(found, [("5>1", 2, 3, 0.6), ("5>2", 2, 3, 0.6), ("5>1,2", 2, 2, 0.4)])
+    # Four customers go on from 5, two from 1 and one from 2; then two from 5>1, but only one from 5>2.
+    assert sizes == [7, 2, 0]
+
+
+@pytest.mark.parametrize(("one_in", "expected"), [(3, [("1>2", 2, 2, 1.0)]), (2, [])])
+def test_support_counts_each_buyer_of_any_product_once_and_no_nulls(spark, inputs, one_in, expected):
+    first, second = "2025-01-01", "2025-01-02"
+    visits = [(0, first, [1]), (0, second, [2]), (1, first, [1]), (1, second, [2]), (2, first, [7]), (3, first, [8])]
+    visits += [(4, first, [9, 9, 9]), (4, second, [9]), (5, first, [None]), (6, None, [9]), (7, first, [])]
+    visits += [(8, first, [None]), (9, None, [9]), (10, first, []), (None, first, [9]), (None, second, [9])]
+    orders = [(order, customer, time) for order, (customer, time, _) in enumerate(visits)]
+    data_dir = inputs(shop_orders=orders * 2, shop_order_lines=lines_of(basket for *_, basket in visits) * 2)
+    assert_rows(baskets.frequent_purchase_sequences(spark, data_dir, min_customers=1, one_in=one_in), expected)
 
 
 @pytest.mark.usefixtures("split_groups")

frequent_purchase_sequences: scan less for each count

Symptom: The joined order lines were scanned three times, and each pattern length read its pattern table again and reread projection rows that could not grow.
Evidence: At 10 times sf0.1: 45.7M rows read, 347 scans, 434 stages, 304 MB shuffled, 86 MB in the largest task, 110 and 88 CPU seconds in two runs.
Fix: One scan counts customers and lines per product, so exact buyers are counted only for popular products. A level's products are noted as it is written, and projections leave out customers and patterns that cannot go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2173 -> 1579 s, shuffle 3.63 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.75 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7237 -> 4708 s, shuffle 21.28 -> 14.75 GB, spill 2.53 -> 0.00 GB, read 21.34 -> 17.15 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 638 MB.

@@ -8,9 +8,12 @@ tasks like so many small ones.
 
 Nearly all customers are *brief*: they have one page with few products. Their rows carry that ``history`` with them
 instead, so their patterns grow where they lie, and only the counts are shuffled.
+
+A projection is read once to count the longer patterns and once to project the frequent ones, so it leaves out
+the brief customers who bought nothing more, and the patterns from which too few customers go on.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwork.plans.joins import splittable, union_all
@@ -23,6 +26,7 @@ from tillwork.sources.shop import Shop
 
 _PAGE_BASKETS = 63
 _BRIEF_PRODUCTS = 64
+_ITEM = ["customer_id", "ordered_at", "product_id"]
 _PAGE = ["customer_id", "page"]
 # A pattern is its ``parent`` and one more product, which either ``opens`` a step or joins the last one.
 _PATTERN = ["parent", "opens", "product_id"]
@@ -36,45 +40,62 @@ def frequent_purchase_sequences(shop: Shop, min_customers: int = 30, one_in: int
     """
     orders = shop.keyed(ORDERS, "customer_id", "ordered_at").dropna()
     bought = materialize(shop.order_lines.select("order_id", "product_id").dropna().join(orders, "order_id"))
-    support = max(min_customers, -(-bought.select("customer_id").distinct().count() // one_in), 1)
-    buyers = bought.groupBy("product_id").agg(F.count_distinct("customer_id").alias("customer_count"))
+    support, popular = _support_and_popular(bought, min_customers, one_in)
+    items = materialize(bought.join(popular, "product_id", "left_semi").select(_ITEM).distinct(), replacing=bought)
+    buyers = items.groupBy("product_id").agg(F.count_distinct("customer_id").alias("customer_count"))
     first_step = {"parent": F.lit(-1).cast("bigint"), "opens": F.lit(True)}
     named = {"pattern": F.col("product_id").cast("string"), "step_count": F.lit(1), "base": F.col("customer_count")}
-    levels = [_numbered(buyers.where(F.col("customer_count") >= support).withColumns(first_step | named))]
-    pages = _pages(bought.join(levels[0], "product_id", "left_semi"))
+    singles = buyers.where(F.col("customer_count") >= support).withColumns(first_step | named)
+    level, products = _numbered(singles.withColumn("going_on", F.col("customer_count")))
+    pages = _pages(items, products)
     histories = _histories(pages.where("is_brief"))
     is_last = F.col("page") == F.max("page").over(Window.partitionBy("customer_id", "product_id"))
     pages = materialize(pages.where(~F.col("is_brief")).drop("is_brief").withColumn("is_last", is_last))
 
     brief, paged, projections = histories.withColumns(first_step), pages.withColumns(first_step), (None, None)
-    while not levels[-1].isEmpty():
-        known = levels[-1].select("id", *_PATTERN)
-        in_place = brief.join(known, _PATTERN).select("id", *_PATTERN, "baskets", "history")
+    levels = [level]
+    while products:
+        known = level.where(F.col("going_on") >= support).select("id", *_PATTERN)
+        in_place = brief.join(known, _PATTERN).where(_goes_on()).select("id", *_PATTERN, "baskets", "history")
         steps = zip((in_place, _projection(paged.join(known, _PATTERN))), projections)
         written = side_by_side(shop.spark, lambda step: materialize(step[0], replacing=step[1]), steps)
         projections = tuple(written.values())
         brief = _extended_in_place(projections[0])
-        paged = _extended(projections[1], pages, levels[-1])
-        children = _followers(brief, paged, levels[-1]).where(F.col("customer_count") >= support)
-        levels.append(_numbered(_named(children, levels[-1])))
+        paged = _extended(projections[1], pages, products)
+        children = _followers(brief, paged, level).where(F.col("customer_count") >= support)
+        level, products = _numbered(_named(children, level))
+        levels.append(level)
     confidence = (F.col("customer_count") / F.col("base")).alias("confidence")
     sequences = union_all(levels).where(F.col("step_count") > 1)
     return sequences.select("pattern", "step_count", "customer_count", confidence)
 
 
-def _numbered(patterns: DataFrame) -> DataFrame:
-    return materialize(patterns.withColumn("id", F.monotonically_increasing_id()))
+def _support_and_popular(bought: DataFrame, min_customers: int, one_in: int) -> tuple[int, DataFrame]:
+    """From one scan: how many customers a pattern needs, and the products that are on at least so many lines."""
+    tallies = bought.groupingSets([["customer_id"], ["product_id"]], "customer_id", "product_id").count()
+    tallies = tallies.observe(seen := Observation(), F.count("customer_id").alias("customers"))
+    lines = materialize(tallies.drop("customer_id").dropna().where(F.col("count") >= min_customers))
+    support = max(min_customers, -(-seen.get["customers"] // one_in), 1)
+    return support, lines.where(F.col("count") >= support)
+
+
+def _numbered(patterns: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The frequent patterns with an ``id``, and their last products. No other product can extend any of them.
+
+    However large the shop, there are at most ``one_in`` times as many of these as the average customer has bought.
+    """
+    observed = patterns.observe(seen := Observation(), F.collect_set("product_id").alias("products"))
+    return materialize(observed.withColumn("id", F.monotonically_increasing_id())), sorted(seen.get["products"])
 
 
-def _pages(bought: DataFrame) -> DataFrame:
-    """Per customer, page and product: the ``baskets``, and the customer's ``last_page``.
+def _pages(items: DataFrame, products: list[int]) -> DataFrame:
+    """Per customer, page and one of the ``products``: the ``baskets``, and the customer's ``last_page``.
 
     ``is_brief`` tells the kind of customer.
     """
-    item = ["customer_id", "ordered_at", "product_id"]
-    items = materialize(bought.select(item).distinct())
+    frequent = items.where(F.col("product_id").isin(products))
     opens_basket = ~F.col("ordered_at").eqNullSafe(F.col("previous"))
-    in_time = Sequences.of(items, *item).scan(previous=Previous(F.col("ordered_at")))
+    in_time = Sequences.of(frequent, *_ITEM).scan(previous=Previous(F.col("ordered_at")))
     numbered = in_time.scan(number=Total(opens_basket.cast("int"))).rows
     page = F.call_function("div", F.col("number"), F.lit(_PAGE_BASKETS)).alias("page")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % _PAGE_BASKETS).cast("int"))
@@ -88,13 +109,24 @@ def _pages(bought: DataFrame) -> DataFrame:
 
 
 def _histories(pages: DataFrame) -> DataFrame:
-    """Per brief customer and product: its ``baskets``, and the customer's whole ``history``."""
+    """Per brief customer and product: its ``baskets``, and the customer's whole ``history``.
+
+    A history is ordered by each product's last basket and then by the product.
+    """
     # No later step deals these rows out again, and they take few bytes for the work that they bring.
     dealt = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "customer_id")
-    customers = dealt.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "baskets")).alias("history"))
+    dated = F.struct(F.length(F.bin("baskets")).alias("last"), F.struct("product_id", "baskets").alias("bought"))
+    customers = dealt.groupBy("customer_id").agg(F.sort_array(F.collect_list(dated))["bought"].alias("history"))
     return customers.select("history", F.inline("history"))
 
 
+def _goes_on() -> Column:
+    """Whether a brief customer follows any extension of the row's pattern. If so, their last purchase makes one."""
+    last = F.element_at("history", -1)
+    is_later = last["baskets"].bitwiseAND(_above_lowest_bit("baskets")) != 0
+    return is_later | (last["product_id"] > F.col("product_id"))
+
+
 def _extended_in_place(ends: DataFrame) -> DataFrame:
     """Where each pattern with one more product ends, in one row per brief customer who follows it."""
     reached = ends.select(
@@ -124,7 +156,7 @@ def _projection(ends: DataFrame) -> DataFrame:
     )
 
 
-def _extended(projection: DataFrame, pages: DataFrame, frequent: DataFrame) -> DataFrame:
+def _extended(projection: DataFrame, pages: DataFrame, products: list[int]) -> DataFrame:
     """Where each pattern with one more product ends, page by page."""
     reached = projection.select(
         "customer_id",
@@ -138,7 +170,7 @@ def _extended(projection: DataFrame, pages: DataFrame, frequent: DataFrame) -> D
     masks = {"ends": F.when(turned, 0).otherwise(F.col("ends")), "after": F.when(turned, -1).otherwise(F.col("after"))}
     # The join puts out far more than it takes in, so its tasks must not be merged by their input.
     dealt = reached.withColumns(masks).repartition(shuffle_partitions(pages.sparkSession), *_PAGE)
-    return _grown(_both_ways(dealt).join(pages.join(frequent, "product_id", "left_semi"), _PAGE))
+    return _grown(_both_ways(dealt).join(pages.where(F.col("product_id").isin(products)), _PAGE))
 
 
 def _above_lowest_bit(bits: str) -> Column:
@@ -169,12 +201,16 @@ def _is_known(pattern: tuple[Column, ...]) -> list[Column]:
 
 
 def _followers(brief: DataFrame, paged: DataFrame, frequent: DataFrame) -> DataFrame:
-    """A new step is possible at all if it is at the product's last purchase, which counts each customer once."""
+    """Each pattern's ``customer_count``, and as ``going_on`` the most followers that a longer one can have.
+
+    A new step is possible at all if it is at the product's last purchase, which counts each customer once.
+    """
     counted = _promising(paged, frequent).where(F.col("is_last") | ~F.col("opens"))
     merged = counted.groupBy(*_PATTERN, F.when(~F.col("opens"), F.col("customer_id"))).count()
     customers = F.when(F.col("opens"), F.col("count")).otherwise(1).alias("customers")
-    both = merged.select(*_PATTERN, customers).union(_promising(brief, frequent).select(*_PATTERN, F.lit(1)))
-    return both.groupBy(_PATTERN).agg(F.sum("customers").alias("customer_count"))
+    in_place = _promising(brief, frequent).select(*_PATTERN, F.lit(1), _goes_on().cast("int"))
+    both = merged.select(*_PATTERN, customers, customers.alias("going_on")).union(in_place)
+    return both.groupBy(_PATTERN).agg(F.sum("customers").alias("customer_count"), F.sum("going_on").alias("going_on"))
 
 
 def _named(children: DataFrame, parents: DataFrame) -> DataFrame:
