@@ -8,6 +8,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, executed_plan, query, rows_of, settings
@@ -153,6 +154,12 @@ def test_repeat_purchases_are_learned_from_earlier_orders_only(spark, messy_dir,
     assert_rows(probabilities(earlier), rows_of(probabilities(messy_dir)), 1e-6)
 
 
+def test_repeat_purchases_are_scored_in_a_session_that_has_observed_metrics(spark, messy_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    probabilities = {each for (each,) in rows_of(jobs.predict_repeat_purchase(spark, messy_dir), "probability")}
+    assert len(probabilities) > 1 and all(0 < each < 1 for each in probabilities)
+
+
 def test_a_shop_too_young_to_learn_from_gets_even_odds(spark, inputs):
     data_dir = inputs(shop_customers=[(1,)], shop_orders=[(1, 1, "2025-09-30 23:59:59")])
     assert_rows(jobs.predict_repeat_purchase(spark, data_dir), [(1, 1, False, 0.5)])

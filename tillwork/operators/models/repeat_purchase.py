@@ -29,6 +29,8 @@ def predict_repeat_purchase(shop: Shop, as_of: Moment, months: int = 3) -> DataF
     known, returned = history.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < known:
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(history)
+        # The training summary would take the session along to the tasks, which fails once that has observed metrics.
+        model._java_obj.setSummary(shop.spark._jvm.scala.Option.empty())
         scored = model.transform(buyers).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = buyers.withColumn("probability", F.lit((returned + 1) / (known + 2)))
