@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
-from tests.support.compare import assert_rows, rows_of, settings
+from tests.support.compare import assert_rows, rows_of, settings, work_done
 from tests.support.inputs import read_rows
 from tests.support.small_shop import SMALL_SHOP
 from tillwork import Warehouse, open_shop
@@ -60,6 +60,27 @@ def test_awkward_values_survive_a_dump_that_is_read_in_many_splits(spark, inputs
     assert Warehouse(spark, output_dir).latest().number == 1
 
 
+def test_rows_are_counted_and_summed_without_passes_of_their_own(spark, inputs, output_dir):
+    lines = [(number, number // 3, 1, 1, 5) for number in range(1000)]
+    with work_done(spark) as done:
+        jobs.backup_and_restore_shop(spark, inputs(shop_order_lines=lines), output_dir)
+    # To name the dump, to write it, to restore it, and once on each side of the comparison.
+    assert done["rows_read"] == 5 * len(lines)
+
+
+def test_null_rows_repeated_rows_and_empty_tables_are_in_the_manifest_and_the_copy(spark, inputs, output_dir):
+    sellers = [(None,), (None,), (1, "", None), (1, None, ""), (2, "two\nlines"), (2, "two\nlines")]
+    data_dir = inputs(shop_sellers=sellers, shop_order_lines=[(None,), (1, 1), (1, 1)])
+    expected = brute_force.backup_and_restore_shop(data_dir)
+    assert_rows(jobs.backup_and_restore_shop(spark, data_dir, output_dir), expected)
+
+    (manifest,) = Path(output_dir, "dumps").glob(f"*/{MANIFEST}")
+    stated = json.loads(manifest.read_text())["tables"]
+    for table in SHOP_TABLES:
+        checksums = [crc32(record.encode()) for name, _, record in expected if name == table.name]
+        assert stated[table.name] == {"columns": table.types, "rows": len(checksums), "checksum": sum(checksums)}
+
+
 def test_a_dump_alone_restores_the_shop_with_its_types(spark, small_dir, dump, output_dir):
     columns = jobs.restore_shop(spark, str(dump), output_dir=output_dir)
     assert_rows(columns.where("column_name = 'stock'"), [("shop_products", "stock", "bigint", 5)])
@@ -110,6 +131,21 @@ def test_a_copy_that_differs_in_one_value_or_row_is_found_out(spark, small_dir):
         backup.check_equal(shop, copy)
 
 
+@pytest.mark.parametrize(
+    ("original", "copy", "complaint"),
+    [
+        ([1, 1, 2], [1, 2, 2], "differs in the row with id 1"),
+        ([None, 1], [2, 1], "differs in the row with id None"),
+        ([None, None], [None], "has -1 rows"),
+        ([], [1, 1], r"has \+2 rows"),
+    ],
+)
+def test_a_copy_must_hold_each_row_as_often_as_the_original(spark, inputs, original, copy, complaint):
+    shops = (open_shop(spark, inputs(shop_sellers=[(each,) for each in ids])) for ids in (original, copy))
+    with pytest.raises(RuntimeError, match=f"^the copy of shop_sellers {complaint}$"):
+        backup.check_equal(*shops)
+
+
 def test_neither_a_restore_nor_a_sample_replaces_a_live_shop(spark, small_dir, dump, output_dir):
     reprice_products(spark, small_dir, output_dir)
     with pytest.raises(FileExistsError):

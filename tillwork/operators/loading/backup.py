backup_and_restore_shop: count rows in the passes that read them anyway

Symptom: A backup with its restore read every row ten times. Four of those passes only counted or summed rows, and one of them rendered every record a second time.
Evidence: At 10 times sf0.1 (7.17M rows): 71.7M rows read, 65 scans, 26 shuffles with 357 MB, 101 MB in the largest task, 114 and 115 CPU seconds in two runs.
Fix: Counts and checksums are taken while the dump and the restored tables are written, and a dump must still agree with its manifest before anything is published. One balance per row finds lost and added rows alike, so the tables are counted only to describe a difference.
Effect: at 1 GB of input CPU 1309 -> 1042 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 8.57 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6332 -> 5654 s, shuffle 21.66 -> 21.66 GB, spill 6.09 -> 6.47 GB, read 81.76 -> 52.73 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1275 -> 973 MB; with hot keys, at 1 GB of input CPU 1326 -> 1252 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 8.42 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,7 +12,7 @@ from tillwork.schema import SHOP_TABLES, Table
 from tillwork.sources.shop import Shop, released_shop
 from tillwork.sources.text_dump import MANIFEST, csv_record, read_dump, read_manifest, write_dump
 from tillwork.sources.versions import content_version
-from tillwork.sources.warehouse import Check, Warehouse, Write
+from tillwork.sources.warehouse import Check, Warehouse
 
 _RESTORED = "restore"
 
@@ -27,9 +27,8 @@ def restore(dump_dir: str, warehouse: Warehouse, check: Check | None = None) ->
     if base.marks.get(step) == base.number:
         return released_shop(base)
     with scratch_scope():
-        dumped = read_dump(warehouse.spark, dump_dir)
-        writes = {table.name: Write(dumped[table]) for table in SHOP_TABLES}
-        return released_shop(warehouse.publish(writes, base, dict.fromkeys([_RESTORED, step], base.number + 1), check))
+        staged = read_dump(dump_dir, base)
+        return released_shop(warehouse.publish({}, staged, dict.fromkeys([_RESTORED, step], base.number + 1), check))
 
 
 def rehearse(shop: Shop, warehouse: Warehouse) -> Shop:
@@ -47,11 +46,14 @@ def check_equal(original: Shop, copy: Shop) -> None:
     def difference(table: Table) -> str | None:
         if original[table].dtypes != copy[table].dtypes:
             return f"has the types {copy[table].dtypes}"
-        if surplus := copy[table].count() - original[table].count():
-            return f"has {surplus:+} rows"
-        # With as many rows on both sides, one direction finds every difference.
-        lost = original[table].exceptAll(copy[table]).first()
-        return f"differs in the row with id {lost.id}" if lost else None
+        # Unlike exceptAll, a balance per row shows both the lost rows and the added ones, and the lost come first.
+        signed = copy[table].withColumn("sign", F.lit(1)).union(original[table].withColumn("sign", F.lit(-1)))
+        balances = signed.groupBy(original[table].columns).agg(F.sum("sign").alias("balance"))
+        unmatched = balances.where(F.col("balance") != 0).orderBy("balance", "id").first()
+        if unmatched is None:
+            return None
+        surplus = copy[table].count() - original[table].count()
+        return f"has {surplus:+} rows" if surplus else f"differs in the row with id {unmatched.id}"
 
     found = side_by_side(original.spark, difference, SHOP_TABLES)
     if any(found.values()):

@@ -14,17 +14,17 @@ import json
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork import files
-from tillwork.plans.joins import union_all
 from tillwork.plans.parallel import side_by_side
 from tillwork.plans.scratch import materialize
 from tillwork.plans.sequences import Sequences, Total
 from tillwork.schema import INT, LONG, SHOP_TABLES, TEXT, TIME, Table
 from tillwork.sources.shop import Shop
-from tillwork.sources.warehouse import no_rows
+from tillwork.sources.warehouse import Release, Write, no_rows
 
 MANIFEST = "manifest.json"
 
@@ -64,12 +64,13 @@ def write_dump(shop: Shop, folder: str) -> dict:
     records = {table: shop[table].select(csv_record(dict(shop[table].dtypes)).alias("record")) for table in SHOP_TABLES}
     multiline = F.col("record").contains("\n") | F.col("record").contains("\r")
 
-    def write(table: Table) -> None:
-        writer = records[table].withColumn("multiline", multiline).write.partitionBy("multiline")
+    def write(table: Table) -> dict:
+        summed = records[table].observe(seen := Observation(), *_sums())
+        writer = summed.withColumn("multiline", multiline).write.partitionBy("multiline")
         writer.text(f"{folder}/{data}/{table.name}", compression="none", lineSep="\n")
+        return {"columns": dict(shop[table].dtypes), **_as_stated(seen.get)}
 
-    side_by_side(spark, write, SHOP_TABLES)
-    tables = {table.name: {"columns": dict(shop[table].dtypes), **sums} for table, sums in _sums(records).items()}
+    tables = {table.name: described for table, described in side_by_side(spark, write, SHOP_TABLES).items()}
     manifest = {"format": _FORMAT, "encoding": "UTF-8", "folder": data, "tables": tables}
     files.create_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2))
     return manifest
@@ -93,24 +94,45 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
     return manifest
 
 
-def read_dump(spark: SparkSession, folder: str) -> Shop:
-    """The typed tables of a dump. All records are first counted and summed, and must agree with the manifest."""
+def read_dump(folder: str, base: Release) -> Release:
+    """``base`` with the typed tables of a dump staged, but not yet published.
+
+    All records are counted and summed on their way there, and must agree with the manifest.
+    """
+    spark = base.warehouse.spark
     manifest = read_manifest(spark, folder)
     data, described = f"{folder}/{manifest['folder']}", manifest["tables"]
     records = side_by_side(spark, lambda table: _read_records(spark, f"{data}/{table.name}"), SHOP_TABLES)
-    for table, found in _sums(records).items():
+    seen = {table: Observation() for table in SHOP_TABLES}
+
+    def typed(table: Table) -> DataFrame:
+        return _parsed(records[table].observe(seen[table], *_sums()), table, described[table.name]["columns"])
+
+    def verify(table: Table, sums: Mapping) -> None:
+        found = _as_stated(sums)
         stated = {name: described[table.name].get(name) for name in found}
         if found != stated:
             raise BadDump(f"{table.name} in {folder} has {found}, but the manifest says {stated}")
-    return Shop(spark, lambda table: _parsed(records[table], table, described[table.name]["columns"]))
+
+    try:
+        staged = base.warehouse.stage({table.name: Write(typed(table)) for table in SHOP_TABLES}, base)
+    except PySparkException:
+        # A record that damage has left malformed stops the write before its sums are known.
+        for table in SHOP_TABLES:
+            verify(table, records[table].agg(*_sums()).first().asDict())
+        raise
+    for table in SHOP_TABLES:
+        verify(table, seen[table].get)
+    return staged
+
+
+def _sums() -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(F.crc32("record").cast("decimal(20,0)")).alias("checksum")]
 
 
-def _sums(records: Mapping[Table, DataFrame]) -> dict[Table, dict[str, int]]:
-    checksum = F.crc32("record").cast("decimal(20,0)").alias("checksum")
-    checksums = union_all(rows.select(F.lit(table.name).alias("table"), checksum) for table, rows in records.items())
-    per_table = checksums.groupBy("table").agg(F.count("*"), F.sum("checksum"))
-    sums = {name: figures for name, *figures in per_table.collect()}
-    return {table: dict(zip(("rows", "checksum"), map(int, sums.get(table.name, (0, 0))))) for table in records}
+def _as_stated(sums: Mapping) -> dict[str, int]:
+    """The values of :func:`_sums` as a manifest has them."""
+    return {"rows": sums["rows"], "checksum": int(sums["checksum"] or 0)}
 
 
 def _read_records(spark: SparkSession, folder: str) -> DataFrame:
